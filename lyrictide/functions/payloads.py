@@ -1,5 +1,6 @@
 """The JSON payload of a feed record: its encoding, its parsing and its fields."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -22,32 +23,29 @@ STRICT_JSON = {
 }
 UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# A number that no payload can know. See ``parse_envelope``.
+SEAL = secrets.randbits(63)
+
 
 def parse_envelope(payload: Column, fields: Iterable[str]) -> Column:
     """Parse ``payload`` in a way that lets ``enclosed_object`` tell whether it was complete.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed as the first element of a list whose second element is a seal, the payload's own hash.
-    The seal comes out in second place only if the payload was exactly one JSON value.
+    parsed as the first element of a list whose second element holds a seal, which comes out in
+    second place only if the payload was exactly one JSON value.
     """
     members = "".join(f"{name}: {FIELD_TYPES[name]}, " for name in fields)
-    envelope = F.concat(
-        F.lit('{"items":['), payload, F.lit(',{"_seal":"'), _seal(payload), F.lit('"}]}')
-    )
-    schema = f"items array<struct<{members}_seal: string>>, corrupt string"
+    envelope = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"_seal":{SEAL}}}]}}'))
+    schema = f"items array<struct<{members}_seal: bigint>>, corrupt string"
     return F.from_json(envelope, schema, STRICT_JSON)
 
 
-def enclosed_object(envelope: Column, payload: Column) -> Column:
+def enclosed_object(envelope: Column) -> Column:
     """Return the parsed fields, or null unless the payload was one complete JSON object."""
-    sealed = F.get(envelope["items"], 1)["_seal"] == _seal(payload)
+    sealed = F.get(envelope["items"], 1)["_seal"] == SEAL
     return F.when(envelope["corrupt"].isNull() & sealed, F.get(envelope["items"], 0))
 
 
-def _seal(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
-
-
 def is_blank(payload: Column) -> Column:
     """Tell whether a record is a keep-alive, which has no payload at all."""
     return payload.isNull() | (payload == "")

@@ -168,8 +168,9 @@ def _mark_consonant_y(word: Column) -> Column:
 
 
 def _drop_plural(word: Column) -> Column:
-    keeps_ie = (F.length(word) == 4) & _ends_with_any(word, ("ied", "ies"))
-    return F.when(keeps_ie, F.substring(word, 1, 3)).otherwise(_apply_longest(word, PLURALS))
+    keeps_ie = _ends_with_any(word, ("ied", "ies")) & (F.length(word) <= 4)
+    shortened = F.left(word, F.length(word) - 1)
+    return F.when(keeps_ie, shortened).otherwise(_apply_longest(word, PLURALS))
 
 
 def _drop_verb_ending(word: Column) -> Column:

@@ -87,7 +87,7 @@ def _store_exclusions(
 def upsert_index(
     catalog_lines: DataFrame,
     metadata_lines: DataFrame,
-    exclusion_lines: DataFrame,
+    exclusion_lines: DataFrame | None,
     index_folder: str,
 ) -> DataFrame:
     """Merge later catalog lines into the stored index, and return the ``outcome`` for each track.
@@ -98,11 +98,9 @@ def upsert_index(
     before = store.load()
     arrivals = checkpointed(catalog.latest_tracks(catalog_lines, before.vocabulary))
     changed_ids = arrivals.select("track_id")
-    new_rows = weigh_tracks(
-        catalog.drop_excluded(arrivals, exclusion_lines),
-        before.vocabulary,
-        catalog.track_metadata(metadata_lines),
-    )
+    if exclusion_lines is not None:
+        arrivals = catalog.drop_excluded(arrivals, exclusion_lines)
+    new_rows = weigh_tracks(arrivals, before.vocabulary, catalog.track_metadata(metadata_lines))
     merged = replace_tracks(before.tracks, changed_ids, new_rows)
     after = store.save(before.vocabulary.header, lambda _: merged)
     return merge_outcomes(before.tracks, after.tracks, changed_ids)

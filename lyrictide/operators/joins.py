@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitions
 
+# Several salts for each task even out the collisions of their hashes.
+SALTS_PER_TASK = 4
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join ``rows`` to ``lookup`` so that the rows of a frequent ``key`` go to many tasks.
@@ -15,11 +18,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     can't foresee. A lookup row is copied only for the salts that occur with its key, so a rare
     key costs next to nothing extra.
     """
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    copies = lookup.join(salted.select(key, "salt").distinct(), key)
-    on = [key, "salt"]
-    return salted.repartition(n_salts, *on).join(copies.repartition(n_salts, *on), on).drop("salt")
+    n_tasks, on = shuffle_partitions(rows.sparkSession), [key, "salt"]
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * n_tasks)))
+    copies = lookup.join(salted.select(*on).distinct(), key)
+    # Left to itself, Spark would judge by the small inputs and run the whole join in few tasks.
+    return salted.repartition(n_tasks, *on).join(copies.hint("merge"), on).drop("salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

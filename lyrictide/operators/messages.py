@@ -21,7 +21,7 @@ def decode(records: DataFrame, *fields: str) -> DataFrame:
     ``message``; the other fields are null for blank and malformed records.
     """
     payload, fields = F.col("payload"), ("text", *fields)
-    parsed = payloads.enclosed_object(F.col("envelope"), payload)
+    parsed = payloads.enclosed_object(F.col("envelope"))
     status = (
         F.when(payloads.is_blank(payload), "blank")
         .when(parsed.isNull(), "malformed")

@@ -81,8 +81,11 @@ class ResultStore:
         self.batches_folder = f"{folder}/batches"
         self.current = VersionedTable(spark, f"{folder}/current", RESULT_SCHEMA)
 
-    def write_batches(self, results: DataFrame) -> None:
-        """Replace the batches that ``results`` has rows for, and leave all others as they are."""
+    def write_batches(self, results: DataFrame, covered: DataFrame | None = None) -> None:
+        """Replace the batches that ``results`` has rows for or ``covered`` lists, and no others."""
+        if covered is not None:
+            # A row that readers skip makes Spark replace a batch that no longer has any results.
+            results = results.unionByName(covered, allowMissingColumns=True)
         by_batch = results.repartition(shuffle_partitions(self.spark), "batch_id")
         writer = by_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id").parquet(self.batches_folder)
@@ -92,7 +95,7 @@ class ResultStore:
         if not exists(self.spark, self.batches_folder):
             return empty_table(self.spark, RESULT_SCHEMA).select(*RESULT_COLUMNS)
         stored = self.spark.read.schema(RESULT_SCHEMA).parquet(self.batches_folder)
-        return stored.select(*RESULT_COLUMNS)
+        return stored.dropna(subset="kind").select(*RESULT_COLUMNS)
 
 
 def statistics_table(spark: SparkSession, folder: str) -> VersionedTable:

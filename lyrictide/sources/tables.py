@@ -23,7 +23,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows take much longer to parse and tokenise than to shuffle.
-TEXT_HEAVY = {"feed_records", "documents"}
+TEXT_HEAVY = {"feed_records", "catalog_lines", "metadata_lines", "documents"}
 
 
 class Tables:

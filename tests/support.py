@@ -1,7 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import json
 import math
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -48,6 +51,39 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def records(table):
+    """Return the rows of a DataFrame or an Arrow table as dictionaries."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def grouped(table, *keys):
+    groups = defaultdict(list)
+    for row in records(table):
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
