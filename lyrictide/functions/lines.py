@@ -68,12 +68,12 @@ def is_complete_metadata(line: Column) -> Column:
     return line.rlike(METADATA_LINE)
 
 
-def metadata_fields(line: Column) -> list[Column]:
-    """Return the fields of a complete metadata line. Surplus marks go to the earliest field."""
-    return [
-        F.regexp_extract(line, METADATA_LINE, group).alias(name)
-        for group, name in enumerate(("track_id", "artist", "title"), start=1)
-    ]
+def metadata_fields(line: Column) -> Column:
+    """Return track id, artist and title of a complete metadata line, and else the line alone.
+
+    Surplus marks go to the earliest field. A line holds no line feed, so that can part the fields.
+    """
+    return F.split(F.regexp_replace(line, METADATA_LINE, "$1\n$2\n$3"), "\n")
 
 
 def idf_value(line: Column) -> Column:

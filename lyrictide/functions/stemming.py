@@ -1,12 +1,13 @@
 """The Porter2 English stemmer (M. F. Porter, 2001) as one Spark expression.
 
 Each step of the algorithm is a table of suffix rules, of which only the one with the longest
-matching suffix is tried. A plain ``endswith`` picks that rule, so a token meets a regular
-expression only in the steps that may change it.
+matching suffix is tried. A table becomes one regular expression, and a look at a token's last two
+letters keeps it away from the steps that can't change it.
 """
 
-from collections.abc import Iterable
-from functools import cache, reduce
+from collections.abc import Callable
+from functools import cache, partial, reduce
+from itertools import groupby
 from operator import or_
 from typing import NamedTuple
 
@@ -124,53 +125,42 @@ def stems(tokens: str) -> Column:
 
 
 def _stem(token: Column) -> Column:
-    # A step reads its word many times. Passing the word on as the element of an array binds it to
-    # a variable, where nesting the steps directly would make the expression grow exponentially.
-    word = F.array(token)
-    for step in (_mark_consonant_y, _step(POSSESSIVES), _drop_plural, _drop_verb_ending):
-        word = F.transform(word, step)
-    for rules in LATE_STEPS:
-        word = F.transform(word, _step(rules))
-
-    suffixes = {rule.suffix for rules in EARLY_STEPS + LATE_STEPS for rule in rules}
-    may_change = token.startswith("'") | _ends_with_any(token, suffixes)
-    irregular = F.create_map(*[F.lit(text) for pair in IRREGULAR_STEMS.items() for text in pair])
+    exceptions = IRREGULAR_STEMS | {word: word for word in INVARIANT_WORDS}
+    may_change = _may_apply(token, *EARLY_STEPS, *LATE_STEPS) | token.startswith("'")
+    stemmed = _in_turn(token, _mark_consonant_y, _drop_inflections, _drop_derivations)
     result = (
-        F.when((F.length(token) <= 2) | ~may_change | token.isin(*INVARIANT_WORDS), token)
-        .when(token.isin(*IRREGULAR_STEMS), irregular[token])
-        .otherwise(F.replace(word[0], F.lit("Y"), F.lit("y")))
+        F.when(~may_change | (F.length(token) <= 2), token)
+        .when(token.isin(*exceptions), _as_map(exceptions)[token])
+        .otherwise(F.replace(stemmed, F.lit("Y"), F.lit("y")))
     )
     # Were the stem nullable, a join on it would compute it a second time to filter out nulls.
     return F.coalesce(result, F.lit(""))
 
 
-def _ends_with_any(word: Column, suffixes: Iterable[str]) -> Column:
-    suffixes = tuple(sorted(suffixes))
-    shortest = [suffix for suffix in suffixes if not suffix[1:].endswith(suffixes)]
-    return reduce(or_, map(word.endswith, shortest))
+def _in_turn(word: Column, *steps: Callable[[Column], Column]) -> Column:
+    # A step reads its word many times. Passing the word on as the element of an array binds it to
+    # a variable, where nesting the steps directly would make the expression grow exponentially.
+    return reduce(F.transform, steps, F.array(word))[0]
 
 
-def _step(rules: list[Rule]):
-    return lambda word: _apply_longest(word, rules)
+def _mark_consonant_y(word: Column) -> Column:
+    marked = F.regexp_replace(F.regexp_replace(word, "^'", ""), f"(^|{VOWEL})y", "$1Y")
+    return F.when(word.startswith("'") | word.contains("y"), marked).otherwise(word)
 
 
-def _apply_longest(word: Column, rules: list[Rule]) -> Column:
-    cases = F
-    for suffix, replacement, after in sorted(rules, key=lambda rule: -len(rule.suffix)):
-        rewritten = F.regexp_replace(word, rf"(?s)^({after}){suffix}\z", f"$1{replacement}")
-        cases = cases.when(word.endswith(suffix), rewritten)
-    return cases.otherwise(word)
+def _drop_inflections(word: Column) -> Column:
+    shortened = _in_turn(word, partial(_apply, POSSESSIVES), _drop_plural, _drop_verb_ending)
+    return F.when(_may_apply(word, *EARLY_STEPS), shortened).otherwise(word)
 
 
-def _mark_consonant_y(word: Column) -> Column:
-    marked = F.regexp_replace(F.regexp_replace(word, "^'", ""), f"(^|{VOWEL})y", "$1Y")
-    return F.when(word.startswith("'") | word.contains("y"), marked).otherwise(word)
+def _drop_derivations(word: Column) -> Column:
+    shortened = _in_turn(word, *[partial(_apply, rules) for rules in LATE_STEPS])
+    return F.when(_may_apply(word, *LATE_STEPS), shortened).otherwise(word)
 
 
 def _drop_plural(word: Column) -> Column:
-    keeps_ie = _ends_with_any(word, ("ied", "ies")) & (F.length(word) <= 4)
-    shortened = F.left(word, F.length(word) - 1)
-    return F.when(keeps_ie, shortened).otherwise(_apply_longest(word, PLURALS))
+    keeps_ie = (word.endswith("ied") | word.endswith("ies")) & (F.length(word) <= 4)
+    return F.when(keeps_ie, F.left(word, F.length(word) - 1)).otherwise(_apply(PLURALS, word))
 
 
 def _drop_verb_ending(word: Column) -> Column:
@@ -182,4 +172,46 @@ def _drop_verb_ending(word: Column) -> Column:
             .otherwise(F.regexp_replace(base, r"([bdfgmnprt])\1\z", "$1"))
         )
 
-    return F.transform(F.array(_apply_longest(word, VERB_ENDINGS)), mend)[0]
+    return _in_turn(_apply(VERB_ENDINGS, word), mend)
+
+
+def _apply(rules: list[Rule], word: Column) -> Column:
+    """Return ``word`` after one step."""
+    replacements = {rule.suffix: rule.replacement for rule in rules if rule.replacement}
+
+    def with_replacement(base: Column) -> Column:
+        suffix = F.substr(word, F.length(base) + 1)
+        return F.concat(base, F.coalesce(_as_map(replacements)[suffix], F.lit("")))
+
+    base = F.regexp_replace(word, _base_pattern(rules), "$1")
+    rewritten = _in_turn(base, with_replacement) if replacements else base
+    return F.when(_may_apply(word, rules), rewritten).otherwise(word)
+
+
+def _base_pattern(rules: list[Rule]) -> str:
+    """Match a word whose longest listed suffix is to be replaced, and capture all before that."""
+
+    def as_longest(suffix: str) -> str:
+        longer = [rule.suffix for rule in rules if rule.suffix[1:].endswith(suffix)]
+        return f"{suffix}(?<!{'|'.join(longer)})" if longer else suffix
+
+    branches = []
+    for after, alike in groupby(rules, key=lambda rule: rule.after):
+        suffixes = "|".join(as_longest(rule.suffix) for rule in alike)
+        branches.append(rf"(?:{after})(?=(?:{suffixes})\z)")
+    return f"(?s)^({'|'.join(branches)}).*"
+
+
+def _may_apply(word: Column, *steps: list[Rule]) -> Column:
+    """Tell from its last two letters whether ``word`` may end in a suffix of one of ``steps``."""
+    suffixes = {rule.suffix for rules in steps for rule in rules}
+    letters = sorted(suffix for suffix in suffixes if len(suffix) == 1)
+    pairs = sorted({suffix[-2:] for suffix in suffixes if suffix[-1] not in letters})
+    tests = [word.endswith(letter) for letter in letters]
+    if pairs:
+        tests.append(F.substring(word, -2, 2).isin(pairs))
+    return reduce(or_, tests)
+
+
+def _as_map(table: dict[str, str]) -> Column:
+    return F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in table.items())))

@@ -51,7 +51,7 @@ def track_term_counts(tracks: DataFrame, vocabulary: Vocabulary, *term_columns:
 
 
 def pruning_losses(tracks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return the tracks and uses of each pruned term, and its ``share`` of all uses of all terms."""
+    """Return the tracks and uses of each pruned term, and its ``share`` of all terms' uses."""
     usage = checkpointed(
         _pairs(tracks)
         .groupBy("source_term_id")
@@ -68,10 +68,14 @@ def pruning_losses(tracks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def track_metadata(metadata_lines: DataFrame) -> DataFrame:
     """Return ``artist`` and ``title`` of each ``track_id`` from its last complete line."""
-    line = F.col("line_text")
-    complete = _contents(metadata_lines).where(lines.is_complete_metadata(line))
-    fields = complete.select("line_no", *lines.metadata_fields(line))
-    return last_line_per_track(fields).drop("line_no")
+    names, fields = ("track_id", "artist", "title"), F.col("fields")
+    complete = (
+        _contents(metadata_lines)
+        .withColumn("fields", once(lines.metadata_fields(F.col("line_text"))))
+        .where(F.size(fields) == len(names))
+        .select("line_no", *[fields[place].alias(name) for place, name in enumerate(names)])
+    )
+    return last_line_per_track(complete).drop("line_no")
 
 
 def unusable_tracks(tracks: DataFrame, vocabulary: Vocabulary, metadata: DataFrame) -> DataFrame:
