@@ -123,7 +123,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def heartbeat(spark: SparkSession, args: Arguments) -> None:
-    """Move the stream's clock forward, so that it closes its batches although the feed is silent."""
+    """Move the stream's clock forward, so that it closes its batches while the feed is silent."""
     windows.send_heartbeat(spark, args.output, args.until)
 
 
@@ -182,7 +182,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(option, **OPTIONS[option])
     command = add_command(query)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    names = sorted(named_queries())
+    command.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     command.add_argument("--tables", required=True, help="folder of the input tables")
     command.add_argument("--save", help="new folder for the result (default: show its first rows)")
 

@@ -17,7 +17,8 @@ def store_subgroups(tags: DataFrame, index_folder: str) -> DataFrame:
     tracks = with_subgroups(store.tracks.load(), tags)
     parts = tracks.withColumn("part", subgroup_part(F.col("lang"), F.col("genre")))
     # Rebalancing gathers a small subgroup in one file and spreads a large one over many tasks.
-    return store.subgroups.write(parts.hint("rebalance", "part"), partition_by=["part"]).drop("part")
+    parts = parts.hint("rebalance", "part")
+    return store.subgroups.write(parts, partition_by=["part"]).drop("part")
 
 
 def load_subgroup(spark: SparkSession, index_folder: str, lang: str, genre: str) -> DataFrame:
@@ -56,6 +57,23 @@ def train_labeller(tags: DataFrame, index_folder: str, label: str) -> DataFrame:
     return predictions
 
 
+def complete_tags(tags: DataFrame, index_folder: str) -> DataFrame:
+    """Return one tag per indexed track, with a learned label wherever the editors gave none.
+
+    ``lang_learned`` and ``genre_learned`` mark those labels. The result can stand in for ``tags``.
+    """
+
+    def completed(label: str) -> DataFrame:
+        learned = (F.col("split") == "unlabelled") & F.col("predicted").isNotNull()
+        return train_labeller(tags, index_folder, label).select(
+            "track_id",
+            F.when(learned, F.col("predicted")).otherwise(F.col(label)).alias(label),
+            learned.alias(f"{label}_learned"),
+        )
+
+    return completed("lang").join(completed("genre"), "track_id").withColumn("tag_id", F.lit(0))
+
+
 def label_tracks(tracks: DataFrame, index_folder: str, label: str) -> DataFrame:
     """Add ``predicted`` to new track vectors with the model that ``train_labeller`` stored."""
     model = IndexStore(tracks.sparkSession, index_folder).classifier(label).load()

@@ -4,64 +4,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import BLOCK_LINES
-from lyrictide.functions.text import message_tokens
 from lyrictide.functions.weights import smoothed_inverse_frequency
 from lyrictide.operators.messages import decode
-from lyrictide.operators.numbering import RowNumbering
-from lyrictide.operators.terms import count_terms, explode_with_marker, with_term_ids
+from lyrictide.operators.numbering import number_rows
+from lyrictide.operators.terms import count_terms, count_tokens, with_term_ids
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import broadcast_if_small
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
+# The most complete blocks that a stretch can hold, which it does if ``seq`` has no gaps.
+BLOCKS_PER_STRETCH = 16
 
-def cut_into_blocks(archive: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Return ``block_id``, ``seq`` and ``text`` of all lines. A line without text fills a place."""
-    texts = decode(archive.select("seq", "payload")).select("seq", "text")
-    numbered = RowNumbering.of(archive, "seq").number(texts)
-    return numbered.select(F.floor(F.col("row_index") / block_lines).alias("block_id"), *texts)
+
+class ArchiveBlocks:
+    """The blocks of an archive, worked out from its ``seq`` column alone.
+
+    The values of ``seq`` are cut into stretches of equal width, and ``parts`` says where each block
+    begins and ends in each stretch. A line finds its block by a join on its stretch, so payloads
+    are never sorted. As ``seq`` is unique, no stretch has more lines than it is wide.
+    """
+
+    def __init__(self, archive: DataFrame, block_lines: int = BLOCK_LINES):
+        stretch = F.call_function("div", "seq", F.lit(BLOCKS_PER_STRETCH * block_lines))
+        self.lines = archive.select("seq", "payload", stretch.alias("stretch"))
+        block_id = F.call_function("div", "row_index", F.lit(block_lines))
+        self.parts = checkpointed(
+            number_rows(archive.select("seq"), "seq")
+            .groupBy(stretch.alias("stretch"), block_id.alias("block_id"))
+            .agg(
+                F.min("seq").alias("first_seq"),
+                F.max("seq").alias("last_seq"),
+                F.count("*").alias("n_lines"),
+            )
+        )
+        self.n_parts, n_lines = self.parts.agg(F.count("*"), F.sum("n_lines")).first()
+        self.n_complete = (n_lines or 0) // block_lines
+
+    def messages(self) -> DataFrame:
+        """Return the ``block_id`` and ``text`` of each line that has a text."""
+        placed = self.lines.join(broadcast_if_small(self.parts, self.n_parts), "stretch")
+        placed = placed.where(F.col("seq").between(F.col("first_seq"), F.col("last_seq")))
+        return decode(placed.select("block_id", "payload")).where(F.col("text").isNotNull())
 
 
 def block_report(
     archive: DataFrame, vocabulary: Vocabulary, block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """Return the range, lines, messages and distinct terms of each block, the last one included."""
-    is_line = F.col("token").isNull()
-    tokens = (
-        cut_into_blocks(archive, block_lines)
-        .withColumn("token", explode_with_marker(message_tokens("text")))
-        .groupBy("block_id", "token")
-        .agg(
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.count_if(is_line).alias("n_lines"),
-            F.count_if(is_line & F.col("text").isNotNull()).alias("n_messages"),
-        )
+    blocks = ArchiveBlocks(archive, block_lines)
+    ranges = blocks.parts.groupBy("block_id").agg(
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("n_lines").alias("n_lines"),
+        (F.sum("n_lines") == block_lines).alias("complete"),
     )
-    return (
-        with_term_ids(tokens, vocabulary, "left")
-        .groupBy("block_id")
-        .agg(
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-            F.sum("n_lines").alias("n_lines"),
-            (F.sum("n_lines") == block_lines).alias("complete"),
-            F.sum("n_messages").alias("n_messages"),
-            F.count_distinct("term_id").alias("n_terms"),
-        )
+    tokens = with_term_ids(count_tokens(blocks.messages(), ["block_id"]), vocabulary, "left")
+    contents = tokens.groupBy("block_id").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("tf"))).alias("n_messages"),
+        F.count_distinct("term_id").alias("n_terms"),
     )
+    return ranges.join(contents, "block_id", "left").fillna({"n_messages": 0, "n_terms": 0})
 
 
 def block_frequencies(
     archive: DataFrame, vocabulary: Vocabulary, block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """Return, for every term, how many complete blocks hold it, and how many there are."""
-    n_blocks = archive.count() // block_lines
-    complete = cut_into_blocks(archive, block_lines).where(F.col("block_id") < n_blocks)
+    blocks = ArchiveBlocks(archive, block_lines)
+    complete = blocks.messages().where(F.col("block_id") < blocks.n_complete)
     held = count_terms(complete, ["block_id"], vocabulary).groupBy("term_id").count()
     return vocabulary.terms.join(held, "term_id", "left").select(
         "term_id",
         "term",
         F.coalesce("count", F.lit(0)).alias("block_freq"),
-        F.lit(n_blocks).cast("bigint").alias("n_blocks"),
+        F.lit(blocks.n_complete).cast("bigint").alias("n_blocks"),
     )
 
 

@@ -49,46 +49,62 @@ def map_block_pairs(
     """
     spark = few.sparkSession
     schema = schema.toNullable()
-    few_bytes = few.agg(F.sum(_row_bytes(few) + few_row_overhead)).first()[0]
-    if few_bytes is None:
+    few_bytes = _total_bytes(few, few_row_overhead)
+    if not few_bytes:
         return empty_table(spark, schema)
     if few_bytes <= size_limit(spark, "broadcastBytes"):
         shared = spark.sparkContext.broadcast(few.toArrow())
         return many.mapInArrow(kernels.on_stream(kernel, shared, to_arrow_schema(schema)), schema)
 
-    group = [GROUP] if GROUP in many.columns else []
-    if group:
-        few = few.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS)
-    tiles = _cogroup_blocks(few, many, group, few_row_overhead)
-    output = tiles.applyInArrow(kernels.on_tile(kernel, to_arrow_schema(schema)), schema)
-    return merge(output) if merge else output
-
-
-def _cogroup_blocks(few: DataFrame, many: DataFrame, group: list[str], few_row_overhead: int):
-    block_bytes = size_limit(few.sparkSession, "blockBytes")
-
-    def blocks_needed(rows: DataFrame, name: str, overhead: int) -> DataFrame:
-        n_blocks = F.ceil(F.sum(_row_bytes(rows) + overhead) / block_bytes)
-        return rows.groupBy(*group).agg(F.coalesce(n_blocks, F.lit(1)).alias(f"{name}s"))
-
-    few_blocks = blocks_needed(few, "few_block", few_row_overhead)
-    many_blocks = blocks_needed(many, "many_block", 0)
-    if group:
-        grid = broadcast_if_small(checkpointed(few_blocks.join(many_blocks, group)))
-        few, many = few.join(grid, group), many.join(grid, group)
-    else:
-        sizes = few_blocks.first().asDict() | many_blocks.first().asDict()
-        grid = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
-        few, many = few.withColumns(grid), many.withColumns(grid)
+    few, many, n_pairs = _with_grid(few, many, few_bytes, few_row_overhead)
+    keys = ["bin", "few_block", "many_block"]
 
     def deal(rows: DataFrame, own: str, other: str):
         return (
             rows.withColumn(own, F.pmod(_row_hash(rows), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .groupBy(*group, "few_block", "many_block")
+            .repartition(n_pairs, *keys)
+            .groupBy(*keys)
         )
 
-    return deal(few, "few_block", "many_block").cogroup(deal(many, "many_block", "few_block"))
+    pairs = deal(few, "few_block", "many_block").cogroup(deal(many, "many_block", "few_block"))
+    output = pairs.applyInArrow(kernels.on_cogroup(kernel, to_arrow_schema(schema)), schema)
+    return merge(output) if merge else output
+
+
+def _with_grid(
+    few: DataFrame, many: DataFrame, few_bytes: int, few_row_overhead: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Add a ``bin`` with its ``few_blocks`` and ``many_blocks``, and count the pairs of blocks.
+
+    Rows of different bins never meet. Small labels share a bin, so a row that lists many labels is
+    copied once per bin and not once per label.
+    """
+    block_bytes = size_limit(few.sparkSession, "blockBytes")
+    n_few, n_many = 1 + few_bytes // block_bytes, 1 + _total_bytes(many) // block_bytes
+    if GROUP not in many.columns:
+        sizes = {"bin": 0, "few_blocks": n_few, "many_blocks": n_many}
+        one_bin = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
+        return few.withColumns(one_bin), many.withColumns(one_bin), n_few * n_many
+
+    def bin_of(label: Column) -> Column:
+        return F.pmod(F.hash(label), F.lit(n_many))
+
+    def blocks_needed(rows: DataFrame, name: str, overhead: int = 0) -> DataFrame:
+        n_blocks = F.round(F.sum(_row_bytes(rows) + overhead) / block_bytes).cast("bigint")
+        return rows.groupBy("bin").agg(F.greatest(n_blocks, F.lit(1)).alias(name))
+
+    few = few.withColumn("bin", F.explode(F.array_distinct(F.transform(GROUPS, bin_of))))
+    many = many.withColumn("bin", bin_of(F.col(GROUP)))
+    few_blocks = blocks_needed(few, "few_blocks", few_row_overhead)
+    grid = checkpointed(few_blocks.join(blocks_needed(many, "many_blocks"), "bin"))
+    n_bins, n_pairs = grid.agg(F.count("*"), F.sum(grid.few_blocks * grid.many_blocks)).first()
+    grid = broadcast_if_small(grid, n_bins)
+    return few.join(grid, "bin"), many.join(grid, "bin"), n_pairs or 1
+
+
+def _total_bytes(rows: DataFrame, row_overhead: int = 0) -> int:
+    return rows.agg(F.sum(_row_bytes(rows) + row_overhead)).first()[0] or 0
 
 
 def _row_hash(rows: DataFrame) -> Column:

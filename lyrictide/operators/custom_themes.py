@@ -1,6 +1,7 @@
 """Themes that listeners choose themselves, of which there can be any number."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from lyrictide.operators import kernels
 from lyrictide.operators.blocks import map_block_pairs
 from lyrictide.operators.index import Index
 from lyrictide.operators.joins import salted_join
-from lyrictide.operators.ranking import latest_per_key
+from lyrictide.operators.messages import messages_of, spans_from_newest
+from lyrictide.operators.ranking import latest_per_key, top_with_ties
 from lyrictide.operators.scoring import top_tracks
 from lyrictide.operators.terms import count_terms
-from lyrictide.operators.vectors import pack_vectors
+from lyrictide.operators.vectors import entries, pack_vectors
+from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import checkpointed
 
 # Memory that a word of usual length takes up in a search automaton.
@@ -36,9 +39,8 @@ def match_words(messages: DataFrame, words: DataFrame, columns: Sequence[str]) -
     """
     texts = messages.select(*dict.fromkeys(["seq", "text", *columns]))
     schema = texts.select(*columns, F.lit("").alias("word")).schema
-    return map_block_pairs(
-        words.select("word"), texts, kernels.find_words, schema, AUTOMATON_BYTES_PER_WORD
-    )
+    kernel = partial(kernels.find_words, columns=columns)
+    return map_block_pairs(words.select("word"), texts, kernel, schema, AUTOMATON_BYTES_PER_WORD)
 
 
 def word_coverage(messages: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -57,16 +59,56 @@ def word_coverage(messages: DataFrame, listeners: DataFrame) -> DataFrame:
     return coverage.withColumnRenamed("word", "theme_word")
 
 
+def newest_word_vectors(records: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Return each ``word`` with the vector of the newest batch in which its messages have terms.
+
+    The feed is searched backwards and a word drops out once it is found. Common words, which make
+    nearly all matches, therefore never meet the older batches.
+    """
+    found = []
+    for span in spans_from_newest(records):
+        words = checkpointed(words)
+        if found and words.isEmpty():
+            break
+        matches = match_words(messages_of(span), words, ["batch_id", "text"])
+        counts = count_terms(matches, ["word", "batch_id"], vocabulary)
+        vectors = latest_per_key(pack_vectors(counts, ["word", "batch_id"]), ["word"], "batch_id")
+        found.append(checkpointed(vectors))
+        words = words.join(found[-1], "word", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
 def custom_theme_tracks(
-    messages: DataFrame, listeners: DataFrame, index: Index, k: int = TOP_K
+    records: DataFrame, listeners: DataFrame, index: Index, k: int = TOP_K
 ) -> DataFrame:
     """Return each listener's top tracks from the newest batch in which their word found terms.
 
     A word is scored once, however many listeners chose it.
     """
-    keys = ["theme_word", "batch_id"]
-    matches = match_words(messages, checkpointed(chosen_words(listeners)), ["batch_id", "text"])
-    counts = count_terms(matches.withColumnRenamed("word", "theme_word"), keys, index.vocabulary)
-    newest = checkpointed(latest_per_key(pack_vectors(counts, keys), ["theme_word"], "batch_id"))
-    tracks = top_tracks(newest, keys, index.tracks, k)
+    vectors = newest_word_vectors(records, chosen_words(listeners), index.vocabulary)
+    return _tracks_by_theme(vectors.withColumnRenamed("word", "theme_word"), listeners, index, k)
+
+
+def widened_theme_tracks(
+    records: DataFrame, listeners: DataFrame, word_lists: DataFrame, index: Index, k: int = TOP_K
+) -> DataFrame:
+    """Return each listener's top tracks for all the words that stand for their ``theme_word``.
+
+    ``word_lists`` is stored and has a short list of ``word`` for each theme word. The newest batch
+    in which any of them found terms counts, and a message counts once for each word that it holds.
+    """
+    keys, lists = ["theme_word", "batch_id"], word_lists.select("theme_word", "word")
+    vectors = newest_word_vectors(records, lists.select("word").distinct(), index.vocabulary)
+    listed = salted_join(lists, vectors, "word", spread_by="theme_word")
+    counts = (
+        top_with_ties(listed, ["theme_word"], F.col("batch_id"), 1)
+        .select(*keys, entries("tfs", "tf"))
+        .groupBy(*keys, "term_id")
+        .agg(F.sum("tf").alias("tf"))
+    )
+    return _tracks_by_theme(checkpointed(pack_vectors(counts, keys)), listeners, index, k)
+
+
+def _tracks_by_theme(vectors: DataFrame, listeners: DataFrame, index: Index, k: int) -> DataFrame:
+    tracks = top_tracks(vectors, ["theme_word", "batch_id"], index.tracks, k)
     return salted_join(listeners.select("user_id", "theme_word"), tracks, "theme_word", "user_id")

@@ -88,7 +88,7 @@ def compare_batch_lengths(
 
 
 def steady_terms(messages: DataFrame, vocabulary: Vocabulary, min_share: float = 0.5) -> DataFrame:
-    """Return the terms that messages hold in at least ``min_share`` of the batches with messages."""
+    """Return the terms that occur in at least ``min_share`` of the batches with messages."""
     held = (
         with_stems(messages)
         .select("batch_id", "user_id", explode_with_marker(F.array_distinct("stems")).alias("term"))

@@ -14,7 +14,7 @@ from lyrictide.runtime import broadcast_if_small
 
 @dataclass(frozen=True)
 class Index:
-    """A vocabulary with ``idf`` values, and tracks with ``artist``, ``title``, vector and ``tfs``."""
+    """A vocabulary with ``idf``, and tracks with ``artist``, ``title``, vector and ``tfs``."""
 
     vocabulary: Vocabulary
     tracks: DataFrame
@@ -25,10 +25,25 @@ class Index:
         return rows.join(self.vocabulary.lookup("term_id", *term_columns), "term_id")
 
     def capped(self, max_tracks: int) -> "Index":
-        """Keep the ``max_tracks`` tracks with the lowest ids. Only ids are sorted, not vectors."""
-        kept_ids = self.tracks.select("track_id").orderBy("track_id").limit(max_tracks)
-        last_id = kept_ids.agg(F.max("track_id")).scalar()
-        return replace(self, tracks=self.tracks.where(F.col("track_id") <= last_id))
+        """Keep exactly the ``max_tracks`` tracks with the lowest ids, or all if there are fewer."""
+        ids = self.tracks.select("track_id")
+        if ids.count() <= max_tracks:
+            return self
+        kept_ids = _low_ids(ids, max_tracks).orderBy("track_id").limit(max_tracks)
+        last_id = kept_ids.agg(F.max("track_id")).first()[0]
+        return replace(self, tracks=self.tracks.where(F.col("track_id") <= F.lit(last_id)))
+
+
+def _low_ids(ids: DataFrame, n_wanted: int, n_probes: int = 200) -> DataFrame:
+    """Return a part of ``ids`` that holds the ``n_wanted`` lowest, and about as many again.
+
+    A limit merges the lowest ids of every partition in one task, and with many partitions that is
+    nearly all of them. A guess from a sample narrows them down first; a count makes sure of it.
+    """
+    probes = ids.sample(n_probes / max(2 * n_wanted, n_probes), seed=0)
+    guess = probes.orderBy("track_id").limit(n_probes).agg(F.max("track_id")).first()[0]
+    low = ids.where(F.col("track_id") <= F.lit(guess))
+    return low if low.count() >= n_wanted else ids
 
 
 def weigh_tracks(tracks: DataFrame, vocabulary: Vocabulary, metadata: DataFrame) -> DataFrame:

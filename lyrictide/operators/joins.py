@@ -11,22 +11,25 @@ from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitio
 SALTS_PER_TASK = 4
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str
+) -> DataFrame:
     """Join ``rows`` to ``lookup`` so that the rows of a frequent ``key`` go to many tasks.
 
     This is for joins whose result grows far beyond their input, which Spark's own skew handling
     can't foresee. A lookup row is copied only for the salts that occur with its key, so a rare
     key costs next to nothing extra.
     """
-    n_tasks, on = shuffle_partitions(rows.sparkSession), [key, "salt"]
+    keys = [key] if isinstance(key, str) else list(key)
+    n_tasks, on = shuffle_partitions(rows.sparkSession), [*keys, "salt"]
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * n_tasks)))
-    copies = lookup.join(salted.select(*on).distinct(), key)
+    copies = lookup.join(salted.select(*on).distinct(), keys)
     # Left to itself, Spark would judge by the small inputs and run the whole join in few tasks.
     return salted.repartition(n_tasks, *on).join(copies.hint("merge"), on).drop("salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows with the same non-null ``keys``, without gathering a group anywhere."""
+    """Add the number of rows with the same non-null ``keys``, without gathering any group."""
     if not keys:
         return rows.withColumn(name, F.lit(rows.count()))
     sizes = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias(name)))

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -14,54 +14,53 @@ from lyrictide.defaults import SCORE_DECIMALS
 GROUP = "block_group"
 GROUPS = "block_groups"
 
-# Vectors scored at a time: enough to hide Python's overhead, few enough to stay in the CPU cache.
-CHUNK_ROWS = 512
+# Vectors of each side that are multiplied at a time, and numbers that are gathered for one matrix
+# product: enough to hide Python's overhead, few enough to stay in the CPU cache.
+CHUNK_ROWS = 4_096
+PANEL_ROWS = 64
+GATHERED_CELLS = 65_536
+
+# Vectors are padded to a multiple of this length, so that many of them have the same shape.
+PADDING = 8
 
 # Scores that are further apart than this can't be equal at the precision of comparison.
 TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
-# What a selector yields: a chunk of ``many``, which pairs to keep, and the values to report. The
-# matrices have one row per vector of ``few`` and one column per vector of the chunk.
-Selection = tuple[pa.Table, np.ndarray, dict[str, np.ndarray]]
-Selector = Callable[[pa.Table, Iterable[pa.Table]], Iterator[Selection]]
-
 
 def on_stream(kernel, shared_few, schema: pa.Schema):
     """Adapt a kernel to ``mapInArrow``, with the whole of ``few`` in a broadcast variable."""
 
-    def block_pairs(few: pa.Table, tables: Iterator[pa.Table]):
-        if GROUPS not in few.column_names:
-            yield few, tables
-            return
-        labels = few[GROUPS].combine_chunks()
-        owners = labels.value_parent_indices().to_numpy()
-        wanted = rows_by_label(labels.flatten())
-        few = few.drop_columns(GROUPS)
-        for many in tables:
-            for label, rows in rows_by_label(many[GROUP].combine_chunks()).items():
-                if label in wanted:
-                    yield few.take(owners[wanted[label]]), [many.take(rows)]
-
     def run(batches):
         tables = (pa.Table.from_batches([batch]) for batch in batches)
-        for few, many in block_pairs(shared_few.value.combine_chunks(), tables):
-            for output in kernel(few, many):
-                yield from output.select(schema.names).cast(schema).to_batches()
+        for output in kernel(shared_few.value.combine_chunks(), tables):
+            yield from output.select(schema.names).cast(schema).to_batches()
 
     return run
 
 
-def on_tile(kernel, schema: pa.Schema):
+def on_cogroup(kernel, schema: pa.Schema):
     """Adapt a kernel to the ``applyInArrow`` of a cogroup."""
 
     def run(few, many):
-        outputs = kernel(few.combine_chunks(), [many]) if len(few) and len(many) else []
+        outputs = kernel(few.combine_chunks(), [many.combine_chunks()]) if few and many else []
         tables = [output.select(schema.names).cast(schema) for output in outputs]
         return pa.concat_tables([schema.empty_table(), *tables])
 
     return run
 
 
+def on_runs(kernel, run_rows: int, schema: pa.Schema):
+    """Adapt a kernel to ``mapInArrow``, with each run of consecutive rows as both of its sides."""
+
+    def run(batches):
+        for batch in batches:
+            for rows in pieces(pa.Table.from_batches([batch]), run_rows):
+                for output in kernel(rows, [rows]):
+                    yield from output.select(schema.names).cast(schema).to_batches()
+
+    return run
+
+
 def rows_by_label(labels: pa.Array) -> dict[str | None, np.ndarray]:
     """Return the positions at which each distinct label stands."""
     encoded = labels.dictionary_encode(null_encoding="encode")
@@ -70,54 +69,107 @@ def rows_by_label(labels: pa.Array) -> dict[str | None, np.ndarray]:
     return dict(zip(encoded.dictionary.to_pylist(), rows))
 
 
-class SparseRows(NamedTuple):
-    """Vectors laid end to end; vector ``i`` lies between ``offsets[i]`` and ``offsets[i + 1]``."""
+def pieces(rows, size: int) -> Iterator:
+    """Cut a table or an array into consecutive pieces of at most ``size`` rows."""
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+class UnitVectors(NamedTuple):
+    """Sparse vectors of length 1, laid end to end."""
 
-    offsets: np.ndarray
+    lengths: np.ndarray
     term_ids: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.Table) -> "SparseRows":
+    def of(cls, vectors: pa.Table) -> "UnitVectors":
         """Read vectors and divide each by its ``norm``."""
         term_ids = vectors["term_ids"].combine_chunks()
         lengths = term_ids.value_lengths().to_numpy()
         weights = vectors["weights"].combine_chunks().flatten().to_numpy()
-        return cls(
-            np.concatenate([[0], np.cumsum(lengths)]),
-            term_ids.flatten().to_numpy().astype(np.intp),
-            weights / np.repeat(vectors["norm"].to_numpy(), lengths),
+        units = weights / np.repeat(vectors["norm"].to_numpy(), lengths)
+        return cls(lengths, term_ids.flatten().to_numpy(), units)
+
+
+class Chunk:
+    """Some rows of ``many``, stacked by their number of terms for batched matrix products."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+        lengths, term_ids, values = UnitVectors.of(rows)
+        # The terms that occur get the slots from 1. Slot 0 takes all others, and the padding.
+        occurs = np.append(np.bincount(term_ids) > 0, False)
+        self.slots = np.cumsum(occurs) * occurs
+        starts, widths = np.cumsum(lengths) - lengths, lengths + -lengths % PADDING
+        self.stacks = []
+        for width in np.unique(widths):
+            members = np.flatnonzero(widths == width)
+            filled = np.arange(width) < lengths[members, None]
+            places = (starts[members, None] + np.arange(width)) * filled
+            slots = self.slots[term_ids[places]] * filled
+            self.stacks.append((members, slots, values[places] * filled))
+
+    def cosines(self, queries: pa.Table) -> np.ndarray:
+        """Return a row of cosines for each of ``queries``; equal vectors here get equal results."""
+        return np.minimum(self._products(queries, weighted=True), 1.0, order="C")
+
+    def shared_terms(self, queries: pa.Table) -> np.ndarray:
+        """Count the terms that each of ``queries`` has in common with each vector here."""
+        return self._products(queries, weighted=False)
+
+    def _products(self, queries: pa.Table, weighted: bool) -> np.ndarray:
+        lengths, term_ids, values = UnitVectors.of(queries)
+        owners = np.repeat(np.arange(len(queries)), lengths)
+        dense = np.zeros((self.slots.max() + 1, len(queries)))
+        dense[self.slots.take(term_ids, mode="clip"), owners] = values if weighted else 1
+
+        products = np.empty((len(self.rows), 1, len(queries)))
+        for members, slots, weights in self.stacks:
+            factors = (weights if weighted else 1.0 * (slots > 0))[:, None, :]
+            step = max(1, GATHERED_CELLS // (slots.shape[1] * len(queries)))
+            for start in range(0, len(members), step):
+                part = slice(start, start + step)
+                products[members[part]] = factors[part] @ dense.take(slots[part], axis=0)
+        return products[:, 0].T
+
+
+class Tile(NamedTuple):
+    """Some rows of ``few``, their ``places`` in it, and a chunk of ``many`` that they meet."""
+
+    places: np.ndarray
+    queries: pa.Table
+    chunk: Chunk
+
+    def cosines(self) -> np.ndarray:
+        """Return one row per query and one column per vector of the chunk."""
+        panels = [self.chunk.cosines(panel) for panel in pieces(self.queries, PANEL_ROWS)]
+        return panels[0] if len(panels) == 1 else np.vstack(panels)
+
+
+# A selector yields each tile with a matrix of the pairs to keep and matrices of values to report.
+Selection = tuple[Tile, np.ndarray, dict[str, np.ndarray]]
+Selector = Callable[[pa.Table, Iterable[pa.Table]], Iterator[Selection]]
+
+
+def tiles(few: pa.Table, many: Iterable[pa.Table], n_queries: int = PANEL_ROWS) -> Iterator[Tile]:
+    """Cover the pairs that meet, which labels may limit, with tiles of up to ``n_queries`` rows."""
+    if GROUPS in few.column_names:
+        listed = few[GROUPS].combine_chunks()
+        owners, wanted = listed.value_parent_indices().to_numpy(), rows_by_label(listed.flatten())
+        few = few.drop_columns(GROUPS)
+        meetings = (
+            (owners[wanted[label]], table.take(rows))
+            for table in many
+            for label, rows in rows_by_label(table[GROUP].combine_chunks()).items()
+            if label in wanted
         )
+    else:
+        meetings = ((np.arange(len(few)), table) for table in many)
 
-    def presence(self) -> "SparseRows":
-        """Return the same vectors with 1 for every term they hold."""
-        return self._replace(values=np.ones_like(self.values))
-
-    def dot(self, other: "SparseRows") -> np.ndarray:
-        """Return the dot products of these vectors with the ``other``, non-empty ones.
-
-        Each sum runs over the other vector's own terms, so equal vectors get bit-equal results.
-        """
-        products = np.empty((len(self.offsets) - 1, len(other.offsets) - 1))
-        dense = np.zeros(max(self.term_ids.max(initial=0), other.term_ids.max(initial=0)) + 1)
-        terms, starts = np.empty_like(other.values), other.offsets[:-1]
-        for row, (start, end) in enumerate(pairwise(self.offsets.tolist())):
-            held = self.term_ids[start:end]
-            dense[held] = self.values[start:end]
-            dense.take(other.term_ids, out=terms, mode="clip")
-            terms *= other.values
-            np.add.reduceat(terms, starts, out=products[row])
-            dense[held] = 0
-        return products
-
-
-def cosine_chunks(few: pa.Table, many: Iterable[pa.Table]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Yield each chunk of ``many`` with the cosines between ``few`` and it."""
-    queries = SparseRows.of(few)
-    for table in many:
-        for start in range(0, len(table), CHUNK_ROWS):
-            chunk = table.slice(start, CHUNK_ROWS)
-            yield chunk, np.minimum(queries.dot(SparseRows.of(chunk)), 1.0)
+    for places, table in meetings:
+        for chunk in map(Chunk, pieces(table, CHUNK_ROWS)):
+            for panel in pieces(places, n_queries):
+                yield Tile(panel, few.take(panel), chunk)
 
 
 def emit_pairs(
@@ -128,13 +180,14 @@ def emit_pairs(
     many_columns: Sequence[str],
 ) -> Iterator[pa.Table]:
     """Turn the pairs that ``selector`` keeps into rows."""
-    for chunk, keep, values in selector(few, many):
-        rows, columns = np.nonzero(keep)
-        yield pa.table(
-            {name: few[name].take(rows) for name in few_columns}
-            | {name: chunk[name].take(columns) for name in many_columns}
-            | {name: matrix[rows, columns] for name, matrix in values.items()}
-        )
+    for tile, keep, values in selector(few, many):
+        rows, columns = np.divmod(np.flatnonzero(keep), keep.shape[1])
+        if len(rows):
+            yield pa.table(
+                {name: tile.queries[name].take(rows) for name in few_columns}
+                | {name: tile.chunk.rows[name].take(columns) for name in many_columns}
+                | {name: matrix[rows, columns] for name, matrix in values.items()}
+            )
 
 
 class RunningCut:
@@ -143,63 +196,65 @@ class RunningCut:
     def __init__(self, n_queries: int, k: int):
         self.best = np.zeros((n_queries, k))
 
-    def admit(self, scores: np.ndarray) -> np.ndarray:
-        """Take in more scores, and mark the positive ones that are among the best or tie with them."""
+    def admit(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take in some queries' scores, and mark the positive ones that rank with the best."""
         k = self.best.shape[1]
-        rows = np.flatnonzero(scores.max(axis=1) > self.best[:, 0])
-        self.best[rows] = np.partition(np.hstack([self.best[rows], scores[rows]]), -k)[:, -k:]
-        return scores > np.maximum(self.best[:, :1] - TIE_MARGIN, 0)
+        rising = scores.max(axis=1) > self.best[places, 0]
+        seen = np.hstack([self.best[places[rising]], scores[rising]])
+        seen.partition(-k)
+        self.best[places[rising]] = seen[:, -k:]
+        return scores > np.maximum(self.best[places, :1] - TIE_MARGIN, 0)
 
 
 def select_leaders(few, many, k: int, per: str | None = None) -> Iterator[Selection]:
     """Keep what may be among a query's ``k`` best, separately for each value of ``per``."""
     cuts = defaultdict(lambda: RunningCut(len(few), k))
-    for chunk, scores in cosine_chunks(few, many):
+    for tile in tiles(few, many):
+        scores = tile.cosines()
         keep = np.empty(scores.shape, dtype=bool)
-        parts = rows_by_label(chunk[per].combine_chunks()) if per else {None: slice(None)}
+        parts = rows_by_label(tile.chunk.rows[per].combine_chunks()) if per else {None: slice(None)}
         for label, columns in parts.items():
-            keep[:, columns] = cuts[label].admit(scores[:, columns])
-        yield chunk, keep, {"score": scores}
+            keep[:, columns] = cuts[label].admit(tile.places, scores[:, columns])
+        yield tile, keep, {"score": scores}
 
 
 def select_blended_leaders(few, many, k: int) -> Iterator[Selection]:
     """Keep the leaders by a mix of the cosine and each track's ``feed_score``."""
-    share = few["profile_weight"].to_numpy()[:, None]
     cut = RunningCut(len(few), k)
-    for chunk, scores in cosine_chunks(few, many):
-        blend = share * scores + (1 - share) * chunk["feed_score"].to_numpy()
-        yield chunk, cut.admit(blend), {"profile_score": scores, "score": blend}
+    for tile in tiles(few, many):
+        scores, share = tile.cosines(), tile.queries["profile_weight"].to_numpy()[:, None]
+        blend = share * scores + (1 - share) * tile.chunk.rows["feed_score"].to_numpy()
+        yield tile, cut.admit(tile.places, blend), {"profile_score": scores, "score": blend}
 
 
 def select_all(few, many, count_shared: bool) -> Iterator[Selection]:
     """Keep every pair, and count the terms that both hold if asked to."""
-    held = SparseRows.of(few).presence()
-    for chunk, scores in cosine_chunks(few, many):
-        values = {"score": scores}
+    for tile in tiles(few, many):
+        values = {"score": tile.cosines()}
         if count_shared:
-            values["shared_terms"] = held.dot(SparseRows.of(chunk).presence())
-        yield chunk, np.ones(scores.shape, dtype=bool), values
+            values["shared_terms"] = tile.chunk.shared_terms(tile.queries)
+        yield tile, np.ones(values["score"].shape, dtype=bool), values
 
 
 def select_nearest(few, many, label: str) -> Iterator[Selection]:
     """Keep, for each vector of ``many``, the most similar of ``few``; the lowest label on a tie."""
-    by_label = np.argsort(few[label].to_numpy())
-    for chunk, scores in cosine_chunks(few, many):
-        nearest = by_label[scores[by_label].round(SCORE_DECIMALS).argmax(axis=0)]
-        yield chunk, np.arange(len(few))[:, None] == nearest, {"score": scores}
+    for tile in tiles(few.sort_by(label), many, len(few)):
+        scores = tile.cosines()
+        nearest = scores.round(SCORE_DECIMALS).argmax(axis=0)
+        yield tile, np.arange(len(scores))[:, None] == nearest, {"score": scores}
 
 
 def select_clusters(few, many, min_clusters: int, min_tracks: int) -> Iterator[Selection]:
     """Keep, for each query in ``many``, the best centres of ``few`` until both minimums are met."""
-    by_label = np.argsort(few["cluster_id"].to_numpy())
-    sizes = few["size"].to_numpy()
-    for chunk, scores in cosine_chunks(few, many):
-        order = by_label[np.argsort(-scores[by_label].round(SCORE_DECIMALS), 0, kind="stable")]
-        wanted = np.cumsum(sizes[order], axis=0) - sizes[order] < min_tracks
+    for tile in tiles(few.sort_by("cluster_id"), many, len(few)):
+        scores = tile.cosines()
+        order = np.argsort(-scores.round(SCORE_DECIMALS), axis=0, kind="stable")
+        sizes = tile.queries["size"].to_numpy()[order]
+        wanted = np.cumsum(sizes, axis=0) - sizes < min_tracks
         wanted[:min_clusters] = True
         keep = np.empty(scores.shape, dtype=bool)
         np.put_along_axis(keep, order, wanted, axis=0)
-        yield chunk, keep & (scores > 0), {"score": scores}
+        yield tile, keep & (scores > 0), {"score": scores}
 
 
 def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[str]):
@@ -207,7 +262,7 @@ def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[st
 
     def pick(candidates):
         candidates = candidates.sort_by("track_id")
-        vectors, scores = SparseRows.of(candidates), candidates["score"].to_numpy()
+        cosines, scores = Chunk(candidates).cosines(candidates), candidates["score"].to_numpy()
         likeness, picks, likeness_when_picked = np.zeros(len(scores)), [], []
         while len(picks) < min(k, len(scores)):
             value = (relevance * scores - novelty * likeness).round(SCORE_DECIMALS)
@@ -215,8 +270,7 @@ def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[st
             best = int(value.argmax())
             picks.append(best)
             likeness_when_picked.append(likeness[best])
-            cosines = SparseRows.of(candidates.slice(best, 1)).dot(vectors)[0]
-            likeness = np.maximum(likeness, np.minimum(cosines, 1.0))
+            likeness = np.maximum(likeness, cosines[best])
         return (
             candidates.take(picks)
             .append_column("position", pa.array(range(1, len(picks) + 1), pa.int32()))
@@ -227,17 +281,26 @@ def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[st
     return pick
 
 
-def find_words(few: pa.Table, many: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    """Pair each ``text`` of ``many`` with every ``word`` of ``few`` in it, in one scan of the text."""
+def find_words(
+    few: pa.Table, many: Iterable[pa.Table], columns: Sequence[str]
+) -> Iterator[pa.Table]:
+    """Pair ``columns`` of each row of ``many`` with every ``word`` of ``few`` in its ``text``."""
+    words = few["word"].to_pylist()
+    word_lengths = np.array([len(word) for word in words])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for row, word in enumerate(few["word"].to_pylist()):
+    for row, word in enumerate(words):
         automaton.add_word(word, row)
     automaton.make_automaton()
-    for table in many:
-        pairs = [
-            (text_row, word_row)
-            for text_row, text in enumerate(table["text"].to_pylist())
-            for word_row in {found for _, found in automaton.iter(text)}
-        ]
-        text_rows, word_rows = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-        yield table.take(text_rows).append_column("word", few["word"].take(word_rows))
+
+    for chunk in chain.from_iterable(pieces(table, CHUNK_ROWS) for table in many):
+        # The texts are scanned as one, and matches that begin in an earlier text are dropped.
+        texts = chunk["text"].to_pylist()
+        starts = np.cumsum([0, *map(len, texts)])
+        matches = np.fromiter(chain.from_iterable(automaton.iter("".join(texts))), np.int64)
+        last_places, word_rows = matches.reshape(-1, 2).T
+        text_rows = np.searchsorted(starts, last_places, side="right") - 1
+        inside = last_places - word_lengths[word_rows] + 1 >= starts[text_rows]
+        pairs = pa.array((text_rows * len(words) + word_rows)[inside]).unique().to_numpy()
+        text_rows, word_rows = np.divmod(pairs, len(words))
+        found = {name: chunk[name].take(text_rows) for name in columns}
+        yield pa.table(found | {"word": few["word"].take(word_rows)})

@@ -15,8 +15,8 @@ from lyrictide.operators.scoring import playlists
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import checkpointed, shuffle_partitions
 
-# Tracks per update of the model. A larger catalog needs more updates rather than larger ones.
-TRACKS_PER_UPDATE = 2_000
+# The updates together make one pass over the catalog, or more if each would get fewer tracks.
+MIN_TRACKS_PER_UPDATE = 2_000
 
 
 def as_features(values: Column, width: int) -> Column:
@@ -33,11 +33,15 @@ def as_features(values: Column, width: int) -> Column:
 
 def _with_features(vectors: DataFrame, width: int) -> DataFrame:
     # A refrain repeats its words without making them more topical, so counts are damped.
-    return vectors.withColumn("features", as_features(F.transform("tfs", lambda n: F.sqrt(n)), width))
+    damped = F.transform("tfs", lambda tf: F.sqrt(tf))
+    return vectors.withColumn("features", as_features(damped, width))
 
 
 def learn_topics(index: Index, n_topics: int = 12, n_updates: int = 20, seed: int = 1) -> LDAModel:
-    """Fit a topic model to the word counts of the indexed tracks, of which there must be some."""
+    """Fit a topic model to the word counts of the indexed tracks."""
+    n_tracks = index.tracks.count()
+    if not n_tracks:
+        raise ValueError("Topics can't be learned from an empty index.")
     features = _with_features(index.tracks, index.vocabulary.width).select("track_id", "features")
     n_partitions = shuffle_partitions(features.sparkSession)
     # A fixed placement and order make the model's random draws the same in every run.
@@ -46,7 +50,7 @@ def learn_topics(index: Index, n_topics: int = 12, n_updates: int = 20, seed: in
         k=n_topics,
         maxIter=n_updates,
         seed=seed,
-        subsamplingRate=min(1.0, TRACKS_PER_UPDATE / index.tracks.count()),
+        subsamplingRate=max(1 / n_updates, min(1.0, MIN_TRACKS_PER_UPDATE / n_tracks)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )

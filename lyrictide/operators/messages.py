@@ -1,6 +1,6 @@
-"""From raw feed records to messages and their themes. Everything here works on streams too."""
+"""From raw feed records to messages and their themes, for stored feeds and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lyrictide.functions import payloads
 from lyrictide.functions.clock import batch_of
 from lyrictide.functions.evaluation import once
 from lyrictide.functions.themes import theme_slots
+from lyrictide.runtime import shuffle_partitions
 
 STATUSES = ("message", "textless", "malformed", "blank")
 
@@ -43,6 +44,25 @@ def messages_of(records: DataFrame, *fields: str, batch_seconds: int = BATCH_SEC
     return decode(with_batch(records, batch_seconds), *fields).where(F.col("text").isNotNull())
 
 
+def spans_from_newest(
+    records: DataFrame, batch_seconds: int = BATCH_SECONDS, growth: int = 16
+) -> Iterator[DataFrame]:
+    """Yield all of a stored feed in one or more growing spans of whole batches, the newest first.
+
+    A search for the newest batch of some kind can stop early, and a span reads only its own files.
+    """
+    batch_id = batch_of("arrived_at", batch_seconds)
+    first, last = records.agg(F.min(batch_id), F.max(batch_id)).first()
+    n_batches = 2
+    while last is not None and last - n_batches >= first:
+        last -= n_batches
+        is_newer = F.col("arrived_at") >= F.timestamp_seconds(F.lit((last + 1) * batch_seconds))
+        # A short span lies in few files, which would leave most cores idle.
+        yield records.where(is_newer).repartition(shuffle_partitions(records.sparkSession))
+        records, n_batches = records.where(~is_newer), n_batches * growth
+    yield records
+
+
 def route_themes(messages: DataFrame, words: Sequence[str] = THEME_WORDS) -> DataFrame:
     """Repeat each row once per ``theme`` it belongs to; a row without text has the general one."""
     routed = messages.withColumn("theme", F.explode(theme_slots(F.col("text"), words)))

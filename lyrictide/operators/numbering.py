@@ -1,7 +1,6 @@
 """Numbering the rows of a large table in order, without passing them through one task."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -9,38 +8,27 @@ from pyspark.sql import functions as F
 
 from lyrictide.runtime import shuffle_partitions
 
+# Several ranges for each task even out the collisions of their hashes.
+RANGES_PER_TASK = 4
 
-@dataclass(frozen=True)
-class RowNumbering:
-    """Ranges of a unique key that hold about equally many rows, and the rows before each range.
 
-    The ranges come from quantiles, so gaps and jumps in the key don't unbalance them. Their edges
-    are constants of the plan, so a task that is run again numbers its rows in the same way.
-    """
+def number_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``row_index``, counted from 0 in the order of a unique numeric ``key``.
 
-    key: str
-    ranges: Bucketizer
-    offsets: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "RowNumbering":
-        """Lay out one range per shuffle partition. This reads only the ``key`` column."""
-        keys = rows.select(key)
-        n_ranges = max(shuffle_partitions(rows.sparkSession), 2)
-        shares = [i / n_ranges for i in range(1, n_ranges)]
-        edges = sorted(set(keys.approxQuantile(key, shares, 0.1 / n_ranges))) or [0.0]
-        ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=key, outputCol="range")
-
-        sizes = ranges.transform(keys).groupBy("range").count()
-        rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-        return cls(key, ranges, sizes.select("range", rows_before.alias("rows_before")))
-
-    def number(self, rows: DataFrame) -> DataFrame:
-        """Add ``row_index``, counted from 0, to a table that has the same keys."""
-        place = F.row_number().over(Window.partitionBy("range").orderBy(self.key))
-        return (
-            self.ranges.transform(rows)
-            .withColumn("place", place)
-            .join(F.broadcast(self.offsets), "range")  # at most one row per shuffle partition
-            .select(*rows.columns, (F.col("rows_before") + F.col("place") - 1).alias("row_index"))
-        )
+    Rows are numbered within ranges of the key, and shifted by the sizes of the earlier ranges. The
+    ranges come from quantiles, so gaps and jumps in the key don't unbalance them. Their edges are
+    constants of the plan, so a task that is run again numbers its rows in the same way.
+    """
+    n_ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    edges = sorted(set(rows.approxQuantile(key, shares, 0.25 / n_ranges))) or [0.0]
+    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=key, outputCol="range")
+    ranged = ranges.transform(rows)
+
+    rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", rows_before.alias("rows_before"))
+    return (
+        ranged.withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy(key)))
+        .join(F.broadcast(offsets), "range")  # at most n_ranges rows
+        .select(*rows.columns, (F.col("rows_before") + F.col("place") - 1).alias("row_index"))
+    )

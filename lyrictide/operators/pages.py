@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lyrictide.functions.clock import last_closed_batch
+from lyrictide.functions.clock import last_closed_batch, seconds_between
 from lyrictide.functions.themes import all_themes, requested_theme, theme_label
-from lyrictide.operators.ranking import top_with_ties
+from lyrictide.operators.joins import salted_join
 from lyrictide.operators.suggestions import GROUP, Settings
 
 
 def current_results(results: DataFrame, last_batch_id: int) -> DataFrame:
-    """Keep the words of the last batch, and each theme's tracks of the newest batch that has any."""
+    """Keep the words of the last batch, and each theme's tracks of its newest batch with any."""
     words = results.where((F.col("kind") == "word") & (F.col("batch_id") == last_batch_id))
-    tracks = results.where(F.col("kind") == "track").withColumnRenamed("rank", "track_rank")
-    newest = top_with_ties(tracks, ["theme"], F.col("batch_id"), 1)
-    return words.unionByName(newest.drop("rank").withColumnRenamed("track_rank", "rank"))
+    tracks = results.where(F.col("kind") == "track")
+    newest = tracks.groupBy("theme").agg(F.max("batch_id").alias("batch_id"))
+    return words.unionByName(tracks.join(F.broadcast(newest), GROUP))  # one row per theme
 
 
 def theme_pages(current: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -45,23 +45,64 @@ def answer_requests(
 ) -> DataFrame:
     """Return the page that was current at each request, from the stored results of all batches.
 
-    Pages are worked out once per batch and theme, not per request. The search for the newest
-    batch with tracks therefore runs over a timeline with one row per batch.
+    Pages are worked out once per batch and theme, not per request.
     """
     asked = route_requests(requests, settings).select("request_id", *GROUP)
+    pages = (
+        _shown_track_batches(asked, results)
+        .join(_word_lists(results, settings.top_k), GROUP, "left")
+        .join(_track_lists(results), ["theme", "track_batch_id"], "left")
+    )
+    answered = salted_join(asked.distinct(), pages, GROUP, spread_by="request_id")
+    return answered.select("request_id", *_page(settings.theme_words))
+
+
+def page_freshness(
+    requests: DataFrame, results: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """Tell per theme how many requests got no tracks or those of an earlier batch, and their age.
+
+    The age of a page's tracks is the time since the end of the batch that they came from.
+    """
+    asked = route_requests(requests, settings).select("request_id", "requested_at", *GROUP)
+    batch_end = F.timestamp_seconds((F.col("batch_id") + 1) * settings.batch_seconds)
+    wait = seconds_between(batch_end, "requested_at")
+    demand = (
+        asked.distinct()
+        .groupBy(*GROUP)
+        .agg(F.count("*").alias("n"), F.avg(wait).alias("mean_wait"), F.max(wait).alias("max_wait"))
+    )
+
+    n, lag = F.col("n"), (F.col("batch_id") - F.col("track_batch_id")) * settings.batch_seconds
+    total_age, n_with_tracks = F.sum(n * (lag + F.col("mean_wait"))), F.sum(F.when(lag >= 0, n))
+    return (
+        demand.join(_shown_track_batches(asked, results), GROUP)
+        .groupBy("theme")
+        .agg(
+            F.sum(n).alias("n_requests"),
+            F.sum(F.when(lag.isNull(), n).otherwise(0)).alias("n_without_tracks"),
+            F.sum(F.when(lag > 0, n).otherwise(0)).alias("n_carried_over"),
+            (total_age / n_with_tracks).alias("mean_age_seconds"),
+            F.max(lag + F.col("max_wait")).alias("max_age_seconds"),
+        )
+    )
+
+
+def _shown_track_batches(asked: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each batch and theme that was asked for the newest ``track_batch_id`` up to it.
+
+    The search runs over a timeline with one row per batch, however many requests there are.
+    """
     with_tracks = results.where(F.col("kind") == "track").select(
         *GROUP, F.col("batch_id").alias("track_batch_id")
     )
     newest_so_far = F.max("track_batch_id").over(Window.partitionBy("theme").orderBy("batch_id"))
-    pages = (
+    return (
         with_tracks.unionByName(asked.select(*GROUP), allowMissingColumns=True)
         .groupBy(*GROUP)
         .agg(F.max("track_batch_id").alias("track_batch_id"))
         .withColumn("track_batch_id", newest_so_far)
-        .join(_word_lists(results, settings.top_k), GROUP, "left")
-        .join(_track_lists(results), ["theme", "track_batch_id"], "left")
     )
-    return asked.distinct().join(pages, GROUP).select("request_id", *_page(settings.theme_words))
 
 
 def _in_order(*columns: str) -> Column:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyrictide.runtime import broadcast_if_small, checkpointed, is_small
+
 
 def top_with_ties(rows: DataFrame, keys: Sequence[str], value: Column, k: int) -> DataFrame:
     """Keep the rows with a ``rank`` up to ``k``, which is 1 plus the rows of higher ``value``."""
@@ -16,6 +18,23 @@ def top_with_ties(rows: DataFrame, keys: Sequence[str], value: Column, k: int) -
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def top_with_any_ties(rows: DataFrame, keys: Sequence[str], value: Column, k: int) -> DataFrame:
+    """Do as ``top_with_ties`` for non-null keys whose rows may tie in any number, as copies do.
+
+    Unless the rows are few, only their distinct values are ranked, and each row looks its rank up.
+    """
+    rows = checkpointed(rows)
+    if is_small(rows):
+        return top_with_ties(rows, keys, value, k)
+    levelled, on = rows.withColumn("level", value), [*keys, "level"]
+    levels = top_with_ties(levelled.groupBy(*on).count(), keys, F.col("level"), k)
+    n_so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("level")))
+    ranks = levels.select(*on, (n_so_far - F.col("count") + 1).alias("rank"))
+    ranks = checkpointed(ranks.where(F.col("rank") <= k))
+    ranked = levelled.join(broadcast_if_small(ranks), on)
+    return ranked.select(*rows.columns, F.col("rank").cast("int"))
+
+
 def top_exactly(
     rows: DataFrame, keys: Sequence[str], value: Column, tie_break: str, k: int
 ) -> DataFrame:

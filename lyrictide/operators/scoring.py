@@ -13,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.blocks import map_block_pairs
-from lyrictide.operators.ranking import top_exactly, top_with_ties
+from lyrictide.operators.ranking import top_exactly, top_with_any_ties
 from lyrictide.operators.vectors import VECTOR, entries
 
 
@@ -60,8 +61,23 @@ def select_pairs(
     kernel = partial(
         kernels.emit_pairs, selector=selector, few_columns=few_columns, many_columns=many_columns
     )
-    scores_per_row = 8 * kernels.CHUNK_ROWS
-    return map_block_pairs(few, many, kernel, schema, scores_per_row, merge)
+    # A selector that has to be merged holds the scores of all of ``few`` for a chunk at once.
+    scores_per_row = kernels.CHUNK_ROWS if merge else kernels.PANEL_ROWS
+    return map_block_pairs(few, many, kernel, schema, 8 * scores_per_row, merge)
+
+
+def leading_pairs(
+    queries: DataFrame,
+    keys: Sequence[str],
+    tracks: DataFrame,
+    track_columns: Sequence[str],
+    k: int = TOP_K,
+    groups: Groups | None = None,
+    per: str | None = None,
+) -> DataFrame:
+    """Return each query's ``k`` best positive scores and their ties, among a few lesser ones."""
+    selector = partial(kernels.select_leaders, k=k, per=per)
+    return select_pairs(queries, keys, tracks, track_columns, selector, groups=groups)
 
 
 def top_tracks(
@@ -80,9 +96,8 @@ def top_tracks(
     """
     parts = [per] if per else []
     columns = ["track_id", *carry, *parts]
-    selector = partial(kernels.select_leaders, k=k, per=per)
-    found = select_pairs(queries, keys, tracks, columns, selector, groups=Groups.equal_in(*within))
-    return top_with_ties(found, [*keys, *parts], comparable("score"), k)
+    found = leading_pairs(queries, keys, tracks, columns, k, Groups.equal_in(*within), per)
+    return top_with_any_ties(found, [*keys, *parts], comparable("score"), k)
 
 
 def playlists(
@@ -94,8 +109,7 @@ def playlists(
     item: str = "track_id",
 ) -> DataFrame:
     """Return each query's ``k`` best tracks by ``position``, with ties going to the lowest id."""
-    selector = partial(kernels.select_leaders, k=k)
-    found = select_pairs(queries, keys, tracks, [item, *carry], selector)
+    found = leading_pairs(queries, keys, tracks, [item, *carry], k)
     return top_exactly(found, keys, comparable("score"), item, k)
 
 
@@ -132,6 +146,17 @@ def nearest_centres(
     )
 
 
+def neighbours_in_runs(vectors: DataFrame, key: str, k: int, run_rows: int) -> DataFrame:
+    """Cut sorted partitions into runs, and give each vector its run's ``k`` best as ``near_id``."""
+    selector = partial(kernels.select_leaders, k=k)
+    kernel = partial(
+        kernels.emit_pairs, selector=selector, few_columns=[key], many_columns=["near_id"]
+    )
+    both_sides = vectors.select(key, F.col(key).alias("near_id"), *VECTOR)
+    schema = both_sides.select(key, "near_id", F.lit(0.0).alias("score")).schema.toNullable()
+    return both_sides.mapInArrow(kernels.on_runs(kernel, run_rows, to_arrow_schema(schema)), schema)
+
+
 def explain_scores(
     queries: DataFrame, keys: Sequence[str], matches: DataFrame, terms: DataFrame, k: int = 3
 ) -> DataFrame:

@@ -17,9 +17,8 @@ from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.clustering import Clustering, cluster_vectors
-from lyrictide.operators.joins import salted_join
 from lyrictide.operators.ranking import top_exactly
-from lyrictide.operators.scoring import Groups, select_pairs
+from lyrictide.operators.scoring import Groups, leading_pairs, select_pairs
 from lyrictide.operators.vectors import VECTOR
 from lyrictide.runtime import checkpointed
 
@@ -48,13 +47,13 @@ def search_clusters(
     """Return the ``k`` best tracks found for each stored query, and the ``n_scored`` for it."""
     n_tracks = clustering.centres.agg(F.sum("size")).first()[0] or 0
     chosen = _choose_clusters(queries, keys, clustering.centres, k, search_budget(n_tracks, effort))
-    found = select_pairs(
+    found = leading_pairs(
         checkpointed(queries.select(*keys, *VECTOR).join(chosen, list(keys))),
         [*keys, "n_scored"],
         clustering.members,
         ["track_id"],
-        partial(kernels.select_leaders, k=k),
-        groups=Groups(F.col("cluster_ids"), F.col("cluster_id")),
+        k,
+        Groups(F.col("cluster_ids"), F.col("cluster_id")),
     )
     return top_exactly(found, keys, comparable("score"), "track_id", k)
 
@@ -74,34 +73,3 @@ def _choose_clusters(
     return ranked.groupBy(*keys).agg(
         F.collect_list("cluster_id").alias("cluster_ids"), F.sum("size").alias("n_scored")
     )
-
-
-def similar_tracks(tracks: DataFrame, k: int = TOP_K, effort: float = 0.7) -> DataFrame:
-    """Return about the ``k`` most similar other tracks of each stored track, as ``similar_id``.
-
-    Tracks with equal vectors are searched as one, so many copies of the same lyrics cost no more
-    than one. Ties go to the lowest id, so only the first ``k + 1`` holders of a vector can be
-    anyone's neighbour, counting the one that a track loses by skipping itself.
-    """
-    fingerprint = [F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids")]
-    tracks = tracks.withColumn("vector_id", F.concat_ws(":", *fingerprint))
-    holders = tracks.select("vector_id", "track_id")
-    vectors = checkpointed(tracks.select("vector_id", *VECTOR).dropDuplicates(["vector_id"]))
-
-    clustering = coarse_clustering(vectors.withColumnRenamed("vector_id", "track_id"))
-    found = search_clusters(vectors, ["vector_id"], clustering, k + 1, effort)
-    others = found.where(F.col("track_id") != F.col("vector_id"))
-    near_vectors = others.select("vector_id", F.col("track_id").alias("near_id"), "score").union(
-        vectors.select("vector_id", "vector_id", F.lit(1.0))
-    )
-
-    first_holders = top_exactly(holders, ["vector_id"], F.lit(0), "track_id", k + 1).select(
-        F.col("vector_id").alias("near_id"), F.col("track_id").alias("similar_id")
-    )
-    near_tracks = near_vectors.join(first_holders, "near_id")
-    shortlist = top_exactly(near_tracks, ["vector_id"], comparable("score"), "similar_id", k + 1)
-    pairs = salted_join(holders, shortlist.drop("position"), "vector_id", "track_id")
-    pairs = pairs.where(F.col("similar_id") != F.col("track_id"))
-    return top_exactly(pairs, ["track_id"], comparable("score"), "similar_id", k).select(
-        "track_id", "position", "similar_id", "score"
-    )

@@ -12,7 +12,7 @@ from lyrictide.operators.index import Index
 from lyrictide.operators.messages import messages_of, route_themes
 from lyrictide.operators.ranking import top_with_ties
 from lyrictide.operators.scoring import top_tracks
-from lyrictide.operators.terms import count_terms
+from lyrictide.operators.terms import count_terms, with_stems
 from lyrictide.operators.vectors import entries, pack_vectors, with_weights
 from lyrictide.operators.vocabulary import Vocabulary
 
@@ -36,6 +36,24 @@ def theme_counts(
     return count_terms(route_themes(messages, settings.theme_words), GROUP, vocabulary)
 
 
+def theme_voices(
+    records: DataFrame, vocabulary: Vocabulary, settings: Settings = Settings()
+) -> DataFrame:
+    """Count as ``theme_counts`` does, but with ``tf`` as the number of authors who used the term.
+
+    One busy account then has no more say than any other. Without an author, each message counts.
+    """
+    messages = with_stems(messages_of(records, batch_seconds=settings.batch_seconds))
+    n_voices = F.count_distinct("user_id") + F.count_if(F.col("user_id").isNull())
+    return (
+        route_themes(messages, settings.theme_words)
+        .select(*GROUP, "user_id", F.explode(F.array_distinct("stems")).alias("term"))
+        .join(vocabulary.lookup("term", "term_id"), "term")
+        .groupBy(*GROUP, "term_id")
+        .agg(n_voices.alias("tf"))
+    )
+
+
 def query_vectors(
     counts: DataFrame,
     keys: Sequence[str],
@@ -44,7 +62,7 @@ def query_vectors(
 ) -> DataFrame:
     """Pack counts into one vector per key, with message-side IDF only if given ``statistics``.
 
-    That IDF is off by default because it favours rare foreign words, which makes suggestions erratic.
+    That IDF is off by default: it favours rare foreign words, which makes suggestions erratic.
     """
     if statistics is None:
         return pack_vectors(counts, keys)
@@ -54,7 +72,7 @@ def query_vectors(
 def top_words(
     counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int = TOP_K
 ) -> DataFrame:
-    """Return each key's most frequent terms, ties kept, with ``rank``, ``weight`` and ``display``."""
+    """Return each key's commonest terms, ties kept, with ``rank``, ``weight`` and ``display``."""
     leaders = with_weights(top_with_ties(counts, keys, F.col("tf"), k), keys)
     return leaders.join(vocabulary.lookup("term_id", "term", "display"), "term_id")
 

@@ -48,7 +48,7 @@ def with_term_ids(tokens: DataFrame, vocabulary: Vocabulary, how: str = "inner")
 
 def sum_by_term(token_counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
     """Reduce the result of ``count_tokens`` to the ``tf`` of each ``term_id`` per key."""
-    # A key is left with a few word forms per term, so one shuffle by key serves the later steps too.
+    # A key is left with a few word forms per term, so one shuffle by key serves later steps too.
     return (
         with_term_ids(token_counts, vocabulary)
         .repartition(*keys)

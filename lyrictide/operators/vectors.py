@@ -50,7 +50,7 @@ def entries(values: str = "weights", name: str = "weight") -> Column:
 
 
 def term_frequencies(counts: DataFrame, key: str) -> DataFrame:
-    """Return each term's ``df``, the number of keys that hold it, of ``n_texts``, and its ``idf``."""
+    """Return each term's ``idf``, from the ``df`` keys that hold it among all ``n_texts``."""
     return (
         counts.groupBy("term_id")
         .agg(F.count("*").alias("df"))

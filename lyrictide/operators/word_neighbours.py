@@ -7,9 +7,10 @@ information (Levy, Goldberg and Dagan 2015). Words are alike if these descriptio
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyrictide.functions.evaluation import once
 from lyrictide.functions.text import message_tokens
 from lyrictide.functions.weights import comparable, l2_norm
-from lyrictide.operators.custom_themes import chosen_words, match_words
+from lyrictide.operators.custom_themes import match_words, word_coverage
 from lyrictide.operators.joins import salted_join
 from lyrictide.operators.ranking import top_exactly
 from lyrictide.operators.scoring import playlists
@@ -35,9 +36,10 @@ def common_tokens(tokenised: DataFrame, n_tokens: int) -> DataFrame:
 def context_vectors(
     tokenised: DataFrame, targets: DataFrame, contexts: DataFrame, reach: int = 3
 ) -> DataFrame:
-    """Return a vector for each target ``token`` over the contexts up to ``reach`` places from it."""
+    """Return a vector for each target ``token`` over the contexts up to ``reach`` places away."""
     place = F.col("place")
-    before = F.slice("tokens", F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)))
+    n_before = F.least(place, F.lit(reach))
+    before = F.slice("tokens", place - n_before + 1, n_before)
     after = F.slice("tokens", place + 2, reach)
     smoothed = F.pow("uses", CONTEXT_SMOOTHING)
     expected = contexts.select(
@@ -77,7 +79,7 @@ def related_words(
     seeds = checkpointed(seeds)
     seed_tokens = seeds.select(F.col("seed").alias("token"))
 
-    tokenised = messages.select(message_tokens("text").alias("tokens"))
+    tokenised = messages.select(once(message_tokens("text")).alias("tokens"))
     common = checkpointed(common_tokens(tokenised, n_common))
     targets = common.select("token").union(seed_tokens)
     vectors = checkpointed(context_vectors(tokenised, targets, common))
@@ -103,37 +105,34 @@ def widen_themes(
     """Add related words to each theme word until they match ``messages_per_batch`` on average.
 
     Position 0 is the word as typed. ``n_messages`` counts the messages that hold any word up to a
-    row's position, and ``enough`` tells whether that meets the goal. The counts come from one
-    theta sketch per word, and are exact up to 4,096 messages.
+    row's position, and ``enough`` tells whether that meets the goal. For a widened theme the counts
+    come from one theta sketch per word, and are exact up to 4,096 messages.
     """
     messages = checkpointed(messages.select("seq", "batch_id", "text"))
     goal = messages_per_batch * max(messages.select("batch_id").distinct().count(), 1)
-
-    def with_sketches(rows: DataFrame) -> DataFrame:
-        words = checkpointed(rows.select("word").distinct())
-        matches = match_words(messages, words, ["seq"])
-        sketches = matches.groupBy("word").agg(F.theta_sketch_agg("seq").alias("sketch"))
-        return salted_join(rows, words.join(sketches, "word", "left"), "word", "theme_word")
-
-    def size(sketch):
-        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
-
-    as_typed = chosen_words(listeners).select(
-        F.col("word").alias("theme_word"),
-        F.lit(0).alias("position"),
-        "word",
-        F.lit(1.0).alias("similarity"),
+    typed = checkpointed(
+        word_coverage(messages, listeners).select(
+            "theme_word",
+            F.lit(0).alias("position"),
+            F.col("theme_word").alias("word"),
+            F.lit(1.0).alias("similarity"),
+            "n_messages",
+            (F.col("n_messages") >= goal).alias("enough"),
+        )
     )
-    typed = checkpointed(with_sketches(as_typed))
-    rare = typed.where(size("sketch") < goal)
-    added = with_sketches(checkpointed(related_words(messages, rare, max_added)))
+    rare = typed.where(~F.col("enough")).drop("n_messages", "enough")
+    lists = checkpointed(rare.unionByName(related_words(messages, rare, max_added)))
 
+    words = checkpointed(lists.select("word").distinct())
+    matches = match_words(messages, words, ["seq"])
+    sketches = matches.groupBy("word").agg(F.theta_sketch_agg("seq").alias("sketch"))
     in_turn = Window.partitionBy("theme_word").orderBy("position")
-    return (
-        typed.unionByName(added)
-        .withColumn("n_messages", size(F.theta_union_agg("sketch").over(in_turn)))
+    n_so_far = F.theta_sketch_estimate(F.theta_union_agg("sketch").over(in_turn))
+    widened = (
+        salted_join(lists, words.join(sketches, "word", "left"), "word", spread_by="theme_word")
+        .withColumn("n_messages", F.coalesce(n_so_far, F.lit(0)))
         .withColumn("enough", F.col("n_messages") >= goal)
         .withColumn("times_met", F.count_if("enough").over(in_turn))
         .where(F.col("times_met") <= F.col("enough").cast("int"))
-        .select(*as_typed.columns, "n_messages", "enough")
     )
+    return typed.where("enough").union(widened.select(*typed.columns))

@@ -25,7 +25,9 @@ def rising_terms(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     def share(count: str):
         return F.try_divide(count, F.sum(count).over(Window.partitionBy(*GROUP)))
 
-    shares = side_by_side.withColumns({"share": share("tf"), "previous_share": share("previous_tf")})
+    shares = side_by_side.withColumns(
+        {"share": share("tf"), "previous_share": share("previous_tf")}
+    )
     growth = comparable(F.col("share") - F.col("previous_share"))
     return top_with_ties(shares.where(growth > 0), GROUP, growth, k)
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lyrictide.jobs.subgroups import store_clusters, store_subgroups, train_labeller
+from lyrictide.jobs.subgroups import complete_tags, store_clusters, store_subgroups, train_labeller
 from lyrictide.operators import latent_topics
 from lyrictide.operators.clustering import centre_similarities
 from lyrictide.operators.joins import with_group_size
-from lyrictide.operators.search import search_clusters, similar_tracks
+from lyrictide.operators.search import search_clusters
+from lyrictide.operators.similar import similar_tracks
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import GROUP
 from lyrictide.plans.common import index_folder_of, index_of, theme_vectors_of
@@ -55,6 +56,15 @@ def predict_track_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train_labeller(tables.read("track_tags"), index_folder_of(tables), "lang")
 
 
+def completed_subgroups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The index stored by subgroup once learned labels have filled in what the editors left out."""
+    tables = Tables(spark, sf_dir)
+    folder = index_folder_of(tables)
+    tags = complete_tags(tables.read("track_tags"), folder)
+    stored = store_subgroups(tags, folder).select("track_id", *SUBGROUP)
+    return stored.join(tags.select("track_id", "lang_learned", "genre_learned"), "track_id")
+
+
 def latent_topic_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten tracks per batch and theme with the most similar mix of topics, whatever their words."""
     tables = Tables(spark, sf_dir)

@@ -11,9 +11,15 @@ from lyrictide.operators import scoring
 from lyrictide.operators.charts import list_overlap
 from lyrictide.operators.index import Index
 from lyrictide.operators.messages import messages_of, with_region, within_area
-from lyrictide.operators.pages import answer_requests
+from lyrictide.operators.pages import answer_requests, page_freshness
 from lyrictide.operators.subgroups import with_subgroups
-from lyrictide.operators.suggestions import GROUP, query_vectors, theme_counts, track_rows
+from lyrictide.operators.suggestions import (
+    GROUP,
+    query_vectors,
+    theme_counts,
+    theme_voices,
+    track_rows,
+)
 from lyrictide.operators.terms import count_terms
 from lyrictide.operators.vectors import VECTOR, pack_vectors
 from lyrictide.plans.common import index_folder_of, index_of, theme_vectors_of
@@ -32,6 +38,12 @@ def answer_theme_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return answer_requests(tables.read("theme_requests"), _backfilled(tables))
 
 
+def suggestion_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How old the songs were that visitors saw for each theme, and how often there were none."""
+    tables = Tables(spark, sf_dir)
+    return page_freshness(tables.read("theme_requests"), _backfilled(tables))
+
+
 def recommend_exactly_ten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An ordered playlist of ten tracks per batch and theme, with ties going to the lowest id."""
     index, vectors = _index_and_vectors(Tables(spark, sf_dir))
@@ -83,6 +95,16 @@ def query_idf_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return list_overlap(scoring.top_tracks(checkpointed(both), [*GROUP, "weighted"], index.tracks))
 
 
+def recommend_by_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The suggestions when a word counts once per author, so no busy account can steer them."""
+    tables = Tables(spark, sf_dir)
+    index = index_of(tables)
+    voices = theme_voices(tables.read("feed_records"), index.vocabulary)
+    vectors = checkpointed(pack_vectors(voices, GROUP))
+    found = scoring.top_tracks(vectors, GROUP, index.tracks, carry=["artist", "title"])
+    return found.select(*GROUP, "track_id", "rank", "artist", "title", "score")
+
+
 def recommend_by_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best tracks of every genre for each batch and theme."""
     tables = Tables(spark, sf_dir)

@@ -1,0 +1,2 @@
+-- uses: profile_recommend
+SELECT * FROM profile_recommend

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lyrictide.jobs.indexing import build_index
 from lyrictide.jobs.subgroups import store_clusters
 from lyrictide.operators.clustering import centre_similarities
+from lyrictide.operators.listeners import profile_tracks, profiles_from_counts
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import track_rows
-from lyrictide.plans.common import index_folder_of, vocabulary_of
+from lyrictide.plans.common import index_folder_of, index_of, vocabulary_of
 from lyrictide.runtime import work_folder
 from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import ResultStore
@@ -112,17 +113,34 @@ def stream_author_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upserts.author_terms_table(spark, folder).read()
 
 
+def stream_profile_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's ten tracks from the author counts that the stream keeps, without a rescan."""
+    tables, folder = Tables(spark, sf_dir), work_folder(spark)
+    feed, index = tables.stream("feed_records"), index_of(tables)
+    upserts.start_author_terms(feed, index.vocabulary, folder).awaitTermination()
+    profiles = profiles_from_counts(
+        upserts.author_terms_table(spark, folder).read(),
+        tables.read("listeners"),
+        tables.read("user_contacts"),
+        index.vocabulary,
+    )
+    return profile_tracks(profiles, index)
+
+
 def stream_catalog_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each term's document frequency and total count, kept current as catalog lines arrive."""
     tables, folder = Tables(spark, sf_dir), work_folder(spark)
     upserts.start_catalog_frequencies(
-        tables.stream("catalog_lines"), vocabulary_of(tables), tables.read("exclusion_lines"), folder
+        tables.stream("catalog_lines"),
+        vocabulary_of(tables),
+        tables.read("exclusion_lines"),
+        folder,
     ).awaitTermination()
     return upserts.catalog_frequencies_table(spark, folder).read()
 
 
 def stream_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each track's cluster after the later catalog files streamed into the first file's clusters."""
+    """Each track's cluster once the later catalog files have streamed into the first's clusters."""
     tables, index_folder, folder = Tables(spark, sf_dir), work_folder(spark), work_folder(spark)
     inputs, tags = IndexInputs.from_tables(tables), tables.read("track_tags")
     is_first = F.col("file_no") == 1

@@ -11,13 +11,20 @@ from pyspark.sql.types import StructType
 SIZE_LIMITS = {
     "broadcastRows": 500_000,
     "broadcastBytes": 64 << 20,
-    "blockBytes": 16 << 20,
+    "blockBytes": 32 << 20,
 }
 
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A stream takes checkpoints in every micro-batch; Spark drops those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default cache is too small for these jobs, which would compile the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts compress well and take long to stem and pack, so even small shuffles need all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Recording a call site for every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyrictide.operators.index import Index
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import empty_table, shuffle_partitions
+from lyrictide.runtime import empty_table
 from lyrictide.sources.folders import exists
 from lyrictide.sources.versions import VersionedTable
 
@@ -49,7 +49,7 @@ class IndexStore:
         self.derived_idf = text_table(spark, f"{folder}/derived_idf")
 
     def load(self, max_tracks: int | None = None) -> Index:
-        """Return the newest complete index, cut to the ``max_tracks`` lowest ids if that is given."""
+        """Return the newest complete index, cut to the ``max_tracks`` lowest ids if given."""
         version = [self.tracks.newest_version()]
         vocabulary = Vocabulary.of(self.vocabulary.read_versions(version))
         index = Index(vocabulary, self.tracks.read_versions(version))
@@ -86,7 +86,8 @@ class ResultStore:
         if covered is not None:
             # A row that readers skip makes Spark replace a batch that no longer has any results.
             results = results.unionByName(covered, allowMissingColumns=True)
-        by_batch = results.repartition(shuffle_partitions(self.spark), "batch_id")
+        # Rebalancing gives a usual batch one file, and spreads one with very many ties over tasks.
+        by_batch = results.hint("rebalance", "batch_id")
         writer = by_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id").parquet(self.batches_folder)
 

@@ -69,7 +69,8 @@ def start_consumer(
         feed = feed.withWatermark("arrived_at", f"{horizon_seconds} seconds")
     once_each = feed.dropDuplicates([*ADDRESS, "arrived_at"])
     decoded = decode(with_batch(once_each, batch_seconds))
-    writer = decoded.select(*StructType.fromDDL(CONSUMED_SCHEMA).names).writeStream.format("parquet")
+    columns = StructType.fromDDL(CONSUMED_SCHEMA).names
+    writer = decoded.select(*columns).writeStream.format("parquet")
     return start(writer.option("path", f"{output_folder}/records"), output_folder, trigger_seconds)
 
 

@@ -56,7 +56,7 @@ def start_cluster_upkeep(
         joining = with_subgroups(weigh_tracks(newer, vocabulary, metadata), tags)
         update = admit_tracks(centres.read(before=step), leaving, joining, SUBGROUP, step)
 
-        # A track whose new line is unusable keeps a row without a cluster, which outranks old lines.
+        # A track whose new line is unusable keeps a row without a cluster, to outrank old lines.
         rows = newer.select("track_id", "line_no").join(update.members, "track_id", "left")
         members.merge(rows, step)
         centres.write(update.centres, step)

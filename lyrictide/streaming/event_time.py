@@ -14,7 +14,8 @@ from lyrictide.streaming.runner import start
 from lyrictide.streaming.windows import on_closed_windows, window_counts, with_heartbeats
 
 WORDS_SCHEMA = (
-    "window_id bigint, theme string, term string, rank int, display string, tf bigint, weight double"
+    "window_id bigint, theme string, term string, rank int, display string, tf bigint, "
+    "weight double"
 )
 SET_ASIDE_SCHEMA = "arrived_at timestamp, payload string, reason string"
 

@@ -94,7 +94,8 @@ def _health_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def _demand_table(spark: SparkSession, folder: str) -> MergedTable:
-    return _counter_table(spark, f"{folder}/demand", "batch_id bigint, theme string", DEMAND_COUNTERS)
+    key_schema = "batch_id bigint, theme string"
+    return _counter_table(spark, f"{folder}/demand", key_schema, DEMAND_COUNTERS)
 
 
 def _counter_table(

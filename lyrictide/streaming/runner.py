@@ -4,7 +4,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def start(writer: DataStreamWriter, folder: str, trigger_seconds: int | None) -> StreamingQuery:
-    """Start a query that runs every ``trigger_seconds``; with None, it stops when it has caught up."""
+    """Start a query that runs every ``trigger_seconds``; with None, until it has caught up."""
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

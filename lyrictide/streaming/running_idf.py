@@ -29,7 +29,7 @@ def start_running_idf(
     grace_seconds: int = 0,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Weigh each closed batch's terms by the batches before it, then add it to their frequencies."""
+    """Weigh each closed batch's terms by the earlier batches, then add it to their frequencies."""
     spark = feed.sparkSession
     frequencies = VersionedTable(spark, f"{output_folder}/frequencies", FREQUENCY_SCHEMA)
     weights = _weight_table(spark, output_folder)

@@ -66,8 +66,8 @@ def vectors_of(table, *keys):
 def vector_frame(spark, vectors, key_schema):
     """Build a table of vectors from a dictionary whose keys are values or tuples of values."""
     rows = [
-        (*(key if isinstance(key, tuple) else [key]), sorted(v), [v[t] for t in sorted(v)], length(v))
-        for key, v in vectors.items()
+        (*(k if isinstance(k, tuple) else [k]), sorted(v), [v[t] for t in sorted(v)], length(v))
+        for k, v in vectors.items()
     ]
     schema = f"{key_schema}, term_ids array<int>, weights array<double>, norm double"
     return frame(spark, rows, schema)

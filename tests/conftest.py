@@ -19,7 +19,6 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lyrictide.jobs.archive import backfill, store_corpus_statistics
 from lyrictide.operators.archive import block_report, query_idf
-from lyrictide.operators.numbering import RowNumbering
+from lyrictide.operators.numbering import number_rows
 from lyrictide.operators.pages import answer_requests
 from lyrictide.operators.suggestions import Settings, track_rows
 from lyrictide.sources.stores import RESULT_SCHEMA, statistics_table
@@ -56,12 +56,13 @@ def test_rows_are_numbered_in_order_despite_gaps_and_jumps(spark):
     draw.shuffle(keys)
     rows = frame(spark, [(key,) for key in keys], "seq bigint").repartition(5)
     expected = [(key, place) for place, key in enumerate(sorted(keys))]
-    assert tuples(RowNumbering.of(rows, "seq").number(rows)) == expected
+    assert tuples(number_rows(rows, "seq")) == expected
 
 
 def test_blocks_count_raw_lines_and_statistics_skip_the_last(spark, example_index, tmp_path):
     (tmp_path / "archive.jsonl").write_text("\n".join(example.PAYLOADS))
-    archive, vocabulary = read_archive(spark, str(tmp_path / "archive.jsonl")), example_index.vocabulary
+    archive = read_archive(spark, str(tmp_path / "archive.jsonl"))
+    vocabulary = example_index.vocabulary
     assert tuples(block_report(archive, vocabulary, block_lines=2)) == [
         (0, 1, 2, 2, True, 2, 3),
         (1, 3, 4, 2, True, 1, 2),

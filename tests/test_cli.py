@@ -9,7 +9,8 @@ from tests.support import message, tuples
 def run(command, *positional, **options):
     arguments = [command, *positional]
     for name, value in options.items():
-        arguments += ["--" + name.replace("_", "-"), *(value if isinstance(value, list) else [value])]
+        values = value if isinstance(value, list) else [value]
+        arguments += ["--" + name.replace("_", "-"), *values]
     main([str(argument) for argument in arguments])
 
 

@@ -68,7 +68,8 @@ def test_an_upsert_replaces_whole_vectors_and_can_be_repeated(spark, example_ind
     store = IndexStore(spark, str(tmp_path))
     store.save(example_index.vocabulary.header, lambda _: example_index.tracks)
     later = ["TRA,1,8:1", "TRB,1,1:5", "TRC,1,2:0", "TRE,1,2:3", "TRZ,1,2:1", "TUNNAMED,1,2:1"]
-    inputs = [literal_lines(spark, lines) for lines in (later, example.METADATA, example.EXCLUSIONS)]
+    files = (later, example.METADATA, example.EXCLUSIONS)
+    inputs = [literal_lines(spark, lines) for lines in files]
     expected = [
         ("TRA", "Artist A", "Title A", [3], [2.0], 2.0),
         *EXAMPLE_TRACKS[2:],
@@ -93,8 +94,17 @@ def test_the_cap_keeps_the_lowest_ids_whole(spark, example_index_dir):
     assert_same_rows(capped.tracks.select(*COLUMNS), EXAMPLE_TRACKS[:3])
 
 
+@pytest.mark.parametrize("cap", [0, 700, 4_999, 5_000])
+def test_the_cap_is_exact_when_it_starts_from_a_guess(spark, example_index, cap):
+    ids = [f"T{n * 7_919 % 5_000}é" for n in range(5_000)]
+    tracks = frame(spark, zip(ids), "track_id string").repartition(5)
+    capped = replace(example_index, tracks=tracks).capped(cap)
+    assert tuples(capped.tracks) == [*zip(sorted(ids)[:cap])]
+
+
 def test_exported_texts_build_the_same_index_as_the_texts_themselves(spark, tmp_path):
-    texts = ["Dancing\nand dances, the night", "the NIGHT nights", "food night", None, "42", "zebra"]
+    texts = ["Dancing\nand dances, the night", "the NIGHT nights", "food night"]
+    texts += [None, "42", "zebra"]
     documents = frame(spark, enumerate(texts, start=-1), "documents").repartition(3)
     stop_words = literal_lines(spark, ["the"])
     catalog_folder, display_folder = indexing.export_catalog(documents, str(tmp_path), n_terms=5)
@@ -108,5 +118,6 @@ def test_exported_texts_build_the_same_index_as_the_texts_themselves(spark, tmp_
     inputs = IndexInputs(catalog_lines, read_lines(spark, display_folder), stop_words, metadata)
     from_files = indexing.build_index(inputs, str(tmp_path / "files"))
     direct = indexing.build_index_from_texts(documents, stop_words, str(tmp_path / "texts"), 5)
-    assert_same_rows(direct.tracks.drop("artist", "title"), from_files.tracks.drop("artist", "title"))
+    names = ("artist", "title")
+    assert_same_rows(direct.tracks.drop(*names), from_files.tracks.drop(*names))
     assert_same_rows(direct.vocabulary.header, from_files.vocabulary.header)

@@ -3,11 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lyrictide.operators.custom_themes import custom_theme_tracks, match_words
+from lyrictide.operators.custom_themes import custom_theme_tracks, match_words, widened_theme_tracks
 from lyrictide.operators.joins import salted_join
-from lyrictide.operators.listeners import listener_profiles
+from lyrictide.operators.listeners import listener_profiles, newest_feed_vector
 from lyrictide.operators.word_neighbours import widen_themes
-from tests.support import assert_same_rows, at, frame, grouped, message, tuples
+from tests.brute_force import cosine, ranked, vectors_of
+from tests.support import FIRST_BATCH, assert_same_rows, at, frame, grouped, message, tuples
 
 MESSAGES = "seq bigint, batch_id bigint, text string"
 
@@ -27,12 +28,39 @@ def test_words_match_as_plain_substrings(spark):
     assert_same_rows(matches, expected)
 
 
-def test_a_custom_theme_uses_the_newest_batch_whose_matches_have_terms(spark, example_index):
-    texts = [(1, 1, ":) food"), (2, 2, ":) dancing"), (3, 2, "food"), (4, 3, ":) unheard-of")]
+@pytest.mark.parametrize("last_batch", [3, 4, 50])
+def test_a_custom_theme_uses_the_newest_batch_whose_matches_have_terms(
+    spark, example_index, last_batch
+):
+    texts = [(1, ":) food"), (2, ":) dancing"), (2, "food"), (last_batch, ":) unheard-of")]
+    feed = [(seq, at(240 * batch), 1, message(text)) for seq, (batch, text) in enumerate(texts)]
+    feed = frame(spark, feed, "feed_records")
     words = [(1, ":)"), (2, ":)"), (3, ""), (4, None), (5, "unheard")]
     listeners = frame(spark, [(*row, None) for row in words], "listeners")
-    found = custom_theme_tracks(frame(spark, texts, MESSAGES), listeners, example_index)
-    assert tuples(found.select("user_id", "batch_id", "track_id")) == [(1, 2, "TRB"), (2, 2, "TRB")]
+    found = custom_theme_tracks(feed, listeners, example_index)
+    batch = F.col("batch_id") - FIRST_BATCH
+    assert tuples(found.select("user_id", batch, "track_id")) == [(1, 2, "TRB"), (2, 2, "TRB")]
+    newest = newest_feed_vector(feed, example_index.vocabulary)
+    assert tuples(newest.select(batch, "term_ids")) == [(2, [1, 3])]
+
+
+def test_a_widened_theme_pools_its_words_in_the_newest_batch_that_any_reaches(spark, example_index):
+    texts = [(1, "xx night"), (5, "yy food"), (5, "yy zz love"), (5, "ww dancing"), (9, "zz")]
+    feed = [(seq, at(240 * batch), 1, message(text)) for seq, (batch, text) in enumerate(texts)]
+    lists = [("xx", "xx"), ("xx", "yy"), ("xx", "zz"), ("ww", "ww"), ("vv", "vv")]
+    found = widened_theme_tracks(
+        frame(spark, feed, "feed_records"),
+        frame(spark, enumerate(["xx", "ww", "vv", None]), "user_id bigint, theme_word string"),
+        frame(spark, lists, "theme_word string, word string"),
+        example_index,
+    )
+    tracks = vectors_of(example_index.tracks, "track_id")
+    expected = [
+        (user, FIRST_BATCH + 5, *row)
+        for user, query in {0: {0: 1.0, 3: 0.7}, 1: {1: 1.0}}.items()
+        for row in ranked({track: cosine(query, vector) for track, vector in tracks.items()}, 10)
+    ]
+    assert_same_rows(found.select("user_id", "batch_id", "track_id", "rank", "score"), expected)
 
 
 @pytest.mark.usefixtures("either_placement")
@@ -46,11 +74,13 @@ def test_a_circle_counts_each_first_level_contact_once(spark, example_index):
         frame(spark, links, "user_contacts"),
         example_index.vocabulary,
     )
-    assert tuples(profiles) == [(1, "food", 2, 0, 1.0), (1, "love", 2, 1, 1.0), (4, "night", 1, 0, 1.0)]
+    expected = [(1, "food", 2, 0, 1.0), (1, "love", 2, 1, 1.0), (4, "night", 1, 0, 1.0)]
+    assert tuples(profiles) == expected
 
 
 def test_a_salted_join_spreads_a_frequent_key(spark):
-    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 2_990, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") < 2_990, 0).otherwise(F.col("id"))
+    rows = spark.range(3_000).withColumn("key", key)
     lookup = frame(spark, [(0, "a"), (0, "b"), (2_999, "c"), (-1, "d")], "key bigint, value string")
     joined = salted_join(rows, lookup, "key", spread_by="id")
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
@@ -72,9 +102,11 @@ def test_a_rare_word_is_widened_with_words_of_its_own_field(spark):
         frame(spark, [(user, word, None) for user, word in enumerate(typed)], "listeners"),
         messages_per_batch=150,
     )
-    lists = {word: rows for (word,), rows in grouped(widened.orderBy("position"), "theme_word").items()}
+    by_theme = grouped(widened.orderBy("position"), "theme_word")
+    lists = {word: rows for (word,), rows in by_theme.items()}
 
-    assert {word: (len(rows), rows[0]["enough"]) for word, rows in lists.items() if word != "Truffle"} == {
+    others = {word: rows for word, rows in lists.items() if word != "Truffle"}
+    assert {word: (len(rows), rows[0]["enough"]) for word, rows in others.items()} == {
         "run": (1, True),
         "unheard": (1, False),
         ":)": (1, False),

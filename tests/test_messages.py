@@ -20,7 +20,8 @@ def test_only_one_complete_object_is_decoded(spark):
     tails = [" \n", " x", "}", "]", whole, f",{whole}", ',"z":{}', ',{"_seal":1}]}', '],"z":[{}']
     payloads = {whole[:end] for end in range(len(whole) + 1)} | {whole + tail for tail in tails}
     payloads |= {whole[:place] + whole[place + 1 :] for place in range(30, len(whole))}
-    payloads |= {None, "  ", "null", "5", '"x"', "[]", f"[{whole}]", "{}", f"\t {whole}", "timed out"}
+    payloads |= {None, "  ", "null", "5", '"x"', "[]", f"[{whole}]", "{}", f"\t {whole}"}
+    payloads |= {"timed out"}
     payloads |= {'{"text":null}', '{"text":""}', '{"Text":"a"}', '{"quoted":{"text":"a"}}'}
     payloads |= {"{'text':'a'}", '{"text":"a",}', '{"text":"a","x":NaN}', '{"text":"a\\x"}'}
     payloads |= {'{"text":"a\tb"}', '{"text":"a","corrupt":"no"}'}
@@ -42,7 +43,8 @@ def test_a_theme_is_a_case_sensitive_substring_of_the_raw_text(spark):
         "": ["all"],
     }
     routed = route_themes(frame(spark, [(text,) for text in expected], "text string"))
-    assert tuples(routed) == sorted((t, theme) for t, themes in expected.items() for theme in themes)
+    pairs = [(text, theme) for text, themes in expected.items() for theme in themes]
+    assert tuples(routed) == sorted(pairs)
 
 
 @pytest.mark.parametrize("words", [["all"], ["love", "love"], [""]])
@@ -54,7 +56,8 @@ def test_theme_words_that_would_count_twice_are_refused(words):
 def test_the_service_area_includes_its_edges_and_needs_exactly_two_numbers(spark):
     inside = {(-125, 24.94): (-130, 20), (-66.93, 49.59): (-70, 40), (-80, 30): (-80, 30)}
     outside = [(-125.01, 30), (-80, 49.6), (30, -80), (), (-80,), (-80, 30, 5), (-80, None), None]
-    payloads = [json.dumps({"coordinates": {"coordinates": point}}) for point in [*inside, *outside]]
+    points = [*inside, *outside]
+    payloads = [json.dumps({"coordinates": {"coordinates": point}}) for point in points]
     located = with_region(within_area(decode(payload_frame(spark, payloads), "coordinates")))
     assert tuples(located.select("west", "south")) == sorted(inside.values())
 

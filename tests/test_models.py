@@ -12,7 +12,8 @@ from lyrictide.jobs import subgroups as jobs
 from lyrictide.operators import latent_topics, subgroups
 from lyrictide.operators.clustering import cluster_vectors
 from lyrictide.operators.index import Index
-from lyrictide.operators.search import coarse_clustering, search_clusters, similar_tracks
+from lyrictide.operators.search import coarse_clustering, search_clusters
+from lyrictide.operators.similar import similar_tracks
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.plans import models, personal
 from lyrictide.plans.sql import statement
@@ -66,7 +67,8 @@ def test_clusters_keep_their_laws_and_a_rerun_stores_the_same(
             vector = tracks[row["track_id"]]
             assert row["similarity"] == pytest.approx(cosine(vector, centres[row["cluster_id"]]))
             assert homes.setdefault(tuple(vector.items()), row["cluster_id"]) == row["cluster_id"]
-            settled.append(max(cosine(vector, c) for c in centres.values()) <= row["similarity"] + 1e-6)
+            nearest = max(cosine(vector, centre) for centre in centres.values())
+            settled.append(nearest <= row["similarity"] + 1e-6)
         for hand in (ids[start::allowed] for start in range(allowed)):
             centre = mean_direction(map(tracks.get, hand))
             dealt_similarities += [cosine(tracks[track], centre) for track in hand]
@@ -141,7 +143,8 @@ def test_copies_of_one_song_are_each_others_neighbours_by_id(spark):
         (track, position, *pair)
         for track, vector in vectors.items()
         for position, pair in enumerate(
-            best_first({t: cosine(vector, v) for t, v in vectors.items() if t != track})[:3], start=1
+            best_first({t: cosine(vector, v) for t, v in vectors.items() if t != track})[:3],
+            start=1,
         )
     ]
     assert_same_rows(similar_tracks(vector_frame(spark, vectors, "track_id string"), k=3), expected)
@@ -159,12 +162,16 @@ def test_learned_labels_beat_the_commonest_label_on_held_out_tracks(
     parts = grouped(predictions, "split", label)
     train = {name: rows for (split, name), rows in parts.items() if split == "train"}
     test = [row for (split, _), rows in parts.items() if split == "test" for row in rows]
-    means = {name: mean_direction(tracks[r["track_id"]] for r in rows) for name, rows in train.items()}
+    means = {
+        name: mean_direction(tracks[r["track_id"]] for r in rows) for name, rows in train.items()
+    }
     for row in test:
         assert row["track_id"][-1] in "012" and row[label] != "unknown"
-        assert row["predicted"] == max(means, key=lambda n: cosine(means[n], tracks[row["track_id"]]))
+        vector = tracks[row["track_id"]]
+        assert row["predicted"] == max(means, key=lambda name: cosine(means[name], vector))
     commonest = max(train, key=lambda name: len(train[name]))
-    assert mean(r["predicted"] == r[label] for r in test) > mean(r[label] == commonest for r in test)
+    accuracy = mean(row["predicted"] == row[label] for row in test)
+    assert accuracy > mean(row[label] == commonest for row in test)
 
 
 def test_the_stored_model_labels_new_tracks_and_never_saw_the_test_labels(spark, tmp_path):
@@ -189,6 +196,12 @@ def test_the_stored_model_labels_new_tracks_and_never_saw_the_test_labels(spark,
     unlearned = subgroups.classify(new, store.classifier("lang").read())
     assert tuples(unlearned.select("predicted")) == [(None,), (None,)]
 
+    completed = jobs.complete_tags(tags, str(tmp_path)).where("track_id IN ('T1', 'T5')")
+    assert tuples(completed.drop("tag_id")) == [
+        ("T1", "unknown", False, "polka", False),
+        ("T5", "unknown", False, "soul", True),
+    ]
+
 
 def test_one_subgroup_is_loaded_from_its_own_files_whatever_its_labels(spark, example_index_dir):
     labels = {"TRA": ("en", ""), "TRB": ("en", "r&b/" + "x" * 300), "TRC": (None, "007")}
@@ -208,7 +221,9 @@ def test_topics_match_tracks_that_share_no_word_with_the_query(spark):
     # Three made-up topics of 30 terms each; a track draws on one of them.
     draw = random.Random(6)
     vectors = {
-        (f"T{n:03}", "artist", f"topic {n % 3}"): {30 * (n % 3) + t: 1.0 for t in draw.sample(range(30), 8)}
+        (f"T{n:03}", "artist", f"topic {n % 3}"): {
+            30 * (n % 3) + t: 1.0 for t in draw.sample(range(30), 8)
+        }
         for n in range(300)
     }
     header = frame(spark, [(t, f"{t // 30}-{t}") for t in range(90)], "term_id int, display string")
@@ -217,7 +232,8 @@ def test_topics_match_tracks_that_share_no_word_with_the_query(spark):
     asked = {topic: {30 * topic + t: 4.0 for t in range(3)} for topic in range(3)}
 
     model = latent_topics.learn_topics(index, n_topics=4, n_updates=10)
-    found = records(latent_topics.topic_playlists(with_counts(asked, "query int"), ["query"], index, model))
+    queries = with_counts(asked, "query int")
+    found = records(latent_topics.topic_playlists(queries, ["query"], index, model))
     assert len(found) == 30
     assert all(row["title"] == f"topic {row['query']}" for row in found)
     assert all(word[0] == str(row["query"]) for row in found for word in row["topic_words"])

@@ -1,11 +1,15 @@
 """Properties of the plans that decide whether the main jobs scale."""
 
+from pyspark.sql import functions as F
+
 from lyrictide.operators.archive import block_report
 from lyrictide.operators.catalog import latest_tracks
-from lyrictide.operators.scoring import top_tracks
+from lyrictide.operators.numbering import number_rows
+from lyrictide.operators.ranking import top_with_any_ties
+from lyrictide.operators.scoring import leading_pairs, playlists, top_tracks
 from lyrictide.operators.suggestions import GROUP, query_vectors, theme_counts
 from lyrictide.sources.tables import SCHEMAS
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, tuples
 
 
 def scan(spark, folder, name):
@@ -24,12 +28,29 @@ def test_the_feed_is_parsed_once_and_counted_before_any_shuffle(spark, small_dir
 
 
 def test_scoring_shuffles_only_the_leaders(small_index, small_theme_vectors):
-    plan = physical_plan(top_tracks(small_theme_vectors, GROUP, small_index.tracks))
+    plan = physical_plan(playlists(small_theme_vectors, GROUP, small_index.tracks))
+    _, before_shuffle = plan.split("Exchange")
+    assert before_shuffle.index("WindowGroupLimit") < before_shuffle.index("MapInArrow")
+    assert "title" not in plan
+
+
+def test_ranking_with_ties_shuffles_only_the_leaders_too(small_index, small_theme_vectors):
+    inputs = small_theme_vectors, GROUP, small_index.tracks
+    up_to_checkpoint = physical_plan(leading_pairs(*inputs, ["track_id"]))
+    plan = physical_plan(top_tracks(*inputs)) + up_to_checkpoint
     _, before_shuffle = plan.split("Exchange")
     assert before_shuffle.index("WindowGroupLimit") < before_shuffle.index("MapInArrow")
     assert "title" not in plan
 
 
+def test_very_many_ties_are_ranked_where_they_lie(spark):
+    rows = spark.range(3_000, numPartitions=6).withColumn("key", F.lit("only"))
+    with session_settings(spark, {"spark.lyrictide.broadcastRows": "100"}):
+        ranked = top_with_any_ties(rows, ["key"], F.greatest(F.col("id"), F.lit(2_997)), 3)
+    assert tuples(ranked.groupBy("rank").count()) == [(1, 1), (2, 1), (3, 2_998)]
+    assert "hashpartitioning" not in physical_plan(ranked)
+
+
 def test_track_lines_are_filtered_in_the_scan_and_cut_once(spark, small_dir, small_index):
     tracks = latest_tracks(scan(spark, small_dir, "catalog_lines"), small_index.vocabulary)
     plan = physical_plan(tracks)
@@ -38,10 +59,17 @@ def test_track_lines_are_filtered_in_the_scan_and_cut_once(spark, small_dir, sma
     assert "partial_max_by" in plan
 
 
-def test_archive_lines_are_numbered_range_by_range(spark, small_dir, small_index):
-    plan = physical_plan(block_report(scan(spark, small_dir, "feed_records"), small_index.vocabulary))
+def test_archive_lines_are_numbered_range_by_range(spark, small_dir):
+    plan = physical_plan(number_rows(scan(spark, small_dir, "feed_records").select("seq"), "seq"))
     assert "row_number() windowspecdefinition(range" in plan
+
+
+def test_archive_texts_are_parsed_once_and_never_sorted(spark, small_dir, small_index):
+    archive = scan(spark, small_dir, "feed_records")
+    plan = physical_plan(block_report(archive, small_index.vocabulary))
     assert plan.count("from_json(") == 1
+    assert "partial_count" in plan.split("from_json(")[0].split("Exchange")[-1]
+    assert "Window" not in plan
 
 
 def test_a_vocabulary_over_the_limit_is_not_broadcast(spark, small_dir, small_index):

@@ -43,7 +43,7 @@ def queries(spark):
 
 
 def test_ties_at_the_cut_are_kept_or_broken_by_name(spark):
-    rows = [("a", "x", 5), ("a", "z", 4), ("a", "y", 4), ("b", "x", 5), ("b", "y", 5), ("b", "z", 4)]
+    rows = zip("aaabbb", "xzyxyz", (5, 4, 4, 5, 5, 4))
     values = frame(spark, rows, "key string, name string, value int")
     with_ties = top_with_ties(values, ["key"], F.col("value"), 2).drop("value")
     assert tuples(with_ties) == [*zip("aaabb", "xyzxy", (1, 2, 2, 1, 1))]
@@ -81,7 +81,9 @@ class TestBothPlacements:
         asked = {(q, ("rock", "", "polka")[q % 3]): v for q, v in QUERIES.items()}
         queries = vector_frame(spark, asked, "query int, genre string")
         found = scoring.top_tracks(queries, ["query", "genre"], tracks, k=3, within=["genre"])
-        expected = [(*key, *row) for key, v in asked.items() for row in ranked(scores_of(v, key[1]), 3)]
+        expected = [
+            (*key, *row) for key, v in asked.items() for row in ranked(scores_of(v, key[1]), 3)
+        ]
         assert_same_rows(found.select("query", "genre", "track_id", "rank", "score"), expected)
 
     def test_all_scores_include_zeros_and_terms_without_weight(self, queries, tracks):
@@ -139,6 +141,7 @@ def test_varied_picks_follow_the_greedy_rule(spark, small_dir, small_index, smal
 def test_copies_of_a_picked_track_go_to_the_end_of_a_varied_list(spark):
     tracks = {"Ta": {0: 1.0}, "Tb": {0: 1.0}, "Tc": {1: 1.0}, "Td": {2: 1.0}}
     queries = vector_frame(spark, {1: {0: 1.0, 1: 0.9}}, "query int")
-    picks = scoring.varied_playlists(queries, ["query"], vector_frame(spark, tracks, "track_id string"))
+    catalog = vector_frame(spark, tracks, "track_id string")
+    picks = scoring.varied_playlists(queries, ["query"], catalog)
     expected = [(1, "Ta", 0.0), (2, "Tc", 0.0), (3, "Tb", 1.0)]
     assert tuples(picks.select("position", "track_id", "likeness")) == expected

@@ -14,7 +14,7 @@ from tests.support import frame, grouped, records, run_sql
 def assert_frequent_stems(rows, counts):
     total, estimates = counts.total(), {row["stem"]: row["estimate"] for row in rows}
     assert {row["n_tokens"] for row in rows} == {total}
-    assert all(abs(estimate - counts[stem]) <= 0.001 * total for stem, estimate in estimates.items())
+    assert all(abs(value - counts[stem]) <= 0.001 * total for stem, value in estimates.items())
     assert all(counts[stem] >= 0.001 * total for stem in estimates)
     assert all(stem in estimates for stem, count in counts.items() if count >= 0.003 * total)
 
@@ -34,7 +34,7 @@ def test_frequent_stems_among_far_more_than_the_summary_holds(spark):
     words = ["".join(letters) for letters in itertools.product("bcfhjkpqvwxz", repeat=5)][:80_000]
     words += [word for rank, word in enumerate(words[:300], start=1) for _ in range(6_000 // rank)]
     random.Random(8).shuffle(words)
-    texts = [(" ".join(words[start : start + 50]) + " the ''s",) for start in range(0, len(words), 50)]
+    texts = [(" ".join(words[n : n + 50]) + " the ''s",) for n in range(0, len(words), 50)]
     found = sketches.frequent_stems(
         frame(spark, texts, "text string").repartition(4), frame(spark, [("the",)], "term string")
     )

@@ -171,7 +171,8 @@ def test_running_idf(spark, replay, tiny_index):
 def test_feed_health_in_any_order(spark, replay):
     feed = replay.stream("feed_records")
     replay.run(lambda: monitoring.start_feed_health(feed, replay.output))
-    replay.assert_equals_sql(monitoring.read_feed_health(spark, replay.output), "stream_feed_health")
+    health = monitoring.read_feed_health(spark, replay.output)
+    replay.assert_equals_sql(health, "stream_feed_health")
 
 
 def test_theme_demand_in_any_order(spark, replay):
@@ -202,8 +203,11 @@ def test_catalog_frequencies_take_back_replaced_lines(spark, replay, example_dir
     lines = replay.stream("catalog_lines", pieces=[first, second, third])
     exclusions = Tables(spark, example_dir).read("exclusion_lines")
     vocabulary = example_index.vocabulary
-    replay.run(lambda: upserts.start_catalog_frequencies(lines, vocabulary, exclusions, replay.output))
-    assert tuples(upserts.catalog_frequencies_table(spark, replay.output).read()) == [(0, "love", 2, 3)]
+    replay.run(
+        lambda: upserts.start_catalog_frequencies(lines, vocabulary, exclusions, replay.output)
+    )
+    frequencies = upserts.catalog_frequencies_table(spark, replay.output)
+    assert tuples(frequencies.read()) == [(0, "love", 2, 3)]
 
 
 def test_cluster_upkeep_ends_with_the_whole_index_and_true_centres(
@@ -258,7 +262,8 @@ def test_archive_publisher_sends_every_line_once(spark, replay, tmp_path):
     recordings.mkdir()
     for number, lines in enumerate(files):
         (recordings / f"{number}.jsonl").write_text("".join(f"{line}\n" for line in lines), "utf-8")
-        broker.start_archive_publisher(spark, str(recordings), topic, replay.output).awaitTermination()
+        publisher = broker.start_archive_publisher(spark, str(recordings), topic, replay.output)
+        publisher.awaitTermination()
         if number == 0:
             replay.forget_last_commit()
     assert dict(tuples(broker.count_copies(topic.read(spark)))) == Counter(sum(files, []))

@@ -32,7 +32,7 @@ KNOWN_STEMS = """
 
 
 def computed(spark, texts, column):
-    return dict(tuples(frame(spark, [(text,) for text in texts], "text string").select("*", column)))
+    return dict(tuples(frame(spark, zip(texts), "text string").select("*", column)))
 
 
 def test_messages_are_cleaned_and_cut_at_spaces_only(spark):
@@ -58,7 +58,8 @@ def test_stems_of_every_pair_of_suffixes_and_of_random_letters(spark):
     suffixes += plain_stemmer.STEP_4
     words = set(map("".join, itertools.product(bases, suffixes, suffixes)))
     draw = random.Random(7)
-    words |= {"".join(draw.choices("aeiyybdlnsstg'-\n", k=draw.randint(1, 8))) for _ in range(40_000)}
+    letters = "aeiyybdlnsstg'-\n"
+    words |= {"".join(draw.choices(letters, k=draw.randint(1, 8))) for _ in range(40_000)}
     assert computed(spark, words, stem("text")) == {w: plain_stemmer.stem(w) for w in words}
 
 
