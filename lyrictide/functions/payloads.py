@@ -66,6 +66,11 @@ def utc_time(text: Column) -> Column:
     return F.when(text.rlike(UTC_TIME), text.try_cast("timestamp"))
 
 
+def may_have_point(payload: Column) -> Column:
+    """Tell without parsing whether a payload has any list in it, as one with a point must."""
+    return payload.contains("[")
+
+
 def longitude(coordinates: Column) -> Column:
     """Return the first number of a payload's point."""
     return F.get(coordinates["coordinates"], 0)

@@ -27,5 +27,9 @@ def l2_norm(weights: Column | str) -> Column:
 
 
 def comparable(score: Column | str) -> Column:
-    """Return a score at the precision at which scores are compared."""
-    return F.round(score, SCORE_DECIMALS)
+    """Round a score to whole units of the last decimal that counts when scores are compared.
+
+    This orders scores as ``round`` does, which is many times slower as it builds a decimal number.
+    """
+    score = F.col(score) if isinstance(score, str) else score
+    return F.floor(score * 10.0**SCORE_DECIMALS + 0.5)

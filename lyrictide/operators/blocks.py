@@ -7,14 +7,14 @@ returns only what it wants to keep. Spark places the blocks in one of two ways:
 * If the ``few`` side measures at most ``spark.lyrictide.broadcastBytes``, it is broadcast and the
   ``many`` side is streamed past it where it lies, without a shuffle.
 * Otherwise both sides are hashed into blocks of about ``spark.lyrictide.blockBytes``, and each pair
-  of blocks becomes one group of a cogroup. A large group of rows simply gets more blocks.
+  of blocks is cogrouped in a task of its own. A large group of rows simply gets more blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -57,14 +57,15 @@ def map_block_pairs(
         return many.mapInArrow(kernels.on_stream(kernel, shared, to_arrow_schema(schema)), schema)
 
     few, many, n_pairs = _with_grid(few, many, few_bytes, few_row_overhead)
-    keys = ["bin", "few_block", "many_block"]
+    pair = F.col("first_pair") + F.col("few_block") * F.col("many_blocks") + F.col("many_block")
 
     def deal(rows: DataFrame, own: str, other: str):
         return (
             rows.withColumn(own, F.pmod(_row_hash(rows), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .repartition(n_pairs, *keys)
-            .groupBy(*keys)
+            .withColumn("pair", pair.cast("int"))
+            .repartitionById(n_pairs, "pair")
+            .groupBy("pair")
         )
 
     pairs = deal(few, "few_block", "many_block").cogroup(deal(many, "many_block", "few_block"))
@@ -75,17 +76,17 @@ def map_block_pairs(
 def _with_grid(
     few: DataFrame, many: DataFrame, few_bytes: int, few_row_overhead: int
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Add a ``bin`` with its ``few_blocks`` and ``many_blocks``, and count the pairs of blocks.
+    """Add the ``few_blocks``, ``many_blocks`` and ``first_pair`` of each row's grid; count pairs.
 
-    Rows of different bins never meet. Small labels share a bin, so a row that lists many labels is
-    copied once per bin and not once per label.
+    Labels are hashed into bins, each with a grid of its own. A row that lists many small labels is
+    thus copied once per bin and not once per label.
     """
     block_bytes = size_limit(few.sparkSession, "blockBytes")
     n_few, n_many = 1 + few_bytes // block_bytes, 1 + _total_bytes(many) // block_bytes
     if GROUP not in many.columns:
-        sizes = {"bin": 0, "few_blocks": n_few, "many_blocks": n_many}
-        one_bin = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
-        return few.withColumns(one_bin), many.withColumns(one_bin), n_few * n_many
+        sizes = {"few_blocks": n_few, "many_blocks": n_many, "first_pair": 0}
+        grid = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
+        return few.withColumns(grid), many.withColumns(grid), n_few * n_many
 
     def bin_of(label: Column) -> Column:
         return F.pmod(F.hash(label), F.lit(n_many))
@@ -97,10 +98,13 @@ def _with_grid(
     few = few.withColumn("bin", F.explode(F.array_distinct(F.transform(GROUPS, bin_of))))
     many = many.withColumn("bin", bin_of(F.col(GROUP)))
     few_blocks = blocks_needed(few, "few_blocks", few_row_overhead)
-    grid = checkpointed(few_blocks.join(blocks_needed(many, "many_blocks"), "bin"))
-    n_bins, n_pairs = grid.agg(F.count("*"), F.sum(grid.few_blocks * grid.many_blocks)).first()
-    grid = broadcast_if_small(grid, n_bins)
-    return few.join(grid, "bin"), many.join(grid, "bin"), n_pairs or 1
+    grids = few_blocks.join(blocks_needed(many, "many_blocks"), "bin")
+    own_pairs = F.col("few_blocks") * F.col("many_blocks")
+    first_pair = F.sum(own_pairs).over(Window.orderBy("bin")) - own_pairs
+    grids = checkpointed(grids.withColumn("first_pair", first_pair))
+    n_bins, n_pairs = grids.agg(F.count("*"), F.sum(own_pairs)).first()
+    grids = broadcast_if_small(grids, n_bins)
+    return few.join(grids, "bin"), many.join(grids, "bin"), n_pairs or 1
 
 
 def _total_bytes(rows: DataFrame, row_overhead: int = 0) -> int:

@@ -89,12 +89,9 @@ def compare_batch_lengths(
 
 def steady_terms(messages: DataFrame, vocabulary: Vocabulary, min_share: float = 0.5) -> DataFrame:
     """Return the terms that occur in at least ``min_share`` of the batches with messages."""
-    held = (
-        with_stems(messages)
-        .select("batch_id", "user_id", explode_with_marker(F.array_distinct("stems")).alias("term"))
-        .join(vocabulary.lookup("term", "term_id"), "term", "left")
-        .where(F.col("term").isNull() | F.col("term_id").isNotNull())
-    )
+    term = explode_with_marker(F.array_distinct("stems")).alias("term")
+    held = vocabulary.numbered(with_stems(messages).select("batch_id", "user_id", term), "left")
+    held = held.where(F.col("term").isNull() | F.col("term_id").isNotNull())
     by_batch_and_by_author = held.groupingSets(
         [["term_id", "batch_id"], ["term_id", "user_id"]], "term_id", "batch_id", "user_id"
     ).count()
@@ -110,12 +107,8 @@ def steady_terms(messages: DataFrame, vocabulary: Vocabulary, min_share: float =
     # The marker's row, which has no term, is in every batch that has a message.
     n_active = usage.agg(F.max("n_batches")).scalar()
     fewest = F.when(F.col("n_batches") == n_active, F.col("fewest")).otherwise(0)
-    return (
-        usage.where(F.col("n_batches") >= min_share * n_active)
-        .join(vocabulary.lookup("term_id", "term", "display"), "term_id")
-        .select(
-            "term", "display", "n_batches", "n_messages", "n_authors", fewest.alias("min_messages")
-        )
+    return vocabulary.named(usage.where(F.col("n_batches") >= min_share * n_active)).select(
+        "term", "display", "n_batches", "n_messages", "n_authors", fewest.alias("min_messages")
     )
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from lyrictide.runtime import shuffle_partitions
 
-# Several ranges for each task even out the collisions of their hashes.
-RANGES_PER_TASK = 4
-
 
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
     """Add ``row_index``, counted from 0 in the order of a unique numeric ``key``.
@@ -19,16 +16,17 @@ def number_rows(rows: DataFrame, key: str) -> DataFrame:
     ranges come from quantiles, so gaps and jumps in the key don't unbalance them. Their edges are
     constants of the plan, so a task that is run again numbers its rows in the same way.
     """
-    n_ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_ranges = max(shuffle_partitions(rows.sparkSession), 2)
     shares = [i / n_ranges for i in range(1, n_ranges)]
-    edges = sorted(set(rows.approxQuantile(key, shares, 0.25 / n_ranges))) or [0.0]
+    edges = sorted(set(rows.approxQuantile(key, shares, 0.1 / n_ranges))) or [0.0]
     ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=key, outputCol="range")
-    ranged = ranges.transform(rows)
+    ranged = ranges.transform(rows).withColumn("range", F.col("range").cast("int"))
 
     rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offsets = ranged.groupBy("range").count().select("range", rows_before.alias("rows_before"))
     return (
-        ranged.withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy(key)))
+        ranged.repartitionById(n_ranges, "range")
+        .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy(key)))
         .join(F.broadcast(offsets), "range")  # at most n_ranges rows
         .select(*rows.columns, (F.col("rows_before") + F.col("place") - 1).alias("row_index"))
     )

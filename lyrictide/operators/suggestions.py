@@ -44,14 +44,11 @@ def theme_voices(
     One busy account then has no more say than any other. Without an author, each message counts.
     """
     messages = with_stems(messages_of(records, batch_seconds=settings.batch_seconds))
-    n_voices = F.count_distinct("user_id") + F.count_if(F.col("user_id").isNull())
-    return (
-        route_themes(messages, settings.theme_words)
-        .select(*GROUP, "user_id", F.explode(F.array_distinct("stems")).alias("term"))
-        .join(vocabulary.lookup("term", "term_id"), "term")
-        .groupBy(*GROUP, "term_id")
-        .agg(n_voices.alias("tf"))
+    held = route_themes(messages, settings.theme_words).select(
+        *GROUP, "user_id", F.explode(F.array_distinct("stems")).alias("term")
     )
+    n_voices = F.count_distinct("user_id") + F.count_if(F.col("user_id").isNull())
+    return vocabulary.numbered(held).groupBy(*GROUP, "term_id").agg(n_voices.alias("tf"))
 
 
 def query_vectors(
@@ -73,8 +70,7 @@ def top_words(
     counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, k: int = TOP_K
 ) -> DataFrame:
     """Return each key's commonest terms, ties kept, with ``rank``, ``weight`` and ``display``."""
-    leaders = with_weights(top_with_ties(counts, keys, F.col("tf"), k), keys)
-    return leaders.join(vocabulary.lookup("term_id", "term", "display"), "term_id")
+    return vocabulary.named(with_weights(top_with_ties(counts, keys, F.col("tf"), k), keys))
 
 
 def batch_results(vectors: DataFrame, index: Index, k: int = TOP_K) -> DataFrame:

@@ -42,8 +42,7 @@ def count_tokens(messages: DataFrame, keys: Sequence[Column | str]) -> DataFrame
 
 def with_term_ids(tokens: DataFrame, vocabulary: Vocabulary, how: str = "inner") -> DataFrame:
     """Add the ``term_id`` of each ``token``. A left join keeps the tokens that have none."""
-    stemmed = tokens.withColumn("term", stem("token"))
-    return stemmed.join(vocabulary.lookup("term", "term_id"), "term", how).drop("term")
+    return vocabulary.numbered(tokens.withColumn("term", stem("token")), how).drop("term")
 
 
 def sum_by_term(token_counts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:

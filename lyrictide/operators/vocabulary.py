@@ -39,6 +39,14 @@ class Vocabulary:
         """Return some columns of the kept terms as the side to join with."""
         return broadcast_if_small(self.terms.select(*columns), self.width)
 
+    def numbered(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the ``term_id`` of each ``term``. Only a left join keeps the terms that have none."""
+        return rows.join(self.lookup("term", "term_id"), "term", how)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the ``term`` and the ``display`` word of each ``term_id``."""
+        return rows.join(self.lookup("term_id", "term", "display"), "term_id")
+
 
 def listed_values(list_lines: DataFrame, name: str) -> DataFrame:
     """Return the distinct values of a file that holds one per line."""

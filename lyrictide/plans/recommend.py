@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import UNKNOWN_LABEL
+from lyrictide.functions.payloads import may_have_point
 from lyrictide.jobs.archive import backfill, store_corpus_statistics
 from lyrictide.operators import scoring
 from lyrictide.operators.charts import list_overlap
@@ -129,7 +130,8 @@ def recommend_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best tracks for each batch and ten-degree square of the service area."""
     tables, keys = Tables(spark, sf_dir), ["batch_id", "west", "south"]
     index = index_of(tables)
-    located = with_region(within_area(messages_of(tables.read("feed_records"), "coordinates")))
+    records = tables.read("feed_records").where(may_have_point(F.col("payload")))
+    located = with_region(within_area(messages_of(records, "coordinates")))
     found = scoring.top_tracks(_pooled(located, keys, index), keys, index.tracks)
     return found.select(*keys, "track_id", "rank", "score")
 

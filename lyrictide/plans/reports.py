@@ -8,7 +8,7 @@ from lyrictide.operators.messages import messages_of, route_themes
 from lyrictide.operators.scoring import all_scores, top_tracks
 from lyrictide.operators.suggestions import GROUP, theme_counts
 from lyrictide.operators.terms import count_terms
-from lyrictide.operators.vocabulary import Vocabulary, stop_stems
+from lyrictide.operators.vocabulary import stop_stems
 from lyrictide.plans.common import index_of, theme_vectors_of, vocabulary_of
 from lyrictide.runtime import checkpointed
 from lyrictide.sources.tables import Tables
@@ -46,7 +46,7 @@ def rising_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     vocabulary = vocabulary_of(tables)
     rising = word_trends.rising_terms(theme_counts(tables.read("feed_records"), vocabulary))
-    return _named(rising, vocabulary).select(
+    return vocabulary.named(rising).select(
         *GROUP, "term", "rank", "display", "share", "previous_share"
     )
 
@@ -56,7 +56,7 @@ def theme_distinctive_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     vocabulary = vocabulary_of(tables)
     counts = count_terms(route_themes(_messages(tables)), ["theme"], vocabulary)
-    return _named(word_trends.distinctive_terms(counts), vocabulary).select(
+    return vocabulary.named(word_trends.distinctive_terms(counts)).select(
         "theme", "term", "rank", "display", "tf", "lift", "score"
     )
 
@@ -104,9 +104,5 @@ def _messages(tables: Tables) -> DataFrame:
     return messages_of(tables.read("feed_records"))
 
 
-def _named(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    return rows.join(vocabulary.lookup("term_id", "term", "display"), "term_id")
-
-
 def _suggestions(tables: Tables, index: Index, *carry: str) -> DataFrame:
     return top_tracks(theme_vectors_of(tables, index.vocabulary), GROUP, index.tracks, carry=carry)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lyrictide.jobs.indexing import build_index
 from lyrictide.jobs.subgroups import store_clusters
 from lyrictide.operators.clustering import centre_similarities
-from lyrictide.operators.listeners import profile_tracks, profiles_from_counts
+from lyrictide.operators.listeners import circles, pool_circles, profile_tracks
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import track_rows
 from lyrictide.plans.common import index_folder_of, index_of, vocabulary_of
-from lyrictide.runtime import work_folder
+from lyrictide.runtime import checkpointed, work_folder
 from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import ResultStore
 from lyrictide.sources.tables import Tables
@@ -118,13 +118,9 @@ def stream_profile_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, folder = Tables(spark, sf_dir), work_folder(spark)
     feed, index = tables.stream("feed_records"), index_of(tables)
     upserts.start_author_terms(feed, index.vocabulary, folder).awaitTermination()
-    profiles = profiles_from_counts(
-        upserts.author_terms_table(spark, folder).read(),
-        tables.read("listeners"),
-        tables.read("user_contacts"),
-        index.vocabulary,
-    )
-    return profile_tracks(profiles, index)
+    counts = index.vocabulary.numbered(upserts.author_terms_table(spark, folder).read())
+    links = checkpointed(circles(tables.read("listeners"), tables.read("user_contacts")))
+    return profile_tracks(pool_circles(counts, links), index)
 
 
 def stream_catalog_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:

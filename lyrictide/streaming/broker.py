@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lyrictide.defaults import BATCH_SECONDS, LIVE_TOPIC, SERVICE_AREA, BoundingBox
-from lyrictide.functions.payloads import is_blank, needs_repair
+from lyrictide.functions.payloads import may_have_point, needs_repair
 from lyrictide.operators.messages import decode, with_batch, within_area
 from lyrictide.sources.text_files import stream_recordings
 from lyrictide.sources.topics import ADDRESS, Topic, as_feed
@@ -25,8 +25,11 @@ def start_feed_publisher(
     area: BoundingBox = SERVICE_AREA,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Publish, unchanged, each ``payload`` that is a complete object with a point in ``area``."""
-    records = feed.select("payload").where(~is_blank(F.col("payload")))
+    """Publish, unchanged, each ``payload`` that is a complete object with a point in ``area``.
+
+    Keep-alive lines and most other records without a point are skipped before they are parsed.
+    """
+    records = feed.select("payload").where(may_have_point(F.col("payload")))
     inside = within_area(decode(records, "coordinates"), area)
     return start(topic.writer(inside), job_folder, trigger_seconds)
 

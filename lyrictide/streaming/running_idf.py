@@ -35,7 +35,7 @@ def start_running_idf(
     weights = _weight_table(spark, output_folder)
 
     def publish(counts: DataFrame, last_batch_id: int) -> None:
-        counts = counts.join(vocabulary.lookup("term_id", "term"), "term_id")
+        counts = vocabulary.named(counts)
         carried = frequencies.read(before=last_batch_id)
         weights.write(weigh_against_earlier(counts, carried), last_batch_id)
         frequencies.write(add_batches(counts, carried), last_batch_id)
