@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lyrictide import defaults
-from lyrictide.jobs import archive, indexing
+from lyrictide.jobs import archive, indexing, subgroups
+from lyrictide.operators.listeners import profile_tracks
 from lyrictide.operators.pages import theme_pages
 from lyrictide.operators.suggestions import Settings
 from lyrictide.plans import catalog, feed, models, personal, recommend, reports, streams, texts
 from lyrictide.runtime import build_session
 from lyrictide.sources.index_inputs import IndexInputs
-from lyrictide.sources.stores import IndexStore, ResultStore
+from lyrictide.sources.stores import IndexStore, ResultStore, personal_tracks_table
 from lyrictide.sources.tables import SCHEMAS
 from lyrictide.sources.text_files import read_archive, read_lines, stream_recordings
 from lyrictide.sources.topics import FolderTopic, KafkaTopic, Topic, as_feed
-from lyrictide.streaming import broker, windows
+from lyrictide.streaming import broker, monitoring, windows
 from lyrictide.streaming.suggestions import start_suggestions
 
 Arguments = argparse.Namespace
@@ -33,6 +34,10 @@ OPTIONS = {
     "--idf": {"help": "file of IDF values (default: derived from the catalog)"},
     "--archive": {"required": True, "help": "Parquet table with arrived_at and payload"},
     "--documents": {"required": True, "help": "Parquet table with doc_id and text"},
+    "--tags": {"required": True, "help": "Parquet table with tag_id, track_id, lang and genre"},
+    "--listeners": {"required": True, "help": "Parquet table with user_id"},
+    "--contacts": {"required": True, "help": "Parquet table with user_id and contact_id"},
+    "--learn-labels": {"action": "store_true", "help": "fill in missing labels from the lyrics"},
     "--recordings": {"required": True, "help": "folder of files with one JSON object per line"},
     "--block-lines": {"type": int, "default": defaults.BLOCK_LINES},
     "--terms": {"type": int, "default": defaults.HEADER_TERMS},
@@ -46,6 +51,7 @@ OPTIONS = {
     "--area": {"type": float, "nargs": 4, "default": defaults.SERVICE_AREA, "help": "W S E N"},
     "--slide-seconds": {"type": int, "help": "start a batch this often, so that batches overlap"},
     "--grace-seconds": {"type": int, "default": 60, "help": "wait for records out of order"},
+    "--horizon-seconds": {"type": int, "default": 86_400, "help": "expect repeats this long"},
     "--trigger-seconds": {"type": int, "help": "keep running (default: stop when caught up)"},
     "--until": {"type": int, "required": True, "help": "time in epoch seconds"},
 }
@@ -71,9 +77,18 @@ def upsert_index(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def organise_index(spark: SparkSession, args: Arguments) -> None:
+    """Store the index by language and genre, and cluster each of these subgroups."""
+    tags = _table(spark, "track_tags", args.tags)
+    if args.learn_labels:
+        tags = subgroups.complete_tags(tags, args.index)
+    subgroups.store_subgroups(tags, args.index)
+    subgroups.store_clusters(tags, args.index)
+
+
 def export_catalog(spark: SparkSession, args: Arguments) -> None:
     """Turn raw texts into catalog and display-word files, and print their folders."""
-    documents = spark.read.schema(SCHEMAS["documents"]).parquet(args.documents)
+    documents = _table(spark, "documents", args.documents)
     print(*indexing.export_catalog(documents, args.output, args.terms), sep="\n")
 
 
@@ -86,12 +101,26 @@ def corpus_statistics(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Work out the words and tracks of every batch of a stored archive."""
-    records = spark.read.schema(SCHEMAS["feed_records"]).parquet(args.archive)
+    records = _table(spark, "feed_records", args.archive)
     archive.backfill(
         records, args.index, args.output, _settings(args), args.statistics, args.max_tracks
     )
 
 
+def personalise(spark: SparkSession, args: Arguments) -> None:
+    """Store each listener's profile and the tracks that are closest to it."""
+    index = IndexStore(spark, args.index).load(args.max_tracks)
+    profiles = archive.store_profiles(
+        _table(spark, "feed_records", args.archive),
+        _table(spark, "listeners", args.listeners),
+        _table(spark, "user_contacts", args.contacts),
+        index.vocabulary,
+        args.output,
+    )
+    tracks = profile_tracks(index.vocabulary.numbered(profiles), index, args.top)
+    personal_tracks_table(spark, args.output).write(tracks)
+
+
 def publish_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish the collector's records from the service area to the topic."""
     records, area = stream_recordings(spark, args.recordings), defaults.BoundingBox(*args.area)
@@ -107,6 +136,27 @@ def publish_archive(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
+def consume(spark: SparkSession, args: Arguments) -> None:
+    """Store each record of a Kafka topic once, repaired and decoded."""
+    if not args.brokers:
+        raise SystemExit("consume needs --brokers: the records of a folder have no offsets.")
+    broker.start_consumer(
+        _topic(args).stream(spark),
+        args.output,
+        args.topic,
+        args.batch_seconds,
+        args.horizon_seconds,
+        args.trigger_seconds,
+    ).awaitTermination()
+
+
+def watch_feed(spark: SparkSession, args: Arguments) -> None:
+    """Keep count of the topic's messages, notices, broken records and late messages per batch."""
+    monitoring.start_feed_health(
+        as_feed(_topic(args).stream(spark)), args.output, args.batch_seconds, args.trigger_seconds
+    ).awaitTermination()
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Score the topic's messages and keep the serving table current."""
     start_suggestions(
@@ -145,11 +195,15 @@ def query(spark: SparkSession, args: Arguments) -> None:
 COMMANDS = {
     build_index: "--catalog --display --metadata --stopwords --exclusions --idf --index",
     upsert_index: "--catalog --metadata --exclusions --index",
+    organise_index: "--tags --index --learn-labels",
     export_catalog: "--documents --terms --output",
     corpus_statistics: "--recordings --index --block-lines --output",
     backfill: f"--archive {SCORING}",
+    personalise: "--archive --listeners --contacts --index --output --max-tracks --top",
     publish_feed: f"--recordings --area --output {TOPIC}",
     publish_archive: f"--recordings --output {TOPIC}",
+    consume: f"{TOPIC} --output --batch-seconds --horizon-seconds",
+    watch_feed: f"{TOPIC} --output --batch-seconds",
     stream: f"{TOPIC} {SCORING} --slide-seconds --grace-seconds",
     heartbeat: "--output --until",
     pages: f"--output {SETTINGS}",
@@ -191,6 +245,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
+def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(tuple(args.themes), args.batch_seconds, args.top)
 

@@ -7,7 +7,7 @@ new centres by cluster and term. No subgroup and no cluster is ever gathered in
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyrictide.operators.joins import with_group_size
@@ -16,6 +16,9 @@ from lyrictide.operators.scoring import all_scores, nearest_centres
 from lyrictide.operators.vectors import VECTOR, as_means, combine_means, mean_vectors
 from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitions
 
+# With only one lot per seed, empty lots would leave small subgroups short of clusters.
+LOTS_PER_SEED = 4
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -33,16 +36,23 @@ def cluster_allowance(n_tracks: Column) -> Column:
 def draw_seeds(tracks: DataFrame, within: Sequence[str], n_seeds: Column) -> DataFrame:
     """Draw up to ``n_seeds`` tracks of each subgroup, with different terms, as first centres.
 
-    Tracks are hashed into that many lots and each lot gives one, so a rerun draws the same.
+    Tracks are hashed into a few lots per seed and each lot puts one forward, so a rerun draws the
+    same and a large subgroup is thinned out before it is ranked.
     """
     lots = tracks.select(
         *within,
-        F.pmod(F.xxhash64("term_ids"), n_seeds).alias("lot"),
+        n_seeds.alias("n_seeds"),
+        F.pmod(F.xxhash64("term_ids"), LOTS_PER_SEED * n_seeds).alias("lot"),
         F.struct(F.hash("term_ids"), "track_id").alias("draw"),
         F.col("track_id").alias("cluster_id"),
         *VECTOR,
     )
-    return latest_per_key(lots, [*within, "lot"], "draw").drop("lot", "draw")
+    return (
+        latest_per_key(lots, [*within, "lot"], "draw")
+        .withColumn("turn", F.row_number().over(Window.partitionBy(*within).orderBy("lot")))
+        .where(F.col("turn") <= F.col("n_seeds"))
+        .select(*within, "cluster_id", *VECTOR)
+    )
 
 
 def cluster_vectors(

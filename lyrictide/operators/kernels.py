@@ -218,6 +218,18 @@ def select_leaders(few, many, k: int, per: str | None = None) -> Iterator[Select
         yield tile, keep, {"score": scores}
 
 
+def select_first(few, many, k: int, tie_break: str) -> Iterator[Selection]:
+    """Keep what may be among a query's first ``k`` when ties go to the lowest ``tie_break``."""
+    for tile, keep, values in select_leaders(few, many, k):
+        crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > 2 * k)
+        if len(crowded):
+            by_name = np.argsort(tile.chunk.rows[tie_break].to_numpy())
+            scores = values["score"][np.ix_(crowded, by_name)].round(SCORE_DECIMALS)
+            beaten = by_name[np.argsort(-scores, axis=1, kind="stable")[:, k:]]
+            keep[crowded[:, None], beaten] = False
+        yield tile, keep, values
+
+
 def select_blended_leaders(few, many, k: int) -> Iterator[Selection]:
     """Keep the leaders by a mix of the cosine and each track's ``feed_score``."""
     cut = RunningCut(len(few), k)

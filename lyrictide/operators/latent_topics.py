@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyrictide.defaults import TOP_K
+from lyrictide.functions.weights import l2_norm
 from lyrictide.operators.index import Index
 from lyrictide.operators.scoring import playlists
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import checkpointed, shuffle_partitions
 
 # The updates together make one pass over the catalog, or more if each would get fewer tracks.
-MIN_TRACKS_PER_UPDATE = 2_000
+MIN_TRACKS_PER_UPDATE = 4_000
+
+PLAYLIST_SCHEMA = (
+    "position int, track_id string, artist string, title string, score double, topic int, "
+    "topic_words array<string>"
+)
 
 
 def as_features(values: Column, width: int) -> Column:
@@ -37,7 +43,7 @@ def _with_features(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.withColumn("features", as_features(damped, width))
 
 
-def learn_topics(index: Index, n_topics: int = 12, n_updates: int = 20, seed: int = 1) -> LDAModel:
+def learn_topics(index: Index, n_topics: int = 16, n_updates: int = 10, seed: int = 1) -> LDAModel:
     """Fit a topic model to the word counts of the indexed tracks."""
     n_tracks = index.tracks.count()
     if not n_tracks:
@@ -52,25 +58,22 @@ def learn_topics(index: Index, n_topics: int = 12, n_updates: int = 20, seed: in
         seed=seed,
         subsamplingRate=max(1 / n_updates, min(1.0, MIN_TRACKS_PER_UPDATE / n_tracks)),
         learningOffset=1.0,
+        topicConcentration=1.0,
         optimizeDocConcentration=False,
     )
     return lda.fit(placed)
 
 
 def topic_vectors(vectors: DataFrame, columns: Sequence[str], model: LDAModel) -> DataFrame:
-    """Restate word vectors over topics, with the leading one as ``topic``.
-
-    The weights are the square roots of the topic shares, so the cosine of two such vectors is the
-    Bhattacharyya coefficient of their mixtures.
-    """
+    """Restate word vectors as their shares of each topic, with the leading one as ``topic``."""
     mixtures = model.transform(_with_features(vectors, model.vocabSize()))
     shares = mixtures.select(*columns, vector_to_array("topicDistribution").alias("shares"))
     return shares.select(
         *columns,
         (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("topic"),
         F.sequence(F.lit(0), F.size("shares") - 1).alias("term_ids"),
-        F.transform("shares", lambda share: F.sqrt(share)).alias("weights"),
-        F.lit(1.0).alias("norm"),
+        F.col("shares").alias("weights"),
+        l2_norm("shares").alias("norm"),
     )
 
 
@@ -92,6 +95,4 @@ def topic_playlists(
     tracks = topic_vectors(index.tracks, ["track_id", "artist", "title"], model)
     found = playlists(mixtures, keys, tracks, k, carry=["artist", "title", "topic"])
     described = F.broadcast(topic_words(model, index.vocabulary))  # one row per topic
-    return found.join(described, "topic").select(
-        *keys, "position", "track_id", "artist", "title", "score", "topic", "topic_words"
-    )
+    return found.join(described, "topic").select(*keys, *StructType.fromDDL(PLAYLIST_SCHEMA).names)

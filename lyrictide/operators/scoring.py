@@ -107,9 +107,11 @@ def playlists(
     k: int = TOP_K,
     carry: Sequence[str] = (),
     item: str = "track_id",
+    groups: Groups | None = None,
 ) -> DataFrame:
     """Return each query's ``k`` best tracks by ``position``, with ties going to the lowest id."""
-    found = leading_pairs(queries, keys, tracks, [item, *carry], k)
+    selector = partial(kernels.select_first, k=k, tie_break=item)
+    found = select_pairs(queries, keys, tracks, [item, *carry], selector, groups=groups)
     return top_exactly(found, keys, comparable("score"), item, k)
 
 
@@ -148,7 +150,7 @@ def nearest_centres(
 
 def neighbours_in_runs(vectors: DataFrame, key: str, k: int, run_rows: int) -> DataFrame:
     """Cut sorted partitions into runs, and give each vector its run's ``k`` best as ``near_id``."""
-    selector = partial(kernels.select_leaders, k=k)
+    selector = partial(kernels.select_first, k=k, tie_break="near_id")
     kernel = partial(
         kernels.emit_pairs, selector=selector, few_columns=[key], many_columns=["near_id"]
     )

@@ -17,8 +17,7 @@ from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.clustering import Clustering, cluster_vectors
-from lyrictide.operators.ranking import top_exactly
-from lyrictide.operators.scoring import Groups, leading_pairs, select_pairs
+from lyrictide.operators.scoring import Groups, playlists, select_pairs
 from lyrictide.operators.vectors import VECTOR
 from lyrictide.runtime import checkpointed
 
@@ -47,15 +46,9 @@ def search_clusters(
     """Return the ``k`` best tracks found for each stored query, and the ``n_scored`` for it."""
     n_tracks = clustering.centres.agg(F.sum("size")).first()[0] or 0
     chosen = _choose_clusters(queries, keys, clustering.centres, k, search_budget(n_tracks, effort))
-    found = leading_pairs(
-        checkpointed(queries.select(*keys, *VECTOR).join(chosen, list(keys))),
-        [*keys, "n_scored"],
-        clustering.members,
-        ["track_id"],
-        k,
-        Groups(F.col("cluster_ids"), F.col("cluster_id")),
-    )
-    return top_exactly(found, keys, comparable("score"), "track_id", k)
+    routed = checkpointed(queries.select(*keys, *VECTOR).join(chosen, list(keys)))
+    own_clusters = Groups(F.col("cluster_ids"), F.col("cluster_id"))
+    return playlists(routed, [*keys, "n_scored"], clustering.members, k, groups=own_clusters)
 
 
 def _choose_clusters(

@@ -15,6 +15,7 @@ from lyrictide.operators.scoring import top_tracks
 from lyrictide.operators.terms import count_terms, with_stems
 from lyrictide.operators.vectors import entries, pack_vectors, with_weights
 from lyrictide.operators.vocabulary import Vocabulary
+from lyrictide.runtime import checkpointed
 
 GROUP = ["batch_id", "theme"]
 
@@ -73,8 +74,10 @@ def top_words(
     return vocabulary.named(with_weights(top_with_ties(counts, keys, F.col("tf"), k), keys))
 
 
-def batch_results(vectors: DataFrame, index: Index, k: int = TOP_K) -> DataFrame:
-    """Return the words and the tracks of stored query vectors as rows of one table.
+def batch_results(
+    counts: DataFrame, index: Index, k: int = TOP_K, statistics: DataFrame | None = None
+) -> DataFrame:
+    """Compute the words and the tracks for the counts of each batch and theme, as one table.
 
     A row of ``kind`` word has the term as ``entry``, its display word as ``label`` and its weight
     as ``score``. A row of kind track has the track id, the title and the cosine, and an ``artist``.
@@ -91,13 +94,12 @@ def batch_results(vectors: DataFrame, index: Index, k: int = TOP_K) -> DataFrame
             F.col(score).alias("score"),
         )
 
-    counts = vectors.select(*GROUP, entries("tfs", "tf"))
-    words = top_words(counts, GROUP, index.vocabulary, k)
+    vectors = checkpointed(query_vectors(counts, GROUP, index.vocabulary, statistics))
+    words = top_words(vectors.select(*GROUP, entries("tfs", "tf")), GROUP, index.vocabulary, k)
     words = words.withColumn("artist", F.lit(None).cast("string"))
     tracks = top_tracks(vectors, GROUP, index.tracks, k, carry=["artist", "title"])
-    return shaped(words, "word", "term", "display", "weight").unionByName(
-        shaped(tracks, "track", "track_id", "title", "score")
-    )
+    words = shaped(words, "word", "term", "display", "weight")
+    return checkpointed(words.union(shaped(tracks, "track", "track_id", "title", "score")))
 
 
 def track_rows(results: DataFrame) -> DataFrame:

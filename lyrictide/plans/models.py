@@ -11,7 +11,7 @@ from lyrictide.operators.similar import similar_tracks
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import GROUP
 from lyrictide.plans.common import index_folder_of, index_of, theme_vectors_of
-from lyrictide.runtime import work_folder
+from lyrictide.runtime import empty_table, work_folder
 from lyrictide.sources.tables import Tables
 
 
@@ -69,5 +69,7 @@ def latent_topic_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten tracks per batch and theme with the most similar mix of topics, whatever their words."""
     tables = Tables(spark, sf_dir)
     index = index_of(tables)
+    if index.tracks.isEmpty():
+        return empty_table(spark, f"batch_id bigint, theme string, {latent_topics.PLAYLIST_SCHEMA}")
     vectors = theme_vectors_of(tables, index.vocabulary)
     return latent_topics.topic_playlists(vectors, GROUP, index, latent_topics.learn_topics(index))

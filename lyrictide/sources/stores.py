@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyrictide.operators.index import Index
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import empty_table
+from lyrictide.runtime import empty_table, is_small, shuffle_partitions
 from lyrictide.sources.folders import exists
 from lyrictide.sources.versions import VersionedTable
 
@@ -83,11 +83,15 @@ class ResultStore:
 
     def write_batches(self, results: DataFrame, covered: DataFrame | None = None) -> None:
         """Replace the batches that ``results`` has rows for or ``covered`` lists, and no others."""
+        n_tasks, few_rows = shuffle_partitions(self.spark), is_small(results)
         if covered is not None:
             # A row that readers skip makes Spark replace a batch that no longer has any results.
             results = results.unionByName(covered, allowMissingColumns=True)
-        # Rebalancing gives a usual batch one file, and spreads one with very many ties over tasks.
-        by_batch = results.hint("rebalance", "batch_id")
+        if few_rows:
+            by_batch = results.repartition(n_tasks, "batch_id")
+        else:
+            # Ranges keep the files few, and still spread a batch with very many ties over tasks.
+            by_batch = results.repartitionByRange(n_tasks, "batch_id", "entry")
         writer = by_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id").parquet(self.batches_folder)
 
@@ -111,6 +115,12 @@ def profile_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/profiles", schema)
 
 
+def personal_tracks_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """Return the table of the tracks that are suggested to each listener."""
+    schema = "user_id bigint, track_id string, rank int, artist string, title string, score double"
+    return VersionedTable(spark, f"{folder}/personal_tracks", schema)
+
+
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Return the table of rejected input lines."""
     schema = "source string, line_no bigint, reason string, line_text string"

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lyrictide.operators.messages import decode
 from lyrictide.operators.pages import current_results
-from lyrictide.operators.suggestions import GROUP, Settings, batch_results, query_vectors
-from lyrictide.runtime import checkpointed
+from lyrictide.operators.suggestions import Settings, batch_results
 from lyrictide.sources.stores import IndexStore, ResultStore, statistics_table
 from lyrictide.streaming.runner import start
 from lyrictide.streaming.windows import on_closed_windows, window_counts, with_heartbeats
@@ -40,8 +39,7 @@ def start_suggestions(
     store = ResultStore(spark, output_folder)
 
     def publish(counts: DataFrame, last_batch_id: int) -> None:
-        vectors = checkpointed(query_vectors(counts, GROUP, index.vocabulary, statistics))
-        results = checkpointed(batch_results(vectors, index, settings.top_k))
+        results = batch_results(counts, index, settings.top_k, statistics)
         store.write_batches(results)
         refresh_current(store, results, last_batch_id)
 

@@ -1,9 +1,11 @@
 import time
 
 from lyrictide.cli import main
-from lyrictide.sources.stores import IndexStore, ResultStore
+from lyrictide.jobs.subgroups import load_clusters, load_subgroup
+from lyrictide.sources.stores import IndexStore, ResultStore, personal_tracks_table
+from lyrictide.streaming.monitoring import read_feed_health
 from tests import example
-from tests.support import message, tuples
+from tests.support import message, tuples, write_tables
 
 
 def run(command, *positional, **options):
@@ -36,6 +38,35 @@ def test_from_text_files_through_a_topic_to_the_pages(spark, tmp_path, capsys):
     assert tuples(current.select("label")) == [("Title C",), ("food",)]
     run("pages", output=output, themes="best")
     assert "Theme: Best" in capsys.readouterr().out
+    run("watch-feed", topic=topic, output=tmp_path / "health")
+    assert tuples(read_feed_health(spark, str(tmp_path / "health")).select("n_messages")) == [(1,)]
+
+
+def test_an_index_is_organised_and_serves_listeners(spark, example_dir, example_index, tmp_path):
+    index = str(tmp_path / "index")
+    IndexStore(spark, index).save(example_index.vocabulary.header, lambda _: example_index.tracks)
+    write_tables(
+        tmp_path,
+        track_tags=[(1, "TRA", "en", "soul"), (2, "TRB", "en", "pop"), (3, "TRC", "en", "folk")],
+        listeners=[(7, None, None)],
+        user_contacts=[(7, 1)],
+    )
+    run("organise-index", "--learn-labels", tags=tmp_path / "track_tags.parquet", index=index)
+    soul = load_subgroup(spark, index, "en", "soul")
+    assert tuples(soul.select("track_id")) == [("TRA",), ("TRD",)]
+    assert load_clusters(spark, index).centres.count() == 3
+
+    run(
+        "personalise",
+        archive=f"{example_dir}/feed_records.parquet",
+        listeners=tmp_path / "listeners.parquet",
+        contacts=tmp_path / "user_contacts.parquet",
+        index=index,
+        output=tmp_path,
+        top=1,
+    )
+    suggested = personal_tracks_table(spark, str(tmp_path)).load()
+    assert tuples(suggested.select("user_id", "track_id")) == [(7, "TRA"), (7, "TRD")]
 
 
 def test_a_named_query_is_saved(spark, example_dir, tmp_path):

@@ -1,19 +1,53 @@
-"""Every named query that SQL can state, against DuckDB over the same tables."""
+"""Every named query on generated and on awkward tables, against DuckDB where SQL can state it."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lyrictide.cli import named_queries
 from lyrictide.plans.sql import relation_names, statement
+from tests import awkward
 from tests.support import assert_same_table, physical_plan, run_sql
 
 QUERIES = named_queries()
+MODULES = sorted({query.__module__ for query in QUERIES.values()})
+
+# Small queries spend most of their time on planning, so several run at once.
+CONCURRENT_QUERIES = 4
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tiny_dir, tmp_path_factory):
+    return awkward.write_as_tables(tmp_path_factory.mktemp("awkward"), tiny_dir)
+
+
+def check_queries(spark, subtests, folder, names):
+    def compute(name):
+        result = QUERIES[name](spark, folder)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        runs = {name: pool.submit(compute, name) for name in names}
+    for name, run in runs.items():
+        with subtests.test(name):
+            result, rows = run.result()
+            assert len(rows) > 0
+            if name in relation_names():
+                assert_same_table(rows, run_sql(statement(name), folder))
+            plan = physical_plan(result)
+            assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+def names_in(module):
+    return [name for name, query in QUERIES.items() if query.__module__ == module]
+
+
+@pytest.mark.parametrize("module", MODULES)
+def test_queries_equal_their_sql(spark, subtests, small_dir, module):
+    with_sql = [name for name in names_in(module) if name in relation_names()]
+    check_queries(spark, subtests, small_dir, with_sql)
 
 
-@pytest.mark.parametrize("name", [name for name in relation_names() if name in QUERIES])
-def test_query_equals_its_sql(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    expected = run_sql(statement(name), small_dir)
-    assert len(expected) > 0
-    assert_same_table(result.toArrow(), expected)
-    plan = physical_plan(result)
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+@pytest.mark.parametrize("module", MODULES)
+def test_queries_withstand_awkward_rows(spark, subtests, awkward_dir, module):
+    check_queries(spark, subtests, awkward_dir, names_in(module))
