@@ -23,8 +23,8 @@ STRICT_JSON = {
 }
 UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
-# A number that no payload can know. See ``parse_envelope``.
-SEAL = secrets.randbits(63)
+# A key that no payload can know. See ``parse_envelope``.
+SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_envelope(payload: Column, fields: Iterable[str]) -> Column:
@@ -35,14 +35,14 @@ def parse_envelope(payload: Column, fields: Iterable[str]) -> Column:
     second place only if the payload was exactly one JSON value.
     """
     members = "".join(f"{name}: {FIELD_TYPES[name]}, " for name in fields)
-    envelope = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"_seal":{SEAL}}}]}}'))
-    schema = f"items array<struct<{members}_seal: bigint>>, corrupt string"
+    envelope = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{SEAL}":true}}]}}'))
+    schema = f"items array<struct<{members}{SEAL}: boolean>>, corrupt string"
     return F.from_json(envelope, schema, STRICT_JSON)
 
 
 def enclosed_object(envelope: Column) -> Column:
     """Return the parsed fields, or null unless the payload was one complete JSON object."""
-    sealed = F.get(envelope["items"], 1)["_seal"] == SEAL
+    sealed = F.get(envelope["items"], 1)[SEAL]
     return F.when(envelope["corrupt"].isNull() & sealed, F.get(envelope["items"], 0))
 
 

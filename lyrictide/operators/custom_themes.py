@@ -109,6 +109,14 @@ def widened_theme_tracks(
     return _tracks_by_theme(checkpointed(pack_vectors(counts, keys)), listeners, index, k)
 
 
+def for_listeners(tracks: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Repeat the tracks of each ``theme_word`` for every listener who chose it."""
+    chosen = listeners.select("user_id", "theme_word")
+    return salted_join(chosen, tracks, "theme_word", spread_by="user_id").select(
+        "user_id", "track_id", "theme_word", "batch_id", "rank", "score"
+    )
+
+
 def _tracks_by_theme(vectors: DataFrame, listeners: DataFrame, index: Index, k: int) -> DataFrame:
     tracks = top_tracks(vectors, ["theme_word", "batch_id"], index.tracks, k)
-    return salted_join(listeners.select("user_id", "theme_word"), tracks, "theme_word", "user_id")
+    return for_listeners(tracks, listeners)

@@ -24,12 +24,16 @@ MIN_WORD_LENGTH = 4
 MAX_USES_PER_MESSAGE = 0.05
 
 
-def common_tokens(tokenised: DataFrame, n_tokens: int) -> DataFrame:
-    """Return the ``n_tokens`` commonest tokens with their ``uses``, numbered by ``term_id``."""
+def token_uses(tokenised: DataFrame) -> DataFrame:
+    """Return each ``token`` with its number of ``uses``."""
     tokens = tokenised.select(F.explode("tokens").alias("token"))
-    uses = tokens.groupBy("token").agg(F.count("*").alias("uses"))
-    commonest = uses.orderBy(F.desc("uses"), "token").limit(n_tokens)
-    numbered = top_exactly(commonest, [], F.col("uses"), "token", n_tokens)
+    return tokens.groupBy("token").agg(F.count("*").alias("uses"))
+
+
+def context_words(uses: DataFrame, n_contexts: int) -> DataFrame:
+    """Return the commonest tokens, numbered by ``term_id``: the dimensions of a description."""
+    commonest = uses.orderBy(F.desc("uses"), "token").limit(n_contexts)
+    numbered = top_exactly(commonest, [], F.col("uses"), "token", n_contexts)
     return numbered.withColumnRenamed("position", "term_id")
 
 
@@ -68,11 +72,12 @@ def context_vectors(
 
 
 def related_words(
-    messages: DataFrame, words: DataFrame, k: int, n_common: int = 2_000
+    messages: DataFrame, words: DataFrame, k: int, min_uses: float, n_contexts: int = 2_000
 ) -> DataFrame:
     """Return for each stored ``theme_word`` up to ``k`` others by ``position`` and ``similarity``.
 
     A theme word stands for its longest clean token, which comes first if it was typed otherwise.
+    It is compared with every token that is long enough, has ``min_uses`` and is not too common.
     """
     tokens = words.select("theme_word", F.explode(message_tokens("theme_word")).alias("seed"))
     seeds = top_exactly(tokens, ["theme_word"], F.length("seed"), "seed", 1).drop("position")
@@ -80,12 +85,13 @@ def related_words(
     seed_tokens = seeds.select(F.col("seed").alias("token"))
 
     tokenised = messages.select(once(message_tokens("text")).alias("tokens"))
-    common = checkpointed(common_tokens(tokenised, n_common))
-    targets = common.select("token").union(seed_tokens)
-    vectors = checkpointed(context_vectors(tokenised, targets, common))
-
+    uses = checkpointed(token_uses(tokenised))
     long_enough = F.length("token") >= MIN_WORD_LENGTH
-    usable = common.where(long_enough & (F.col("uses") <= MAX_USES_PER_MESSAGE * messages.count()))
+    max_uses = MAX_USES_PER_MESSAGE * messages.count()
+    usable = uses.where(long_enough & F.col("uses").between(min_uses, max_uses)).select("token")
+    contexts = checkpointed(context_words(uses, n_contexts))
+    vectors = checkpointed(context_vectors(tokenised, usable.union(seed_tokens), contexts))
+
     queries = vectors.join(seed_tokens, "token", "left_semi").withColumn("seed", F.col("token"))
     queries = checkpointed(queries)
     alike = playlists(
@@ -121,7 +127,9 @@ def widen_themes(
         )
     )
     rare = typed.where(~F.col("enough")).drop("n_messages", "enough")
-    lists = checkpointed(rare.unionByName(related_words(messages, rare, max_added)))
+    # Words with fewer uses would not meet the goal even if they filled a whole list.
+    related = related_words(messages, rare, max_added, min_uses=goal / max_added)
+    lists = checkpointed(rare.unionByName(related))
 
     words = checkpointed(lists.select("word").distinct())
     matches = match_words(messages, words, ["seq"])

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from lyrictide.jobs.indexing import build_index
 from lyrictide.jobs.subgroups import store_clusters
 from lyrictide.operators.clustering import centre_similarities
-from lyrictide.operators.listeners import circles, pool_circles, profile_tracks
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import track_rows
-from lyrictide.plans.common import index_folder_of, index_of, vocabulary_of
-from lyrictide.runtime import checkpointed, work_folder
+from lyrictide.plans.common import index_folder_of, vocabulary_of
+from lyrictide.runtime import work_folder
 from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import ResultStore
 from lyrictide.sources.tables import Tables
 from lyrictide.sources.topics import FolderTopic
-from lyrictide.streaming import broker, event_time, monitoring, running_idf, upserts
+from lyrictide.streaming import broker, event_time, monitoring, personal, running_idf, upserts
 from lyrictide.streaming.application import run_application
 from lyrictide.streaming.cluster_upkeep import read_kept_clusters, start_cluster_upkeep
 from lyrictide.streaming.suggestions import start_suggestions
@@ -113,14 +112,22 @@ def stream_author_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upserts.author_terms_table(spark, folder).read()
 
 
-def stream_profile_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each listener's ten tracks from the author counts that the stream keeps, without a rescan."""
+def stream_listener_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listeners' profiles from the author counts that the stream keeps, without a rescan."""
     tables, folder = Tables(spark, sf_dir), work_folder(spark)
-    feed, index = tables.stream("feed_records"), index_of(tables)
-    upserts.start_author_terms(feed, index.vocabulary, folder).awaitTermination()
-    counts = index.vocabulary.numbered(upserts.author_terms_table(spark, folder).read())
-    links = checkpointed(circles(tables.read("listeners"), tables.read("user_contacts")))
-    return profile_tracks(pool_circles(counts, links), index)
+    feed, vocabulary = tables.stream("feed_records"), vocabulary_of(tables)
+    upserts.start_author_terms(feed, vocabulary, folder).awaitTermination()
+    listeners, contacts = tables.read("listeners"), tables.read("user_contacts")
+    return personal.refresh_profiles(listeners, contacts, vocabulary, folder)
+
+
+def stream_custom_theme_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's ten tracks for their own theme word, as the stream keeps them current."""
+    tables, folder = Tables(spark, sf_dir), work_folder(spark)
+    feed, listeners = tables.stream("feed_records"), tables.read("listeners")
+    query = personal.start_custom_themes(feed, listeners, index_folder_of(tables), folder)
+    query.awaitTermination()
+    return personal.read_custom_themes(listeners, folder)
 
 
 def stream_catalog_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Return a whole table."""
-        return self._spread(name, self._scan(name))
+        rows = self._scan(name)
+        return self._spread(rows) if name in TEXT_HEAVY and self._has_few_splits(rows) else rows
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """Return a table as a stream of its files, oldest first, including those added later."""
@@ -43,14 +44,17 @@ class Tables:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # A stream's plain path has to be a folder. As a glob it may also be a single file.
-        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        if name in TEXT_HEAVY and (files_per_trigger or self._has_few_splits(self._scan(name))):
+            return self._spread(rows)
+        return rows
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a text-heavy table to all cores if it has few splits. A large one stays in place."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in TEXT_HEAVY and 2 * self._scan(name).rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+    def _has_few_splits(self, scan: DataFrame) -> bool:
+        return 2 * scan.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows that would keep few cores busy to all of them, by their unique first column."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lyrictide.jobs.archive import backfill, store_corpus_statistics
@@ -39,6 +40,7 @@ def test_the_example_gives_the_scores_worked_out_by_hand_also_when_repeated(
         assert suggestions(results) == EXAMPLE_TOP_TWO
 
 
+@pytest.mark.usefixtures("either_placement")
 def test_a_rerun_replaces_its_own_batches_and_no_others(spark, example_index_dir, tmp_path):
     def run(*texts):
         rows = [(n, at(240 * n), 1, message(text)) for n, text in enumerate(texts) if text]
@@ -59,6 +61,7 @@ def test_rows_are_numbered_in_order_despite_gaps_and_jumps(spark):
     assert tuples(number_rows(rows, "seq")) == expected
 
 
+@pytest.mark.usefixtures("either_placement")
 def test_blocks_count_raw_lines_and_statistics_skip_the_last(spark, example_index, tmp_path):
     (tmp_path / "archive.jsonl").write_text("\n".join(example.PAYLOADS))
     archive = read_archive(spark, str(tmp_path / "archive.jsonl"))

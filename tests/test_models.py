@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyrictide.jobs import subgroups as jobs
-from lyrictide.operators import latent_topics, subgroups
+from lyrictide.operators import latent_topics, similar, subgroups
 from lyrictide.operators.clustering import cluster_vectors
 from lyrictide.operators.index import Index
 from lyrictide.operators.search import coarse_clustering, search_clusters
@@ -150,6 +150,20 @@ def test_copies_of_one_song_are_each_others_neighbours_by_id(spark):
     assert_same_rows(similar_tracks(vector_frame(spark, vectors, "track_id string"), k=3), expected)
 
 
+def test_near_copies_are_found_although_all_tracks_share_their_heaviest_term(spark, monkeypatch):
+    monkeypatch.setattr(similar, "LANE_ROWS", 100)
+    draw, vectors = random.Random(12), {}
+    for n in range(600):
+        song = {0: 4.0} | {term: draw.uniform(1, 3) for term in draw.sample(range(1, 400), 30)}
+        vectors[f"T{n}a"] = song
+        vectors[f"T{n}b"] = {term: w * draw.uniform(0.9, 1.1) for term, w in song.items()}
+    tracks = vector_frame(spark, vectors, "track_id string")
+    found = tuples(similar_tracks(tracks))
+    best = [track[:-1] == other[:-1] for track, position, other, _ in found if position == 1]
+    assert len(best) == len(vectors) and mean(best) >= 0.99
+    assert_same_rows(similar_tracks(tracks.repartition(3)), found)
+
+
 @pytest.mark.parametrize(
     ("query", "label"),
     [(models.predict_track_genre, "genre"), (models.predict_track_language, "lang")],

@@ -18,7 +18,7 @@ from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import RESULT_SCHEMA, ResultStore
 from lyrictide.sources.tables import Tables
 from lyrictide.sources.topics import FolderTopic
-from lyrictide.streaming import broker, event_time, monitoring, running_idf, upserts
+from lyrictide.streaming import broker, event_time, monitoring, personal, running_idf, upserts
 from lyrictide.streaming.application import run_application
 from lyrictide.streaming.cluster_upkeep import read_kept_clusters, start_cluster_upkeep
 from lyrictide.streaming.suggestions import refresh_current, start_suggestions
@@ -196,6 +196,13 @@ def test_author_terms_in_any_order(spark, replay, tiny_index):
     replay.assert_equals_sql(table.read(), "stream_author_term_counts")
 
 
+def test_custom_themes_in_any_order(spark, replay, tiny_dir, tiny_index_dir):
+    feed, listeners = replay.stream("feed_records"), Tables(spark, tiny_dir).read("listeners")
+    replay.run(lambda: personal.start_custom_themes(feed, listeners, tiny_index_dir, replay.output))
+    current = personal.read_custom_themes(listeners, replay.output)
+    replay.assert_equals_sql(current, "stream_custom_theme_recommend")
+
+
 def test_catalog_frequencies_take_back_replaced_lines(spark, replay, example_dir, example_index):
     first = [(10, 2, "TA,1,2:5,6:1"), (20, 2, "TB,1,2:1"), (30, 2, "TC,1,8:2")]
     second = [(11, 2, "TA,1,2:2"), (19, 2, "TB,1,4:9"), (31, 2, "TC,1"), (40, 2, "TRZ,1,2:1")]
