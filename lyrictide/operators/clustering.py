@@ -33,18 +33,20 @@ def cluster_allowance(n_tracks: Column) -> Column:
     return F.ceil(F.sqrt(n_tracks))
 
 
-def draw_seeds(tracks: DataFrame, within: Sequence[str], n_seeds: Column) -> DataFrame:
-    """Draw up to ``n_seeds`` tracks of each subgroup, with different terms, as first centres.
+def draw_seeds(
+    vectors: DataFrame, within: Sequence[str], n_seeds: Column, key: str = "track_id"
+) -> DataFrame:
+    """Draw up to ``n_seeds`` vectors of each subgroup, with different terms, as first centres.
 
-    Tracks are hashed into a few lots per seed and each lot puts one forward, so a rerun draws the
+    Vectors are hashed into a few lots per seed and each lot puts one forward, so a rerun draws the
     same and a large subgroup is thinned out before it is ranked.
     """
-    lots = tracks.select(
+    lots = vectors.select(
         *within,
         n_seeds.alias("n_seeds"),
         F.pmod(F.xxhash64("term_ids"), LOTS_PER_SEED * n_seeds).alias("lot"),
-        F.struct(F.hash("term_ids"), "track_id").alias("draw"),
-        F.col("track_id").alias("cluster_id"),
+        F.struct(F.hash("term_ids"), key).alias("draw"),
+        F.col(key).alias("cluster_id"),
         *VECTOR,
     )
     return (

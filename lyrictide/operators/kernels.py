@@ -239,6 +239,13 @@ def select_blended_leaders(few, many, k: int) -> Iterator[Selection]:
         yield tile, cut.admit(tile.places, blend), {"profile_score": scores, "score": blend}
 
 
+def select_above(few, many) -> Iterator[Selection]:
+    """Keep the pairs that reach their query's ``cut``."""
+    for tile in tiles(few, many):
+        scores, cuts = tile.cosines(), tile.queries["cut"].to_numpy()[:, None]
+        yield tile, scores > cuts - TIE_MARGIN, {"score": scores}
+
+
 def select_all(few, many, count_shared: bool) -> Iterator[Selection]:
     """Keep every pair, and count the terms that both hold if asked to."""
     for tile in tiles(few, many):

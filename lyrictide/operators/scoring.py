@@ -131,7 +131,11 @@ def all_scores(
 
 
 def nearest_centres(
-    centres: DataFrame, label: str, vectors: DataFrame, within: Sequence[str] = ()
+    centres: DataFrame,
+    label: str,
+    vectors: DataFrame,
+    within: Sequence[str] = (),
+    key: str = "track_id",
 ) -> DataFrame:
     """Add to each vector the ``label`` and ``score`` of its most similar centre.
 
@@ -139,7 +143,7 @@ def nearest_centres(
     """
 
     def merge(found: DataFrame) -> DataFrame:
-        return top_exactly(found, ["track_id"], comparable("score"), label, 1).drop("position")
+        return top_exactly(found, [key], comparable("score"), label, 1).drop("position")
 
     selector = partial(kernels.select_nearest, label=label)
     groups = Groups.equal_in(*within)

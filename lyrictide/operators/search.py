@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
-from lyrictide.operators.clustering import Clustering, cluster_vectors
+from lyrictide.operators.clustering import Clustering
 from lyrictide.operators.scoring import Groups, playlists, select_pairs
 from lyrictide.operators.vectors import VECTOR
 from lyrictide.runtime import checkpointed
@@ -24,16 +24,13 @@ from lyrictide.runtime import checkpointed
 # Below this many tracks per query, pruning saves nothing worth a miss.
 MIN_BUDGET = 100
 
-
-def search_budget(n_tracks: int, effort: float) -> int:
-    """Return ``n_tracks ** effort``: the searched share of the index shrinks as the index grows."""
-    return max(MIN_BUDGET, math.ceil(n_tracks**effort))
+# Lyrics cluster loosely: with a smaller share, a large index would lose too many top tracks.
+MIN_SHARE = 0.2
 
 
-def coarse_clustering(tracks: DataFrame) -> Clustering:
-    """Cluster stored tracks in a single pass, which is enough to guide a search."""
-    clustering = cluster_vectors(tracks, max_passes=0)
-    return Clustering(checkpointed(clustering.members), checkpointed(clustering.centres))
+def search_budget(n_tracks: int, effort: float) -> int:
+    """Return how many tracks to score: ``n_tracks ** effort``, unless that is too few."""
+    return math.ceil(max(MIN_BUDGET, MIN_SHARE * n_tracks, n_tracks**effort))
 
 
 def search_clusters(

@@ -17,7 +17,7 @@ from lyrictide.functions.weights import comparable
 from lyrictide.operators.joins import salted_join, with_group_size
 from lyrictide.operators.ranking import top_exactly
 from lyrictide.operators.scoring import neighbours_in_runs
-from lyrictide.operators.vectors import VECTOR
+from lyrictide.operators.vectors import VECTOR, fingerprint
 from lyrictide.runtime import checkpointed, shuffle_partitions
 
 # A run has the square root of the number of vectors, but at least this many.
@@ -59,8 +59,7 @@ def similar_tracks(tracks: DataFrame, k: int = TOP_K, n_terms: int = 6) -> DataF
 
 def _distinct_vectors(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the distinct vectors, each named by its lowest track id, and each track's vector."""
-    digests = [F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids")]
-    tracks = tracks.withColumn("fingerprint", F.concat_ws(":", *digests))
+    tracks = tracks.withColumn("fingerprint", fingerprint())
     first = F.min_by(F.struct(F.col("track_id").alias("vector_id"), *VECTOR), "track_id")
     vectors = tracks.groupBy("fingerprint").agg(first.alias("first"))
     vectors = checkpointed(vectors.select("fingerprint", "first.*"))

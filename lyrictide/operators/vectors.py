@@ -49,6 +49,11 @@ def entries(values: str = "weights", name: str = "weight") -> Column:
     return F.inline(F.arrays_zip("term_ids", values)).alias("term_id", name)
 
 
+def fingerprint() -> Column:
+    """Return a digest of 128 bits that tracks with equal vectors share."""
+    return F.concat_ws(":", F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))
+
+
 def term_frequencies(counts: DataFrame, key: str) -> DataFrame:
     """Return each term's ``idf``, from the ``df`` keys that hold it among all ``n_texts``."""
     return (

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from lyrictide.jobs import subgroups as jobs
 from lyrictide.operators import latent_topics, similar, subgroups
-from lyrictide.operators.clustering import cluster_vectors
+from lyrictide.operators.clustering import Clustering, cluster_vectors
 from lyrictide.operators.index import Index
-from lyrictide.operators.search import coarse_clustering, search_clusters
+from lyrictide.operators.search import search_clusters
 from lyrictide.operators.similar import similar_tracks
+from lyrictide.operators.tastes import shortlisted_playlists
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.plans import models, personal
 from lyrictide.plans.sql import statement
+from lyrictide.runtime import checkpointed
 from lyrictide.sources.stores import IndexStore
 from lyrictide.sources.tables import Tables
 from tests.brute_force import best_first, cosine, mean_direction, vector_frame, vectors_of
@@ -112,12 +114,37 @@ def test_a_search_finds_every_match_of_a_query_that_has_few(spark):
     vectors = {f"T{n:03}": dict.fromkeys(draw.sample(range(50), 4), 1.0) for n in range(400)}
     for track in draw.sample(sorted(vectors), 7):
         vectors[track][99] = 0.1
-    clustering = coarse_clustering(vector_frame(spark, vectors, "track_id string"))
+    coarse = cluster_vectors(vector_frame(spark, vectors, "track_id string"), max_passes=0)
+    clustering = Clustering(checkpointed(coarse.members), checkpointed(coarse.centres))
     queries = vector_frame(spark, {1: {99: 1.0}, 2: {1_000: 1.0}}, "query int")
     found = search_clusters(queries, ["query"], clustering).select("query", "track_id")
     assert tuples(found) == [(1, track) for track, vector in vectors.items() if 99 in vector]
 
 
+@pytest.mark.usefixtures("either_placement")
+def test_listeners_whom_the_shortlist_fails_are_searched_exactly(spark):
+    draw = random.Random(13)
+
+    def drawn(terms, n_terms):
+        return {term: draw.uniform(0.4, 1) for term in draw.sample(terms, n_terms)}
+
+    tracks = {f"T{n:03}": drawn(range(60), 8) for n in range(200)}
+    tracks |= {f"Trare{n}": {100 + n: 1.0, 999: 50.0} for n in range(4)}
+    unusual = {-1: dict.fromkeys(range(100, 130), 1.0), -2: {7: 1.0}, -3: {500: 1.0}}
+    profiles = {user: drawn(range(60), 30) for user in range(20)} | unusual
+    found = shortlisted_playlists(
+        vector_frame(spark, profiles, "user_id bigint"),
+        vector_frame(spark, tracks, "track_id string"),
+        max_tastes=1,
+    )
+    lists = grouped(found.orderBy("position"), "user_id")
+    for user, profile in profiles.items():
+        best = best_first({track: cosine(profile, v) for track, v in tracks.items()})[:10]
+        listed = [row["track_id"] for row in lists.get((user,), [])]
+        assert len(listed) == len(best)
+        assert user not in unusual or listed == [track for track, _ in best]
+
+
 def test_similar_tracks_are_near_the_true_neighbours(spark, small_dir, small_index, tracks):
     place = {track: n for n, track in enumerate(tracks)}
     units = np.zeros((len(tracks), small_index.vocabulary.width))
