@@ -56,6 +56,8 @@ def map_block_pairs(
         shared = spark.sparkContext.broadcast(few.toArrow())
         return many.mapInArrow(kernels.on_stream(kernel, shared, to_arrow_schema(schema)), schema)
 
+    # Spark can't tell the sides of a cogroup apart if they have columns of the same origin.
+    few = few.toDF(*few.columns)
     few, many, n_pairs = _with_grid(few, many, few_bytes, few_row_overhead)
     pair = F.col("first_pair") + F.col("few_block") * F.col("many_blocks") + F.col("many_block")
 

@@ -121,6 +121,11 @@ class TestBothPlacements:
         columns = ["user_id", "track_id", "rank", "score", "profile_score"]
         assert_same_rows(found.select(*columns), expected)
 
+    def test_both_sides_may_come_from_one_table(self, tracks):
+        queries = tracks.where("track_id = 'T0001'").withColumnRenamed("track_id", "query")
+        found = scoring.playlists(queries, ["query"], tracks, k=3).select("track_id", "score")
+        assert_same_rows(found, best_first(scores_of(TRACKS["T0001"]))[:3])
+
     def test_an_empty_side_gives_no_rows(self, queries, tracks):
         assert tuples(scoring.top_tracks(queries.limit(0), ["query"], tracks)) == []
         assert tuples(scoring.top_tracks(queries, ["query"], tracks.limit(0))) == []
