@@ -130,5 +130,6 @@ def admit_tracks(
 def centre_similarities(clustering: Clustering, carry: Sequence[str] = ()) -> DataFrame:
     """Return each track's ``cluster_id`` and its ``similarity`` to that cluster's centre."""
     own = ["cluster_id"]
-    scores = all_scores(clustering.centres, own, clustering.members, carry, within=own)
+    members = clustering.members.sortWithinPartitions(*own)
+    scores = all_scores(clustering.centres, own, members, carry, within=own)
     return scores.select("track_id", *carry, "cluster_id", F.col("score").alias("similarity"))

@@ -1,4 +1,4 @@
-"""Reports on how much usable material the feed supplies. Each decodes the feed once."""
+"""Reports on how much usable material the feed supplies."""
 
 import math
 from collections.abc import Sequence
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lyrictide.defaults import THEME_WORDS
 from lyrictide.functions.clock import batch_of
+from lyrictide.functions.stemming import stem
+from lyrictide.functions.text import message_tokens
 from lyrictide.functions.themes import all_themes
 from lyrictide.operators.messages import messages_of, route_themes
 from lyrictide.operators.ranking import most_frequent, top_with_ties
 from lyrictide.operators.terms import count_tokens, explode_with_marker, with_stems, with_term_ids
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import checkpointed
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
 
 def group_volume(messages: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
@@ -113,25 +115,23 @@ def steady_terms(messages: DataFrame, vocabulary: Vocabulary, min_share: float =
 
 
 def unknown_stems(messages: DataFrame, known: DataFrame, k: int = 100) -> DataFrame:
-    """Return the ``k`` commonest stems, ties kept, that are not a ``term`` of ``known``."""
-    # Entries with a token count its uses. Entries without one count the messages with the stem.
-    uses = F.arrays_zip("stems", "tokens")
-    holders = F.transform(
-        F.array_distinct("stems"),
-        lambda stem: F.struct(stem.alias("stems"), F.lit(None).cast("string").alias("tokens")),
-    )
-    counts = (
-        with_stems(messages)
-        .select(F.inline(F.concat(uses, holders)).alias("term", "token"))
-        .groupBy("term", "token")
-        .count()
-        .where(F.col("term") != "")
-        .join(known, "term", "left_anti")
+    """Return the ``k`` commonest stems, ties kept, that are not a ``term`` of ``known``.
+
+    A second pass counts the messages that hold these few, so only distinct tokens are stemmed.
+    """
+    tokens = messages.select("seq", F.explode(message_tokens("text")).alias("token"))
+    dictionary = checkpointed(tokens.groupBy("token").count().withColumn("stem", stem("token")))
+    totals = (
+        dictionary.where(F.col("stem") != "")
+        .join(known.select(F.col("term").alias("stem")), "stem", "left_anti")
+        .groupBy("stem")
+        .agg(most_frequent("token", "count").alias("example"), F.sum("count").alias("occurrences"))
     )
-    is_use = F.col("token").isNotNull()
-    totals = counts.groupBy(F.col("term").alias("stem")).agg(
-        most_frequent("token", "count").alias("example"),
-        F.sum(F.when(is_use, F.col("count"))).alias("occurrences"),
-        F.sum(F.when(~is_use, F.col("count"))).alias("n_messages"),
+    leaders = checkpointed(top_with_ties(totals, [], F.col("occurrences"), k))
+    word_forms = checkpointed(dictionary.join(leaders, "stem", "left_semi").select("token", "stem"))
+    holders = (
+        tokens.join(broadcast_if_small(word_forms), "token")
+        .groupBy("stem")
+        .agg(F.count_distinct("seq").alias("n_messages"))
     )
-    return top_with_ties(totals, [], F.col("occurrences"), k)
+    return leaders.join(holders, "stem")

@@ -53,7 +53,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _has_few_splits(self, scan: DataFrame) -> bool:
-        return 2 * scan.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
+        return 1.5 * scan.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Deal rows that would keep few cores busy to all of them, by their unique first column."""
