@@ -229,6 +229,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument("--conf", action="append", default=[], help="Spark setting, KEY=VALUE")
         return command
 
     for run, options in COMMANDS.items():
@@ -242,7 +243,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     command.add_argument("--save", help="new folder for the result (default: show its first rows)")
 
     args = parser.parse_args(argv)
-    args.run(build_session(), args)
+    options = {key: value for key, _, value in (setting.partition("=") for setting in args.conf)}
+    args.run(build_session(options=options), args)
 
 
 def _table(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitions
+from lyrictide.runtime import broadcast_if_small, checkpointed, is_small, shuffle_partitions
 
 # Several salts for each task even out the collisions of their hashes.
 SALTS_PER_TASK = 4
@@ -28,6 +28,16 @@ def salted_join(
     return salted.repartition(n_tasks, *on).join(copies.hint("merge"), on).drop("salt")
 
 
+def thin_out(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not among the stored ``wanted_keys``, if that needs no shuffle.
+
+    This is only a saving. The caller has to join on the key once the rows are aggregated.
+    """
+    if not is_small(wanted_keys):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows with the same non-null ``keys``, without gathering any group."""
     if not keys:

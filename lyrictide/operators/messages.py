@@ -45,7 +45,7 @@ def messages_of(records: DataFrame, *fields: str, batch_seconds: int = BATCH_SEC
 
 
 def spans_from_newest(
-    records: DataFrame, batch_seconds: int = BATCH_SECONDS, growth: int = 16
+    records: DataFrame, batch_seconds: int = BATCH_SECONDS, shortest: int = 2, growth: int = 16
 ) -> Iterator[DataFrame]:
     """Yield all of a stored feed in one or more growing spans of whole batches, the newest first.
 
@@ -53,12 +53,15 @@ def spans_from_newest(
     """
     batch_id = batch_of("arrived_at", batch_seconds)
     first, last = records.agg(F.min(batch_id), F.max(batch_id)).first()
-    n_batches = 2
+    n_batches = shortest
     while last is not None and last - n_batches >= first:
         last -= n_batches
         is_newer = F.col("arrived_at") >= F.timestamp_seconds(F.lit((last + 1) * batch_seconds))
-        # A short span lies in few files, which would leave most cores idle.
-        yield records.where(is_newer).repartition(shuffle_partitions(records.sparkSession))
+        span = records.where(is_newer)
+        if n_batches == shortest:
+            # This span lies in few files, which would leave most cores idle.
+            span = span.repartition(shuffle_partitions(records.sparkSession))
+        yield span
         records, n_batches = records.where(~is_newer), n_batches * growth
     yield records
 

@@ -11,7 +11,7 @@ from lyrictide.functions.evaluation import once
 from lyrictide.functions.text import message_tokens
 from lyrictide.functions.weights import comparable, l2_norm
 from lyrictide.operators.custom_themes import match_words, word_coverage
-from lyrictide.operators.joins import salted_join
+from lyrictide.operators.joins import salted_join, thin_out
 from lyrictide.operators.ranking import top_exactly
 from lyrictide.operators.scoring import playlists
 from lyrictide.runtime import broadcast_if_small, checkpointed
@@ -51,14 +51,14 @@ def context_vectors(
         "term_id",
         (smoothed / contexts.agg(F.sum(smoothed)).scalar()).alias("expected"),
     )
+    placed = tokenised.select("tokens", F.posexplode("tokens").alias("place", "token"))
     together = (
-        tokenised.select("tokens", F.posexplode("tokens").alias("place", "token"))
-        .select("token", F.concat(before, after).alias("nearby"))
-        .join(broadcast_if_small(targets), "token", "left_semi")
+        thin_out(placed.select("token", F.concat(before, after).alias("nearby")), targets)
         .select("token", F.explode("nearby").alias("context"))
         .join(broadcast_if_small(expected, contexts.count()), "context")
         .groupBy("token", "term_id")
         .agg(F.count("*").alias("n"), F.first("expected").alias("expected"))
+        .join(targets, "token")
     )
     observed = F.col("n") / F.sum("n").over(Window.partitionBy("token"))
     entries = F.sort_array(F.collect_list(F.struct("term_id", "weight")))
@@ -90,7 +90,8 @@ def related_words(
     max_uses = MAX_USES_PER_MESSAGE * messages.count()
     usable = uses.where(long_enough & F.col("uses").between(min_uses, max_uses)).select("token")
     contexts = checkpointed(context_words(uses, n_contexts))
-    vectors = checkpointed(context_vectors(tokenised, usable.union(seed_tokens), contexts))
+    targets = checkpointed(usable.union(seed_tokens).distinct())
+    vectors = checkpointed(context_vectors(tokenised, targets, contexts))
 
     queries = vectors.join(seed_tokens, "token", "left_semi").withColumn("seed", F.col("token"))
     queries = checkpointed(queries)

@@ -40,7 +40,7 @@ def start_event_time_words(
         table.write(words.withColumnRenamed("batch_id", "window_id"), last_window_id)
 
     counts_in = F.col("reason").isNull()
-    timed = _judge(with_heartbeats(feed, output_folder), max_delay_seconds).select(
+    timed = _with_reason(with_heartbeats(feed, output_folder), max_delay_seconds).select(
         F.when(counts_in, F.col("written_at")).otherwise(F.col("arrived_at")).alias("event_time"),
         F.when(counts_in, F.col("text")).alias("text"),
     )
@@ -49,7 +49,7 @@ def start_event_time_words(
     words = on_closed_windows(window_counts(timed, "event_time", vocabulary, settings), publish)
 
     set_aside = (
-        _judge(feed, max_delay_seconds)
+        _with_reason(feed, max_delay_seconds)
         .where(F.col("text").isNotNull() & ~counts_in)
         .select("arrived_at", "payload", "reason")
         .writeStream.format("parquet")
@@ -71,7 +71,7 @@ def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
     return spark.read.schema(SET_ASIDE_SCHEMA).parquet(f"{output_folder}/set_aside/messages")
 
 
-def _judge(feed: DataFrame, max_delay_seconds: int) -> DataFrame:
+def _with_reason(feed: DataFrame, max_delay_seconds: int) -> DataFrame:
     delay = seconds_between("written_at", "arrived_at")
     reason = (
         F.when(delay.isNull(), "undated")
