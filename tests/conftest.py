@@ -36,7 +36,7 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def example_dir(tmp_path_factory):
+def example_dir(spark, tmp_path_factory):
     return example.write_as_tables(tmp_path_factory.mktemp("example"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from lyrictide.operators import kernels
 from tests.brute_force import best_first, cosine, length, ranked
-from tests.support import arrow_table, assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples
 
 small_tiles = patch.multiple(kernels, CHUNK_ROWS=7, PANEL_ROWS=2, GATHERED_CELLS=40)
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -22,8 +22,13 @@ QUERIES = st.lists(VECTORS, min_size=1, max_size=5)
 
 
 def vector_table(vectors, key):
-    rows = [(-n, sorted(v), [v[t] for t in sorted(v)], length(v)) for n, v in enumerate(vectors)]
-    return arrow_table(rows, f"{key} int, term_ids array<int>, weights array<double>, norm double")
+    columns = {
+        key: [-n for n in range(len(vectors))],
+        "term_ids": [sorted(vector) for vector in vectors],
+        "weights": [[vector[term] for term in sorted(vector)] for vector in vectors],
+        "norm": [length(vector) for vector in vectors],
+    }
+    return pa.table(columns)
 
 
 def selected(queries, tracks, selector):

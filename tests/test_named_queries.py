@@ -17,7 +17,7 @@ CONCURRENT_QUERIES = 4
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tiny_dir, tmp_path_factory):
+def awkward_dir(spark, tiny_dir, tmp_path_factory):
     return awkward.write_as_tables(tmp_path_factory.mktemp("awkward"), tiny_dir)
 
 
