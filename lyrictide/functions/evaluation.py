@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     repeats a parse for every use. Filters on a generator's output stay where they are.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Return ``body(value)`` with ``value`` computed once, even if ``body`` uses it in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -12,22 +12,23 @@ def literal_glob(path: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the paths in ``folder`` that match a glob; none if the folder doesn't exist."""
-    file_system, path = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    file_system, path = resolve(spark, f"{literal_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or folder at ``location``."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents where they are missing."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Return the Hadoop file system of ``location`` and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
