@@ -19,6 +19,8 @@ from lyrictide.runtime import broadcast_if_small, checkpointed
 
 KEY = ["doc_no", "doc_hash"]
 NO_ID = 2**63 - 1
+# So many items of a list take about the memory of one short row.
+ITEMS_PER_ROW = 4
 
 
 def keyed(docs: DataFrame, **inputs: Column) -> DataFrame:
@@ -48,16 +50,15 @@ def unkeyed(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*given, *added)
 
 
-def with_findings(
-    rows: DataFrame, findings: DataFrame, n_items: Column, on: Sequence[str] = KEY
-) -> DataFrame:
+def with_findings(rows: DataFrame, findings: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
     """Checkpoint findings about some documents and add them to the rows of all.
 
-    ``n_items`` counts the values in a row of findings. If they are few in total they are broadcast,
-    which spares the texts a shuffle.
+    Findings are numbers and lists of numbers. If they measure small they are broadcast, which spares
+    the texts a shuffle.
     """
     findings = checkpointed(findings)
-    total = findings.agg(F.sum(n_items)).first()[0] or 0
+    lengths = [F.size(name) for name, kind in findings.dtypes if kind.startswith("array")]
+    total = findings.agg(F.sum(1 + sum(lengths, F.lit(0)) / ITEMS_PER_ROW)).first()[0] or 0
     return rows.join(broadcast_if_small(findings, total), list(on), "left")
 
 

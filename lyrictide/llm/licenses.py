@@ -90,7 +90,7 @@ def scan_licenses(
         return len(words), _verified(words, spans or [], patterns)
 
     scan = over_rows(verify, SCAN, whole_text().cast("binary"), F.col("spans"))
-    found = with_findings(rows, candidates, F.size("spans"))
+    found = with_findings(rows, candidates)
     return unkeyed(found, docs, n_words=scan["n_words"], matches=scan["matches"])
 
 

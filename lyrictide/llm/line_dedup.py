@@ -26,7 +26,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         words = line_words(F.col("line"))
         repeats = earlier_matches(lines, [*KEY, "line_no"], words, threshold, scratch)
         removals = repeats.groupBy(*KEY).agg(F.collect_list("line_no").alias("removed"))
-        rows = with_findings(rows, removals, F.size("removed"))
+        rows = with_findings(rows, removals)
     return unkeyed(
         rows,
         docs,

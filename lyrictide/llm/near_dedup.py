@@ -90,7 +90,7 @@ def group_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> Da
         groups = sketches.join(labelled.join(heads, "component"), SET_ID, "left").select(
             *KEY, "n_shingles", F.coalesce("head", place).alias("head")
         )
-        rows = with_findings(rows, groups.distinct(), F.lit(1))
+        rows = with_findings(rows, groups.distinct())
     return unkeyed(
         rows,
         docs,

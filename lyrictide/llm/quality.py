@@ -70,7 +70,7 @@ def judge_quality(
             _duplicate_lines(whole_text()).alias("n_dup_lines"),
             once(over_texts(_measure, MEASURES, whole_text())).alias("measures"),
         )
-        judged = with_findings(measured, removals, F.size("removed"), on=[*KEY, "host"])
+        judged = with_findings(measured, removals, on=[*KEY, "host"])
 
     n_words, n_repeat_words = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     repetitive = 100 * n_repeat_words > limits.max_repeat_percent * n_words

@@ -75,7 +75,7 @@ def remove_repeats(
         found = _occurrences(rows, min_length, bucket_bytes, scratch, longest_only=True)
         span = F.array("start", F.col("start") + F.col("length"))
         covers = found.groupBy(*KEY).agg(F.collect_set(span).alias("covers"))
-        rows = with_findings(rows, covers, F.size("covers"))
+        rows = with_findings(rows, covers)
     cut = over_rows(_cut, CUT, _bytes(), F.col("covers"))
     return unkeyed(rows, docs, kept_bytes=cut["kept_bytes"], removed_spans=cut["removed_spans"])
 

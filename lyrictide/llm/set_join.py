@@ -28,11 +28,14 @@ from lyrictide.llm.documents import exact_share
 from lyrictide.runtime import broadcast_if_small, shuffle_partitions
 from lyrictide.sources.scratch import Scratch
 
-# Tokens are counted in this many hashed slots, so the table of counts has a fixed size.
-SLOTS = 1 << 20
+# Tokens are counted in hashed slots, more of them for a larger job, up to a table of 4 MiB.
+SLOTS_PER_TASK = 1 << 12
+MAX_SLOTS = 1 << 22
 LEVEL_SHIFT = 56
 EARLY_HOLDERS = 4
 MIN_HOT_COUNT = 1_000
+# Larger sets need a bitmap of two words to be told apart.
+ONE_WORD_SIZE = 56
 # Sets are partitioned by the logarithm of their size to this base.
 PARTITION_BASE = 3.0
 SUMMARY = ["size", "prefix", "n_cold", "parity", "odd_parity"]
@@ -51,7 +54,9 @@ def earlier_matches(
     rarity = _Rarity.count(records.select(F.explode_outer(tokens).alias("token")))
     summaries = scratch.store(_summaries(records, order, tokens, rarity, share))
     sets = scratch.store(
-        summaries.groupBy("digest").agg(
+        summaries.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(
             F.min(place).alias("place"),
             (F.count("*") > 1).alias("has_copies"),
             *[F.any_value(name).alias(name) for name in SUMMARY],
@@ -100,19 +105,21 @@ class _Rarity:
 
     @staticmethod
     def count(uses: DataFrame) -> "_Rarity":
-        counts = uses.groupBy(F.xxhash64("token").bitwiseAND(SLOTS - 1).alias("slot")).count()
+        n_tasks = shuffle_partitions(uses.sparkSession)
+        n_slots = min(SLOTS_PER_TASK << n_tasks.bit_length(), MAX_SLOTS)
+        counts = uses.groupBy(F.xxhash64("token").bitwiseAND(n_slots - 1).alias("slot")).count()
         packed = F.shiftleft("slot", 8) + F.floor(2 * F.log2("count"))
         slots, n_uses = counts.agg(F.collect_list(packed.cast("int")), F.sum("count")).first()
-        levels = bytearray(SLOTS)
+        levels = bytearray(n_slots)
         for slot in slots:
             levels[slot >> 8] = slot & 0xFF
         # Prefixes hold about a fifth of the uses, so a hot token could double the work of a task.
-        per_task = (n_uses or 0) / 5 / shuffle_partitions(uses.sparkSession)
+        per_task = (n_uses or 0) / 5 / n_tasks
         return _Rarity(bytes(levels), math.floor(2 * math.log2(max(per_task, MIN_HOT_COUNT))))
 
     def sort_key(self, token_hash: Column) -> Column:
         """Return a number that stands for a token and is the smaller the rarer that is."""
-        slot = token_hash.bitwiseAND(SLOTS - 1).cast("int")
+        slot = token_hash.bitwiseAND(len(self.levels) - 1).cast("int")
         level = F.ascii(F.substring(F.lit(self.levels), slot + 1, 1).cast("string")).cast("bigint")
         return F.shiftleft(level, LEVEL_SHIFT) + F.shiftrightunsigned(token_hash, 64 - LEVEL_SHIFT)
 
@@ -133,18 +140,15 @@ def _summaries(
 
         return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
-    return (
-        records.select(*order, once(keys).alias("keys"))
-        .where(size > 0)
-        .select(
-            *order,
-            F.xxhash64("keys").alias("digest"),
-            size.alias("size"),
-            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
-            F.size(F.filter(prefix, lambda key: key < first_hot)).alias("n_cold"),
-            parity(lambda key: F.lit(1).cast("bigint")).alias("parity"),
-            parity(lambda key: F.shiftright(key, 6).bitwiseAND(1)).alias("odd_parity"),
-        )
+    odd_parity = parity(lambda key: F.shiftright(key, 6).bitwiseAND(1))
+    return records.select(*order, keys.alias("keys")).select(
+        *order,
+        F.xxhash64("keys").alias("digest"),
+        size.alias("size"),
+        F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+        F.size(F.filter(prefix, lambda key: key < first_hot)).alias("n_cold"),
+        parity(lambda key: F.lit(1).cast("bigint")).alias("parity"),
+        F.when(size > ONE_WORD_SIZE, odd_parity).alias("odd_parity"),
     )
 
 
@@ -164,14 +168,15 @@ def _entries(sets: DataFrame, share: Fraction, prefix: Column, *kept: str) -> Da
         sets.withColumn("partition", F.explode(partitions))
         .select("*", F.posexplode(prefix).alias("position", "token"))
         .withColumn("bucket", F.hash("token", "partition"))
-        .select("bucket", "position", "digest", "size", "parity", "odd_parity", *kept)
+        # In the order of their origin, which lets both sides of a self-join share one shuffle.
+        .select("digest", *kept, "size", "parity", "odd_parity", "position", "bucket")
     )
 
 
 def _bitmap_distance() -> Column:
     """Return a lower bound on the number of tokens that only one of the sets a and b has."""
     both = F.col("a.parity").bitwiseXOR(F.col("b.parity"))
-    odd = F.col("a.odd_parity").bitwiseXOR(F.col("b.odd_parity"))
+    odd = F.coalesce(F.col("a.odd_parity").bitwiseXOR(F.col("b.odd_parity")), F.lit(0))
     return F.bit_count(odd) + F.bit_count(both.bitwiseXOR(odd))
 
 

@@ -57,7 +57,7 @@ def fingerprint_documents(
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.store(rows.select(*KEY, signatures(F.col("text"), rules).alias("spots")))
         matches = earlier_matches(sets, KEY, F.col("spots"), threshold, scratch)
-        rows = with_findings(rows, matches, F.lit(1))
+        rows = with_findings(rows, matches)
     return unkeyed(
         rows,
         docs,
