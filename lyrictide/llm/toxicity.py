@@ -23,10 +23,10 @@ from lyrictide.sources.scratch import Scratch
 
 # A cue that ends in this mark is a whole word, and any other the start of one.
 WORD_END = " "
-STEM_LENGTHS = (3, 4, 5, 6)
-# A cue has to explain more than this many toxic examples that no other cue explains.
-DISCOUNT = 1.0
-EM_ROUNDS = 200
+STEM_LENGTHS = range(3, 9)
+# A log-likelihood ratio that hardly any of the many harmless cues reaches by chance.
+SIGNIFICANT = 10.0
+EM_ROUNDS = 100
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def fit_toxicity(
         )
         restored = restore_texts(texts, characters)
         examples = scratch.store(restored.select("is_toxic", _cues(F.col("restored")).alias("cues")))
-        candidates = _candidate_cues(examples, max_cues)
+        candidates, evidence = _candidate_cues(examples, max_cues)
         listed = F.split(F.lit("\n".join(candidates)), "\n")
         table = examples.withColumn("cues", F.array_intersect("cues", listed)).toArrow()
 
@@ -74,7 +74,7 @@ def fit_toxicity(
         pc.list_parent_indices(cues).to_numpy(),
         pc.index_in(cues.flatten(), pa.array(candidates, pa.string())).to_numpy(),
         table["is_toxic"].to_numpy(),
-        len(candidates),
+        np.array(evidence) > SIGNIFICANT,
     )
     learned = {cue: strength for cue, strength in zip(candidates, strengths.tolist()) if strength}
     return ToxicityModel(characters, learned, leak)
@@ -109,23 +109,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_noisy_or(
-    examples: np.ndarray, cues: np.ndarray, is_toxic: np.ndarray, n_cues: int
+    examples: np.ndarray, cues: np.ndarray, is_toxic: np.ndarray, is_significant: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Return the cues' probabilities and the leak, given the pairs of an example and a cue in it.
 
-    Expectation maximisation shares each toxic example among its cues. The discount rises over the
-    first rounds and starves the cues that merely keep company with better ones.
+    Expectation maximisation shares each toxic example among its cues. A significant cue is credited
+    with one more example. Any other is gradually charged one, and so survives only if it explains
+    examples that nothing else does.
     """
+    n_cues = len(is_significant)
     n_uses = np.bincount(cues, minlength=n_cues)
     in_toxic = is_toxic[examples]
     examples, cues = examples[in_toxic], cues[in_toxic]
-    strengths, leak = np.bincount(cues, minlength=n_cues) / (n_uses + 10.0), 0.01
+    strengths, leak = np.bincount(cues, minlength=n_cues) / (n_uses + 2), 0.01
     for turn in range(EM_ROUNDS):
         unexplained = np.bincount(examples, np.log1p(-strengths)[cues], len(is_toxic))
         chances = 1 - (1 - leak) * np.exp(unexplained)
         credit = strengths * np.bincount(cues, 1 / chances[examples], n_cues)
-        discount = DISCOUNT * min(2 * turn / EM_ROUNDS, 1)
-        strengths = np.maximum(credit - discount, 0) / (n_uses + 1)
+        prior = np.where(is_significant, 1, -min(2 * turn / EM_ROUNDS, 1))
+        strengths = np.maximum(credit + prior, 0) / (n_uses + 2)
         leak = (leak * np.sum(1 / chances[is_toxic]) + 0.01) / (len(is_toxic) + 1)
     return strengths.round(6), max(round(float(leak), 6), 1e-6)
 
@@ -139,16 +141,29 @@ def _cues(restored: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, of_word)))
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """Return the cues that are most in excess in toxic examples, measured in standard deviations."""
+def _candidate_cues(examples: DataFrame, max_cues: int) -> tuple[list[str], list[float]]:
+    """Return the mostly toxic cues with the most evidence against the base rate, and that evidence.
+
+    Of a stem and a longer form that occur in the very same examples, only the longer is a cue.
+    """
     toxic = F.col("is_toxic").cast("int")
-    expected = F.col("n_uses") * (examples.agg(F.avg(toxic)).first()[0] or 0.0)
+    base_rate = examples.agg((F.sum(toxic) + 1) / (F.count("*") + 2)).first()[0] or 0.5
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_uses") - F.col("n_toxic")
+
+    def surprise(n_seen: Column, rate: float) -> Column:
+        return F.coalesce(n_seen * F.ln(n_seen / F.col("n_uses") / rate), F.lit(0.0))
+
     best = (
         examples.select("is_toxic", F.explode("cues").alias("cue"))
         .groupBy("cue")
         .agg(F.count("*").alias("n_uses"), F.sum(toxic).alias("n_toxic"))
-        .where((F.col("n_toxic") > DISCOUNT) & (2 * F.col("n_toxic") > F.col("n_uses") + expected))
-        .orderBy(F.desc((F.col("n_toxic") - expected) / F.sqrt("n_uses")), "cue")
+        .where((n_toxic > 1) & (n_toxic - n_clean > base_rate * F.col("n_uses")))
+        .withColumn("evidence", surprise(n_toxic, base_rate) + surprise(n_clean, 1 - base_rate))
+        .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
+        .toArrow()
+        .to_pylist()
     )
-    return best.select("cue").toArrow()["cue"].to_pylist()
+    shadowed = {(row["cue"][:end], row["n_uses"]) for row in best for end in range(len(row["cue"]))}
+    kept = [row for row in best if (row["cue"], row["n_uses"]) not in shadowed]
+    return [row["cue"] for row in kept], [row["evidence"] for row in kept]
