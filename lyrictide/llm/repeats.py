@@ -21,7 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -72,9 +72,9 @@ def remove_repeats(
     """
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
-        found = _occurrences(rows, min_length, bucket_bytes, scratch, longest_only=True)
-        span = F.array("start", F.col("start") + F.col("length"))
-        covers = found.groupBy(*KEY).agg(F.collect_set(span).alias("covers"))
+        found, copies = _occurrences(rows, min_length, bucket_bytes, scratch, longest_only=True)
+        spans = F.collect_set(F.array("start", F.col("start") + F.col("length")))
+        covers = _in_documents(_merged(found), copies).groupBy(*KEY).agg(spans.alias("covers"))
         rows = with_findings(rows, covers)
     cut = over_rows(_cut, CUT, _bytes(), F.col("covers"))
     return unkeyed(rows, docs, kept_bytes=cut["kept_bytes"], removed_spans=cut["removed_spans"])
@@ -91,7 +91,8 @@ def repeat_groups(
     Odd rows are treated as in ``remove_repeats``.
     """
     with Scratch(docs.sparkSession) as scratch:
-        found = _occurrences(keyed(docs), min_length, bucket_bytes, scratch, longest_only=False)
+        in_runs = _occurrences(keyed(docs), min_length, bucket_bytes, scratch, longest_only=False)
+        found = _in_documents(*in_runs)
         doc_id = doc_id_of(F.col("doc_no")).alias("doc_id")
         group_id = F.lower(F.hex("group_id")).alias("group_id")
         return checkpointed(found.select(group_id, "length", doc_id, "start", "is_maximal"))
@@ -103,7 +104,8 @@ def _bytes() -> Column:
 
 def _occurrences(
     rows: DataFrame, min_length: int, bucket_bytes: int, scratch: Scratch, longest_only: bool
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Return the occurrences of repeats in the distinct runs, and where those runs stand."""
     if min_length < 1:
         raise ValueError("A repeat has at least one byte.")
     anchoring = Anchoring(min_length)
@@ -135,8 +137,24 @@ def _occurrences(
     if n_overfull:
         windows = _repeated_windows(runs.join(spilled, "run_id"), min_length)
         found = found.unionByName(windows.withColumn("is_maximal", F.lit(False)))
-    placed = scratch.store(found).join(copies.select(*KEY, "offset", "run_id"), "run_id")
-    return placed.withColumn("start", (F.col("offset") + F.col("start")).cast("bigint"))
+    return scratch.store(found), copies.select(*KEY, "offset", "run_id")
+
+
+def _in_documents(found: DataFrame, copies: DataFrame) -> DataFrame:
+    start = (F.col("offset") + F.col("start")).cast("bigint")
+    return found.join(copies, "run_id").withColumn("start", start)
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Unite the overlapping occurrences of each run, before they are repeated for its copies."""
+    along, end = Window.partitionBy("run_id").orderBy("start"), F.col("start") + F.col("length")
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("span_no", F.count_if("follows_gap").over(along))
+        .groupBy("run_id", "span_no")
+        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"))
+    )
 
 
 def _repeated_anchors(rows: DataFrame, anchoring: Anchoring, scratch: Scratch) -> DataFrame:
