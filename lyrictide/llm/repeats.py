@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from lyrictide.llm.anchors import Anchoring
 from lyrictide.llm.batches import map_records, over_rows
-from lyrictide.llm.documents import KEY, doc_id_of, keyed, unkeyed, whole_text, with_findings
+from lyrictide.llm.documents import KEY, doc_id_of, keyed, unkeyed, whole_text
 from lyrictide.llm.suffix_array import Suffix, enhanced_suffix_array, maximal_repeats, thinned
 from lyrictide.runtime import broadcast_if_small, checkpointed
 from lyrictide.sources.scratch import Scratch
@@ -75,7 +75,7 @@ def remove_repeats(
         found, copies = _occurrences(rows, min_length, bucket_bytes, scratch, longest_only=True)
         spans = F.collect_set(F.array("start", F.col("start") + F.col("length")))
         covers = _in_documents(_merged(found), copies).groupBy(*KEY).agg(spans.alias("covers"))
-        rows = with_findings(rows, covers)
+        rows = rows.join(checkpointed(covers), KEY, "left")
     cut = over_rows(_cut, CUT, _bytes(), F.col("covers"))
     return unkeyed(rows, docs, kept_bytes=cut["kept_bytes"], removed_spans=cut["removed_spans"])
 
@@ -177,7 +177,7 @@ def _repeated_anchors(rows: DataFrame, anchoring: Anchoring, scratch: Scratch) -
         .drop("n_uses")
     )
     return scratch.store(
-        uses.join(broadcast_if_small(repeated), "anchor")
+        uses.join(repeated, "anchor")
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_list("number")).alias("repeated"),
