@@ -251,7 +251,7 @@ def _scan(anchor: bytes, pieces: list[_Piece], anchoring: Anchoring, longest_onl
             suffixes.append(Suffix(number, at, left, *windows))
 
     shared, found = thinned(shared, ranks), set()
-    repeats = maximal_repeats(suffixes, shared, anchoring.min_length, reach, longest_only)
+    repeats = maximal_repeats(suffixes, shared, anchoring.min_length, longest_only)
     for group_no, (length, starts) in enumerate(repeats):
         group_id = xxh3_128_digest(anchor, group_no)
         for number, start in starts:

@@ -10,8 +10,9 @@ once. Those that start further left keep that order, as far as they agree up to
 arrays are derived from it, and only at the places where they stop agreeing.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -92,7 +93,9 @@ def _suffix_order(phrases: list[bytes], successors: list[int]) -> list[int]:
 
 def thinned(shared: list[int], ranks: list[int]) -> list[int]:
     """Return the common prefixes of neighbours once only the suffixes of these ranks are left."""
-    return [0, *(min(shared[before + 1 : rank + 1]) for before, rank in pairwise(ranks))]
+    if len(ranks) == len(shared):
+        return shared
+    return [0] + [shared[b] if a + 1 == b else min(shared[a + 1 : b + 1]) for a, b in pairwise(ranks)]
 
 
 def prefix_intervals(shared: list[int], min_length: int) -> Iterator[tuple[int, int, int]]:
@@ -108,41 +111,50 @@ def prefix_intervals(shared: list[int], min_length: int) -> Iterator[tuple[int,
 
 
 def maximal_repeats(
-    suffixes: list[Suffix], shared: list[int], min_length: int, reach: int, longest_only: bool
+    suffixes: list[Suffix], shared: list[int], min_length: int, longest_only: bool
 ) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Yield the length and the occurrences of each maximal repeat that the anchor answers for.
 
-    Repeats start fewer than ``reach`` bytes before the anchor. With ``longest_only``, a place is
-    listed only for the longest repeat that starts there, which keeps the output linear.
+    With ``longest_only``, a place is listed only for the longest repeat that starts there, which
+    keeps the output linear.
     """
     arrays = [(suffixes, shared)]
     while arrays:
         suffixes, shared = arrays.pop()
         lefts = [suffix.left for suffix in suffixes]
         back = common_prefix(min(lefts), 0, max(lefts), 0)
-        if back >= reach:
-            continue
         before = [left[back : back + 1] for left in lefts]
-        # The start of a text differs from everything, even from another start.
-        changes = list(accumulate((a != b or not b for a, b in pairwise(before)), initial=0))
-
-        unlisted, n_seen = [], 0
-        for length, first, last in prefix_intervals(shared, min_length - back):
-            example = suffixes[first]
-            is_left_diverse = changes[first] != changes[last]
-            if not (is_left_diverse and example.first <= example.at - back <= example.last):
-                continue
-            ranks = range(first, last + 1)
-            if longest_only:
-                unlisted += range(n_seen, last + 1)
-                ranks, n_seen = [], last + 1
-                while unlisted and unlisted[-1] >= first:
-                    ranks.append(unlisted.pop())
-            yield length + back, [(suffixes[r].text_no, suffixes[r].at - back) for r in ranks]
+
+        own = [rank for rank, s in enumerate(suffixes) if s.first <= s.at - back <= s.last]
+        if len(own) > 1:
+            intervals = prefix_intervals(thinned(shared, own), min_length - back)
+            starts = [(suffixes[rank].text_no, suffixes[rank].at - back) for rank in own]
+            for length, ranks in _left_diverse(intervals, [before[r] for r in own], longest_only):
+                yield length + back, [starts[rank] for rank in ranks]
 
         extensions = defaultdict(list)
-        for rank, byte in enumerate(before):
-            extensions[byte].append(rank)
-        for byte, ranks in extensions.items():
-            if byte and len(ranks) > 1:
+        for rank, suffix in enumerate(suffixes):
+            if suffix.at - back > suffix.first:
+                extensions[before[rank]].append(rank)
+        for ranks in extensions.values():
+            if len(ranks) > 1:
                 arrays.append(([suffixes[rank] for rank in ranks], thinned(shared, ranks)))
+
+
+def _left_diverse(
+    intervals: Iterator[tuple[int, int, int]], before: list[bytes], longest_only: bool
+) -> Iterator[tuple[int, Sequence[int]]]:
+    """Yield the length and the ranks of each interval in which the bytes ``before`` differ."""
+    # The start of a text differs from everything, even from another start.
+    changes = list(accumulate([a != b or not b for a, b in pairwise(before)], initial=0))
+    unlisted, n_seen = [], 0
+    for length, first, last in intervals:
+        if changes[first] == changes[last]:
+            continue
+        if longest_only:
+            unlisted += range(n_seen, last + 1)
+            split, n_seen = bisect_left(unlisted, first), last + 1
+            yield length, unlisted[split:]
+            del unlisted[split:]
+        else:
+            yield length, range(first, last + 1)
