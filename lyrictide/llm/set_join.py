@@ -12,6 +12,7 @@ One earlier match settles a record, so a group of similar records never turns in
 2. A semi-join on the prefixes finds the sets that have any candidate. Few do. Tokens too frequent
    for one task stay out of it, and their sets go on unscreened.
 3. Each of those sets is verified against the closest of a few early holders of its prefix tokens.
+   Those that fail try again with many more holders, as long as that is fewer than all.
 4. Only the sets that are still unmatched meet all their earlier candidates.
 """
 
@@ -19,6 +20,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ from lyrictide.sources.scratch import Scratch
 SLOTS_PER_TASK = 1 << 12
 MAX_SLOTS = 1 << 22
 LEVEL_SHIFT = 56
-EARLY_HOLDERS = 4
+# A set first meets this many holders of a token, and in each further turn so many times more.
+FIRST_HOLDERS = 4
+HOLDER_GROWTH = 16
 MIN_HOT_COUNT = 1_000
 # Larger sets need a bitmap of two words to be told apart.
 ONE_WORD_SIZE = 56
@@ -70,11 +74,7 @@ def earlier_matches(
         .select("digest", F.array_distinct(tokens).alias("tokens"))
         .dropDuplicates(["digest"])
     )
-    entries = _entries(suspects, share, F.col("prefix"), "place")
-    quick = scratch.store(_verified(_closest_early_holders(entries, share), contents, share))
-    unmatched = suspects.join(broadcast_if_small(quick.select("digest")), "digest", "left_anti")
-    pairs = _earlier_candidates(_entries(unmatched, share, F.col("prefix"), "place"), entries, share)
-    near = quick.union(_verified(pairs.drop("distance").distinct(), contents, share))
+    near = _near_matches(suspects, contents, share, scratch)
 
     verdicts = scratch.store(
         sets.where("has_copies").select("digest", "place").join(near, "digest", "full")
@@ -214,16 +214,33 @@ def _earlier_candidates(probes: DataFrame, index: DataFrame, share: Fraction) ->
     )
 
 
-def _closest_early_holders(entries: DataFrame, share: Fraction) -> DataFrame:
-    salt = F.pmod(F.hash("bucket", "digest"), F.lit(EARLY_HOLDERS))
+def _near_matches(
+    suspects: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Return a verified earlier ``match`` for each of the suspects that has any."""
+    entries = _entries(suspects, share, F.col("prefix"), "place")
+    most_holders = entries.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    probes, n_holders, matched = entries, FIRST_HOLDERS, []
+    while n_holders * HOLDER_GROWTH < most_holders:
+        closest = (
+            _earlier_candidates(probes, _early_holders(entries, n_holders), share)
+            .groupBy("digest")
+            .agg(F.min(F.struct("distance", "match", "other")).alias("closest"))
+            .select("digest", "closest.other", "closest.match")
+        )
+        matched.append(scratch.store(_verified(closest, contents, share)))
+        suspects = suspects.join(matched[-1], "digest", "left_anti")
+        probes = _entries(suspects, share, F.col("prefix"), "place")
+        n_holders *= HOLDER_GROWTH
+    pairs = _earlier_candidates(probes, entries, share).drop("distance").distinct()
+    return reduce(DataFrame.union, matched, _verified(pairs, contents, share))
+
+
+def _early_holders(entries: DataFrame, n_holders: int) -> DataFrame:
+    """Deal each bucket's entries into ``n_holders`` lots, and return the earliest of each."""
+    lot = F.pmod(F.hash("bucket", "digest"), F.lit(n_holders))
     entry = F.struct("place", "position", "digest", "size", "parity", "odd_parity")
-    holders = entries.groupBy("bucket", salt).agg(F.min(entry).alias("first"))
-    return (
-        _earlier_candidates(entries, holders.select("bucket", "first.*"), share)
-        .groupBy("digest")
-        .agg(F.min(F.struct("distance", "match", "other")).alias("closest"))
-        .select("digest", "closest.other", "closest.match")
-    )
+    return entries.groupBy("bucket", lot).agg(F.min(entry).alias("first")).select("bucket", "first.*")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
