@@ -98,7 +98,7 @@ def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterM
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Add ``restored``: each text in lower case with its disguises undone, empty for a null text."""
+    """Add ``restored``: each text in lower case with its disguises undone; empty for null."""
     restorer = Restorer(docs.sparkSession.sparkContext.broadcast(model))
     return docs.withColumn("restored", over_rows(restorer.restore, "string", whole_text()))
 
@@ -164,7 +164,7 @@ class Restorer:
         return token
 
     def _has_unknown_double(self, token: str) -> bool:
-        """A doubled letter is ordinary spelling if the corpus has it between the same neighbours."""
+        """A doubled letter is ordinary spelling if the corpus has it between these neighbours."""
         counts, words = self.model.value[0], f" {' '.join(LETTERS.findall(token))} "
         doubles = DOUBLED.finditer(words)
         return any(words[pair.start() - 1 : pair.end() + 1] not in counts for pair in doubles)
@@ -174,7 +174,8 @@ class Restorer:
         (counts, contexts), probability = self.model.value, UNSEEN_LETTER
         for start in reversed(range(ORDER)):
             total, n_sequels = contexts.get(gram[start:-1], (0, 1))
-            probability = (counts.get(gram[start:], 0) + n_sequels * probability) / (total + n_sequels)
+            n_seen = counts.get(gram[start:], 0)
+            probability = (n_seen + n_sequels * probability) / (total + n_sequels)
         return -math.log(probability)
 
 

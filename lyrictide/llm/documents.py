@@ -53,8 +53,8 @@ def unkeyed(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
     """Checkpoint findings about some documents and add them to the rows of all.
 
-    Findings are numbers and lists of numbers. If they measure small they are broadcast, which spares
-    the texts a shuffle.
+    Findings are numbers and lists of numbers. If they measure small they are broadcast, which
+    spares the texts a shuffle.
     """
     findings = checkpointed(findings)
     lengths = [F.size(name) for name, kind in findings.dtypes if kind.startswith("array")]

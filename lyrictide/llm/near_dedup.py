@@ -60,7 +60,7 @@ class NearRules:
 
 
 def group_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
-    """Add ``n_shingles``, the smallest id of the document's group as ``component_id``, and ``kept``.
+    """Add ``n_shingles``, the smallest id of each row's group as ``component_id``, and ``kept``.
 
     Shingles are runs of words, split at ASCII white space and with A-Z in lower case. A text with
     fewer words has one shingle. Documents are linked if the Jaccard similarity of their shingle

@@ -63,8 +63,8 @@ def remove_repeats(
     """Add the ``removed_spans`` of each text's UTF-8 bytes, and the ``kept_bytes`` between them.
 
     A byte goes if it lies in a string of ``min_length`` bytes that also starts elsewhere, in the
-    same document or another. Every occurrence goes, the first too. Spans are maximal, from ``start``
-    up to ``end``, and may cut a character in two. ``bucket_bytes`` doesn't change the result.
+    same document or another. Every occurrence goes, the first too. Spans are maximal and may cut a
+    character in two. ``bucket_bytes`` doesn't change the result.
 
     Null and empty texts keep no bytes and have no spans. Long texts are searched whole. A repeated
     row is another occurrence of its text. See ``documents`` for null ids, other columns and empty

@@ -240,7 +240,8 @@ def _early_holders(entries: DataFrame, n_holders: int) -> DataFrame:
     """Deal each bucket's entries into ``n_holders`` lots, and return the earliest of each."""
     lot = F.pmod(F.hash("bucket", "digest"), F.lit(n_holders))
     entry = F.struct("place", "position", "digest", "size", "parity", "odd_parity")
-    return entries.groupBy("bucket", lot).agg(F.min(entry).alias("first")).select("bucket", "first.*")
+    earliest = entries.groupBy("bucket", lot).agg(F.min(entry).alias("first"))
+    return earliest.select("bucket", "first.*")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:

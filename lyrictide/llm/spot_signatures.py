@@ -27,7 +27,7 @@ COMMON_WORDS = (
 @dataclass(frozen=True)
 class SpotRules:
     """A chain takes every ``spot_distance``-th content word after an anchor, ``chain_length`` in
-    all or as many as are left. Content words are the runs of letters and digits that aren't anchors.
+    all or as many as are left. Every word that isn't an anchor is a content word.
     """
 
     anchors: tuple[str, ...] = tuple(COMMON_WORDS)

@@ -95,7 +95,8 @@ def thinned(shared: list[int], ranks: list[int]) -> list[int]:
     """Return the common prefixes of neighbours once only the suffixes of these ranks are left."""
     if len(ranks) == len(shared):
         return shared
-    return [0] + [shared[b] if a + 1 == b else min(shared[a + 1 : b + 1]) for a, b in pairwise(ranks)]
+    steps = pairwise(ranks)
+    return [0] + [shared[b] if a + 1 == b else min(shared[a + 1 : b + 1]) for a, b in steps]
 
 
 def prefix_intervals(shared: list[int], min_length: int) -> Iterator[tuple[int, int, int]]:

@@ -63,8 +63,8 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.bool_or("is_toxic").alias("is_toxic"))
         )
-        restored = restore_texts(texts, characters)
-        examples = scratch.store(restored.select("is_toxic", _cues(F.col("restored")).alias("cues")))
+        restored = restore_texts(texts, characters).withColumn("cues", _cues(F.col("restored")))
+        examples = scratch.store(restored.select("is_toxic", "cues"))
         candidates, evidence = _candidate_cues(examples, max_cues)
         listed = F.split(F.lit("\n".join(candidates)), "\n")
         table = examples.withColumn("cues", F.array_intersect("cues", listed)).toArrow()
