@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the stages over ``documents``, each written as Parquet in the shared folder and reread."""
+    """Run the stages over ``documents``, writing and rereading each in the shared folder."""
     docs, folder = read_table(spark, sf_dir), work_folder(spark)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
