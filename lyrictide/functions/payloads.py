@@ -1,6 +1,5 @@
 """The JSON payload of a feed record: its encoding, its parsing and its fields."""
 
-import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,27 +22,36 @@ STRICT_JSON = {
 }
 UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
-# A key that no payload can know. See ``parse_envelope``.
-SEAL = f"seal_{secrets.token_hex(8)}"
-
 
 def parse_envelope(payload: Column, fields: Iterable[str]) -> Column:
     """Parse ``payload`` in a way that lets ``enclosed_object`` tell whether it was complete.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed as the first element of a list whose second element holds a seal, which comes out in
-    second place only if the payload was exactly one JSON value.
+    parsed in a list between two seals, which come out in first and third place only if it was
+    exactly one JSON value. The seal is the payload's own hash, which a payload can't contain.
     """
     members = "".join(f"{name}: {FIELD_TYPES[name]}, " for name in fields)
-    envelope = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{SEAL}":true}}]}}'))
-    schema = f"items array<struct<{members}{SEAL}: boolean>>, corrupt string"
+    seal = F.concat(F.lit('{"seal":"'), _seal(payload), F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, payload, seal), F.lit("]}"))
+    schema = f"items array<struct<{members}seal: string>>, corrupt string"
     return F.from_json(envelope, schema, STRICT_JSON)
 
 
-def enclosed_object(envelope: Column) -> Column:
+def enclosed_object(envelope: Column, payload: Column) -> Column:
     """Return the parsed fields, or null unless the payload was one complete JSON object."""
-    sealed = F.get(envelope["items"], 1)[SEAL]
-    return F.when(envelope["corrupt"].isNull() & sealed, F.get(envelope["items"], 0))
+    before, parsed, after = (F.get(envelope["items"], place) for place in range(3))
+    sealed = (before["seal"] == _seal(payload)) & (after["seal"] == before["seal"])
+    return F.when(envelope["corrupt"].isNull() & sealed, parsed)
+
+
+def _seal(payload: Column) -> Column:
+    return F.hex(F.xxhash64(payload))
+
+
+def withdrawn_id(payload: Column) -> Column:
+    """Return the id of the message that a complete payload gives notice to delete, if any."""
+    notice = F.from_json(payload, "delete struct<status: struct<id: bigint>>", STRICT_JSON)
+    return notice["delete"]["status"]["id"]
 
 
 def is_blank(payload: Column) -> Column:

@@ -22,15 +22,17 @@ def decode(records: DataFrame, *fields: str) -> DataFrame:
     ``message``; the other fields are null for blank and malformed records.
     """
     payload, fields = F.col("payload"), ("text", *fields)
-    parsed = payloads.enclosed_object(F.col("envelope"))
+    envelope, parsed = payloads.parse_envelope(payload, fields), F.col("parsed")
     status = (
         F.when(payloads.is_blank(payload), "blank")
         .when(parsed.isNull(), "malformed")
         .when(parsed["text"].isNull(), "textless")
         .otherwise("message")
     )
-    return records.withColumn("envelope", once(payloads.parse_envelope(payload, fields))).select(
-        *records.columns, status.alias("status"), *[parsed[name].alias(name) for name in fields]
+    return (
+        records.withColumn("envelope", once(envelope))
+        .withColumn("parsed", payloads.enclosed_object(F.col("envelope"), payload))
+        .select(*records.columns, status.alias("status"), *[f"parsed.{name}" for name in fields])
     )
 
 

@@ -24,7 +24,9 @@ def test_only_one_complete_object_is_decoded(spark):
     payloads |= {"timed out"}
     payloads |= {'{"text":null}', '{"text":""}', '{"Text":"a"}', '{"quoted":{"text":"a"}}'}
     payloads |= {"{'text':'a'}", '{"text":"a",}', '{"text":"a","x":NaN}', '{"text":"a\\x"}'}
-    payloads |= {'{"text":"a\tb"}', '{"text":"a","corrupt":"no"}'}
+    payloads |= {'{"text":"a\tb"}', '{"text":"a","corrupt":"no"}', '{"text":"a","seal":[1]}'}
+    payloads |= {'],"items":[{"text":"love"}', '{"text":"a"}],"items":[{"text":"b"}'}
+    payloads |= {'{"text":"a"},{"seal":"0"}]', '{"text":"a"},{"x":[0', '{"text":"a"},{"seal":"'}
     decoded = {row[0]: row[1:] for row in tuples(decode(payload_frame(spark, payloads)))}
     assert decoded == {payload: plain_decode(payload) for payload in payloads}
 
