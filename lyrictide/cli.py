@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyrictide import defaults
 from lyrictide.jobs import archive, indexing, subgroups
+from lyrictide.jobs.purge import purge_archive, purged_archive_table
 from lyrictide.operators.listeners import profile_tracks
 from lyrictide.operators.pages import theme_pages
 from lyrictide.operators.suggestions import Settings
@@ -18,8 +19,9 @@ from lyrictide.sources.stores import IndexStore, ResultStore, personal_tracks_ta
 from lyrictide.sources.tables import SCHEMAS
 from lyrictide.sources.text_files import read_archive, read_lines, stream_recordings
 from lyrictide.sources.topics import FolderTopic, KafkaTopic, Topic, as_feed
-from lyrictide.streaming import broker, monitoring, windows
-from lyrictide.streaming.suggestions import start_suggestions
+from lyrictide.streaming import broker, monitoring
+from lyrictide.streaming.personal import start_blended_suggestions
+from lyrictide.streaming.suggestions import start_pruned_suggestions, start_suggestions
 
 Arguments = argparse.Namespace
 
@@ -50,10 +52,9 @@ OPTIONS = {
     "--brokers": {"help": "Kafka bootstrap servers"},
     "--area": {"type": float, "nargs": 4, "default": defaults.SERVICE_AREA, "help": "W S E N"},
     "--slide-seconds": {"type": int, "help": "start a batch this often, so that batches overlap"},
-    "--grace-seconds": {"type": int, "default": 60, "help": "wait for records out of order"},
-    "--horizon-seconds": {"type": int, "default": 86_400, "help": "expect repeats this long"},
     "--trigger-seconds": {"type": int, "help": "keep running (default: stop when caught up)"},
-    "--until": {"type": int, "required": True, "help": "time in epoch seconds"},
+    "--profiles": {"required": True, "help": "output folder of personalise"},
+    "--half-life": {"type": float, "help": "let words fade by half in this many batches"},
 }
 SETTINGS = "--themes --batch-seconds --top"
 SCORING = f"--index --output --statistics --max-tracks {SETTINGS}"
@@ -82,8 +83,7 @@ def organise_index(spark: SparkSession, args: Arguments) -> None:
     tags = _table(spark, "track_tags", args.tags)
     if args.learn_labels:
         tags = subgroups.complete_tags(tags, args.index)
-    subgroups.store_subgroups(tags, args.index)
-    subgroups.store_clusters(tags, args.index)
+    subgroups.organise_index(tags, args.index)
 
 
 def export_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -110,15 +110,25 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def personalise(spark: SparkSession, args: Arguments) -> None:
     """Store each listener's profile and the tracks that are closest to it."""
     index = IndexStore(spark, args.index).load(args.max_tracks)
-    profiles = archive.store_profiles(
-        _table(spark, "feed_records", args.archive),
-        _table(spark, "listeners", args.listeners),
-        _table(spark, "user_contacts", args.contacts),
-        index.vocabulary,
-        args.output,
-    )
-    tracks = profile_tracks(index.vocabulary.numbered(profiles), index, args.top)
-    personal_tracks_table(spark, args.output).write(tracks)
+    inputs = *_circle_inputs(spark, args), index.vocabulary, args.output
+    if args.half_life:
+        profiles = archive.store_recent_profiles(*inputs, args.half_life)
+    else:
+        profiles = archive.store_profiles(*inputs)
+    personal_tracks_table(spark, args.output).write(profile_tracks(profiles, index, args.top))
+
+
+def backtest(spark: SparkSession, args: Arguments) -> None:
+    """Show how well suggestions with more or less profile foretell what listeners write later."""
+    _, means = archive.store_backtest(*_circle_inputs(spark, args), args.index, args.output)
+    means.orderBy("profile_percent").show()
+
+
+def purge(spark: SparkSession, args: Arguments) -> None:
+    """Store the archive without its withdrawn messages, and print its folder."""
+    purge_archive(_table(spark, "feed_records", args.archive), args.output)
+    table = purged_archive_table(spark, args.output)
+    print(table.path(table.newest_version()))
 
 
 def publish_feed(spark: SparkSession, args: Arguments) -> None:
@@ -140,13 +150,9 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     """Store each record of a Kafka topic once, repaired and decoded."""
     if not args.brokers:
         raise SystemExit("consume needs --brokers: the records of a folder have no offsets.")
+    records = _topic(args).stream(spark)
     broker.start_consumer(
-        _topic(args).stream(spark),
-        args.output,
-        args.topic,
-        args.batch_seconds,
-        args.horizon_seconds,
-        args.trigger_seconds,
+        records, args.output, args.topic, args.batch_seconds, args.trigger_seconds
     ).awaitTermination()
 
 
@@ -165,21 +171,37 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         args.output,
         _settings(args),
         slide_seconds=args.slide_seconds,
-        grace_seconds=args.grace_seconds,
         statistics_folder=args.statistics,
         max_tracks=args.max_tracks,
         trigger_seconds=args.trigger_seconds,
     ).awaitTermination()
 
 
-def heartbeat(spark: SparkSession, args: Arguments) -> None:
-    """Move the stream's clock forward, so that it closes its batches while the feed is silent."""
-    windows.send_heartbeat(spark, args.output, args.until)
+def stream_pruned(spark: SparkSession, args: Arguments) -> None:
+    """Score the topic's messages against the promising clusters of an organised index."""
+    feed = as_feed(_topic(args).stream(spark))
+    start_pruned_suggestions(
+        feed, args.index, args.output, _settings(args), args.trigger_seconds
+    ).awaitTermination()
+
+
+def stream_blended(spark: SparkSession, args: Arguments) -> None:
+    """Mix the topic's messages with each listener's stored profile, batch after batch."""
+    start_blended_suggestions(
+        as_feed(_topic(args).stream(spark)),
+        args.index,
+        args.profiles,
+        _table(spark, "listeners", args.listeners),
+        args.output,
+        args.batch_seconds,
+        args.top,
+        args.trigger_seconds,
+    ).awaitTermination()
 
 
 def pages(spark: SparkSession, args: Arguments) -> None:
     """Show the current page of each theme."""
-    current = ResultStore(spark, args.output).current.read()
+    current = ResultStore(spark, args.output).read_current()
     theme_pages(current, _settings(args)).show(len(args.themes) + 1, truncate=False, vertical=True)
 
 
@@ -199,13 +221,16 @@ COMMANDS = {
     export_catalog: "--documents --terms --output",
     corpus_statistics: "--recordings --index --block-lines --output",
     backfill: f"--archive {SCORING}",
-    personalise: "--archive --listeners --contacts --index --output --max-tracks --top",
+    personalise: "--archive --listeners --contacts --index --output --max-tracks --top --half-life",
+    backtest: "--archive --listeners --contacts --index --output",
+    purge: "--archive --output",
     publish_feed: f"--recordings --area --output {TOPIC}",
     publish_archive: f"--recordings --output {TOPIC}",
-    consume: f"{TOPIC} --output --batch-seconds --horizon-seconds",
+    consume: f"{TOPIC} --output --batch-seconds",
     watch_feed: f"{TOPIC} --output --batch-seconds",
-    stream: f"{TOPIC} {SCORING} --slide-seconds --grace-seconds",
-    heartbeat: "--output --until",
+    stream: f"{TOPIC} {SCORING} --slide-seconds",
+    stream_pruned: f"{TOPIC} --index --output {SETTINGS}",
+    stream_blended: f"{TOPIC} --index --profiles --listeners --output --batch-seconds --top",
     pages: f"--output {SETTINGS}",
 }
 
@@ -251,6 +276,14 @@ def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _circle_inputs(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    return [
+        _table(spark, "feed_records", args.archive),
+        _table(spark, "listeners", args.listeners),
+        _table(spark, "user_contacts", args.contacts),
+    ]
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(tuple(args.themes), args.batch_seconds, args.top)
 

@@ -38,6 +38,10 @@ TRACK_CAP = 237_642
 # Share of a listener's own profile in a blend, unless they chose a valid one.
 PROFILE_WEIGHT = 0.3
 
+# In a profile of recent posts, a word fades by half in so many batches, and is forgotten at last.
+HALF_LIFE_BATCHES = 5.0
+FORGOTTEN_BELOW = 0.1
+
 # Language or genre of a track that has no such label.
 UNKNOWN_LABEL = "unknown"
 

@@ -118,12 +118,6 @@ def stem(token: str) -> Column:
     return _stem(F.col(token))
 
 
-@cache
-def stems(tokens: str) -> Column:
-    """Return the stems of the named array of tokens, in their order."""
-    return F.transform(tokens, _stem)
-
-
 def _stem(token: Column) -> Column:
     exceptions = IRREGULAR_STEMS | {word: word for word in INVARIANT_WORDS}
     may_change = _may_apply(token, *EARLY_STEPS, *LATE_STEPS) | token.startswith("'")

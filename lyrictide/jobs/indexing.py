@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lyrictide.defaults import HEADER_TERMS
 from lyrictide.functions.lines import TRACK_MARK
 from lyrictide.operators import catalog, prose
-from lyrictide.operators.index import Index, merge_outcomes, replace_tracks, weigh_tracks
+from lyrictide.operators.index import Index, merge_outcomes, weigh_tracks
 from lyrictide.operators.vectors import pack_vectors, term_frequencies
 from lyrictide.operators.vocabulary import (
     Vocabulary,
@@ -101,9 +101,7 @@ def upsert_index(
     if exclusion_lines is not None:
         arrivals = catalog.drop_excluded(arrivals, exclusion_lines)
     new_rows = weigh_tracks(arrivals, before.vocabulary, catalog.track_metadata(metadata_lines))
-    merged = replace_tracks(before.tracks, changed_ids, new_rows)
-    after = store.save(before.vocabulary.header, lambda _: merged)
-    return merge_outcomes(before.tracks, after.tracks, changed_ids)
+    return merge_outcomes(before.tracks, store.upsert(changed_ids, new_rows), changed_ids)
 
 
 def quarantine_lines(

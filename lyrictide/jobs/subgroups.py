@@ -14,7 +14,7 @@ from lyrictide.sources.stores import IndexStore
 def store_subgroups(tags: DataFrame, index_folder: str) -> DataFrame:
     """Store the indexed tracks in one folder per language and genre, and return them read back."""
     store = IndexStore(tags.sparkSession, index_folder)
-    tracks = with_subgroups(store.tracks.load(), tags)
+    tracks = with_subgroups(store.load_tracks(), tags)
     parts = tracks.withColumn("part", subgroup_part(F.col("lang"), F.col("genre")))
     # Rebalancing gathers a small subgroup in one file and spreads a large one over many tasks.
     parts = parts.hint("rebalance", "part")
@@ -27,13 +27,16 @@ def load_subgroup(spark: SparkSession, index_folder: str, lang: str, genre: str)
     return tracks.where(F.col("part") == subgroup_part(F.lit(lang), F.lit(genre))).drop("part")
 
 
-def store_clusters(tags: DataFrame, index_folder: str, max_passes: int = 50) -> Clustering:
+def store_clusters(tags: DataFrame, index_folder: str) -> Clustering:
     """Cluster each subgroup, store members and centres with the index and return them read back."""
     store = IndexStore(tags.sparkSession, index_folder)
-    clustering = cluster_vectors(_labelled_vectors(store, tags), SUBGROUP, max_passes=max_passes)
-    version = store.members.next_version()
-    members = store.members.write(clustering.members, version)
-    return Clustering(members, store.centres.write(clustering.centres, version))
+    return _cluster(_labelled_vectors(store, tags), store)
+
+
+def organise_index(tags: DataFrame, index_folder: str) -> Clustering:
+    """Store the index by subgroup, and then the clusters of those stored subgroups."""
+    store = IndexStore(tags.sparkSession, index_folder)
+    return _cluster(store_subgroups(tags, index_folder), store)
 
 
 def load_clusters(spark: SparkSession, index_folder: str) -> Clustering:
@@ -81,4 +84,10 @@ def label_tracks(tracks: DataFrame, index_folder: str, label: str) -> DataFrame:
 
 
 def _labelled_vectors(store: IndexStore, tags: DataFrame) -> DataFrame:
-    return checkpointed(with_subgroups(store.tracks.load().select("track_id", *VECTOR), tags))
+    return checkpointed(with_subgroups(store.load_tracks().select("track_id", *VECTOR), tags))
+
+
+def _cluster(tracks: DataFrame, store: IndexStore) -> Clustering:
+    clustering, version = cluster_vectors(tracks, SUBGROUP), store.members.next_version()
+    members = store.members.write(clustering.members, version)
+    return Clustering(members, store.centres.write(clustering.centres, version))

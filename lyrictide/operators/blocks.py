@@ -7,7 +7,10 @@ returns only what it wants to keep. Spark places the blocks in one of two ways:
 * If the ``few`` side measures at most ``spark.lyrictide.broadcastBytes``, it is broadcast and the
   ``many`` side is streamed past it where it lies, without a shuffle.
 * Otherwise both sides are hashed into blocks of about ``spark.lyrictide.blockBytes``, and each pair
-  of blocks is cogrouped in a task of its own. A large group of rows simply gets more blocks.
+  of blocks gets a task of its own. A large group of rows simply gets more blocks.
+
+Either way a task holds its rows of ``few`` and one batch of ``many``, and passes its output on as
+it is made.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -53,25 +56,28 @@ def map_block_pairs(
     if not few_bytes:
         return empty_table(spark, schema)
     if few_bytes <= size_limit(spark, "broadcastBytes"):
-        shared = spark.sparkContext.broadcast(few.toArrow())
-        return many.mapInArrow(kernels.on_stream(kernel, shared, to_arrow_schema(schema)), schema)
+        # Spark broadcasts the rows with the tasks' code, and releases them together with it.
+        run = kernels.on_stream(kernel, few.toArrow().combine_chunks(), to_arrow_schema(schema))
+        return many.mapInArrow(run, schema)
 
-    # Spark can't tell the sides of a cogroup apart if they have columns of the same origin.
-    few = few.toDF(*few.columns)
     few, many, n_pairs = _with_grid(few, many, few_bytes, few_row_overhead)
     pair = F.col("first_pair") + F.col("few_block") * F.col("many_blocks") + F.col("many_block")
 
-    def deal(rows: DataFrame, own: str, other: str):
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         return (
-            rows.withColumn(own, F.pmod(_row_hash(rows), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .withColumn("pair", pair.cast("int"))
-            .repartitionById(n_pairs, "pair")
-            .groupBy("pair")
+            rows.withColumn(f"{own}_block", F.pmod(_row_hash(rows), f"{own}_blocks"))
+            .withColumn(f"{other}_block", partners)
+            .select(pair.cast("int").alias("pair"), F.struct(*rows.columns).alias(own))
         )
 
-    pairs = deal(few, "few_block", "many_block").cogroup(deal(many, "many_block", "few_block"))
-    output = pairs.applyInArrow(kernels.on_cogroup(kernel, to_arrow_schema(schema)), schema)
+    output = (
+        deal(few, "few", "many")
+        .unionByName(deal(many, "many", "few"), allowMissingColumns=True)
+        .repartitionById(n_pairs, "pair")
+        .sortWithinPartitions(F.col("few").isNull())
+        .mapInArrow(kernels.on_pair(kernel, to_arrow_schema(schema)), schema)
+    )
     return merge(output) if merge else output
 
 

@@ -94,3 +94,13 @@ def list_overlap(suggestions: DataFrame) -> DataFrame:
         (F.count_if(in_both) / F.count("*")).alias("overlap"),
         F.bool_or(in_both & (F.col("worst_rank") == 1)).alias("same_leader"),
     )
+
+
+def corrections(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Set each suggestion's ``first_rank`` beside its final ``rank`` and ``score``.
+
+    The first is null for a track that came in with late records, the others for one that left.
+    """
+    key = [*GROUP, "track_id"]
+    earlier = first.select(*key, F.col("rank").alias("first_rank"))
+    return earlier.join(final.select(*key, "rank", "score"), key, "full")

@@ -1,27 +1,31 @@
 """Themes that listeners choose themselves, of which there can be any number."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import TOP_K
+from lyrictide.functions.text import message_tokens
 from lyrictide.operators import kernels
 from lyrictide.operators.blocks import map_block_pairs
 from lyrictide.operators.index import Index
 from lyrictide.operators.joins import salted_join
 from lyrictide.operators.messages import messages_of, spans_from_newest
-from lyrictide.operators.ranking import latest_per_key, top_with_ties
+from lyrictide.operators.ranking import latest_per_key
 from lyrictide.operators.scoring import top_tracks
 from lyrictide.operators.terms import count_terms
-from lyrictide.operators.vectors import entries, pack_vectors
+from lyrictide.operators.vectors import pack_vectors
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import checkpointed
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
 # Memory that a word of usual length takes up in a search automaton.
 AUTOMATON_BYTES_PER_WORD = 256
 
+# Stands on both sides of a word that has to match a whole token.
+TOKEN_EDGE = "\x1f"
+
 
 def chosen_words(listeners: DataFrame) -> DataFrame:
     """Return each theme ``word``, exactly as typed, with the ``n_listeners`` who chose it."""
@@ -31,18 +35,37 @@ def chosen_words(listeners: DataFrame) -> DataFrame:
     )
 
 
-def match_words(messages: DataFrame, words: DataFrame, columns: Sequence[str]) -> DataFrame:
+def match_words(
+    messages: DataFrame, words: DataFrame, columns: Sequence[str], searched: Column | None = None
+) -> DataFrame:
     """Return ``columns`` of each message once with every ``word`` that its raw text contains.
 
     ``words`` must be stored, distinct and not empty. A text is scanned once for a whole block of
-    words (Aho and Corasick 1975), so the cost hardly grows with their number.
+    words (Aho and Corasick 1975), so the cost hardly grows with their number. ``searched`` may
+    take the place of the text.
     """
-    texts = messages.select(*dict.fromkeys(["seq", "text", *columns]))
+    searched = (F.col("text") if searched is None else searched).alias("searched")
+    texts = messages.select(*dict.fromkeys(["seq", *columns]), searched)
     schema = texts.select(*columns, F.lit("").alias("word")).schema
     kernel = partial(kernels.find_words, columns=columns)
     return map_block_pairs(words.select("word"), texts, kernel, schema, AUTOMATON_BYTES_PER_WORD)
 
 
+def with_patterns(word_lists: DataFrame) -> DataFrame:
+    """Add the ``pattern`` of each listed ``word``: a substring as typed, else a whole token."""
+    token = F.concat(F.lit(TOKEN_EDGE), "word", F.lit(TOKEN_EDGE))
+    is_typed = F.col("word") == F.col("theme_word")
+    return word_lists.withColumn("pattern", F.when(is_typed, F.col("word")).otherwise(token))
+
+
+def match_listed(messages: DataFrame, word_lists: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return ``columns`` of each message once with every ``pattern`` of the lists that it has."""
+    patterns = checkpointed(word_lists.select(F.col("pattern").alias("word")).distinct())
+    text_and_tokens = F.concat_ws(TOKEN_EDGE, "text", message_tokens("text"), F.lit(""))
+    matches = match_words(messages, patterns, columns, text_and_tokens)
+    return matches.withColumnRenamed("word", "pattern")
+
+
 def word_coverage(messages: DataFrame, listeners: DataFrame) -> DataFrame:
     """Return how many messages and batches each chosen word finds, and the newest such batch."""
     words = checkpointed(chosen_words(listeners))
@@ -59,7 +82,9 @@ def word_coverage(messages: DataFrame, listeners: DataFrame) -> DataFrame:
     return coverage.withColumnRenamed("word", "theme_word")
 
 
-def newest_word_vectors(records: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def newest_word_vectors(
+    records: DataFrame, words: DataFrame, vocabulary: Vocabulary, match: Callable = match_words
+) -> DataFrame:
     """Return each ``word`` with the vector of the newest batch in which its messages have terms.
 
     The feed is searched backwards and a word drops out once it is found. Common words, which make
@@ -70,7 +95,7 @@ def newest_word_vectors(records: DataFrame, words: DataFrame, vocabulary: Vocabu
         words = checkpointed(words)
         if found and words.isEmpty():
             break
-        matches = match_words(messages_of(span), words, ["batch_id", "text"])
+        matches = match(messages_of(span), words, ["batch_id", "text"])
         counts = count_terms(matches, ["word", "batch_id"], vocabulary)
         vectors = latest_per_key(pack_vectors(counts, ["word", "batch_id"]), ["word"], "batch_id")
         found.append(checkpointed(vectors))
@@ -94,19 +119,19 @@ def widened_theme_tracks(
 ) -> DataFrame:
     """Return each listener's top tracks for all the words that stand for their ``theme_word``.
 
-    ``word_lists`` is stored and has a short list of ``word`` for each theme word. The newest batch
-    in which any of them found terms counts, and a message counts once for each word that it holds.
+    ``word_lists`` is stored and has a list of ``word`` for each theme word. The newest batch in
+    which they found terms counts, and a message counts once however many of them it holds.
     """
-    keys, lists = ["theme_word", "batch_id"], word_lists.select("theme_word", "word")
-    vectors = newest_word_vectors(records, lists.select("word").distinct(), index.vocabulary)
-    listed = salted_join(lists, vectors, "word", spread_by="theme_word")
-    counts = (
-        top_with_ties(listed, ["theme_word"], F.col("batch_id"), 1)
-        .select(*keys, entries("tfs", "tf"))
-        .groupBy(*keys, "term_id")
-        .agg(F.sum("tf").alias("tf"))
-    )
-    return _tracks_by_theme(checkpointed(pack_vectors(counts, keys)), listeners, index, k)
+
+    def match_any(messages: DataFrame, themes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        lists = with_patterns(word_lists).join(themes.toDF("theme_word"), "theme_word")
+        lists = checkpointed(lists.select(F.col("theme_word").alias("word"), "pattern"))
+        matches = match_listed(messages, lists, ["seq", *columns])
+        return matches.join(broadcast_if_small(lists), "pattern").dropDuplicates(["word", "seq"])
+
+    themes = word_lists.select(F.col("theme_word").alias("word")).distinct()
+    vectors = newest_word_vectors(records, themes, index.vocabulary, match_any)
+    return _tracks_by_theme(vectors.withColumnRenamed("word", "theme_word"), listeners, index, k)
 
 
 def for_listeners(tracks: DataFrame, listeners: DataFrame) -> DataFrame:

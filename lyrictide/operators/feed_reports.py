@@ -13,7 +13,7 @@ from lyrictide.functions.text import message_tokens
 from lyrictide.functions.themes import all_themes
 from lyrictide.operators.messages import messages_of, route_themes
 from lyrictide.operators.ranking import most_frequent, top_with_ties
-from lyrictide.operators.terms import count_tokens, explode_with_marker, with_stems, with_term_ids
+from lyrictide.operators.terms import count_tokens, message_terms, with_term_ids
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import broadcast_if_small, checkpointed
 
@@ -91,9 +91,9 @@ def compare_batch_lengths(
 
 def steady_terms(messages: DataFrame, vocabulary: Vocabulary, min_share: float = 0.5) -> DataFrame:
     """Return the terms that occur in at least ``min_share`` of the batches with messages."""
-    term = explode_with_marker(F.array_distinct("stems")).alias("term")
-    held = vocabulary.numbered(with_stems(messages).select("batch_id", "user_id", term), "left")
-    held = held.where(F.col("term").isNull() | F.col("term_id").isNotNull())
+    markers = messages.select("batch_id").distinct()
+    held = message_terms(messages, ["batch_id", "user_id"], vocabulary)
+    held = held.unionByName(markers, allowMissingColumns=True)
     by_batch_and_by_author = held.groupingSets(
         [["term_id", "batch_id"], ["term_id", "user_id"]], "term_id", "batch_id", "user_id"
     ).count()

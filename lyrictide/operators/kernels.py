@@ -1,8 +1,9 @@
-"""The work that a task does on one pair of blocks. This is all the Python that executors run."""
+"""The work that a task of the recommender does in Python, mostly on one pair of blocks."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,37 +27,54 @@ PADDING = 8
 # Scores that are further apart than this can't be equal at the precision of comparison.
 TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
+# The steps of a histogram of scores from 0 to 1.
+SCORE_LEVELS = 1_024
 
-def on_stream(kernel, shared_few, schema: pa.Schema):
-    """Adapt a kernel to ``mapInArrow``, with the whole of ``few`` in a broadcast variable."""
+# A summary keeps this many evenly ranked scores, and a task merges so many tiles' into one.
+SUMMARY_POINTS = 1_024
+TILES_PER_SUMMARY = 16
+
+# Rounds in which a text's shares of the topics are estimated, and what each topic starts with.
+MIXTURE_ROUNDS = 15
+TOPIC_PRIOR = 0.06
+
+
+def on_stream(kernel, few: pa.Table, schema: pa.Schema):
+    """Adapt a kernel to ``mapInArrow``, with the whole of ``few`` in every task."""
 
     def run(batches):
         tables = (pa.Table.from_batches([batch]) for batch in batches)
-        for output in kernel(shared_few.value.combine_chunks(), tables):
+        for output in kernel(few, tables):
             yield from output.select(schema.names).cast(schema).to_batches()
 
     return run
 
 
-def on_cogroup(kernel, schema: pa.Schema):
-    """Adapt a kernel to the ``applyInArrow`` of a cogroup."""
+def on_pair(kernel, schema: pa.Schema):
+    """Adapt a kernel to a partition with a block of ``few``, and after it the rows of ``many``."""
 
-    def run(few, many):
-        outputs = kernel(few.combine_chunks(), [many.combine_chunks()]) if few and many else []
-        tables = [output.select(schema.names).cast(schema) for output in outputs]
-        return pa.concat_tables([schema.empty_table(), *tables])
+    def side(batch, name):
+        return pa.Table.from_struct_array(batch[name].drop_null())
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            held.append(side(batch, "few"))
+            if batch["few"].null_count and (few := pa.concat_tables(held).combine_chunks()):
+                many = (side(later, "many") for later in chain([batch], batches))
+                for output in kernel(few, many):
+                    yield from output.select(schema.names).cast(schema).to_batches()
 
     return run
 
 
-def on_runs(kernel, run_rows: int, schema: pa.Schema):
-    """Adapt a kernel to ``mapInArrow``, with each run of consecutive rows as both of its sides."""
+def on_itself(kernel, key: str, schema: pa.Schema):
+    """Adapt a kernel to ``applyInArrow``, with each ``key`` of a group once on both sides."""
 
-    def run(batches):
-        for batch in batches:
-            for rows in pieces(pa.Table.from_batches([batch]), run_rows):
-                for output in kernel(rows, [rows]):
-                    yield from output.select(schema.names).cast(schema).to_batches()
+    def run(rows):
+        rows = rows.take(np.unique(rows[key].to_numpy(), return_index=True)[1]).combine_chunks()
+        tables = [output.select(schema.names).cast(schema) for output in kernel(rows, [rows])]
+        return pa.concat_tables([schema.empty_table(), *tables])
 
     return run
 
@@ -193,8 +211,9 @@ def emit_pairs(
 class RunningCut:
     """The ``k`` best scores that each query has seen so far."""
 
-    def __init__(self, n_queries: int, k: int):
+    def __init__(self, n_queries: int, k: int, margin: float = TIE_MARGIN):
         self.best = np.zeros((n_queries, k))
+        self.margin = margin
 
     def admit(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Take in some queries' scores, and mark the positive ones that rank with the best."""
@@ -203,12 +222,14 @@ class RunningCut:
         seen = np.hstack([self.best[places[rising]], scores[rising]])
         seen.partition(-k)
         self.best[places[rising]] = seen[:, -k:]
-        return scores > np.maximum(self.best[places, :1] - TIE_MARGIN, 0)
+        return scores > np.maximum(self.best[places, :1] - self.margin, 0)
 
 
-def select_leaders(few, many, k: int, per: str | None = None) -> Iterator[Selection]:
+def select_leaders(
+    few, many, k: int, per: str | None = None, margin: float = TIE_MARGIN
+) -> Iterator[Selection]:
     """Keep what may be among a query's ``k`` best, separately for each value of ``per``."""
-    cuts = defaultdict(lambda: RunningCut(len(few), k))
+    cuts = defaultdict(lambda: RunningCut(len(few), k, margin))
     for tile in tiles(few, many):
         scores = tile.cosines()
         keep = np.empty(scores.shape, dtype=bool)
@@ -230,20 +251,29 @@ def select_first(few, many, k: int, tie_break: str) -> Iterator[Selection]:
         yield tile, keep, values
 
 
-def select_blended_leaders(few, many, k: int) -> Iterator[Selection]:
-    """Keep the leaders by a mix of the cosine and each track's ``feed_score``."""
-    cut = RunningCut(len(few), k)
-    for tile in tiles(few, many):
-        scores, share = tile.cosines(), tile.queries["profile_weight"].to_numpy()[:, None]
-        blend = share * scores + (1 - share) * tile.chunk.rows["feed_score"].to_numpy()
-        yield tile, cut.admit(tile.places, blend), {"profile_score": scores, "score": blend}
+def select_blended_leaders(few, many, k: int, feed: pa.Table) -> Iterator[Selection]:
+    """Keep, for each batch of ``feed``, the leaders by a mix of the cosine and the batch's own."""
+    cuts = {batch_id: RunningCut(len(few), k) for batch_id in feed["batch_id"].to_pylist()}
+    for chunk, chunk_tiles in groupby(tiles(few, many), attrgetter("chunk")):
+        feed_scores = chunk.cosines(feed)
+        for tile in chunk_tiles:
+            scores, share = tile.cosines(), tile.queries["profile_weight"].to_numpy()[:, None]
+            for (batch_id, cut), of_feed in zip(cuts.items(), feed_scores):
+                blend = share * scores + (1 - share) * of_feed
+                values = {
+                    "batch_id": np.broadcast_to(batch_id, blend.shape),
+                    "profile_score": scores,
+                    "feed_score": np.broadcast_to(of_feed, blend.shape),
+                    "score": blend,
+                }
+                yield tile, cut.admit(tile.places, blend), values
 
 
 def select_above(few, many) -> Iterator[Selection]:
-    """Keep the pairs that reach their query's ``cut``."""
+    """Keep the positive pairs that reach their query's ``cut``."""
     for tile in tiles(few, many):
         scores, cuts = tile.cosines(), tile.queries["cut"].to_numpy()[:, None]
-        yield tile, scores > cuts - TIE_MARGIN, {"score": scores}
+        yield tile, scores > np.maximum(cuts - TIE_MARGIN, 0), {"score": scores}
 
 
 def select_all(few, many, count_shared: bool) -> Iterator[Selection]:
@@ -263,19 +293,127 @@ def select_nearest(few, many, label: str) -> Iterator[Selection]:
         yield tile, np.arange(len(scores))[:, None] == nearest, {"score": scores}
 
 
-def select_clusters(few, many, min_clusters: int, min_tracks: int) -> Iterator[Selection]:
-    """Keep, for each query in ``many``, the best centres of ``few`` until both minimums are met."""
-    for tile in tiles(few.sort_by("cluster_id"), many, len(few)):
+def select_until(few, many, label: str, min_count: int, min_size: int) -> Iterator[Selection]:
+    """Keep, for each query in ``many``, the best of ``few`` until both minimums are met."""
+    for tile in tiles(few.sort_by(label), many, len(few)):
         scores = tile.cosines()
         order = np.argsort(-scores.round(SCORE_DECIMALS), axis=0, kind="stable")
         sizes = tile.queries["size"].to_numpy()[order]
-        wanted = np.cumsum(sizes, axis=0) - sizes < min_tracks
-        wanted[:min_clusters] = True
+        wanted = np.cumsum(sizes, axis=0) - sizes < min_size
+        wanted[:min_count] = True
         keep = np.empty(scores.shape, dtype=bool)
         np.put_along_axis(keep, order, wanted, axis=0)
         yield tile, keep & (scores > 0), {"score": scores}
 
 
+def count_levels(few, many, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Return each query's ``count`` of scores at each ``level``."""
+    counts = np.zeros((len(few), SCORE_LEVELS + 1), np.int64)
+    for tile in tiles(few, many):
+        for place, levels in zip(tile.places, (tile.cosines() * SCORE_LEVELS).astype(int)):
+            counts[place] += np.bincount(levels, minlength=SCORE_LEVELS + 1)
+    places, levels = np.nonzero(counts)
+    columns = {name: few[name].take(places) for name in keys}
+    yield pa.table(columns | {"level": levels, "count": counts[places, levels]})
+
+
+class Spread(NamedTuple):
+    """A mergeable summary of scores: ``points`` are sorted, and each stands for an equal share."""
+
+    n_tracks: int
+    n_positive: int
+    max_score: float
+    points: np.ndarray
+
+    @classmethod
+    def of(cls, scores: np.ndarray) -> "Spread":
+        """Summarise the scores themselves."""
+        middles = (np.arange(SUMMARY_POINTS) + 0.5) / SUMMARY_POINTS
+        points = np.sort(scores)[(middles * len(scores)).astype(int)]
+        return cls(len(scores), np.count_nonzero(scores), scores.max(), points)
+
+    @classmethod
+    def merged(cls, spreads: Iterable["Spread"]) -> "Spread":
+        """Unite summaries. This moves a rank by at most the share of one point."""
+        n_tracks, n_positive, max_scores, points = zip(*spreads)
+        points = np.concatenate(points)
+        order = np.argsort(points)
+        reached = np.cumsum(np.repeat(n_tracks, SUMMARY_POINTS)[order])
+        middles = (np.arange(SUMMARY_POINTS) + 0.5) * sum(n_tracks)
+        kept = points[order[np.searchsorted(reached, middles)]]
+        return cls(sum(n_tracks), sum(n_positive), max(max_scores), kept)
+
+
+def summarise_scores(few, many, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Return a ``Spread`` for each query and every ``TILES_PER_SUMMARY`` of its tiles."""
+    held = defaultdict(list)
+
+    def flush(places):
+        return _spread_table(few.take(places), keys, [Spread.merged(held.pop(p)) for p in places])
+
+    for tile in tiles(few, many):
+        for place, scores in zip(tile.places, tile.cosines()):
+            held[place].append(Spread.of(scores))
+        if len(held[tile.places[0]]) == TILES_PER_SUMMARY:
+            yield flush(tile.places)
+    if held:
+        yield flush(list(held))
+
+
+def spread_merger(keys: Sequence[str]):
+    """Return a function that merges one group's rows of ``summarise_scores`` into one."""
+
+    def merge(rows):
+        parts = zip(*[rows[name].to_numpy() for name in Spread._fields])
+        return _spread_table(rows[:1], keys, [Spread.merged(parts)]).cast(rows.schema)
+
+    return merge
+
+
+def _spread_table(queries: pa.Table, keys: Sequence[str], spreads: list[Spread]) -> pa.Table:
+    fields = dict(zip(Spread._fields, map(list, zip(*spreads))))
+    return pa.table({name: queries[name] for name in keys} | fields)
+
+
+class Mixtures:
+    """The ``shares`` of the topics in some texts, and the part of each word that each explains."""
+
+    def __init__(self, term_ids: pa.Array, tfs: pa.Array, model: np.ndarray):
+        lengths = term_ids.value_lengths().to_numpy()
+        self.term_ids = term_ids.flatten().to_numpy()
+        # A refrain repeats its words without making them more topical, so counts are damped.
+        damped, in_topics = np.sqrt(tfs.flatten().to_numpy()), model[self.term_ids]
+        self.shares = np.full((len(lengths), model.shape[1]), 1 / model.shape[1])
+        for _ in range(MIXTURE_ROUNDS):
+            self.parts = np.repeat(self.shares, lengths, axis=0) * in_topics
+            chances = self.parts.sum(axis=1)
+            self.parts *= (damped / chances)[:, None]
+            self.shares = np.add.reduceat(self.parts, np.cumsum(lengths) - lengths) + TOPIC_PRIOR
+            self.shares /= self.shares.sum(axis=1, keepdims=True)
+        self.fits = damped * np.log(chances)
+
+
+def tally_topics(batches, model: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Return, by term, a task's expected ``counts`` in each topic and its log-likelihood."""
+    counts, fits = np.zeros(model.shape), np.zeros(len(model))
+    for texts in chain.from_iterable(pieces(batch, PANEL_ROWS) for batch in batches):
+        mixtures = Mixtures(texts["term_ids"], texts["tfs"], model)
+        np.add.at(counts, mixtures.term_ids, mixtures.parts)
+        np.add.at(fits, mixtures.term_ids, mixtures.fits)
+    term_ids = np.arange(len(model), dtype=np.int32)
+    yield pa.record_batch({"term_id": term_ids, "counts": list(counts), "fit": fits})
+
+
+def topic_inference(model: np.ndarray):
+    """Return a function from texts' ``term_ids`` and ``tfs`` to their shares of the topics."""
+
+    def infer(term_ids, tfs):
+        panels = zip(pieces(term_ids, PANEL_ROWS), pieces(tfs, PANEL_ROWS))
+        return pa.array([shares for panel in panels for shares in Mixtures(*panel, model).shares])
+
+    return infer
+
+
 def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[str]):
     """Return a function that picks from one group's candidates by maximal marginal relevance."""
 
@@ -303,7 +441,7 @@ def varied_picker(k: int, relevance: float, novelty: float, columns: Sequence[st
 def find_words(
     few: pa.Table, many: Iterable[pa.Table], columns: Sequence[str]
 ) -> Iterator[pa.Table]:
-    """Pair ``columns`` of each row of ``many`` with every ``word`` of ``few`` in its ``text``."""
+    """Pair ``columns`` of each row of ``many`` with every ``word`` of ``few`` in ``searched``."""
     words = few["word"].to_pylist()
     word_lengths = np.array([len(word) for word in words])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -313,7 +451,7 @@ def find_words(
 
     for chunk in chain.from_iterable(pieces(table, CHUNK_ROWS) for table in many):
         # The texts are scanned as one, and matches that begin in an earlier text are dropped.
-        texts = chunk["text"].to_pylist()
+        texts = chunk["searched"].to_pylist()
         starts = np.cumsum([0, *map(len, texts)])
         matches = np.fromiter(chain.from_iterable(automaton.iter("".join(texts))), np.int64)
         last_places, word_rows = matches.reshape(-1, 2).T

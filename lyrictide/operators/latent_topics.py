@@ -1,23 +1,31 @@
-"""Matching by latent topics, learned from the lyrics with online LDA (Hoffman and others 2010)."""
+"""Matching by latent topics, learned from all lyrics by expectation maximisation.
 
+The model is latent Dirichlet allocation with point estimates (Asuncion and others 2009). In a pass,
+each task shares the words of its tracks among the topics and returns one table of sums. That table
+and the model have a number for each topic and term, whatever the size of the catalog.
+"""
+
+import math
+import warnings
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import l2_norm
+from lyrictide.operators import kernels
 from lyrictide.operators.index import Index
 from lyrictide.operators.scoring import playlists
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import checkpointed, shuffle_partitions
+from lyrictide.runtime import checkpointed
 
-# The updates together make one pass over the catalog, or more if each would get fewer tracks.
-MIN_TRACKS_PER_UPDATE = 4_000
+# Every topic is credited with this much of every term, so that no word is impossible in it.
+TERM_PRIOR = 0.05
 
 PLAYLIST_SCHEMA = (
     "position int, track_id string, artist string, title string, score double, topic int, "
@@ -25,50 +33,40 @@ PLAYLIST_SCHEMA = (
 )
 
 
-def as_features(values: Column, width: int) -> Column:
-    """Return ``term_ids`` and ``values`` as an MLlib sparse vector, without leaving the JVM."""
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col("term_ids").alias("indices"),
-        values.alias("values"),
-    )
-    holder = F.to_json(F.struct(sparse.alias("features")))
-    return F.from_json(holder, StructType().add("features", VectorUDT()))["features"]
-
-
-def _with_features(vectors: DataFrame, width: int) -> DataFrame:
-    # A refrain repeats its words without making them more topical, so counts are damped.
-    damped = F.transform("tfs", lambda tf: F.sqrt(tf))
-    return vectors.withColumn("features", as_features(damped, width))
+def learn_topics(
+    index: Index, n_topics: int = 16, tolerance: float = 2e-3, max_passes: int = 200, seed: int = 1
+) -> np.ndarray:
+    """Return the probability of each term, by row, in each topic, by column.
 
-
-def learn_topics(index: Index, n_topics: int = 16, n_updates: int = 10, seed: int = 1) -> LDAModel:
-    """Fit a topic model to the word counts of the indexed tracks."""
-    n_tracks = index.tracks.count()
-    if not n_tracks:
+    Passes over all tracks go on until one improves the likelihood by less than ``tolerance``.
+    """
+    if index.tracks.isEmpty():
         raise ValueError("Topics can't be learned from an empty index.")
-    features = _with_features(index.tracks, index.vocabulary.width).select("track_id", "features")
-    n_partitions = shuffle_partitions(features.sparkSession)
-    # A fixed placement and order make the model's random draws the same in every run.
-    placed = features.repartition(n_partitions, "track_id").sortWithinPartitions("track_id")
-    lda = LDA(
-        k=n_topics,
-        maxIter=n_updates,
-        seed=seed,
-        subsamplingRate=max(1 / n_updates, min(1.0, MIN_TRACKS_PER_UPDATE / n_tracks)),
-        learningOffset=1.0,
-        topicConcentration=1.0,
-        optimizeDocConcentration=False,
-    )
-    return lda.fit(placed)
-
-
-def topic_vectors(vectors: DataFrame, columns: Sequence[str], model: LDAModel) -> DataFrame:
+    tracks = index.tracks.select("term_ids", "tfs")
+    counts = np.random.default_rng(seed).exponential(size=(index.vocabulary.width, n_topics))
+    fit = -math.inf
+    for _ in range(max_passes):
+        tally = partial(kernels.tally_topics, model=counts / counts.sum(axis=0))
+        sums = (
+            tracks.mapInArrow(tally, "term_id int, counts array<double>, fit double")
+            .groupBy("term_id")
+            .agg(F.sum("fit"), *[F.sum(F.col("counts")[topic]) for topic in range(n_topics)])
+        )
+        term_ids, fits, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+        counts = np.full(counts.shape, TERM_PRIOR)
+        counts[term_ids] += np.column_stack(columns)
+        before, fit = fit, fits.sum()
+        if fit - before <= tolerance * abs(fit):
+            break
+    else:
+        warnings.warn(f"The topics have not settled after {max_passes} passes.")
+    return counts / counts.sum(axis=0)
+
+
+def topic_vectors(vectors: DataFrame, columns: Sequence[str], model: np.ndarray) -> DataFrame:
     """Restate word vectors as their shares of each topic, with the leading one as ``topic``."""
-    mixtures = model.transform(_with_features(vectors, model.vocabSize()))
-    shares = mixtures.select(*columns, vector_to_array("topicDistribution").alias("shares"))
-    return shares.select(
+    infer = F.arrow_udf(kernels.topic_inference(model), "array<double>")
+    return vectors.select(*columns, infer("term_ids", "tfs").alias("shares")).select(
         *columns,
         (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("topic"),
         F.sequence(F.lit(0), F.size("shares") - 1).alias("term_ids"),
@@ -77,10 +75,12 @@ def topic_vectors(vectors: DataFrame, columns: Sequence[str], model: LDAModel) -
     )
 
 
-def topic_words(model: LDAModel, vocabulary: Vocabulary, n_words: int = 5) -> DataFrame:
+def topic_words(model: np.ndarray, vocabulary: Vocabulary, n_words: int = 5) -> DataFrame:
     """Return each ``topic`` with its likeliest display words as ``topic_words``."""
-    terms = model.describeTopics(n_words).select(
-        "topic", F.posexplode("termIndices").alias("place", "term_id")
+    likeliest = np.argsort(-model, axis=0, kind="stable")[:n_words].T
+    topics = pa.table({"topic": range(len(likeliest)), "term_ids": likeliest.tolist()})
+    terms = vocabulary.header.sparkSession.createDataFrame(topics).select(
+        "topic", F.posexplode("term_ids").alias("place", "term_id")
     )
     words = F.sort_array(F.collect_list(F.struct("place", "display")))["display"]
     named = terms.join(vocabulary.lookup("term_id", "display"), "term_id")
@@ -88,7 +88,7 @@ def topic_words(model: LDAModel, vocabulary: Vocabulary, n_words: int = 5) -> Da
 
 
 def topic_playlists(
-    queries: DataFrame, keys: Sequence[str], index: Index, model: LDAModel, k: int = TOP_K
+    queries: DataFrame, keys: Sequence[str], index: Index, model: np.ndarray, k: int = TOP_K
 ) -> DataFrame:
     """Return each query's ``k`` tracks with the most similar mixture, and each one's main topic."""
     mixtures = checkpointed(topic_vectors(queries, keys, model))

@@ -9,6 +9,7 @@ from lyrictide.functions.clock import last_closed_batch, seconds_between
 from lyrictide.functions.themes import all_themes, requested_theme, theme_label
 from lyrictide.operators.joins import salted_join
 from lyrictide.operators.suggestions import GROUP, Settings
+from lyrictide.runtime import checkpointed
 
 
 def current_results(results: DataFrame, last_batch_id: int) -> DataFrame:
@@ -45,14 +46,14 @@ def answer_requests(
 ) -> DataFrame:
     """Return the page that was current at each request, from the stored results of all batches.
 
-    Pages are worked out once per batch and theme, not per request.
+    Pages are worked out once for each batch and theme that anyone asked for, not per request.
     """
     asked = route_requests(requests, settings).select("request_id", *GROUP)
-    pages = (
-        _shown_track_batches(asked, results)
-        .join(_word_lists(results, settings.top_k), GROUP, "left")
-        .join(_track_lists(results), ["theme", "track_batch_id"], "left")
-    )
+    shown = checkpointed(_shown_track_batches(asked, results))
+    needed = shown.select("theme", F.col("track_batch_id").alias("batch_id"))
+    tracks = _track_lists(results.join(needed, GROUP, "left_semi"))
+    pages = shown.join(_word_lists(results, settings.top_k), GROUP, "left")
+    pages = pages.join(tracks, ["theme", "track_batch_id"], "left")
     answered = salted_join(asked.distinct(), pages, GROUP, spread_by="request_id")
     return answered.select("request_id", *_page(settings.theme_words))
 
@@ -100,8 +101,13 @@ def _shown_track_batches(asked: DataFrame, results: DataFrame) -> DataFrame:
     return (
         with_tracks.unionByName(asked.select(*GROUP), allowMissingColumns=True)
         .groupBy(*GROUP)
-        .agg(F.max("track_batch_id").alias("track_batch_id"))
+        .agg(
+            F.bool_or(F.col("track_batch_id").isNull()).alias("is_asked"),
+            F.max("track_batch_id").alias("track_batch_id"),
+        )
         .withColumn("track_batch_id", newest_so_far)
+        .where("is_asked")
+        .drop("is_asked")
     )
 
 

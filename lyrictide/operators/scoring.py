@@ -20,7 +20,7 @@ from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.blocks import map_block_pairs
 from lyrictide.operators.ranking import top_exactly, top_with_any_ties
-from lyrictide.operators.vectors import VECTOR, entries
+from lyrictide.operators.vectors import VECTOR, entries, unit_entries
 
 
 class Groups(NamedTuple):
@@ -152,15 +152,58 @@ def nearest_centres(
     )
 
 
-def neighbours_in_runs(vectors: DataFrame, key: str, k: int, run_rows: int) -> DataFrame:
-    """Cut sorted partitions into runs, and give each vector its run's ``k`` best as ``near_id``."""
+def neighbours_in_runs(vectors: DataFrame, key: str, k: int) -> DataFrame:
+    """Give each vector the ``k`` best of its ``run``, which must be small, as ``near_id``."""
     selector = partial(kernels.select_first, k=k, tie_break="near_id")
     kernel = partial(
         kernels.emit_pairs, selector=selector, few_columns=[key], many_columns=["near_id"]
     )
-    both_sides = vectors.select(key, F.col(key).alias("near_id"), *VECTOR)
+    both_sides = vectors.select("run", key, F.col(key).alias("near_id"), *VECTOR)
     schema = both_sides.select(key, "near_id", F.lit(0.0).alias("score")).schema.toNullable()
-    return both_sides.mapInArrow(kernels.on_runs(kernel, run_rows, to_arrow_schema(schema)), schema)
+    run = kernels.on_itself(kernel, key, to_arrow_schema(schema))
+    return both_sides.groupBy("run").applyInArrow(run, schema)
+
+
+def pair_cosines(
+    pairs: DataFrame, queries: DataFrame, keys: Sequence[str], tracks: DataFrame
+) -> DataFrame:
+    """Add the ``score``, zero included, to distinct rows that name a query and a track."""
+    product = F.coalesce(F.col("query_weight") * F.col("track_weight"), F.lit(0.0))
+    paired = pairs.join(tracks.select("track_id", *VECTOR), "track_id")
+    return (
+        unit_entries(paired, pairs.columns, "track_weight")
+        .join(unit_entries(queries, keys, "query_weight"), [*keys, "term_id"], "left")
+        .groupBy(*pairs.columns)
+        .agg(F.least(F.sum(product), F.lit(1.0)).alias("score"))
+    )
+
+
+def score_histograms(queries: DataFrame, keys: Sequence[str], tracks: DataFrame) -> DataFrame:
+    """Return each query's ``count`` of tracks at each score ``level``, without a row per pair."""
+    values, overhead = "level int, count bigint", 8 * kernels.SCORE_LEVELS
+    parts = _summaries(queries, keys, tracks, kernels.count_levels, values, overhead)
+    return parts.groupBy(*keys, "level").agg(F.sum("count").alias("count"))
+
+
+def score_spreads(queries: DataFrame, keys: Sequence[str], tracks: DataFrame) -> DataFrame:
+    """Return one ``kernels.Spread`` of each query's scores, without a row per pair."""
+    values = "n_tracks bigint, n_positive bigint, max_score double, points array<double>"
+    overhead = 8 * kernels.SUMMARY_POINTS * kernels.TILES_PER_SUMMARY
+    parts = _summaries(queries, keys, tracks, kernels.summarise_scores, values, overhead)
+    return parts.groupBy(*keys).applyInArrow(kernels.spread_merger(keys), parts.schema)
+
+
+def _summaries(
+    queries: DataFrame,
+    keys: Sequence[str],
+    tracks: DataFrame,
+    kernel: Callable,
+    values: str,
+    bytes_per_query: int,
+) -> DataFrame:
+    few, many = queries.select(*keys, *VECTOR), tracks.select("track_id", *VECTOR)
+    schema = T.StructType([few.schema[name] for name in keys] + T.StructType.fromDDL(values).fields)
+    return map_block_pairs(few, many, partial(kernel, keys=keys), schema, bytes_per_query)
 
 
 def explain_scores(
@@ -171,9 +214,7 @@ def explain_scores(
     ``matches`` carry their track's vector, and ``terms`` gives each ``term_id`` its ``term``.
     """
     unit = F.col("weight") / F.col("norm")
-    query_terms = queries.select(*keys, "norm", entries()).select(
-        *keys, "term_id", unit.alias("query_weight")
-    )
+    query_terms = unit_entries(queries, keys, "query_weight")
     contributions = (
         matches.select(*keys, "track_id", "score", "norm", entries())
         .join(query_terms, [*keys, "term_id"])

@@ -21,45 +21,45 @@ from lyrictide.operators.scoring import Groups, playlists, select_pairs
 from lyrictide.operators.vectors import VECTOR
 from lyrictide.runtime import checkpointed
 
-# Below this many tracks per query, pruning saves nothing worth a miss.
-MIN_BUDGET = 100
-
-# Lyrics cluster loosely: with a smaller share, a large index would lose too many top tracks.
-MIN_SHARE = 0.2
-
-
-def search_budget(n_tracks: int, effort: float) -> int:
-    """Return how many tracks to score: ``n_tracks ** effort``, unless that is too few."""
-    return math.ceil(max(MIN_BUDGET, MIN_SHARE * n_tracks, n_tracks**effort))
-
 
 def search_clusters(
     queries: DataFrame,
     keys: Sequence[str],
     clustering: Clustering,
     k: int = TOP_K,
-    effort: float = 0.85,
+    effort: float = 0.87,
 ) -> DataFrame:
-    """Return the ``k`` best tracks found for each stored query, and the ``n_scored`` for it."""
+    """Return the ``k`` best tracks found for each stored query, and the ``n_scored`` for it.
+
+    Of ``n`` tracks, about ``n ** effort`` are scored: 41% of a thousand and 17% of a million.
+    """
     n_tracks = clustering.centres.agg(F.sum("size")).first()[0] or 0
-    chosen = _choose_clusters(queries, keys, clustering.centres, k, search_budget(n_tracks, effort))
+    means = clustering.centres.withColumn("norm", F.lit(1.0))
+    chosen = (
+        best_until(queries, keys, means, "cluster_id", k, math.ceil(n_tracks**effort))
+        .groupBy(*keys)
+        .agg(F.collect_list("cluster_id").alias("cluster_ids"), F.sum("size").alias("n_scored"))
+    )
     routed = checkpointed(queries.select(*keys, *VECTOR).join(chosen, list(keys)))
     own_clusters = Groups(F.col("cluster_ids"), F.col("cluster_id"))
     return playlists(routed, [*keys, "n_scored"], clustering.members, k, groups=own_clusters)
 
 
-def _choose_clusters(
-    queries: DataFrame, keys: Sequence[str], centres: DataFrame, min_clusters: int, min_tracks: int
+def best_until(
+    queries: DataFrame,
+    keys: Sequence[str],
+    items: DataFrame,
+    label: str,
+    min_count: int,
+    min_size: int,
 ) -> DataFrame:
+    """Return each query's best items, as many as it takes for both their number and their sizes."""
+
     def merge(ranked: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy(comparable("score").desc(), "cluster_id")
-        tracks_before = F.sum("size").over(order) - F.col("size")
-        wanted = (F.row_number().over(order) <= min_clusters) | (tracks_before < min_tracks)
-        return ranked.withColumn("wanted", wanted).where("wanted")
+        order = Window.partitionBy(*keys).orderBy(comparable("score").desc(), label)
+        size_before = F.sum("size").over(order) - F.col("size")
+        wanted = (F.row_number().over(order) <= min_count) | (size_before < min_size)
+        return ranked.withColumn("wanted", wanted).where("wanted").drop("wanted")
 
-    means = centres.withColumn("norm", F.lit(1.0))
-    selector = partial(kernels.select_clusters, min_clusters=min_clusters, min_tracks=min_tracks)
-    ranked = select_pairs(means, ["cluster_id", "size"], queries, keys, selector, merge=merge)
-    return ranked.groupBy(*keys).agg(
-        F.collect_list("cluster_id").alias("cluster_ids"), F.sum("size").alias("n_scored")
-    )
+    selector = partial(kernels.select_until, label=label, min_count=min_count, min_size=min_size)
+    return select_pairs(items, [label, "size"], queries, keys, selector, merge=merge)

@@ -2,13 +2,15 @@
 
 Similar lyrics share some of their heaviest terms. Each vector is filed under each of those terms
 and sorted there by its others, which puts it beside the vectors that share most of them. It is
-then scored only against its run of that order (the sorted neighbourhood method of Hernández and
-Stolfo 1995). Runs have one length, so a term that very many tracks hold costs nothing extra.
+then scored only against its runs of that order (the sorted neighbourhood method of Hernández and
+Stolfo 1995). Runs overlap by half and go on from one term to the next. They all have one length, so
+a common term costs nothing extra and a track with rare terms still meets enough others. They are
+numbered by the data alone, so the result is the same under any settings of the session.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import TOP_K
@@ -18,7 +20,7 @@ from lyrictide.operators.joins import salted_join, with_group_size
 from lyrictide.operators.ranking import top_exactly
 from lyrictide.operators.scoring import neighbours_in_runs
 from lyrictide.operators.vectors import VECTOR, fingerprint
-from lyrictide.runtime import checkpointed, shuffle_partitions
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
 # A run has the square root of the number of vectors, but at least this many.
 MIN_RUN_ROWS = 128
@@ -36,7 +38,10 @@ def similar_tracks(tracks: DataFrame, k: int = TOP_K, n_terms: int = 6) -> DataF
     """
     vectors, holders = _distinct_vectors(tracks)
     run_rows = max(MIN_RUN_ROWS, math.isqrt(vectors.count()))
-    found = neighbours_in_runs(_filed_by_term(vectors, n_terms), "vector_id", k + 1, run_rows)
+    half_run = F.floor(F.col("place") / (run_rows // 2))
+    runs = F.explode(F.array(half_run, half_run + 1))
+    filed = _filed_by_term(vectors, n_terms).withColumn("run", runs)
+    found = neighbours_in_runs(filed.join(vectors, "vector_id"), "vector_id", k + 1)
     # A vector is in several runs, which may have found the same neighbour.
     found = found.repartition("vector_id").groupBy("vector_id", "near_id")
     found = found.agg(F.max("score").alias("score"))
@@ -73,9 +78,10 @@ def _distinct_vectors(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _filed_by_term(vectors: DataFrame, n_terms: int) -> DataFrame:
+    """Return each ``vector_id`` with its ``place`` under each of its heaviest terms."""
     by_weight = F.sort_array(F.arrays_zip("weights", "term_ids"), asc=False)["term_ids"]
     filed = (
-        vectors.withColumn("heaviest", once(F.slice(by_weight, 1, n_terms)))
+        vectors.select("vector_id", once(F.slice(by_weight, 1, n_terms)).alias("heaviest"))
         .withColumn("term_id", F.explode("heaviest"))
         .withColumn("others", F.array_remove("heaviest", F.col("term_id")))
     )
@@ -86,5 +92,8 @@ def _filed_by_term(vectors: DataFrame, n_terms: int) -> DataFrame:
         sized = with_group_size(filed, lane, "n_filed")
         filed = sized.withColumn(name, F.pmod(F.xxhash64(value), n_lanes)).drop("n_filed")
         lane.append(name)
-    placed = filed.repartition(shuffle_partitions(vectors.sparkSession), *lane)
-    return placed.sortWithinPartitions(*lane, "others", "vector_id")
+    n_before = F.sum("count").over(Window.orderBy(*lane)) - F.col("count")
+    starts = checkpointed(filed.groupBy(*lane).count().select(*lane, n_before.alias("start")))
+    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("others", "vector_id")) - 1
+    placed = filed.join(broadcast_if_small(starts), lane)
+    return placed.select("vector_id", (F.col("start") + in_lane).alias("place"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lyrictide.defaults import THEME_WORDS
 from lyrictide.operators.messages import route_themes
+from lyrictide.operators.scoring import score_spreads
 from lyrictide.operators.suggestions import GROUP
-from lyrictide.operators.terms import with_stems
+from lyrictide.operators.terms import looked_up, token_stems
 from lyrictide.runtime import broadcast_if_small
 
 # Counters of a frequent-items sketch. Its counts are off by at most 3.5 / 16,384 of all items.
@@ -17,9 +18,6 @@ TRACKED_STEMS = 10_000
 # An HLL sketch with 2 ** 14 registers has a standard error of 0.8%.
 AUTHOR_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
-
 
 def frequent_stems(
     messages: DataFrame,
@@ -28,9 +26,9 @@ def frequent_stems(
     theme_words: Sequence[str] = THEME_WORDS,
 ) -> DataFrame:
     """Return the stems estimated to make up ``min_share`` of a theme, without ``ignored`` terms."""
-    routed = route_themes(with_stems(messages), theme_words)
-    uses = routed.select("theme", F.explode("stems").alias("term"))
-    kept = uses.where(F.col("term") != "").join(broadcast_if_small(ignored), "term", "left_anti")
+    stems = token_stems(messages).where(F.col("term") != "")
+    stems = stems.join(broadcast_if_small(ignored), "term", "left_anti")
+    kept = looked_up(route_themes(messages, theme_words), stems)
     n_leaders = min(int(2 / min_share), TRACKED_STEMS)
     leaders = F.call_function("approx_top_k", "term", F.lit(n_leaders), F.lit(TRACKED_STEMS))
     return (
@@ -57,13 +55,17 @@ def theme_reach(routed: DataFrame) -> DataFrame:
     )
 
 
-def score_spread(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return exact counts and the maximum of each key's scores, and three estimated quantiles."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("score", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return scores.groupBy(*keys).agg(
-        F.count("*").alias("n_tracks"),
-        F.count_if(F.col("score") > 0).alias("n_positive"),
-        F.max("score").alias("max_score"),
-        *[quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)],
-    )
+def score_quantiles(
+    queries: DataFrame,
+    keys: Sequence[str],
+    tracks: DataFrame,
+    percents: Sequence[int] = (50, 90, 99),
+) -> DataFrame:
+    """Return exact counts and the maximum of each query's scores, and their estimated quantiles.
+
+    Tasks summarise the scores as they compute them. A quantile's rank is off by at most 0.3%.
+    """
+    spreads = score_spreads(queries, keys, tracks)
+    last = F.size("points") - 1
+    quantiles = {f"p{p}": F.col("points")[F.round(last * p / 100).cast("int")] for p in percents}
+    return spreads.withColumns(quantiles).drop("points")

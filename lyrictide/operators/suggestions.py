@@ -12,7 +12,7 @@ from lyrictide.operators.index import Index
 from lyrictide.operators.messages import messages_of, route_themes
 from lyrictide.operators.ranking import top_with_ties
 from lyrictide.operators.scoring import top_tracks
-from lyrictide.operators.terms import count_terms, with_stems
+from lyrictide.operators.terms import count_terms, message_terms
 from lyrictide.operators.vectors import entries, pack_vectors, with_weights
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import checkpointed
@@ -44,12 +44,11 @@ def theme_voices(
 
     One busy account then has no more say than any other. Without an author, each message counts.
     """
-    messages = with_stems(messages_of(records, batch_seconds=settings.batch_seconds))
-    held = route_themes(messages, settings.theme_words).select(
-        *GROUP, "user_id", F.explode(F.array_distinct("stems")).alias("term")
-    )
+    messages = messages_of(records, batch_seconds=settings.batch_seconds)
+    routed = route_themes(messages, settings.theme_words)
+    held = message_terms(routed, [*GROUP, "user_id"], vocabulary)
     n_voices = F.count_distinct("user_id") + F.count_if(F.col("user_id").isNull())
-    return vocabulary.numbered(held).groupBy(*GROUP, "term_id").agg(n_voices.alias("tf"))
+    return held.groupBy(*GROUP, "term_id").agg(n_voices.alias("tf"))
 
 
 def query_vectors(

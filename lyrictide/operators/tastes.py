@@ -1,69 +1,112 @@
-"""Near-best tracks for very many listeners, from shortlists that listeners of one taste share.
+"""Near-best tracks for very many listeners, from shortlists that they share.
 
 Listeners are grouped by their profiles. Only each group's mean is scored against the whole index,
-and its members against the tracks that suit the mean best. A shortlist grows with the square root
-of the index. Listeners whom it would serve badly are searched exactly: those with very few terms,
-and those for whom it has too few matches. Reported scores are always true cosines.
+and its members against the tracks that suit the mean best. Listeners whom that would serve badly,
+with very few terms or too few matches, get their candidates from shortlists by term instead. Every
+shortlist grows with the square root of the index, and reported scores are always true cosines.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import TOP_K
+from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.clustering import draw_seeds
+from lyrictide.operators.joins import salted_join
+from lyrictide.operators.kernels import SCORE_LEVELS
 from lyrictide.operators.ranking import top_exactly
-from lyrictide.operators.scoring import Groups, nearest_centres, playlists, select_pairs
-from lyrictide.operators.vectors import VECTOR, fingerprint, mean_vectors
-from lyrictide.runtime import checkpointed
+from lyrictide.operators.scoring import (
+    Groups,
+    nearest_centres,
+    pair_cosines,
+    playlists,
+    score_histograms,
+    select_pairs,
+)
+from lyrictide.operators.vectors import VECTOR, fingerprint, mean_vectors, unit_entries
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
 # The best tracks of a shorter profile are chance overlaps, which no group's mean foretells.
 MIN_PROFILE_TERMS = 24
 
-# A shortlist's lowest score is estimated from a sample in which about this many tracks reach it.
-SAMPLED_PER_SHORTLIST = 400
+# A sum over shortlists can fall short of the cosine, so this many tracks a place are rescored.
+CANDIDATES_PER_PLACE = 5
 
 
 def shortlisted_playlists(
-    profiles: DataFrame, tracks: DataFrame, k: int = TOP_K, max_tastes: int = 64, effort: int = 25
+    profiles: DataFrame,
+    tracks: DataFrame,
+    k: int = TOP_K,
+    n_tastes: int | None = None,
+    effort: float = 25,
 ) -> DataFrame:
     """Return ``k`` tracks by ``position`` for each stored profile, or all that match if fewer do.
 
     A shortlist has about ``effort`` times the square root of the tracks, and at most half of them.
+    The number of tastes is twice the square root of the listeners unless it is given.
     """
     # Ties go to the lowest id, so further copies of a vector could only crowd the shortlists.
     copies = tracks.select("track_id", *VECTOR, fingerprint().alias("fingerprint"))
     first_copies = top_exactly(copies, ["fingerprint"], F.lit(0), "track_id", k)
     tracks = checkpointed(first_copies.select("track_id", *VECTOR))
     n_tracks = tracks.count()
-    length = min(effort * math.sqrt(n_tracks), n_tracks / 2)
+    length = max(k, min(effort * math.sqrt(n_tracks), n_tracks / 2))
 
-    members = group_by_taste(profiles.where(F.size("term_ids") >= MIN_PROFILE_TERMS), max_tastes)
+    members = group_by_taste(profiles.where(F.size("term_ids") >= MIN_PROFILE_TERMS), n_tastes)
     listed = shortlists(checkpointed(mean_vectors(members, ["cluster_id"])), tracks, length)
     found = playlists(members, ["user_id"], listed, k, groups=Groups.equal_in("cluster_id"))
     found = checkpointed(found)
 
     served = found.where(F.col("position") == k).select("user_id")
     others = checkpointed(profiles.join(served, "user_id", "left_anti"))
-    exact = playlists(others, ["user_id"], tracks, k)
-    return found.join(served, "user_id", "left_semi").unionByName(exact)
+    by_term = playlists_by_term(others, tracks, length, k)
+    return found.join(served, "user_id", "left_semi").unionByName(by_term)
 
 
-def group_by_taste(profiles: DataFrame, max_tastes: int) -> DataFrame:
+def group_by_taste(profiles: DataFrame, n_tastes: int | None = None) -> DataFrame:
     """Compute each profile's ``cluster_id``: the nearest of some profiles drawn as seeds."""
-    n_tastes = min(max_tastes, 1 + 2 * math.isqrt(profiles.count()))
+    n_tastes = n_tastes or 1 + 2 * math.isqrt(profiles.count())
     seeds = checkpointed(draw_seeds(profiles, [], F.lit(n_tastes), key="user_id"))
     return checkpointed(nearest_centres(seeds, "cluster_id", profiles, key="user_id").drop("score"))
 
 
 def shortlists(tastes: DataFrame, tracks: DataFrame, length: float) -> DataFrame:
-    """Return about the ``length`` best tracks, with their vectors, for each stored mean."""
-    share = SAMPLED_PER_SHORTLIST / max(length, SAMPLED_PER_SHORTLIST)
-    best = playlists(tastes, ["cluster_id"], tracks.sample(share, seed=0), 1 + int(length * share))
-    cuts = best.groupBy("cluster_id").agg(F.min("score").alias("cut"))
+    """Return at least the ``length`` best tracks, with their vectors, for each stored mean."""
+    cuts = _cuts(score_histograms(tastes, ["cluster_id"], tracks), "cluster_id", length)
     with_cuts = checkpointed(tastes.join(cuts, "cluster_id"))
     return select_pairs(
         with_cuts, ["cluster_id", "cut"], tracks, ["track_id", *VECTOR], kernels.select_above
     )
+
+
+def playlists_by_term(profiles: DataFrame, tracks: DataFrame, length: float, k: int) -> DataFrame:
+    """Serve stored profiles from the ``length`` tracks in which each of their terms weighs most."""
+    wanted = unit_entries(profiles, ["user_id"], "query_weight")
+    terms = broadcast_if_small(checkpointed(wanted.select("term_id").distinct()))
+    postings = unit_entries(tracks, ["track_id"], "weight").where("weight > 0")
+    postings = postings.join(terms, "term_id")
+    level = F.floor(F.col("weight") * SCORE_LEVELS).alias("level")
+    cuts = checkpointed(_cuts(postings.groupBy("term_id", level).count(), "term_id", length))
+    listed = postings.join(broadcast_if_small(cuts), "term_id").where("weight >= cut")
+    sums = (
+        salted_join(wanted, listed, "term_id", spread_by="user_id")
+        .groupBy("user_id", "track_id")
+        .agg(F.sum(F.col("query_weight") * F.col("weight")).alias("sum"))
+    )
+    best = top_exactly(sums, ["user_id"], comparable("sum"), "track_id", CANDIDATES_PER_PLACE * k)
+    scored = pair_cosines(best.select("user_id", "track_id"), profiles, ["user_id"], tracks)
+    return top_exactly(scored, ["user_id"], comparable("score"), "track_id", k)
+
+
+def _cuts(histograms: DataFrame, key: str, length: float) -> DataFrame:
+    """Return for each key the highest level, as a ``cut``, that ``length`` of its scores reach."""
+    from_top = Window.partitionBy(key).orderBy(F.desc("level"))
+    return (
+        histograms.withColumn("n_above", F.sum("count").over(from_top) - F.col("count"))
+        .where(F.col("n_above") < length)
+        .groupBy(key)
+        .agg((F.min("level") / SCORE_LEVELS).alias("cut"))
+    )

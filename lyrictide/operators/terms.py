@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyrictide.functions.evaluation import once
-from lyrictide.functions.stemming import stem, stems
+from lyrictide.functions.stemming import stem
 from lyrictide.functions.text import message_tokens
 from lyrictide.operators.vocabulary import Vocabulary
+from lyrictide.runtime import broadcast_if_small, checkpointed
 
 
 def explode_with_marker(values: Column) -> Column:
@@ -25,13 +26,25 @@ def explode_with_marker(values: Column) -> Column:
     return F.explode(F.coalesce(F.concat(values, marker), marker))
 
 
-def with_stems(messages: DataFrame) -> DataFrame:
-    """Add the aligned arrays ``tokens`` and ``stems``, for counts of the messages that hold a stem.
+def token_stems(messages: DataFrame) -> DataFrame:
+    """Return each distinct ``token`` of the messages with its stem as ``term``."""
+    tokens = messages.select(F.explode(message_tokens("text")).alias("token")).distinct()
+    return tokens.withColumn("term", once(stem("token")))
 
-    This stems every use of a token, which costs less than shuffling the tokens by message would.
+
+def looked_up(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Repeat each message for every use of a ``token`` that ``dictionary`` has, with its row."""
+    uses = messages.withColumn("token", F.explode(message_tokens("text")))
+    return uses.join(broadcast_if_small(checkpointed(dictionary)), "token")
+
+
+def message_terms(messages: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """Return each message's ``keys`` with the ``tf`` of every ``term`` and ``term_id`` in it.
+
+    Only the distinct tokens of all messages are stemmed.
     """
-    tokenised = messages.withColumn("tokens", message_tokens("text"))
-    return tokenised.withColumn("stems", once(stems("tokens")))
+    uses = looked_up(messages, vocabulary.numbered(token_stems(messages)))
+    return uses.groupBy("seq", *keys, "term", "term_id").agg(F.count("*").alias("tf"))
 
 
 def count_tokens(messages: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

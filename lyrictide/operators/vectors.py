@@ -49,6 +49,12 @@ def entries(values: str = "weights", name: str = "weight") -> Column:
     return F.inline(F.arrays_zip("term_ids", values)).alias("term_id", name)
 
 
+def unit_entries(vectors: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Unpack vectors into rows of ``term_id`` and its weight, scaled to a vector of length 1."""
+    unit = (F.col("weight") / F.col("norm")).alias(name)
+    return vectors.select(*keys, "norm", entries()).select(*keys, "term_id", unit)
+
+
 def fingerprint() -> Column:
     """Return a digest of 128 bits that tracks with equal vectors share."""
     return F.concat_ws(":", F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))

@@ -1,6 +1,6 @@
 """Widening rare theme words with words that the feed uses in the same way.
 
-A word is described by the common words that stand near it, weighted by positive pointwise mutual
+A word is described by all the words that stand near it, weighted by positive pointwise mutual
 information (Levy, Goldberg and Dagan 2015). Words are alike if these descriptions are.
 """
 
@@ -10,112 +10,100 @@ from pyspark.sql import functions as F
 from lyrictide.functions.evaluation import once
 from lyrictide.functions.text import message_tokens
 from lyrictide.functions.weights import comparable, l2_norm
-from lyrictide.operators.custom_themes import match_words, word_coverage
-from lyrictide.operators.joins import salted_join, thin_out
-from lyrictide.operators.ranking import top_exactly
-from lyrictide.operators.scoring import playlists
-from lyrictide.runtime import broadcast_if_small, checkpointed
+from lyrictide.operators.custom_themes import match_listed, with_patterns, word_coverage
+from lyrictide.operators.joins import salted_join
+from lyrictide.operators.search import best_until
+from lyrictide.operators.vectors import VECTOR, mean_vectors
+from lyrictide.runtime import checkpointed
+
+# Contexts are hashed to this many dimensions, which bounds a description however large the feed is.
+DIMENSIONS = 1 << 15
+# A token is counted under this dimension for each of its own uses.
+ITSELF = -1
 
 # Flattens the context frequencies, so that rare contexts don't dominate a description.
 CONTEXT_SMOOTHING = 0.75
 
-# Shorter words turn up inside too many others, and commoner ones would swamp any theme.
-MIN_WORD_LENGTH = 4
-MAX_USES_PER_MESSAGE = 0.05
-
-
-def token_uses(tokenised: DataFrame) -> DataFrame:
-    """Return each ``token`` with its number of ``uses``."""
-    tokens = tokenised.select(F.explode("tokens").alias("token"))
-    return tokens.groupBy("token").agg(F.count("*").alias("uses"))
+# The description of a word with this many uses is half chance, and its similarity counts half.
+HALF_TRUSTED_USES = 20
 
+# Related words share messages, so their uses must add up to more than the messages that are wanted.
+USES_PER_MESSAGE = 3
 
-def context_words(uses: DataFrame, n_contexts: int) -> DataFrame:
-    """Return the commonest tokens, numbered by ``term_id``: the dimensions of a description."""
-    commonest = uses.orderBy(F.desc("uses"), "token").limit(n_contexts)
-    numbered = top_exactly(commonest, [], F.col("uses"), "token", n_contexts)
-    return numbered.withColumnRenamed("position", "term_id")
 
-
-def context_vectors(
-    tokenised: DataFrame, targets: DataFrame, contexts: DataFrame, reach: int = 3
-) -> DataFrame:
-    """Return a vector for each target ``token`` over the contexts up to ``reach`` places away."""
+def context_vectors(messages: DataFrame, reach: int = 3) -> DataFrame:
+    """Return each ``token`` with its ``uses``, and a vector of the tokens within ``reach``."""
     place = F.col("place")
     n_before = F.least(place, F.lit(reach))
-    before = F.slice("tokens", place - n_before + 1, n_before)
-    after = F.slice("tokens", place + 2, reach)
-    smoothed = F.pow("uses", CONTEXT_SMOOTHING)
-    expected = contexts.select(
-        F.col("token").alias("context"),
-        "term_id",
-        (smoothed / contexts.agg(F.sum(smoothed)).scalar()).alias("expected"),
-    )
-    placed = tokenised.select("tokens", F.posexplode("tokens").alias("place", "token"))
-    together = (
-        thin_out(placed.select("token", F.concat(before, after).alias("nearby")), targets)
-        .select("token", F.explode("nearby").alias("context"))
-        .join(broadcast_if_small(expected, contexts.count()), "context")
+    before = F.slice("dimensions", place - n_before + 1, n_before)
+    nearby = F.concat(before, F.slice("dimensions", place + 2, reach), F.lit([ITSELF]))
+    dimensions = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(DIMENSIONS)))
+    together = checkpointed(
+        messages.select(once(message_tokens("text")).alias("tokens"))
+        .withColumn("dimensions", dimensions)
+        .select("dimensions", F.posexplode("tokens").alias("place", "token"))
+        .select("token", F.explode(nearby).alias("term_id"))
         .groupBy("token", "term_id")
-        .agg(F.count("*").alias("n"), F.first("expected").alias("expected"))
-        .join(targets, "token")
+        .count()
     )
-    observed = F.col("n") / F.sum("n").over(Window.partitionBy("token"))
-    entries = F.sort_array(F.collect_list(F.struct("term_id", "weight")))
+    is_context = F.col("term_id") != ITSELF
+    smoothed = F.when(is_context, F.pow(F.sum("count"), CONTEXT_SMOOTHING)).alias("mass")
+    contexts = checkpointed(together.groupBy("term_id").agg(smoothed))
+    expected = F.col("mass") / contexts.agg(F.sum("mass")).scalar()
+    n_nearby = F.sum(F.when(is_context, F.col("count"))).over(Window.partitionBy("token"))
+    entry = F.when(F.col("weight") > 0, F.struct("term_id", "weight"))
+    entries = F.sort_array(F.collect_list(entry))
     return (
-        together.withColumn("weight", F.ln(observed / F.col("expected")))
-        .where(F.col("weight") > 0)
+        together.join(F.broadcast(contexts.withColumn("expected", expected)), "term_id")
+        .withColumn("weight", F.ln(F.col("count") / n_nearby / F.col("expected")))
         .groupBy("token")
-        .agg(entries["term_id"].alias("term_ids"), entries["weight"].alias("weights"))
+        .agg(
+            F.sum(F.when(~is_context, F.col("count"))).alias("uses"),
+            entries["term_id"].alias("term_ids"),
+            entries["weight"].alias("weights"),
+        )
+        .where(F.size("term_ids") > 0)
         .withColumn("norm", l2_norm("weights"))
     )
 
 
-def related_words(
-    messages: DataFrame, words: DataFrame, k: int, min_uses: float, n_contexts: int = 2_000
-) -> DataFrame:
-    """Return for each stored ``theme_word`` up to ``k`` others by ``position`` and ``similarity``.
+def related_words(messages: DataFrame, words: DataFrame, n_uses: int) -> DataFrame:
+    """Return for each stored ``theme_word`` the most similar tokens that have ``n_uses`` together.
 
-    A theme word stands for its longest clean token, which comes first if it was typed otherwise.
-    It is compared with every token that is long enough, has ``min_uses`` and is not too common.
+    A phrase is described by the mean of all its tokens. Every token of the feed is a candidate, and
+    its ``similarity`` is the cosine, reduced if it has few uses. A word that was typed otherwise
+    than as its clean token gets that token first.
     """
-    tokens = words.select("theme_word", F.explode(message_tokens("theme_word")).alias("seed"))
-    seeds = top_exactly(tokens, ["theme_word"], F.length("seed"), "seed", 1).drop("position")
-    seeds = checkpointed(seeds)
-    seed_tokens = seeds.select(F.col("seed").alias("token"))
-
-    tokenised = messages.select(once(message_tokens("text")).alias("tokens"))
-    uses = checkpointed(token_uses(tokenised))
-    long_enough = F.length("token") >= MIN_WORD_LENGTH
-    max_uses = MAX_USES_PER_MESSAGE * messages.count()
-    usable = uses.where(long_enough & F.col("uses").between(min_uses, max_uses)).select("token")
-    contexts = checkpointed(context_words(uses, n_contexts))
-    targets = checkpointed(usable.union(seed_tokens).distinct())
-    vectors = checkpointed(context_vectors(tokenised, targets, contexts))
-
-    queries = vectors.join(seed_tokens, "token", "left_semi").withColumn("seed", F.col("token"))
-    queries = checkpointed(queries)
-    alike = playlists(
-        queries, ["seed"], vectors.join(usable, "token", "left_semi"), k + 1, item="token"
-    )
-    themselves = queries.where(long_enough).select("seed", "token", F.lit(1.0).alias("score"))
-    alike = alike.where(F.col("token") != F.col("seed")).select(*themselves.columns)
-    pairs = seeds.join(themselves.union(alike), "seed").where(F.col("token") != F.col("theme_word"))
-    return top_exactly(pairs, ["theme_word"], comparable("score"), "token", k).select(
-        "theme_word", "position", F.col("token").alias("word"), F.col("score").alias("similarity")
+    vectors = checkpointed(context_vectors(messages))
+    typed = words.select("theme_word", message_tokens("theme_word").alias("tokens"))
+    parts = typed.withColumn("token", F.explode("tokens")).join(vectors, "token")
+    queries = checkpointed(mean_vectors(parts, ["theme_word"]).select("theme_word", *VECTOR))
+    trust = F.col("uses") / (F.col("uses") + HALF_TRUSTED_USES)
+    candidates = vectors.withColumns({"norm": F.col("norm") / trust, "size": F.col("uses")})
+    alike = best_until(queries, ["theme_word"], candidates, "token", 1, n_uses)
+
+    own = parts.where(F.size("tokens") == 1).select("theme_word", "token")
+    own = own.withColumn("score", F.lit(1.0))
+    in_order = Window.partitionBy("theme_word").orderBy(comparable("similarity").desc(), "word")
+    return (
+        own.union(alike.select(*own.columns))
+        .where(F.col("token") != F.col("theme_word"))
+        .groupBy("theme_word", F.col("token").alias("word"))
+        .agg(F.max("score").alias("similarity"))
+        .withColumn("position", F.row_number().over(in_order))
     )
 
 
 def widen_themes(
-    messages: DataFrame, listeners: DataFrame, messages_per_batch: int = 10, max_added: int = 20
+    messages: DataFrame, listeners: DataFrame, messages_per_batch: int = 10
 ) -> DataFrame:
     """Add related words to each theme word until they match ``messages_per_batch`` on average.
 
-    Position 0 is the word as typed. ``n_messages`` counts the messages that hold any word up to a
-    row's position, and ``enough`` tells whether that meets the goal. For a widened theme the counts
-    come from one theta sketch per word, and are exact up to 4,096 messages.
+    Position 0 is the word as typed, which matches anywhere; the others match whole tokens.
+    ``n_messages`` counts the messages that any word up to a row's position matches, and ``enough``
+    tells whether that meets the goal. For a widened theme the counts come from one theta sketch per
+    word, and are exact up to 4,096 messages.
     """
-    messages = checkpointed(messages.select("seq", "batch_id", "text"))
     goal = messages_per_batch * max(messages.select("batch_id").distinct().count(), 1)
     typed = checkpointed(
         word_coverage(messages, listeners).select(
@@ -128,17 +116,16 @@ def widen_themes(
         )
     )
     rare = typed.where(~F.col("enough")).drop("n_messages", "enough")
-    # Words with fewer uses would not meet the goal even if they filled a whole list.
-    related = related_words(messages, rare, max_added, min_uses=goal / max_added)
-    lists = checkpointed(rare.unionByName(related))
+    related = related_words(messages, rare, USES_PER_MESSAGE * goal)
+    lists = checkpointed(with_patterns(rare.unionByName(related)))
 
-    words = checkpointed(lists.select("word").distinct())
-    matches = match_words(messages, words, ["seq"])
-    sketches = matches.groupBy("word").agg(F.theta_sketch_agg("seq").alias("sketch"))
+    matches = match_listed(messages, lists, ["seq"])
+    sketches = matches.groupBy("pattern").agg(F.theta_sketch_agg("seq").alias("sketch"))
+    sketches = lists.select("pattern").distinct().join(sketches, "pattern", "left")
     in_turn = Window.partitionBy("theme_word").orderBy("position")
     n_so_far = F.theta_sketch_estimate(F.theta_union_agg("sketch").over(in_turn))
     widened = (
-        salted_join(lists, words.join(sketches, "word", "left"), "word", spread_by="theme_word")
+        salted_join(lists, sketches, "pattern", spread_by="theme_word")
         .withColumn("n_messages", F.coalesce(n_so_far, F.lit(0)))
         .withColumn("enough", F.col("n_messages") >= goal)
         .withColumn("times_met", F.count_if("enough").over(in_turn))

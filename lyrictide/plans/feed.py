@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lyrictide.functions import text
 from lyrictide.functions.stemming import stem
 from lyrictide.jobs.archive import store_corpus_statistics
+from lyrictide.jobs.purge import purge_archive
 from lyrictide.operators import archive, messages, suggestions
 from lyrictide.operators.suggestions import GROUP
 from lyrictide.operators.terms import count_tokens
@@ -77,6 +78,12 @@ def query_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive.query_idf(corpus_statistics(spark, sf_dir))
 
 
+def purge_deleted_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored archive without the messages that the feed's delete notices withdraw."""
+    purged = purge_archive(Tables(spark, sf_dir).read("feed_records"), work_folder(spark))
+    return messages.with_batch(purged).select("seq", "batch_id", "user_id", "payload")
+
+
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return messages.messages_of(Tables(spark, sf_dir).read("feed_records"))
 

@@ -34,7 +34,7 @@ def cluster_pruned_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten tracks per batch and theme, found by scoring only the most promising clusters."""
     tables, folder = Tables(spark, sf_dir), work_folder(spark)
     vectors = theme_vectors_of(tables, index_of(tables, folder).vocabulary)
-    clustering = store_clusters(tables.read("track_tags"), folder, max_passes=0)
+    clustering = store_clusters(tables.read("track_tags"), folder)
     found = search_clusters(vectors, GROUP, clustering)
     return found.select(*GROUP, "position", "track_id", "score", "n_scored")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lyrictide.operators import charts, feed_reports, sketches, word_trends
 from lyrictide.operators.index import Index
 from lyrictide.operators.messages import messages_of, route_themes
-from lyrictide.operators.scoring import all_scores, top_tracks
+from lyrictide.operators.scoring import top_tracks
 from lyrictide.operators.suggestions import GROUP, theme_counts
 from lyrictide.operators.terms import count_terms
 from lyrictide.operators.vocabulary import stop_stems
@@ -97,7 +97,7 @@ def approx_score_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     index = index_of(tables)
     vectors = theme_vectors_of(tables, index.vocabulary)
-    return sketches.score_spread(all_scores(vectors, GROUP, index.tracks), GROUP)
+    return sketches.score_quantiles(vectors, GROUP, index.tracks)
 
 
 def _messages(tables: Tables) -> DataFrame:

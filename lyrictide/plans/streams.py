@@ -5,12 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lyrictide.jobs.archive import store_profiles
 from lyrictide.jobs.indexing import build_index
-from lyrictide.jobs.subgroups import store_clusters
+from lyrictide.jobs.subgroups import organise_index, store_clusters
 from lyrictide.operators.clustering import centre_similarities
 from lyrictide.operators.subgroups import SUBGROUP
 from lyrictide.operators.suggestions import track_rows
-from lyrictide.plans.common import index_folder_of, vocabulary_of
+from lyrictide.plans.common import index_folder_of, index_of, vocabulary_of
 from lyrictide.runtime import work_folder
 from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import ResultStore
@@ -19,8 +20,11 @@ from lyrictide.sources.topics import FolderTopic
 from lyrictide.streaming import broker, event_time, monitoring, personal, running_idf, upserts
 from lyrictide.streaming.application import run_application
 from lyrictide.streaming.cluster_upkeep import read_kept_clusters, start_cluster_upkeep
-from lyrictide.streaming.suggestions import start_suggestions
-from lyrictide.streaming.windows import end_feed
+from lyrictide.streaming.suggestions import (
+    pruned_table,
+    start_pruned_suggestions,
+    start_suggestions,
+)
 
 SLIDE_SECONDS = 60
 
@@ -32,7 +36,7 @@ def stream_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_current_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The serving table after the last batch: its words, and each theme's newest tracks."""
-    current = _suggest(Tables(spark, sf_dir)).current.read()
+    current = _suggest(Tables(spark, sf_dir)).read_current()
     return current.select("theme", "kind", "entry", "batch_id", "rank", "label", "artist", "score")
 
 
@@ -43,11 +47,31 @@ def stream_sliding_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tracks.select(window_start, "theme", "track_id", "rank", "score")
 
 
+def stream_pruned_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten tracks per batch and theme of the stream, from only the promising stored clusters."""
+    tables, folder = Tables(spark, sf_dir), work_folder(spark)
+    index_folder = index_folder_of(tables)
+    organise_index(tables.read("track_tags"), index_folder)
+    start_pruned_suggestions(tables.stream("feed_records"), index_folder, folder).awaitTermination()
+    return pruned_table(spark, folder).read()
+
+
+def stream_blended_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's ten tracks after every batch, by their mix of stored profile and feed."""
+    tables, stored, folder = Tables(spark, sf_dir), work_folder(spark), work_folder(spark)
+    listeners, contacts = tables.read("listeners"), tables.read("user_contacts")
+    vocabulary = index_of(tables, stored).vocabulary
+    store_profiles(tables.read("feed_records"), listeners, contacts, vocabulary, stored)
+    feed = tables.stream("feed_records")
+    personal.start_blended_suggestions(feed, stored, stored, listeners, folder).awaitTermination()
+    return personal.blended_table(spark, folder).read()
+
+
 def topic_to_theme_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five pages that a visitor can see once the whole service has consumed the topic."""
     tables = Tables(spark, sf_dir)
     inputs, records = IndexInputs.from_tables(tables), tables.stream("topic_records")
-    return run_application(inputs, records, work_folder(spark), feed_has_ended=True)
+    return run_application(inputs, records, work_folder(spark))
 
 
 def publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +107,7 @@ def stream_theme_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_event_time_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each theme's top words by the time of writing, without messages delayed over ten minutes."""
     tables = Tables(spark, sf_dir)
-    feed, folder = _finished_feed(tables)
+    feed, folder = tables.stream("feed_records"), work_folder(spark)
     for query in event_time.start_event_time_words(feed, vocabulary_of(tables), folder):
         query.awaitTermination()
     return event_time.read_event_time_words(spark, folder)
@@ -92,7 +116,7 @@ def stream_event_time_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_running_query_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batch's terms, weighted by how few of the earlier batches held them."""
     tables = Tables(spark, sf_dir)
-    feed, folder = _finished_feed(tables)
+    feed, folder = tables.stream("feed_records"), work_folder(spark)
     running_idf.start_running_idf(feed, vocabulary_of(tables), folder).awaitTermination()
     return running_idf.read_running_weights(spark, folder)
 
@@ -156,18 +180,8 @@ def stream_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return centre_similarities(read_kept_clusters(spark, folder), SUBGROUP)
 
 
-def _finished_feed(tables: Tables) -> tuple[DataFrame, str]:
-    """Return the recorded feed as a stream, and a job folder that knows that no more will come.
-
-    The stream has no rate limit, so it has read all of the recording when it learns of the end.
-    """
-    folder = work_folder(tables.spark)
-    end_feed(tables.spark, folder)
-    return tables.stream("feed_records"), folder
-
-
 def _suggest(tables: Tables, slide_seconds: int | None = None) -> ResultStore:
-    feed, folder = _finished_feed(tables)
+    feed, folder = tables.stream("feed_records"), work_folder(tables.spark)
     query = start_suggestions(feed, index_folder_of(tables), folder, slide_seconds=slide_seconds)
     query.awaitTermination()
     return ResultStore(tables.spark, folder)

@@ -1,7 +1,9 @@
 """Looking at folders through Hadoop's file system, so that any storage Spark reads will do."""
 
 import re
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +34,22 @@ def resolve(spark: SparkSession, location: str):
     """Return the Hadoop file system of ``location`` and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text as a file of its own."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, True)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """Return the text of ``write_note``; empty if the file is missing or being replaced."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    try:
+        with closing(file_system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+    except Py4JJavaError:
+        return ""

@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lyrictide.operators.index import Index
+from lyrictide.operators.index import Index, replace_tracks
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import empty_table, is_small, shuffle_partitions
 from lyrictide.sources.folders import exists
@@ -23,6 +24,7 @@ RESULT_SCHEMA = (
     "score double, batch_id bigint"
 )
 RESULT_COLUMNS = ["batch_id", "theme", "kind", "entry", "rank", "label", "artist", "score"]
+MAX_PATCH_SHARE = 0.1
 
 
 def text_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -35,6 +37,7 @@ class IndexStore:
 
     A version of ``tracks`` belongs to the same version of ``vocabulary`` and is written after it.
     A loaded index therefore always fits together, and stays valid while the next one is built.
+    Later changes to a version are kept beside it as a patch, until they are worth a rewrite.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,11 +53,30 @@ class IndexStore:
 
     def load(self, max_tracks: int | None = None) -> Index:
         """Return the newest complete index, cut to the ``max_tracks`` lowest ids if given."""
-        version = [self.tracks.newest_version()]
-        vocabulary = Vocabulary.of(self.vocabulary.read_versions(version))
-        index = Index(vocabulary, self.tracks.read_versions(version))
+        version = self.tracks.newest_version()
+        vocabulary = Vocabulary.of(self.vocabulary.read_versions([version]))
+        index = Index(vocabulary, self._patched(version))
         return index if max_tracks is None else index.capped(max_tracks)
 
+    def load_tracks(self) -> DataFrame:
+        """Return only the tracks of the newest complete index."""
+        return self._patched(self.tracks.newest_version())
+
+    def upsert(self, changed_ids: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """Put ``new_rows`` in the place of the tracks ``changed_ids``, and return all tracks.
+
+        Only the patch is written, unless it has grown beyond ``MAX_PATCH_SHARE`` of the index.
+        """
+        version = self.tracks.newest_version()
+        patches = self._patches(version)
+        # A track that was removed stays in the patch as a row without a vector.
+        changes = changed_ids.join(new_rows, "track_id", "left")
+        patch = patches.write(replace_tracks(patches.read(), changed_ids, changes))
+        tracks = self._patched(version)
+        if patch.count() <= MAX_PATCH_SHARE * self.tracks.read_versions([version]).count():
+            return tracks
+        return self.save(self.vocabulary.read_versions([version]), lambda _: tracks).tracks
+
     def save(self, header: DataFrame, weigh: Callable[[Vocabulary], DataFrame]) -> Index:
         """Store a new version: the ``header``, then the tracks that ``weigh`` makes from it."""
         version = self.vocabulary.next_version()
@@ -69,6 +91,16 @@ class IndexStore:
         """Return the table of that model's results on the held-out tracks."""
         return self._table(f"{label}_accuracy", "n_test bigint, n_right bigint, accuracy double")
 
+    def _patches(self, version: int) -> VersionedTable:
+        return self._table(f"patches/{version}", TRACK_SCHEMA)
+
+    def _patched(self, version: int) -> DataFrame:
+        tracks, patches = self.tracks.read_versions([version]), self._patches(version)
+        if not (newest := patches.newest()):
+            return tracks
+        patch = patches.read_versions(newest)
+        return replace_tracks(tracks, patch.select("track_id"), patch.dropna(subset="norm"))
+
     def _table(self, name: str, schema: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
 
@@ -79,7 +111,7 @@ class ResultStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.batches_folder = f"{folder}/batches"
-        self.current = VersionedTable(spark, f"{folder}/current", RESULT_SCHEMA)
+        self._current = VersionedTable(spark, f"{folder}/current", RESULT_SCHEMA)
 
     def write_batches(self, results: DataFrame, covered: DataFrame | None = None) -> None:
         """Replace the batches that ``results`` has rows for or ``covered`` lists, and no others."""
@@ -102,6 +134,22 @@ class ResultStore:
         stored = self.spark.read.schema(RESULT_SCHEMA).parquet(self.batches_folder)
         return stored.dropna(subset="kind").select(*RESULT_COLUMNS)
 
+    def write_current(self, current: DataFrame, last_batch_id: int, version: int) -> None:
+        """Store a version of the serving table, with a row that readers skip for its last batch."""
+        clock = self.spark.range(last_batch_id, last_batch_id + 1, numPartitions=1).toDF("batch_id")
+        self._current.write(current.unionByName(clock, allowMissingColumns=True), version)
+
+    def read_current(self, before: int | None = None) -> DataFrame:
+        """Return the serving table, or its newest version below ``before``."""
+        return self._current.read(before).dropna(subset="kind")
+
+    def served_batch_id(self, before: int | None = None) -> int | None:
+        """Return the newest batch that the serving table knows, even if that had no results."""
+        version = self._current.newest(before)
+        if not version:
+            return None
+        return self._current.read_versions(version).agg(F.max("batch_id")).first()[0]
+
 
 def statistics_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Return the table of the archive's background statistics."""
@@ -115,6 +163,30 @@ def profile_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/profiles", schema)
 
 
+def recent_profile_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """Return the table of the listeners' fading word counts, which take the place of the others."""
+    schema = "user_id bigint, term string, recent_tf double, weight double"
+    return VersionedTable(spark, f"{folder}/profiles", schema)
+
+
+def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the term weights of the newest profiles in a folder, of either kind."""
+    schema = "user_id bigint, term string, weight double"
+    return VersionedTable(spark, f"{folder}/profiles", schema).load()
+
+
+def backtest_tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable]:
+    """Return the tables of a backtest's outcomes per listener and of their means."""
+    outcomes = (
+        "user_id bigint, profile_percent int, n_tracks bigint, n_hits bigint, mean_match double"
+    )
+    means = "profile_percent int, n_listeners bigint, mean_hits double, mean_match double"
+    return (
+        VersionedTable(spark, f"{folder}/backtest", outcomes),
+        VersionedTable(spark, f"{folder}/backtest_means", means),
+    )
+
+
 def personal_tracks_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Return the table of the tracks that are suggested to each listener."""
     schema = "user_id bigint, track_id string, rank int, artist string, title string, score double"

@@ -10,6 +10,7 @@ from lyrictide.functions.lines import content
 from lyrictide.runtime import broadcast_if_small, checkpointed
 
 SPLIT = ["file_no", "path", "split_start"]
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -17,11 +18,15 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     ``file_no`` is the position in ``paths``; the files of a folder are taken in order of their
     names. Lines end at a line feed and keep a carriage return before it. Files are read split by
-    split and the lines are never shuffled: only one row per split is put in order.
+    split, once to count their lines and again whenever the result is used. The lines are neither
+    copied nor shuffled: only one row per split is put in order.
     """
+    # Every scan must cut the files alike, also after executors have come or gone.
+    if spark.conf.get(MIN_SPLITS, None) is None:
+        spark.conf.set(MIN_SPLITS, spark.sparkContext.defaultParallelism)
     paths = [paths] if isinstance(paths, str) else paths
     scans = [_scan(spark, path, file_no) for file_no, path in enumerate(paths, start=1)]
-    lines = checkpointed(reduce(DataFrame.unionByName, scans))
+    lines = reduce(DataFrame.unionByName, scans)
 
     lines_so_far = F.sum("n_lines").over(Window.orderBy(*SPLIT))
     splits = checkpointed(

@@ -46,6 +46,7 @@ class KafkaTopic:
     brokers: str
     name: str = LIVE_TOPIC
     starting_offsets: str = "latest"
+    records_per_trigger: int = 10_000_000
 
     def source_options(self) -> dict[str, str]:
         """Return the options that subscribe to the topic."""
@@ -53,6 +54,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(self.records_per_trigger),
         }
 
     def sink_options(self) -> dict[str, str]:

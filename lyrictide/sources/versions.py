@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lyrictide.runtime import broadcast_if_small, empty_table
-from lyrictide.sources.folders import matching_paths
+from lyrictide.sources.folders import exists, matching_paths, read_note, write_note
 
 WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -35,16 +35,33 @@ class VersionedTable:
         found = sorted(int(marker.split("/")[-2][1:]) for marker in markers)
         return [version for version in found if before is None or version < before]
 
+    def is_complete(self, version: int) -> bool:
+        """Tell whether a version has been written in full."""
+        return exists(self.spark, f"{self.path(version)}/_SUCCESS")
+
+    def newest(self, before: int | None = None) -> list[int]:
+        """Return the newest version, or the newest below ``before``, as a list of one or none.
+
+        Each write first notes its number. The history is listed only if that doesn't lead to a
+        complete version, as during a write or after a crash.
+        """
+        highest = self._highest_begun()
+        if highest is not None:
+            guess = highest if before is None else min(highest, before - 1)
+            if self.is_complete(guess):
+                return [guess]
+        return self.versions(before)[-1:]
+
     def newest_version(self) -> int:
         """Return the current version, and fail if the table was never written."""
-        versions = self.versions()
-        if not versions:
+        newest = self.newest()
+        if not newest:
             raise FileNotFoundError(f"Nothing is stored in {self.folder}.")
-        return versions[-1]
+        return newest[0]
 
     def next_version(self) -> int:
         """Return the number that the next write gets."""
-        return max(self.versions(), default=-1) + 1
+        return max(self.newest(), default=-1) + 1
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """Return the rows of the given versions together."""
@@ -55,11 +72,7 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the newest version, or the newest below ``before``; no rows if there is none."""
-        return self.read_versions(self.versions(before)[-1:])
-
-    def read_all(self) -> DataFrame:
-        """Return all versions together, for a table whose versions each hold only new rows."""
-        return self.read_versions(self.versions())
+        return self.read_versions(self.newest(before))
 
     def load(self) -> DataFrame:
         """Return the newest version of a table that has to exist."""
@@ -75,9 +88,11 @@ class VersionedTable:
         """
         version = self.next_version() if version is None else version
         rows = rows.select(*self.schema.names)
-        if matching_paths(self.spark, self.path(version), "_SUCCESS"):
+        if self.is_complete(version):
             rows.write.format("noop").mode("append").save()
         else:
+            highest = max(version, self._highest_begun() or max(self.newest(), default=0))
+            write_note(self.spark, f"{self.folder}/_highest", str(highest))
             writer = rows.write.format(self.file_format).option(WRITE_MARKER, "true")
             writer.mode("overwrite").partitionBy(*partition_by).save(self.path(version))
         return self.read_versions([version])
@@ -86,6 +101,10 @@ class VersionedTable:
         """Return the folders that a reader who starts now doesn't need."""
         return [self.path(version) for version in self.versions()[:-1]]
 
+    def _highest_begun(self) -> int | None:
+        note = read_note(self.spark, f"{self.folder}/_highest")
+        return int(note) if note else None
+
 
 class MergedTable:
     """A keyed table that a stream upserts into, without rewriting it in every micro-batch.
@@ -137,6 +156,6 @@ class MergedTable:
         return self.base.read_versions(base).unionByName(self.changes.read_versions(changes))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        base = self.base.versions(before)[-1:]
-        folded = max(base, default=-1)
-        return base, [epoch for epoch in self.changes.versions(before) if epoch > folded]
+        base, last = self.base.newest(before), self.changes.newest(before)
+        unfolded = range(max(base, default=-1) + 1, max(last, default=-1) + 1)
+        return base, [epoch for epoch in unfolded if self.changes.is_complete(epoch)]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lyrictide.defaults import LIVE_TOPIC
 from lyrictide.jobs.indexing import build_index
@@ -11,7 +12,6 @@ from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import ResultStore
 from lyrictide.sources.topics import ADDRESS, as_feed
 from lyrictide.streaming.suggestions import start_suggestions
-from lyrictide.streaming.windows import end_feed
 
 
 def run_application(
@@ -20,31 +20,34 @@ def run_application(
     folder: str,
     topic_name: str = LIVE_TOPIC,
     settings: Settings = Settings(),
-    grace_seconds: int = 300,
-    feed_has_ended: bool = False,
 ) -> DataFrame:
     """Build the index, catch up with a stream of broker records and return the theme pages.
 
-    Calling it again with the same ``folder`` goes on where it stopped. The newest batches stay
-    open for more records, unless ``feed_has_ended``.
+    Calling it again with the same ``folder`` goes on where it stopped.
     """
-    spark = records.sparkSession
     index_folder, output_folder = f"{folder}/index", f"{folder}/results"
-    feed = as_feed(records.where(F.col("topic") == topic_name))
-
-    def catch_up() -> None:
-        start_suggestions(
-            feed,
-            index_folder,
-            output_folder,
-            settings,
-            grace_seconds=grace_seconds,
-            delivery_key=ADDRESS,
-        ).awaitTermination()
-
     build_index(inputs, index_folder)
-    catch_up()
-    if feed_has_ended:
-        end_feed(spark, output_folder)
-        catch_up()
-    return theme_pages(ResultStore(spark, output_folder).current.read(), settings)
+    score_topic(records, index_folder, output_folder, topic_name, settings).awaitTermination()
+    return theme_pages(ResultStore(records.sparkSession, output_folder).read_current(), settings)
+
+
+def score_topic(
+    records: DataFrame,
+    index_folder: str,
+    output_folder: str,
+    topic_name: str = LIVE_TOPIC,
+    settings: Settings = Settings(),
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    """Keep the suggestions for one topic of broker records, each counted once however late.
+
+    Nothing waits for a lagging partition. Its records correct the batches that they belong to.
+    """
+    return start_suggestions(
+        as_feed(records.where(F.col("topic") == topic_name)),
+        index_folder,
+        output_folder,
+        settings,
+        delivery_key=ADDRESS,
+        trigger_seconds=trigger_seconds,
+    )

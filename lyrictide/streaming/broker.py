@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lyrictide.defaults import BATCH_SECONDS, LIVE_TOPIC, SERVICE_AREA, BoundingBox
 from lyrictide.functions.payloads import may_have_point, needs_repair
 from lyrictide.operators.messages import decode, with_batch, within_area
+from lyrictide.sources.batches import BatchLog
 from lyrictide.sources.text_files import stream_recordings
 from lyrictide.sources.topics import ADDRESS, Topic, as_feed
 from lyrictide.streaming.runner import start
+from lyrictide.streaming.windows import log_first_deliveries
 
 CONSUMED_SCHEMA = (
     "partition_no int, record_offset bigint, batch_id bigint, repaired boolean, status string, "
@@ -58,25 +59,27 @@ def start_consumer(
     output_folder: str,
     topic_name: str = LIVE_TOPIC,
     batch_seconds: int = BATCH_SECONDS,
-    horizon_seconds: int | None = None,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
     """Store each record of one topic once, repaired and decoded, in whatever order they come.
 
-    Every address is remembered, unless ``horizon_seconds`` says how far behind the newest record a
-    delivery can lie. An endless run should set it, to bound the state.
+    The stored records of a batch tell which of its addresses were seen, so there is no other state.
     """
     feed = records.where(F.col("topic") == topic_name)
     feed = as_feed(feed.withColumn("repaired", needs_repair(F.col("payload"))))
-    if horizon_seconds is not None:
-        feed = feed.withWatermark("arrived_at", f"{horizon_seconds} seconds")
-    once_each = feed.dropDuplicates([*ADDRESS, "arrived_at"])
-    decoded = decode(with_batch(once_each, batch_seconds))
-    columns = StructType.fromDDL(CONSUMED_SCHEMA).names
-    writer = decoded.select(*columns).writeStream.format("parquet")
-    return start(writer.option("path", f"{output_folder}/records"), output_folder, trigger_seconds)
+    decoded = decode(with_batch(feed, batch_seconds)).drop("payload", "record_key")
+    log = _record_log(records.sparkSession, output_folder)
+
+    def handle(arrivals: DataFrame, epoch: int) -> None:
+        log_first_deliveries(arrivals, ADDRESS, log, epoch)
+
+    return start(decoded.writeStream.foreachBatch(handle), output_folder, trigger_seconds)
 
 
 def read_consumed(spark: SparkSession, output_folder: str) -> DataFrame:
     """Return the records that ``start_consumer`` has stored."""
-    return spark.read.schema(CONSUMED_SCHEMA).parquet(f"{output_folder}/records")
+    return _record_log(spark, output_folder).read().drop("epoch")
+
+
+def _record_log(spark: SparkSession, output_folder: str) -> BatchLog:
+    return BatchLog(spark, f"{output_folder}/records", CONSUMED_SCHEMA)

@@ -9,12 +9,12 @@ from lyrictide.functions.payloads import utc_time
 from lyrictide.operators.messages import decode
 from lyrictide.operators.suggestions import GROUP, Settings, top_words
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.sources.versions import VersionedTable
+from lyrictide.sources.batches import BatchTable
 from lyrictide.streaming.runner import start
-from lyrictide.streaming.windows import on_closed_windows, window_counts, with_heartbeats
+from lyrictide.streaming.windows import Update, on_touched_windows
 
 WORDS_SCHEMA = (
-    "window_id bigint, theme string, term string, rank int, display string, tf bigint, "
+    "batch_id bigint, theme string, term string, rank int, display string, tf bigint, "
     "weight double"
 )
 SET_ASIDE_SCHEMA = "arrived_at timestamp, payload string, reason string"
@@ -30,27 +30,21 @@ def start_event_time_words(
 ) -> list[StreamingQuery]:
     """Start one query for the words and one for the messages that are set aside.
 
-    A message is judged against its own arrival, never against the watermark, so what is set aside
-    doesn't depend on how the stream is cut.
+    A message is judged against its own arrival, so what is set aside doesn't depend on how the
+    stream is cut.
     """
     table = _words_table(feed.sparkSession, output_folder)
 
-    def publish(counts: DataFrame, last_window_id: int) -> None:
-        words = top_words(counts, GROUP, vocabulary, settings.top_k)
-        table.write(words.withColumnRenamed("batch_id", "window_id"), last_window_id)
+    def publish(update: Update) -> None:
+        table.replace(top_words(update.counts, GROUP, vocabulary, settings.top_k))
 
     counts_in = F.col("reason").isNull()
-    timed = _with_reason(with_heartbeats(feed, output_folder), max_delay_seconds).select(
-        F.when(counts_in, F.col("written_at")).otherwise(F.col("arrived_at")).alias("event_time"),
-        F.when(counts_in, F.col("text")).alias("text"),
-    )
-    # One message may be early by the whole limit, and the next one late by as much.
-    timed = timed.withWatermark("event_time", f"{2 * max_delay_seconds} seconds")
-    words = on_closed_windows(window_counts(timed, "event_time", vocabulary, settings), publish)
+    messages = _with_reason(feed, max_delay_seconds).where(F.col("text").isNotNull())
+    timed = messages.where(counts_in).select(F.col("written_at").alias("arrived_at"), "text")
+    words = on_touched_windows(timed, vocabulary, output_folder, publish, settings)
 
     set_aside = (
-        _with_reason(feed, max_delay_seconds)
-        .where(F.col("text").isNotNull() & ~counts_in)
+        messages.where(~counts_in)
         .select("arrived_at", "payload", "reason")
         .writeStream.format("parquet")
         .option("path", f"{output_folder}/set_aside/messages")
@@ -62,8 +56,8 @@ def start_event_time_words(
 
 
 def read_event_time_words(spark: SparkSession, output_folder: str) -> DataFrame:
-    """Return the top words of every closed window."""
-    return _words_table(spark, output_folder).read_all()
+    """Return the top words of every window."""
+    return _words_table(spark, output_folder).read().withColumnRenamed("batch_id", "window_id")
 
 
 def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -82,5 +76,5 @@ def _with_reason(feed: DataFrame, max_delay_seconds: int) -> DataFrame:
     return dated.withColumn("reason", reason)
 
 
-def _words_table(spark: SparkSession, output_folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_folder}/words", WORDS_SCHEMA)
+def _words_table(spark: SparkSession, output_folder: str) -> BatchTable:
+    return BatchTable(spark, f"{output_folder}/words", WORDS_SCHEMA)

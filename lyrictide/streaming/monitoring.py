@@ -1,13 +1,8 @@
-"""Counters per batch that stay open, so that a record counts however late it comes.
-
-The running totals are a streaming aggregation. Each micro-batch upserts the ones that changed, and
-since totals only grow, the highest stored value of a counter is its current one.
-"""
+"""Counters per batch that stay open, so that a record counts however late it comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lyrictide.defaults import BATCH_SECONDS
 from lyrictide.functions.clock import seconds_between
@@ -15,12 +10,13 @@ from lyrictide.functions.payloads import utc_time
 from lyrictide.operators.messages import STATUSES, decode, messages_of, route_themes, with_batch
 from lyrictide.operators.pages import route_requests
 from lyrictide.operators.suggestions import GROUP, Settings
+from lyrictide.runtime import checkpointed
+from lyrictide.sources.batches import BatchLog, BatchTable, batch_ids_of
 from lyrictide.sources.versions import MergedTable
 from lyrictide.streaming.runner import start
 
 STATUS_COUNTERS = dict(zip(("n_messages", "n_textless", "n_malformed", "n_blank"), STATUSES))
 HEALTH_COUNTERS = ("n_records", *STATUS_COUNTERS, "n_late")
-DEMAND_COUNTERS = ("n_requests", "n_users", "n_messages")
 
 
 def start_feed_health(
@@ -64,23 +60,29 @@ def start_theme_demand(
 ) -> StreamingQuery:
     """Count the requests, requesting users and messages of each batch and theme.
 
-    Both streams become events of one aggregation, so neither has to be buffered for a join.
+    Each micro-batch stores its distinct requests and its numbers of messages by batch, and only the
+    batches that it touched are counted again. Neither stream is buffered for a join.
     """
-    asked = route_requests(requests, settings)
-    messages = messages_of(feed, batch_seconds=settings.batch_seconds)
-
-    def events(rows: DataFrame, counter: str) -> DataFrame:
-        return rows.select(*GROUP, F.lit(counter).alias("counter"))
+    spark, event = feed.sparkSession, [*GROUP, "request_id", "user_id"]
+    schema = "batch_id bigint, theme string, request_id bigint, user_id bigint, n_messages bigint"
+    log = BatchLog(spark, f"{output_folder}/events", schema)
+
+    def handle(events: DataFrame, epoch: int) -> None:
+        n_messages = F.count_if(F.col("request_id").isNull()).alias("n_messages")
+        arrived = checkpointed(events.groupBy(*event).agg(n_messages))
+        known = log.before(epoch, batch_ids_of(arrived)).union(arrived)
+        log.add(arrived, epoch)
+        totals = known.groupBy(*GROUP).agg(
+            F.count_distinct("request_id").alias("n_requests"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum("n_messages").alias("n_messages"),
+        )
+        _demand_table(spark, output_folder).replace(totals)
 
-    totals = (
-        events(asked.select(*GROUP, "request_id").dropDuplicates(["request_id"]), "n_requests")
-        .union(events(asked.select(*GROUP, "user_id").dropna().dropDuplicates(), "n_users"))
-        .union(events(route_themes(messages, settings.theme_words), "n_messages"))
-        .groupBy(*GROUP)
-        .agg(*[F.count_if(F.col("counter") == name).alias(name) for name in DEMAND_COUNTERS])
-    )
-    table = _demand_table(feed.sparkSession, output_folder)
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.merge)
+    asked = route_requests(requests, settings).select(*event)
+    messages = messages_of(feed, batch_seconds=settings.batch_seconds)
+    routed = route_themes(messages, settings.theme_words).select(*GROUP)
+    writer = asked.unionByName(routed, allowMissingColumns=True).writeStream.foreachBatch(handle)
     return start(writer, output_folder, trigger_seconds)
 
 
@@ -90,20 +92,14 @@ def read_theme_demand(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def _health_table(spark: SparkSession, folder: str) -> MergedTable:
-    return _counter_table(spark, f"{folder}/health", "batch_id bigint", HEALTH_COUNTERS)
-
-
-def _demand_table(spark: SparkSession, folder: str) -> MergedTable:
-    key_schema = "batch_id bigint, theme string"
-    return _counter_table(spark, f"{folder}/demand", key_schema, DEMAND_COUNTERS)
+    def highest(rows: DataFrame) -> DataFrame:
+        # Running totals only grow, so the highest stored value of a counter is its current one.
+        return rows.groupBy("batch_id").agg(*[F.max(name).alias(name) for name in HEALTH_COUNTERS])
 
+    schema = ", ".join(f"{name} bigint" for name in ("batch_id", *HEALTH_COUNTERS))
+    return MergedTable(spark, f"{folder}/health", schema, highest)
 
-def _counter_table(
-    spark: SparkSession, folder: str, key_schema: str, counters: tuple[str, ...]
-) -> MergedTable:
-    def highest(rows: DataFrame) -> DataFrame:
-        keys = StructType.fromDDL(key_schema).names
-        return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in counters])
 
-    schema = ", ".join([key_schema, *[f"{name} bigint" for name in counters]])
-    return MergedTable(spark, folder, schema, highest)
+def _demand_table(spark: SparkSession, folder: str) -> BatchTable:
+    schema = "batch_id bigint, theme string, n_requests bigint, n_users bigint, n_messages bigint"
+    return BatchTable(spark, f"{folder}/demand", schema)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lyrictide.functions.weights import smoothed_inverse_frequency
-from lyrictide.operators.messages import decode
 from lyrictide.operators.suggestions import Settings
 from lyrictide.operators.vectors import with_weights
 from lyrictide.operators.vocabulary import Vocabulary
+from lyrictide.runtime import checkpointed
+from lyrictide.sources.batches import BatchTable
 from lyrictide.sources.versions import VersionedTable
 from lyrictide.streaming.runner import start
-from lyrictide.streaming.windows import on_closed_windows, window_counts, with_heartbeats
+from lyrictide.streaming.windows import Update, count_log, on_touched_windows, summed
 
-FREQUENCY_SCHEMA = "term string, batch_freq bigint, n_batches bigint"
+FREQUENCY_SCHEMA = "term string, batch_freq bigint, n_batches bigint, last_batch_id bigint"
 WEIGHT_SCHEMA = (
     "batch_id bigint, term string, n_earlier bigint, batch_freq bigint, idf double, weight double"
 )
@@ -26,24 +27,36 @@ def start_running_idf(
     vocabulary: Vocabulary,
     output_folder: str,
     settings: Settings = Settings(),
-    grace_seconds: int = 0,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Weigh each closed batch's terms by the earlier batches, then add it to their frequencies."""
+    """Weigh each batch's terms by the earlier batches, and carry their frequencies forward.
+
+    When more records come for a batch, it and all later ones are taken out of the frequencies and
+    weighed again. In an ordered feed that is only the newest batch.
+    """
     spark = feed.sparkSession
     frequencies = VersionedTable(spark, f"{output_folder}/frequencies", FREQUENCY_SCHEMA)
-    weights = _weight_table(spark, output_folder)
+    log, weights = count_log(spark, output_folder), _weight_table(spark, output_folder)
+
+    def counts_before(epoch: int, batch_ids: list[int]) -> DataFrame:
+        return checkpointed(vocabulary.named(summed(log.before(epoch, batch_ids), vocabulary)))
 
-    def publish(counts: DataFrame, last_batch_id: int) -> None:
-        counts = vocabulary.named(counts)
-        carried = frequencies.read(before=last_batch_id)
-        weights.write(weigh_against_earlier(counts, carried), last_batch_id)
-        frequencies.write(add_batches(counts, carried), last_batch_id)
+    def publish(update: Update) -> None:
+        epoch, batch_ids, _ = update
+        carried = frequencies.read(before=epoch)
+        last_batch_id = carried.agg(F.max("last_batch_id")).first()[0]
+        if last_batch_id is not None and batch_ids[0] <= last_batch_id:
+            if batch_ids[0] < last_batch_id:
+                batch_ids = sorted({*batch_ids, *(b for b in log.batch_ids() if b > batch_ids[0])})
+            carried = checkpointed(add_batches(counts_before(epoch, batch_ids), carried, -1))
+        counts = counts_before(epoch + 1, batch_ids)
+        weights.replace(weigh_against_earlier(counts, carried))
+        newest = F.lit(batch_ids[-1]).cast("bigint")
+        frequencies.write(add_batches(counts, carried).withColumn("last_batch_id", newest), epoch)
 
-    records = with_heartbeats(feed, output_folder)
-    decoded = decode(records.withWatermark("arrived_at", f"{grace_seconds} seconds"))
-    counts = window_counts(decoded, "arrived_at", vocabulary, replace(settings, theme_words=()))
-    return start(on_closed_windows(counts, publish), output_folder, trigger_seconds)
+    general = replace(settings, theme_words=())
+    writer = on_touched_windows(feed, vocabulary, output_folder, publish, general)
+    return start(writer, output_folder, trigger_seconds)
 
 
 def weigh_against_earlier(counts: DataFrame, carried: DataFrame) -> DataFrame:
@@ -61,26 +74,26 @@ def weigh_against_earlier(counts: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def add_batches(counts: DataFrame, carried: DataFrame) -> DataFrame:
-    """Return the ``carried`` frequencies with the batches of ``counts`` added."""
+def add_batches(counts: DataFrame, carried: DataFrame, sign: int = 1) -> DataFrame:
+    """Return the ``carried`` frequencies with the batches of ``counts`` added, or taken back."""
     n_new = counts.agg(F.count_distinct("batch_id")).scalar()
     return (
-        counts.select("term", F.lit(1).alias("batch_freq"))
+        counts.select("term", F.lit(sign).alias("batch_freq"))
         .union(carried.select("term", "batch_freq"))
         .groupBy("term")
         .agg(F.sum("batch_freq").alias("batch_freq"))
-        .withColumn("n_batches", _n_batches(carried) + n_new)
+        .withColumn("n_batches", _n_batches(carried) + sign * n_new)
     )
 
 
 def read_running_weights(spark: SparkSession, output_folder: str) -> DataFrame:
-    """Return the weighted terms of every closed batch."""
-    return _weight_table(spark, output_folder).read_all()
+    """Return the weighted terms of every batch."""
+    return _weight_table(spark, output_folder).read()
 
 
 def _n_batches(frequencies: DataFrame):
     return F.coalesce(frequencies.agg(F.max("n_batches")).scalar(), F.lit(0))
 
 
-def _weight_table(spark: SparkSession, output_folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_folder}/weights", WEIGHT_SCHEMA)
+def _weight_table(spark: SparkSession, output_folder: str) -> BatchTable:
+    return BatchTable(spark, f"{output_folder}/weights", WEIGHT_SCHEMA)

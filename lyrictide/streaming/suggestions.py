@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lyrictide.operators.messages import decode
+from lyrictide.jobs.subgroups import load_clusters
 from lyrictide.operators.pages import current_results
-from lyrictide.operators.suggestions import Settings, batch_results
+from lyrictide.operators.search import search_clusters
+from lyrictide.operators.suggestions import GROUP, Settings, batch_results
+from lyrictide.operators.vectors import pack_vectors
+from lyrictide.runtime import checkpointed
+from lyrictide.sources.batches import BatchTable
 from lyrictide.sources.stores import IndexStore, ResultStore, statistics_table
 from lyrictide.streaming.runner import start
-from lyrictide.streaming.windows import on_closed_windows, window_counts, with_heartbeats
+from lyrictide.streaming.windows import Update, on_touched_windows
 
 
 def start_suggestions(
@@ -21,7 +25,6 @@ def start_suggestions(
     settings: Settings = Settings(),
     *,
     slide_seconds: int | None = None,
-    grace_seconds: int = 0,
     delivery_key: Sequence[str] = (),
     statistics_folder: str | None = None,
     max_tracks: int | None = None,
@@ -29,8 +32,8 @@ def start_suggestions(
 ) -> StreamingQuery:
     """Score a stream of ``arrived_at`` and ``payload`` against the index as it is at the start.
 
-    With ``slide_seconds``, batches overlap and one starts that often. A batch waits
-    ``grace_seconds`` for records that come out of order. Records that are equal in
+    A batch is published as soon as it has records, and again whenever more of them come. With
+    ``slide_seconds``, batches overlap and one starts that often. Records that are equal in
     ``delivery_key`` count once. ``ResultStore`` reads what this writes.
     """
     spark = feed.sparkSession
@@ -38,26 +41,56 @@ def start_suggestions(
     statistics = statistics_table(spark, statistics_folder).load() if statistics_folder else None
     store = ResultStore(spark, output_folder)
 
-    def publish(counts: DataFrame, last_batch_id: int) -> None:
-        results = batch_results(counts, index, settings.top_k, statistics)
+    def publish(update: Update) -> None:
+        results = batch_results(update.counts, index, settings.top_k, statistics)
         store.write_batches(results)
-        refresh_current(store, results, last_batch_id)
+        refresh_current(store, results, update.batch_ids, update.epoch)
 
-    records = with_heartbeats(feed, output_folder)
-    records = records.withWatermark("arrived_at", f"{grace_seconds} seconds")
-    if delivery_key:
-        records = records.dropDuplicates([*delivery_key, "arrived_at"])
-    counts = window_counts(decode(records), "arrived_at", index.vocabulary, settings, slide_seconds)
-    return start(on_closed_windows(counts, publish), output_folder, trigger_seconds)
+    writer = on_touched_windows(
+        feed, index.vocabulary, output_folder, publish, settings, slide_seconds, delivery_key
+    )
+    return start(writer, output_folder, trigger_seconds)
 
 
-def refresh_current(store: ResultStore, results: DataFrame, last_batch_id: int) -> None:
-    """Bring the serving table up to ``last_batch_id``, unless it is there or further already.
+def refresh_current(
+    store: ResultStore, results: DataFrame, batch_ids: list[int], epoch: int
+) -> None:
+    """Take the new or corrected ``results`` of some batches into the serving table.
 
-    Each version of the table is numbered by its last batch and holds all themes, so readers get
-    words and tracks of the same moment.
+    Each version of the table belongs to one micro-batch and holds all themes. Readers thus get
+    words and tracks of the same moment, and a repeated micro-batch never overwrites a newer one.
     """
-    served = max(store.current.versions(), default=-1)
-    if served < last_batch_id:
-        known = results.where(F.col("batch_id") > served).unionByName(store.current.read())
-        store.current.write(current_results(known, last_batch_id), last_batch_id)
+    served = store.served_batch_id(before=epoch)
+    last_batch_id = max(batch_ids if served is None else [served, *batch_ids])
+    untouched = store.read_current(before=epoch).where(~F.col("batch_id").isin(batch_ids))
+    current = current_results(results.unionByName(untouched), last_batch_id)
+    store.write_current(current, last_batch_id, epoch)
+
+
+def start_pruned_suggestions(
+    feed: DataFrame,
+    index_folder: str,
+    output_folder: str,
+    settings: Settings = Settings(),
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    """Answer each batch and theme from the promising clusters that ``organise_index`` stored."""
+    spark = feed.sparkSession
+    vocabulary = IndexStore(spark, index_folder).load().vocabulary
+    clustering, table = load_clusters(spark, index_folder), pruned_table(spark, output_folder)
+
+    def publish(update: Update) -> None:
+        vectors = checkpointed(pack_vectors(update.counts, GROUP))
+        table.replace(search_clusters(vectors, GROUP, clustering, settings.top_k))
+
+    writer = on_touched_windows(feed, vocabulary, output_folder, publish, settings)
+    return start(writer, output_folder, trigger_seconds)
+
+
+def pruned_table(spark: SparkSession, output_folder: str) -> BatchTable:
+    """Return the table of the playlists of ``start_pruned_suggestions``."""
+    schema = (
+        "batch_id bigint, theme string, position int, track_id string, score double, "
+        "n_scored bigint"
+    )
+    return BatchTable(spark, f"{output_folder}/playlists", schema)

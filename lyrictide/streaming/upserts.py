@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lyrictide.defaults import BATCH_SECONDS
 from lyrictide.operators import catalog
 from lyrictide.operators.messages import messages_of
-from lyrictide.operators.terms import with_stems
+from lyrictide.operators.terms import message_terms
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.runtime import checkpointed
 from lyrictide.sources.versions import MergedTable, VersionedTable
@@ -71,23 +71,14 @@ def start_author_terms(
 ) -> StreamingQuery:
     """Add each message's terms to the counts of its author."""
     messages = messages_of(feed.where(F.col("user_id").isNotNull()), batch_seconds=batch_seconds)
-    # All stems come first and count as uses; the distinct ones follow and count the message.
-    listed = F.posexplode(F.concat("stems", F.array_distinct("stems"))).alias("place", "term")
-    is_use = F.col("place") < F.col("n_uses")
-    increments = (
-        with_stems(messages)
-        .select("user_id", "batch_id", F.size("stems").alias("n_uses"), listed)
-        .join(vocabulary.lookup("term"), "term")
-        .select(
-            "user_id",
-            "term",
-            is_use.cast("int").alias("tf"),
-            (~is_use).cast("int").alias("n_messages"),
-            F.col("batch_id").alias("last_batch_id"),
-        )
-    )
     table = author_terms_table(feed.sparkSession, output_folder)
-    return start(increments.writeStream.foreachBatch(table.merge), output_folder, trigger_seconds)
+
+    def handle(arrived: DataFrame, epoch: int) -> None:
+        counts = message_terms(arrived, ["user_id", "batch_id"], vocabulary)
+        increments = {"n_messages": F.lit(1), "last_batch_id": F.col("batch_id")}
+        table.merge(counts.withColumns(increments), epoch)
+
+    return start(messages.writeStream.foreachBatch(handle), output_folder, trigger_seconds)
 
 
 def catalog_frequencies_table(spark: SparkSession, output_folder: str) -> VersionedTable:

@@ -26,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the generated tables.")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(data_dir):
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,12 @@
-import time
-
 from lyrictide.cli import main
 from lyrictide.jobs.subgroups import load_clusters, load_subgroup
 from lyrictide.sources.stores import IndexStore, ResultStore, personal_tracks_table
+from lyrictide.sources.topics import FolderTopic
 from lyrictide.streaming.monitoring import read_feed_health
+from lyrictide.streaming.personal import blended_table
+from lyrictide.streaming.suggestions import pruned_table
 from tests import example
-from tests.support import message, tuples, write_tables
+from tests.support import at, frame, message, tuples, write_tables
 
 
 def run(command, *positional, **options):
@@ -31,10 +32,9 @@ def test_from_text_files_through_a_topic_to_the_pages(spark, tmp_path, capsys):
     lines = [message(text, coordinates={"coordinates": point}) for text, point in points.items()]
     (recordings / "feed.jsonl").write_text("\n".join(lines))
     run("publish-feed", recordings=recordings, topic=topic, area=[5, 45, 11, 48], output=tmp_path)
-    run("heartbeat", output=output, until=int(time.time()) + 3_600)
     run("stream", topic=topic, index=index, output=output, themes="best")
 
-    current = ResultStore(spark, str(output)).current.read().where("theme = 'best'")
+    current = ResultStore(spark, str(output)).read_current().where("theme = 'best'")
     assert tuples(current.select("label")) == [("Title C",), ("food",)]
     run("pages", output=output, themes="best")
     assert "Theme: Best" in capsys.readouterr().out
@@ -68,6 +68,18 @@ def test_an_index_is_organised_and_serves_listeners(spark, example_dir, example_
     suggested = personal_tracks_table(spark, str(tmp_path)).load()
     assert tuples(suggested.select("user_id", "track_id")) == [(7, "TRA"), (7, "TRD")]
 
+    topic = tmp_path / "topic"
+    appended = [(at(0), None, message("food").encode())]
+    frame(spark, appended, FolderTopic.SCHEMA).write.parquet(str(topic))
+    live = {"topic": topic, "index": index, "top": 1}
+    run("stream-pruned", output=tmp_path / "pruned", **live)
+    pruned = pruned_table(spark, str(tmp_path / "pruned")).read()
+    assert tuples(pruned.select("theme", "track_id")) == [("all", "TRC"), ("food", "TRC")]
+    listeners = tmp_path / "listeners.parquet"
+    run("stream-blended", profiles=tmp_path, listeners=listeners, output=tmp_path / "mixed", **live)
+    blended = blended_table(spark, str(tmp_path / "mixed")).read()
+    assert tuples(blended.select("user_id", "track_id")) == [(7, "TRC")]
+
 
 def test_a_named_query_is_saved(spark, example_dir, tmp_path):
     run("query", "track_metadata", tables=example_dir, save=tmp_path / "result")

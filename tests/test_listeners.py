@@ -1,13 +1,21 @@
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lyrictide.jobs.archive import store_backtest, store_recent_profiles
 from lyrictide.operators.custom_themes import custom_theme_tracks, match_words, widened_theme_tracks
 from lyrictide.operators.joins import salted_join
-from lyrictide.operators.listeners import listener_profiles, newest_feed_vector
-from lyrictide.operators.word_neighbours import widen_themes
-from tests.brute_force import cosine, ranked, vectors_of
+from lyrictide.operators.listeners import (
+    Audience,
+    listener_profiles,
+    newest_feed_vector,
+    profile_tracks,
+)
+from lyrictide.operators.word_neighbours import related_words, widen_themes
+from lyrictide.sources.stores import load_profiles
+from tests.brute_force import cosine, ranked, vector_frame, vectors_of
 from tests.support import FIRST_BATCH, assert_same_rows, at, frame, grouped, message, tuples
 
 MESSAGES = "seq bigint, batch_id bigint, text string"
@@ -44,7 +52,7 @@ def test_a_custom_theme_uses_the_newest_batch_whose_matches_have_terms(
     assert tuples(newest.select(batch, "term_ids")) == [(2, [1, 3])]
 
 
-def test_a_widened_theme_pools_its_words_in_the_newest_batch_that_any_reaches(spark, example_index):
+def test_a_widened_theme_counts_each_message_of_its_newest_batch_once(spark, example_index):
     texts = [(1, "xx night"), (5, "yy food"), (5, "yy zz love"), (5, "ww dancing"), (9, "zz")]
     feed = [(seq, at(240 * batch), 1, message(text)) for seq, (batch, text) in enumerate(texts)]
     lists = [("xx", "xx"), ("xx", "yy"), ("xx", "zz"), ("ww", "ww"), ("vv", "vv")]
@@ -57,7 +65,7 @@ def test_a_widened_theme_pools_its_words_in_the_newest_batch_that_any_reaches(sp
     tracks = vectors_of(example_index.tracks, "track_id")
     expected = [
         (user, FIRST_BATCH + 5, *row)
-        for user, query in {0: {0: 1.0, 3: 0.7}, 1: {1: 1.0}}.items()
+        for user, query in {0: {0: 1.0, 3: 1.0}, 1: {1: 1.0}}.items()
         for row in ranked({track: cosine(query, vector) for track, vector in tracks.items()}, 10)
     ]
     assert_same_rows(found.select("user_id", "batch_id", "track_id", "rank", "score"), expected)
@@ -118,3 +126,76 @@ def test_a_rare_word_is_widened_with_words_of_its_own_field(spark):
     for row in lists["Truffle"]:
         so_far = words[: row["position"] + 1]
         assert row["n_messages"] == sum(any(word in text for word in so_far) for text in texts)
+
+
+def test_rare_contexts_and_all_tokens_of_a_phrase_count(spark):
+    # Thousands of made-up words are commoner than the only contexts that tell anything.
+    filler = ["".join(letters) for letters in itertools.product("bcdfghjklmnpqr", repeat=3)]
+    texts = [" ".join(filler)] * 3 + ["red zebra", "pink zebra", "panthers yak", "cats yak"]
+    found = related_words(
+        frame(spark, [(seq, 0, text) for seq, text in enumerate(texts)], MESSAGES),
+        frame(spark, [("Red Panthers",)], "theme_word string"),
+        n_uses=4,
+    )
+    assert tuples(found.select("word")) == [("cats",), ("panthers",), ("pink",), ("red",)]
+
+
+def test_older_words_fade_and_the_stored_profiles_can_be_scored(spark, example_index, tmp_path):
+    posts = [(0, 1, "night"), (4, 2, "love love"), (6, 1, "love food"), (8, 1, "food")]
+    feed = [(n, at(240 * batch), who, message(text)) for n, (batch, who, text) in enumerate(posts)]
+    profiles = store_recent_profiles(
+        frame(spark, [*feed, (9, at(2_400), None, "")], "feed_records"),
+        frame(spark, [(1, None, None)], "listeners"),
+        frame(spark, [(1, 2)], "user_contacts"),
+        example_index.vocabulary,
+        str(tmp_path),
+        half_life=2,
+    )
+    assert_same_rows(profiles, [(1, "food", 0.75, 1.0), (1, "love", 0.5, 0.8)])
+    best = profile_tracks(load_profiles(spark, str(tmp_path)), example_index, k=1)
+    assert tuples(best.select("user_id", "track_id")) == [(1, "TRC")]
+
+
+def test_a_backtest_suggests_from_earlier_messages_only(spark, example_index_dir, tmp_path):
+    posts = [(0, 1, "dance"), (1, 3, "food"), (2, 1, "dancing"), (2, 2, "food"), (2, 3, "night")]
+    feed = [(n, at(240 * batch), who, message(text)) for n, (batch, who, text) in enumerate(posts)]
+    outcomes, means = store_backtest(
+        frame(spark, feed, "feed_records"),
+        frame(spark, [(user, None, None) for user in (1, 2, 4)], "listeners"),
+        frame(spark, [], "user_contacts"),
+        example_index_dir,
+        str(tmp_path),
+        percents=(0, 100),
+    )
+    dance, food = 2 / 5**0.5, 2 / 4.49**0.5
+    expected = [(1, 0, 1, 0, 0.0), (1, 100, 1, 1, dance), (2, 0, 1, 1, food), (2, 100, 0, 0, None)]
+    assert_same_rows(outcomes, expected)
+    assert_same_rows(means, [(0, 2, 0.5, food / 2), (100, 2, 0.5, dance)])
+
+
+@pytest.mark.usefixtures("either_placement")
+def test_equal_listeners_are_scored_once_and_those_of_the_feed_meet_only_its_leaders(spark):
+    draw, feed = random.Random(7), {0: 1.0, 1: 0.5}
+    tracks = {f"T{n}": {t: draw.random() for t in draw.sample(range(9), 3)} for n in range(80)}
+    weights = {user: (0.0, 0.4, 1.0)[user % 3] for user in range(90)}
+    profiles = {user: {2 + user % 2: 1.0, 0: 0.7} for user in range(60)}
+    audience = Audience(
+        frame(spark, weights.items(), "user_id bigint, profile_weight double"),
+        vector_frame(spark, profiles, "user_id bigint"),
+    )
+    assert (audience.personal.count(), audience.feed_only.count()) == (5, 4)
+
+    def blend(user, vector):
+        own = cosine(profiles[user], vector) if user in profiles else 0
+        return weights[user] * own + (1 - weights[user]) * cosine(feed, vector)
+
+    found = audience.blend(
+        vector_frame(spark, {5: feed}, "batch_id bigint"),
+        vector_frame(spark, tracks, "track_id string"),
+    )
+    expected = [
+        (user, *row)
+        for user in weights
+        for row in ranked({track: blend(user, vector) for track, vector in tracks.items()}, 10)
+    ]
+    assert_same_rows(found.select("user_id", "track_id", "rank", "score"), expected)

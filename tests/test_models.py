@@ -14,7 +14,7 @@ from lyrictide.operators.clustering import Clustering, cluster_vectors
 from lyrictide.operators.index import Index
 from lyrictide.operators.search import search_clusters
 from lyrictide.operators.similar import similar_tracks
-from lyrictide.operators.tastes import shortlisted_playlists
+from lyrictide.operators.tastes import shortlisted_playlists, shortlists
 from lyrictide.operators.vocabulary import Vocabulary
 from lyrictide.plans import models, personal
 from lyrictide.plans.sql import statement
@@ -22,7 +22,16 @@ from lyrictide.runtime import checkpointed
 from lyrictide.sources.stores import IndexStore
 from lyrictide.sources.tables import Tables
 from tests.brute_force import best_first, cosine, mean_direction, vector_frame, vectors_of
-from tests.support import assert_same_rows, frame, grouped, physical_plan, records, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    grouped,
+    physical_plan,
+    records,
+    run_sql,
+    session_settings,
+    tuples,
+)
 
 TRACK_KEYS = "track_id string, artist string, title string, tfs array<bigint>"
 
@@ -91,6 +100,15 @@ def test_passes_go_on_until_no_track_moves(spark):
         assert cluster == max(centres, key=lambda name: cosine(centres[name], vectors[track]))
 
 
+def test_pruned_suggestions_of_a_tiny_index_are_near_the_exact_ones(spark, tiny_dir):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        found = models.cluster_pruned_recommend(spark, tiny_dir)
+        exact = run_sql(statement("theme_scores"), tiny_dir)
+        recall, shares = compare_with_exact(found, exact, ["batch_id", "theme"])
+    assert recall >= 0.7
+    assert min(shares) >= 0.75
+
+
 def test_pruned_suggestions_are_near_the_exact_ones(spark, small_dir, tracks):
     found = models.cluster_pruned_recommend(spark, small_dir)
     exact = run_sql(statement("theme_scores"), small_dir)
@@ -122,7 +140,7 @@ def test_a_search_finds_every_match_of_a_query_that_has_few(spark):
 
 
 @pytest.mark.usefixtures("either_placement")
-def test_listeners_whom_the_shortlist_fails_are_searched_exactly(spark):
+def test_listeners_whom_the_shortlist_fails_are_served_by_term(spark):
     draw = random.Random(13)
 
     def drawn(terms, n_terms):
@@ -135,7 +153,7 @@ def test_listeners_whom_the_shortlist_fails_are_searched_exactly(spark):
     found = shortlisted_playlists(
         vector_frame(spark, profiles, "user_id bigint"),
         vector_frame(spark, tracks, "track_id string"),
-        max_tastes=1,
+        n_tastes=1,
     )
     lists = grouped(found.orderBy("position"), "user_id")
     for user, profile in profiles.items():
@@ -145,9 +163,12 @@ def test_listeners_whom_the_shortlist_fails_are_searched_exactly(spark):
         assert user not in unusual or listed == [track for track, _ in best]
 
 
-def test_similar_tracks_are_near_the_true_neighbours(spark, small_dir, small_index, tracks):
+@pytest.mark.parametrize("size", ["tiny", "small"])
+def test_similar_tracks_are_near_the_true_neighbours(spark, request, size):
+    folder, index = (request.getfixturevalue(f"{size}_{name}") for name in ("dir", "index"))
+    tracks = vectors_of(index.tracks, "track_id")
     place = {track: n for n, track in enumerate(tracks)}
-    units = np.zeros((len(tracks), small_index.vocabulary.width))
+    units = np.zeros((len(tracks), index.vocabulary.width))
     for track, vector in tracks.items():
         units[place[track], list(vector)] = list(vector.values())
     units /= np.linalg.norm(units, axis=1, keepdims=True)
@@ -155,7 +176,7 @@ def test_similar_tracks_are_near_the_true_neighbours(spark, small_dir, small_ind
     np.fill_diagonal(cosines, 0)
 
     found = np.zeros_like(cosines)
-    for row in records(models.approx_similar_tracks(spark, small_dir)):
+    for row in records(models.approx_similar_tracks(spark, folder)):
         assert row["position"] <= 10 and row["score"] > 0
         found[place[row["track_id"]], place[row["similar_id"]]] += row["score"]
     assert np.allclose(found[found > 0], cosines[found > 0])
@@ -163,6 +184,17 @@ def test_similar_tracks_are_near_the_true_neighbours(spark, small_dir, small_ind
     assert (found.max(axis=1) >= 0.9).sum() >= 0.95 * (cosines.max(axis=1) >= 0.9).sum()
 
 
+def test_similar_tracks_do_not_depend_on_the_sessions_settings(spark, tiny_index):
+    expected = similar_tracks(tiny_index.tracks).toArrow()
+    for n_partitions, batch_rows in (("1", "7"), ("200", "10000")):
+        settings = {
+            "spark.sql.shuffle.partitions": n_partitions,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+        }
+        with session_settings(spark, settings):
+            assert_same_rows(similar_tracks(tiny_index.tracks), expected)
+
+
 def test_copies_of_one_song_are_each_others_neighbours_by_id(spark):
     vectors = {f"T{n:03}": {1: 1.0, 2: 1.0} for n in range(200)}
     vectors |= {"Tnear": {1: 1.0}, "Talone": {9: 1.0}}
@@ -272,7 +304,7 @@ def test_topics_match_tracks_that_share_no_word_with_the_query(spark):
     index = Index(Vocabulary.of(header), tracks)
     asked = {topic: {30 * topic + t: 4.0 for t in range(3)} for topic in range(3)}
 
-    model = latent_topics.learn_topics(index, n_topics=4, n_updates=10)
+    model = latent_topics.learn_topics(index, n_topics=4)
     queries = with_counts(asked, "query int")
     found = records(latent_topics.topic_playlists(queries, ["query"], index, model))
     assert len(found) == 30
@@ -280,3 +312,20 @@ def test_topics_match_tracks_that_share_no_word_with_the_query(spark):
     assert all(word[0] == str(row["query"]) for row in found for word in row["topic_words"])
     held = {track: vector for (track, _, _), vector in vectors.items()}
     assert any(cosine(asked[row["query"]], held[row["track_id"]]) == 0 for row in found)
+
+
+def test_topics_are_learned_from_every_track(spark):
+    n_tracks = 6_000
+    tracks = spark.range(n_tracks).selectExpr("array(int(id)) AS term_ids", "array(1L) AS tfs")
+    header = spark.range(n_tracks + 1).selectExpr("int(id) AS term_id")
+    model = latent_topics.learn_topics(Index(Vocabulary.of(header), tracks), n_topics=1)
+    assert model[:-1] == pytest.approx(model[0, 0]) and model[0, 0] > 10 * model[-1, 0]
+
+
+@pytest.mark.usefixtures("either_placement")
+def test_a_shortlist_holds_the_best_tracks_and_hardly_more(spark):
+    vectors = {f"T{n:04}": {0: n / 2_000, 1: 1.0} for n in range(2_000)}
+    tastes = vector_frame(spark, {1: {0: 1.0}}, "cluster_id int")
+    listed = shortlists(tastes, vector_frame(spark, vectors, "track_id string"), 500)
+    ids = [track for track, in tuples(listed.select("track_id"))]
+    assert 500 <= len(ids) <= 510 and ids == sorted(vectors)[-len(ids) :]

@@ -5,11 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyrictide.runtime import shared_folder
+from lyrictide.sources.batches import BatchLog
+from lyrictide.sources.folders import exists
+from lyrictide.sources.scratch import Scratch
 from lyrictide.sources.tables import SCHEMAS
 from lyrictide.sources.text_files import read_lines
 from lyrictide.sources.topics import KafkaTopic, from_kafka
 from lyrictide.sources.versions import MergedTable, VersionedTable
-from tests.support import frame, session_settings, tuples
+from tests.support import frame, physical_plan, session_settings, tuples
 
 
 def test_lines_are_numbered_across_splits_files_and_folders(spark, tmp_path):
@@ -20,6 +23,8 @@ def test_lines_are_numbered_across_splits_files_and_folders(spark, tmp_path):
     (tmp_path / "more" / "a.txt.gz").write_bytes(gzip.compress(b"zipped\n\n"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = read_lines(spark, [str(tmp_path / "z.txt"), str(tmp_path / "more")])
+        assert "FileScan text" in physical_plan(lines)
+        lines = lines.toArrow()
     expected = [(1, line) for line in first] + [(2, "zipped"), (2, ""), (2, "last")]
     assert tuples(lines) == [(line_no, *line) for line_no, line in enumerate(expected, start=1)]
 
@@ -39,6 +44,25 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     assert tuples(table.write(spark.range(7, 8))) == tuples(table.read()) == [(7,)]
 
 
+def test_the_newest_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(3):
+        table.write(spark.range(version, version + 1))
+    monkeypatch.delattr(VersionedTable, "versions")
+    assert (tuples(table.read()), tuples(table.read(before=2))) == ([(2,)], [(1,)])
+    assert tuples(table.write(spark.range(3, 4))) == tuples(table.load()) == [(3,)]
+
+
+def test_a_batch_log_opens_only_the_wanted_batches_and_survives_replays(spark, tmp_path):
+    schema = "batch_id bigint, n bigint"
+    log = BatchLog(spark, str(tmp_path), schema)
+    for epoch in (0, 1, 1):
+        log.add(frame(spark, [(7, epoch), (8 + epoch, 5)], schema), epoch)
+    assert tuples(log.read()) == [(7, 0, 0), (7, 1, 1), (8, 5, 0), (9, 5, 1)]
+    assert tuples(log.before(1, [7, 9, 10])) == [(7, 0)]
+    assert all("batch_id=7" in file for file in log.read([7]).inputFiles())
+
+
 def test_a_merged_table_counts_each_micro_batch_once_across_folds(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
@@ -64,7 +88,8 @@ def test_kafka_records_get_the_shape_of_the_topic_table(spark):
 
     topic = KafkaTopic("broker.example:9092", "feed")
     servers = {"kafka.bootstrap.servers": "broker.example:9092"}
-    assert topic.source_options() == servers | {"subscribe": "feed", "startingOffsets": "latest"}
+    intake = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "10000000"}
+    assert topic.source_options() == servers | intake | {"subscribe": "feed"}
     assert topic.sink_options() == servers | {"topic": "feed"}
 
 
@@ -72,3 +97,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_are_removed_with_their_job(spark):
+    with Scratch(spark) as scratch:
+        stored = scratch.store(spark.range(3))
+        assert tuples(stored) == [(0,), (1,), (2,)]
+        files = stored.inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert exists(spark, shared_folder(spark))

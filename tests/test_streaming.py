@@ -9,20 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lyrictide.jobs.archive import store_profiles
 from lyrictide.jobs.indexing import build_index
-from lyrictide.jobs.subgroups import store_clusters
-from lyrictide.operators.suggestions import track_rows
+from lyrictide.jobs.subgroups import organise_index, store_clusters
+from lyrictide.operators.search import search_clusters
+from lyrictide.operators.suggestions import GROUP, track_rows
 from lyrictide.plans import streams
+from lyrictide.plans.common import theme_vectors_of
 from lyrictide.plans.sql import statement
 from lyrictide.sources.index_inputs import IndexInputs
 from lyrictide.sources.stores import RESULT_SCHEMA, ResultStore
 from lyrictide.sources.tables import Tables
 from lyrictide.sources.topics import FolderTopic
 from lyrictide.streaming import broker, event_time, monitoring, personal, running_idf, upserts
-from lyrictide.streaming.application import run_application
+from lyrictide.streaming.application import run_application, score_topic
 from lyrictide.streaming.cluster_upkeep import read_kept_clusters, start_cluster_upkeep
-from lyrictide.streaming.suggestions import refresh_current, start_suggestions
-from lyrictide.streaming.windows import end_feed
+from lyrictide.streaming.suggestions import (
+    pruned_table,
+    refresh_current,
+    start_pruned_suggestions,
+    start_suggestions,
+)
 from tests.brute_force import cosine, mean_direction, plain_decode, vectors_of
 from tests.support import (
     FIRST_BATCH,
@@ -56,20 +63,18 @@ class Replay:
         else:
             self.pieces[name] = [arrow_table(rows, name) for rows in pieces]
         (self.inbox / f"{name}.parquet").mkdir(parents=True)
-        return Tables(self.spark, self.inbox).stream(name)
+        return Tables(self.spark, self.inbox).stream(name, files_per_trigger=1)
 
     def deliver(self, piece):
         for name, pieces in self.pieces.items():
             pq.write_table(pieces[piece], self.inbox / f"{name}.parquet" / f"{piece}.parquet")
 
-    def run(self, start, windowed=False):
+    def run(self, start):
         n_pieces = max(map(len, self.pieces.values()))
         for piece in range(n_pieces):
             if piece == 1:
                 self.forget_last_commit()
             self.deliver(piece)
-            if windowed and piece == n_pieces - 1:
-                end_feed(self.spark, self.output)
             started = start()
             for query in started if isinstance(started, list) else [started]:
                 query.awaitTermination()
@@ -81,6 +86,9 @@ class Replay:
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
 
+    def has_state(self):
+        return Path(self.output, "checkpoint", "state").exists()
+
     def assert_equals_sql(self, result, name):
         expected = run_sql(statement(name), self.source_dir)
         assert_same_rows(result.select(*expected.column_names), expected)
@@ -93,17 +101,36 @@ def replay(spark, tmp_path, tiny_dir):
 
 def test_suggestions_and_the_serving_table(spark, replay, tiny_index_dir):
     feed = replay.stream("feed_records", "arrived_at")
-    replay.run(lambda: start_suggestions(feed, tiny_index_dir, replay.output), windowed=True)
+    replay.run(lambda: start_suggestions(feed, tiny_index_dir, replay.output))
     store = ResultStore(spark, replay.output)
     replay.assert_equals_sql(store.read_batches(), "stream_recommend")
-    replay.assert_equals_sql(store.current.read(), "stream_current_results")
+    replay.assert_equals_sql(store.read_current(), "stream_current_results")
+
+
+def test_pruned_suggestions_equal_those_of_the_archive(
+    spark, replay, tiny_dir, tiny_index_dir, tiny_index
+):
+    tables, feed = Tables(spark, tiny_dir), replay.stream("feed_records", "arrived_at")
+    clustering = organise_index(tables.read("track_tags"), tiny_index_dir)
+    replay.run(lambda: start_pruned_suggestions(feed, tiny_index_dir, replay.output))
+    expected = search_clusters(theme_vectors_of(tables, tiny_index.vocabulary), GROUP, clustering)
+    assert_same_rows(pruned_table(spark, replay.output).read().select(*expected.columns), expected)
+
+
+def test_blended_suggestions(spark, replay, tiny_dir, tiny_index_dir, tiny_index, tmp_path):
+    inputs = map(Tables(spark, tiny_dir).read, ("feed_records", "listeners", "user_contacts"))
+    archive, listeners, contacts = inputs
+    store_profiles(archive, listeners, contacts, tiny_index.vocabulary, str(tmp_path))
+    sources = replay.stream("feed_records", "arrived_at"), tiny_index_dir, str(tmp_path), listeners
+    replay.run(lambda: personal.start_blended_suggestions(*sources, replay.output))
+    published = personal.blended_table(spark, replay.output).read()
+    replay.assert_equals_sql(published, "stream_blended_recommend")
 
 
 def test_sliding_suggestions(spark, replay, tiny_index_dir):
     feed = replay.stream("feed_records", "arrived_at")
     replay.run(
-        lambda: start_suggestions(feed, tiny_index_dir, replay.output, slide_seconds=60),
-        windowed=True,
+        lambda: start_suggestions(feed, tiny_index_dir, replay.output, slide_seconds=60)
     )
     tracks = track_rows(ResultStore(spark, replay.output).read_batches())
     windows = tracks.withColumn("window_start", F.col("batch_id") * 60)
@@ -113,24 +140,25 @@ def test_sliding_suggestions(spark, replay, tiny_index_dir):
 def test_the_serving_table_clears_words_keeps_tracks_and_never_goes_back(spark, tmp_path):
     store = ResultStore(spark, str(tmp_path))
 
-    def refresh(batch_id, *themes):
+    def refresh(epoch, batch_id, *themes):
         kinds = [(theme, kind) for theme in themes for kind in ("word", "track")]
         rows = [(*pair, "entry", 1, "label", None, 1.0, batch_id) for pair in kinds]
-        refresh_current(store, frame(spark, rows, RESULT_SCHEMA), batch_id)
-        return tuples(store.current.read().select("kind", "theme", "batch_id"))
+        refresh_current(store, frame(spark, rows, RESULT_SCHEMA), [batch_id], epoch)
+        return tuples(store.read_current().select("kind", "theme", "batch_id"))
 
-    refresh(1, "all", "food")
+    refresh(0, 1, "all", "food")
     tracks = [("track", "all", 2), ("track", "food", 1)]
-    assert refresh(2, "all") == [*tracks, ("word", "all", 2)]
-    assert refresh(3) == tracks
-    assert refresh(2, "all", "food") == tracks
+    assert refresh(1, 2, "all") == [*tracks, ("word", "all", 2)]
+    assert refresh(2, 3) == tracks
+    assert refresh(1, 2, "all", "food") == tracks
+    # Late records correct the tracks of their batch, but don't bring its words back.
+    assert refresh(3, 2, "all", "food") == [("track", "all", 2), ("track", "food", 2)]
 
 
 def test_event_time_words(spark, replay, tiny_index):
     feed = replay.stream("feed_records", "arrived_at")
     replay.run(
-        lambda: event_time.start_event_time_words(feed, tiny_index.vocabulary, replay.output),
-        windowed=True,
+        lambda: event_time.start_event_time_words(feed, tiny_index.vocabulary, replay.output)
     )
     words = event_time.read_event_time_words(spark, replay.output)
     replay.assert_equals_sql(words, "stream_event_time_words")
@@ -145,8 +173,7 @@ def test_a_message_at_the_limit_counts_even_after_one_from_the_future(spark, rep
     second = [record("love", 239), record("food", 238), (0, at(839), 1, "")]
     feed = replay.stream("feed_records", pieces=[first, second])
     replay.run(
-        lambda: event_time.start_event_time_words(feed, example_index.vocabulary, replay.output),
-        windowed=True,
+        lambda: event_time.start_event_time_words(feed, example_index.vocabulary, replay.output)
     )
     words = event_time.read_event_time_words(spark, replay.output)
     assert tuples(words.select(F.col("window_id") - FIRST_BATCH, "theme", "term")) == [
@@ -158,11 +185,11 @@ def test_a_message_at_the_limit_counts_even_after_one_from_the_future(spark, rep
     assert tuples(reasons) == [("early",), ("late",), ("undated",)]
 
 
-def test_running_idf(spark, replay, tiny_index):
-    feed = replay.stream("feed_records", "arrived_at")
+@pytest.mark.parametrize("order", ["arrived_at", None])
+def test_running_idf(spark, replay, tiny_index, order):
+    feed = replay.stream("feed_records", order)
     replay.run(
-        lambda: running_idf.start_running_idf(feed, tiny_index.vocabulary, replay.output),
-        windowed=True,
+        lambda: running_idf.start_running_idf(feed, tiny_index.vocabulary, replay.output)
     )
     weights = running_idf.read_running_weights(spark, replay.output)
     replay.assert_equals_sql(weights, "stream_running_query_idf")
@@ -180,6 +207,7 @@ def test_theme_demand_in_any_order(spark, replay):
     replay.run(lambda: monitoring.start_theme_demand(requests, feed, replay.output))
     demand = monitoring.read_theme_demand(spark, replay.output)
     replay.assert_equals_sql(demand, "stream_theme_demand")
+    assert not replay.has_state()
 
 
 def test_first_deliveries_in_any_order(spark, replay):
@@ -295,6 +323,7 @@ def test_consumer_takes_each_record_once_and_repairs_it(spark, replay):
     stream = replay.stream("topic_records", pieces=[rows[:4] * 2, rows + others])
     replay.run(lambda: broker.start_consumer(stream, replay.output))
     assert_same_rows(broker.read_consumed(spark, replay.output), plainly_consumed(rows + others))
+    assert not replay.has_state()
 
 
 def test_consuming_the_recorded_topic(spark, small_dir):
@@ -302,16 +331,34 @@ def test_consuming_the_recorded_topic(spark, small_dir):
     assert_same_rows(streams.consume_topic(spark, small_dir), plainly_consumed(rows))
 
 
-def test_pages_of_the_recorded_topic(spark, small_dir, tmp_path):
-    for table in Path(small_dir).glob("*_lines.parquet"):
-        (tmp_path / table.name).symlink_to(table)
-    delivered = set(tuples(pq.read_table(f"{small_dir}/topic_records.parquet")))
+def topic_as_feed(source_dir, folder):
+    """Make a folder of tables in which the live topic's distinct records are the feed."""
+    for table in Path(source_dir).glob("*_lines.parquet"):
+        (folder / table.name).symlink_to(table)
+    delivered = set(tuples(pq.read_table(f"{source_dir}/topic_records.parquet")))
     feed = [
         (seq, appended_at, None, (raw or b"").decode(errors="replace"))
         for seq, (_, _, topic, appended_at, _, raw) in enumerate(delivered)
         if topic == "messages"
     ]
-    pq.write_table(arrow_table(feed, "feed_records"), tmp_path / "feed_records.parquet")
+    pq.write_table(arrow_table(feed, "feed_records"), folder / "feed_records.parquet")
+    return folder
+
+
+def test_a_shuffled_topic_loses_no_record(spark, tiny_dir, tiny_index_dir, tmp_path):
+    rows = tuples(pq.read_table(f"{tiny_dir}/topic_records.parquet"))
+    rows = random.Random(3).sample(rows + rows[::3], len(rows + rows[::3]))
+    replay = Replay(spark, tmp_path, topic_as_feed(tiny_dir, tmp_path))
+    stream = replay.stream("topic_records", pieces=[rows[start::5] for start in range(5)])
+    replay.run(lambda: score_topic(stream, tiny_index_dir, replay.output))
+    store = ResultStore(spark, replay.output)
+    replay.assert_equals_sql(store.read_batches(), "stream_recommend")
+    replay.assert_equals_sql(store.read_current(), "stream_current_results")
+    assert not replay.has_state()
+
+
+def test_pages_of_the_recorded_topic(spark, small_dir, tmp_path):
+    topic_as_feed(small_dir, tmp_path)
     current = run_sql(statement("stream_current_results") + " ORDER BY rank, entry", tmp_path)
     lists = grouped(current, "theme", "kind")
 
@@ -334,13 +381,13 @@ def test_the_application_resumes_and_ignores_redeliveries(spark, replay, example
     stream = replay.stream("topic_records", pieces=[first, second])
     inputs = IndexInputs.from_tables(Tables(spark, example_dir))
 
-    def pages(piece, ended):
+    def pages(piece):
         replay.deliver(piece)
-        shown = run_application(inputs, stream, replay.output, feed_has_ended=ended)
+        shown = run_application(inputs, stream, replay.output)
         return {row[0]: row[1:] for row in tuples(shown.select("label", "words", "track_batch_id"))}
 
-    assert pages(0, ended=False)["No Theme"] == (["food"], FIRST_BATCH)
-    assert pages(1, ended=True) == {
+    assert pages(0)["No Theme"] == (["night", "dance"], FIRST_BATCH + 2)
+    assert pages(1) == {
         "No Theme": (["love", "night", "dance"], FIRST_BATCH + 2),
         "Theme: Food": ([], FIRST_BATCH),
         "Theme: Love": (["love"], FIRST_BATCH + 2),

@@ -1,10 +1,10 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
-from lyrictide.functions.stemming import stem, stems
+from lyrictide.functions.stemming import stem
 from lyrictide.functions.text import message_tokens, prose_tokens
+from lyrictide.operators.terms import token_stems
 from tests import plain_stemmer
 from tests.support import frame, tuples
 
@@ -63,6 +63,6 @@ def test_stems_of_every_pair_of_suffixes_and_of_random_letters(spark):
     assert computed(spark, words, stem("text")) == {w: plain_stemmer.stem(w) for w in words}
 
 
-def test_an_array_is_stemmed_in_order(spark):
-    tokens = spark.range(1).select(F.lit(["dancing", "skies", "a", "dancing"]).alias("tokens"))
-    assert tuples(tokens.select(stems("tokens"))) == [(["danc", "sky", "a", "danc"],)]
+def test_each_distinct_token_is_stemmed_once(spark):
+    messages = frame(spark, [("Dancing skies, a",), ("dancing",)], "text string")
+    assert tuples(token_stems(messages)) == [("a", "a"), ("dancing", "danc"), ("skies", "sky")]
