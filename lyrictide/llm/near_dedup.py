@@ -86,7 +86,7 @@ def group_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> Da
         labelled = nodes.join(_components(rows, nodes, rules, scratch), "node", "left").select(
             *SET_ID, "first", F.coalesce("component", "node").alias("component")
         )
-        heads = labelled.groupBy("component").agg(F.min("first").alias("head"))
+        heads = scratch.store(labelled.groupBy("component").agg(F.min("first").alias("head")))
         groups = sketches.join(labelled.join(heads, "component"), SET_ID, "left").select(
             *KEY, "n_shingles", F.coalesce("head", place).alias("head")
         )
@@ -138,15 +138,17 @@ def _components(rows: DataFrame, nodes: DataFrame, rules: NearRules, scratch: Sc
     texts = scratch.store(texts.dropDuplicates(["node"]))
 
     cells = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    members = scratch.store(members.join(cells, "cell"))
-    n_tiles = 2 * F.col("n_blocks") - 1
+    large_cells = scratch.store(cells.where(F.col("n_blocks") > 1))
+    n_large = large_cells.count()
+    members = members.join(broadcast_if_small(large_cells, n_large), "cell", "left")
+    n_tiles = F.coalesce(2 * F.col("n_blocks") - 1, F.lit(1))
     two_tiles = F.array_distinct(F.array(_block(n_tiles, seed=0), _block(n_tiles, seed=1)))
     links = scratch.store(_links(members.withColumn("tile", F.explode(two_tiles)), texts, rules))
     labels = connected_components(links, scratch)
 
-    split = members.where(F.col("n_blocks") > 1).drop("n_blocks")
-    if split.isEmpty():
+    if not n_large:
         return labels
+    split = members.dropna(subset="n_blocks").drop("n_blocks")
     split = split.join(_loners(texts.join(split, "node", "left_semi"), rules), "node", "left_anti")
     split = split.join(labels, "node", "left")
     split = scratch.store(split.withColumn("component", F.coalesce("component", "node")))
