@@ -15,7 +15,7 @@ from lyrictide.functions.evaluation import let, once
 from lyrictide.llm.batches import over_texts, struct_array
 from lyrictide.llm.documents import KEY, keyed, unkeyed, whole_text, with_findings, without_lines
 from lyrictide.llm.words import Words, byte_class, mix
-from lyrictide.runtime import broadcast_if_small
+from lyrictide.runtime import broadcast_if_small, checkpointed
 from lyrictide.sources.scratch import Scratch
 
 SYMBOLS = byte_class(rb"[#*$%&|<>]")
@@ -119,7 +119,7 @@ def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     too_many = n_docs > limits.max_documents
     return (
         counts.where(too_many | (n_docs >= limits.min_documents))
-        .join(sizes, "host")
+        .join(broadcast_if_small(checkpointed(sizes)), "host")
         .where(too_many | (n_docs > limits.max_host_share * F.col("host_size")))
         .select("host", "line_hash")
     )

@@ -74,7 +74,8 @@ def remove_repeats(
     with Scratch(docs.sparkSession) as scratch:
         found, copies = _occurrences(rows, min_length, bucket_bytes, scratch, longest_only=True)
         spans = F.collect_set(F.array("start", F.col("start") + F.col("length")))
-        covers = _in_documents(_merged(found), copies).groupBy(*KEY).agg(spans.alias("covers"))
+        placed = _in_documents(scratch.store(_merged(found)), copies)
+        covers = placed.groupBy(*KEY).agg(spans.alias("covers"))
         rows = rows.join(checkpointed(covers), KEY, "left")
     cut = over_rows(_cut, CUT, _bytes(), F.col("covers"))
     return unkeyed(rows, docs, kept_bytes=cut["kept_bytes"], removed_spans=cut["removed_spans"])
