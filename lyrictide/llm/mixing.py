@@ -46,9 +46,8 @@ def mix_sources(
     """
     if tokens is None:
         tokens = F.size(F.array_remove(F.split(whole_text(), r"\s"), ""))
-    cell = F.array(*[F.col(name).cast("string") for name in targets])
-    rows = keyed(docs, values=cell, n_tokens=F.greatest(tokens.cast("bigint"), F.lit(0)))
-    rows = rows.withColumn("cell", once(F.col("values")))
+    cell = once(F.array(*[F.col(name).cast("string") for name in targets]))
+    rows = keyed(docs, cell=cell, n_tokens=F.greatest(tokens.cast("bigint"), F.lit(0)))
     cells = rows.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
     rates = calibrate(cells, list(targets.values()), token_share).select("cell", "probability")
 
@@ -85,14 +84,14 @@ def calibrate(
         table = cells.withColumn("weight", F.lit(float(token_share)))
         for axis, target in enumerate(targets):
             wanted = _wanted_tokens(cells, axis, target, token_share * (n_tokens or 0))
-            table = table.join(wanted, F.col("cell")[axis].eqNullSafe(F.col("value"))).drop("value")
+            table = _join_on_axis(table, broadcast_if_small(wanted, n_cells), axis)
         table = scratch.store(table)
 
         for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
-            # A table that fits one task is raked there, without a shuffle for each dimension.
-            table = table.coalesce(1) if n_cells <= CELLS_PER_TASK else table
             for _ in range(SWEEPS_PER_JOB):
-                table = _sweep(table, len(targets))
+                table = table.withColumn("before", _probability())
+                for axis in range(len(targets)):
+                    table = _raked(_with_margins(table, axis, n_cells, scratch), axis)
             table = scratch.store(table)
             if table.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
                 break
@@ -122,11 +121,24 @@ def _wanted_tokens(cells: DataFrame, axis: int, target: Target, budget: float) -
     return claims.select("value", (F.col("claim") * (budget / total)).alias(f"wanted_{axis}"))
 
 
-def _sweep(table: DataFrame, n_axes: int) -> DataFrame:
-    table = table.withColumn("before", _probability())
-    for axis in range(n_axes):
-        margin = Window.partitionBy(F.col("cell")[axis])
-        expected = F.sum(F.col("n_tokens") * _probability()).over(margin)
-        factor = F.coalesce(F.try_divide(f"wanted_{axis}", expected), F.lit(1.0))
-        table = table.withColumn("weight", F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT)))
-    return table
+def _with_margins(table: DataFrame, axis: int, n_cells: int, scratch: Scratch) -> DataFrame:
+    """Add the tokens that are ``expected`` of all cells with the same value on an axis.
+
+    A table that fits one task is summed there, so that many steps run without a shuffle or a job.
+    """
+    value, expected = F.col("cell")[axis], F.sum(F.col("n_tokens") * _probability())
+    if n_cells <= CELLS_PER_TASK:
+        return table.coalesce(1).withColumn("expected", expected.over(Window.partitionBy(value)))
+    table = scratch.store(table)
+    margins = scratch.store(table.groupBy(value.alias("value")).agg(expected.alias("expected")))
+    return _join_on_axis(table, broadcast_if_small(margins), axis)
+
+
+def _join_on_axis(table: DataFrame, by_value: DataFrame, axis: int) -> DataFrame:
+    return table.join(by_value, F.col("cell")[axis].eqNullSafe(F.col("value"))).drop("value")
+
+
+def _raked(table: DataFrame, axis: int) -> DataFrame:
+    factor = F.coalesce(F.try_divide(f"wanted_{axis}", "expected"), F.lit(1.0))
+    weight = F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT))
+    return table.withColumn("weight", weight).drop("expected")

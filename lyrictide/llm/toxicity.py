@@ -67,7 +67,9 @@ def fit_toxicity(
         examples = scratch.store(restored.select("is_toxic", "cues"))
         candidates, evidence = _candidate_cues(examples, max_cues)
         listed = F.split(F.lit("\n".join(candidates)), "\n")
-        table = examples.withColumn("cues", F.array_intersect("cues", listed)).toArrow()
+        columns = {"draw": F.xxhash64("cues"), "cues": F.array_intersect("cues", listed)}
+        # The limit holds even if one id has many texts.
+        table = examples.withColumns(columns).orderBy("draw").limit(max_examples).toArrow()
 
     cues = table["cues"].combine_chunks()
     strengths, leak = fit_noisy_or(
