@@ -6,6 +6,7 @@ texts fail the quality rules, repeated rows become one among the near duplicates
 stays empty. The operators describe how they treat ties, null ids and long texts.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from lyrictide.llm.line_dedup import dedup_lines
 from lyrictide.llm.near_dedup import drop_near_duplicates
 from lyrictide.llm.quality import judge_quality
 from lyrictide.llm.queries import balanced_mixture, byte_ranks, read_table
-from lyrictide.runtime import work_folder
+from lyrictide.runtime import build_session, work_folder
 
 OPERATOR_INPUTS = ("doc_id", "source", "lang", "topic")
 
@@ -72,6 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
 def _filtered(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Return the rows and texts that ``operator`` leaves, and none of the columns that it adds."""
     inputs = {name: F.col(name) for name in OPERATOR_INPUTS if name in docs.columns}
@@ -79,3 +89,7 @@ def _filtered(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Da
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
