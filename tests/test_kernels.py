@@ -72,7 +72,7 @@ def test_what_a_task_passes_on_ranks_as_all_pairs_would(queries, tracks, k):
     st.lists(st.text("ab😋\0", max_size=5), min_size=1),
 )
 def test_a_word_never_matches_across_two_texts(words, texts):
-    many = pa.table({"seq": range(len(texts)), "text": texts})
+    many = pa.table({"seq": range(len(texts)), "searched": texts})
     found = pa.concat_tables(kernels.find_words(pa.table({"word": list(words)}), [many], ["seq"]))
     expected = [(seq, word) for seq, text in enumerate(texts) for word in words if word in text]
     assert_same_rows(found, expected)
