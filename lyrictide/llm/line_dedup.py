@@ -37,4 +37,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def line_words(line: Column) -> Column:
     """Return the lower-case words of a line, split at ASCII white space."""
-    return F.array_remove(F.split(F.lower(line), r"\s"), "")
+    # Most lines have only single spaces between their words, and need no regular expression.
+    is_irregular = (line == "") | line.startswith(" ") | line.endswith(" ")
+    for spacing in ("  ", *"\t\v\f\r"):
+        is_irregular |= line.contains(spacing)
+    by_any_space = F.array_remove(F.split(F.lower(line), r"\s"), "")
+    return F.when(is_irregular, by_any_space).otherwise(F.split(F.lower(line), " "))

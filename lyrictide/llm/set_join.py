@@ -42,7 +42,7 @@ MIN_HOT_COUNT = 1_000
 ONE_WORD_SIZE = 56
 # Sets are partitioned by the logarithm of their size to this base.
 PARTITION_BASE = 3.0
-SUMMARY = ["size", "prefix", "n_cold", "parity", "odd_parity"]
+SUMMARY = ["size", "prefix", "parity", "odd_parity"]
 
 
 def earlier_matches(
@@ -67,7 +67,7 @@ def earlier_matches(
         )
     )
 
-    screened = scratch.store(_with_candidates(sets, share))
+    screened = scratch.store(_with_candidates(sets, share, rarity.hot_level << LEVEL_SHIFT))
     suspects = scratch.store(sets.join(broadcast_if_small(screened), "digest", "left_semi"))
     contents = scratch.store(
         records.join(broadcast_if_small(suspects.select("digest", "place.*")), list(order))
@@ -128,9 +128,9 @@ def _summaries(
     records: DataFrame, order: Sequence[str], tokens: Column, rarity: _Rarity, share: Fraction
 ) -> DataFrame:
     """Reduce each record to what the filters need, which is about a fifth of its tokens."""
-    hashes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
-    keys = F.sort_array(F.transform(hashes, lambda token_hash: rarity.sort_key(token_hash)))
-    size, first_hot = F.size("keys"), rarity.hot_level << LEVEL_SHIFT
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
+    keys = F.sort_array(F.array_distinct(F.transform(hashes, lambda value: rarity.sort_key(value))))
+    size = F.size("keys")
     prefix = F.slice("keys", 1, (size - _least_overlap(size, share) + 1).cast("int"))
 
     def parity(bit_of) -> Column:
@@ -145,8 +145,7 @@ def _summaries(
         *order,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
-        F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
-        F.size(F.filter(prefix, lambda key: key < first_hot)).alias("n_cold"),
+        prefix.alias("prefix"),
         parity(lambda key: F.lit(1).cast("bigint")).alias("parity"),
         F.when(size > ONE_WORD_SIZE, odd_parity).alias("odd_parity"),
     )
@@ -156,7 +155,7 @@ def _least_overlap(size: Column, share: Fraction) -> Column:
     return F.ceil(size.cast("bigint") * share.numerator / share.denominator)
 
 
-def _entries(sets: DataFrame, share: Fraction, prefix: Column, *kept: str) -> DataFrame:
+def _entries(sets: DataFrame, share: Fraction, *kept: str, below: int = 2**63 - 1) -> DataFrame:
     """Return a row for each prefix token in each size partition that may hold a smaller match."""
 
     def partition(size: Column) -> Column:
@@ -166,7 +165,8 @@ def _entries(sets: DataFrame, share: Fraction, prefix: Column, *kept: str) -> Da
     partitions = F.sequence(partition(_least_overlap(size, share)), partition(size))
     return (
         sets.withColumn("partition", F.explode(partitions))
-        .select("*", F.posexplode(prefix).alias("position", "token"))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .where(F.col("token") < below)
         .withColumn("bucket", F.hash("token", "partition"))
         # In the order of their origin, which lets both sides of a self-join share one shuffle.
         .select("digest", *kept, "size", "parity", "odd_parity", "position", "bucket")
@@ -192,11 +192,11 @@ def _passes_filters(share: Fraction) -> Column:
     return prefix & length & positional & bitmap
 
 
-def _with_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
-    cold = _entries(sets, share, F.slice("prefix", 1, F.col("n_cold")))
+def _with_candidates(sets: DataFrame, share: Fraction, first_hot: int) -> DataFrame:
+    cold = _entries(sets, share, below=first_hot)
     another = _passes_filters(share) & (F.col("a.digest") != F.col("b.digest"))
     paired = cold.alias("a").join(cold.hint("merge").alias("b"), another, "left_semi")
-    hot = sets.where(F.col("n_cold") < F.size("prefix"))
+    hot = sets.where(F.array_max("prefix") >= first_hot)
     return paired.select("digest").union(hot.select("digest")).distinct()
 
 
@@ -218,7 +218,7 @@ def _near_matches(
     suspects: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Return a verified earlier ``match`` for each of the suspects that has any."""
-    entries = _entries(suspects, share, F.col("prefix"), "place")
+    entries = _entries(suspects, share, "place")
     most_holders = entries.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
     probes, n_holders, matched = entries, FIRST_HOLDERS, []
     while n_holders * HOLDER_GROWTH < most_holders:
@@ -230,7 +230,7 @@ def _near_matches(
         )
         matched.append(scratch.store(_verified(closest, contents, share)))
         suspects = suspects.join(matched[-1], "digest", "left_anti")
-        probes = _entries(suspects, share, F.col("prefix"), "place")
+        probes = _entries(suspects, share, "place")
         n_holders *= HOLDER_GROWTH
     pairs = _earlier_candidates(probes, entries, share).drop("distance").distinct()
     return reduce(DataFrame.union, matched, _verified(pairs, contents, share))
