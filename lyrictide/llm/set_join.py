@@ -181,15 +181,16 @@ def _bitmap_distance() -> Column:
 
 
 def _passes_filters(share: Fraction) -> Column:
-    """Return the join condition for entries a and b."""
-    part, whole = share.numerator, share.denominator
-    a, b = F.col("a.size").cast("bigint"), F.col("b.size").cast("bigint")
-    tokens_left = F.least(a - F.col("a.position"), b - F.col("b.position"))
+    """Return the join condition for entries a and b, with the most selective filter first."""
+    # Fractions are cheaper than checked integers. Erring low only lets more pairs be verified.
+    threshold = float(share) - 1e-9
+    a, b = F.col("a.size").cast("double"), F.col("b.size").cast("double")
+    overlap = threshold / (1 + threshold) * (a + b)
     prefix = F.col("a.bucket") == F.col("b.bucket")
-    length = whole * F.least(a, b) >= part * F.greatest(a, b)
-    positional = (whole + part) * tokens_left >= part * (a + b)
-    bitmap = (whole + part) * _bitmap_distance() <= (whole - part) * (a + b)
-    return prefix & length & positional & bitmap
+    bitmap = _bitmap_distance() <= (1 - threshold) / (1 + threshold) * (a + b)
+    length = (a >= threshold * b) & (b >= threshold * a)
+    positional = (a - F.col("a.position") >= overlap) & (b - F.col("b.position") >= overlap)
+    return prefix & bitmap & length & positional
 
 
 def _with_candidates(sets: DataFrame, share: Fraction, first_hot: int) -> DataFrame:
