@@ -11,16 +11,16 @@ One earlier match settles a record, so a group of similar records never turns in
 1. Equal sets become one, by a partial aggregate on their digest.
 2. A semi-join on the prefixes finds the sets that have any candidate. Few do. Tokens too frequent
    for one task stay out of it, and their sets go on unscreened.
-3. Each of those sets is verified against the closest of a few early holders of its prefix tokens.
-   Those that fail try again with many more holders, as long as that is fewer than all.
+3. Where many of those sets share a token, each is verified against the closest of a few early
+   holders. Those that fail try again with many more holders, as long as that is fewer than all.
 4. Only the sets that are still unmatched meet all their earlier candidates.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,28 +57,28 @@ def earlier_matches(
     share, place = exact_share(threshold), F.struct(*order)
     rarity = _Rarity.count(records.select(F.explode_outer(tokens).alias("token")))
     summaries = scratch.store(_summaries(records, order, tokens, rarity, share))
-    sets = scratch.store(
-        summaries.where(F.col("size") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min(place).alias("place"),
-            (F.count("*") > 1).alias("has_copies"),
-            *[F.any_value(name).alias(name) for name in SUMMARY],
-        )
-    )
+    summaries = summaries.where(F.col("size") > 0)
+
+    def collapsed(digests: DataFrame) -> DataFrame:
+        chosen = summaries.join(broadcast_if_small(scratch.store(digests)), "digest", "left_semi")
+        summary = [F.any_value(name).alias(name) for name in SUMMARY]
+        return scratch.store(chosen.groupBy("digest").agg(F.min(place).alias("place"), *summary))
 
-    screened = scratch.store(_with_candidates(sets, share, rarity.hot_level << LEVEL_SHIFT))
-    suspects = scratch.store(sets.join(broadcast_if_small(screened), "digest", "left_semi"))
+    copied = collapsed(summaries.groupBy("digest").count().where(F.col("count") > 1))
+    singles = summaries.join(broadcast_if_small(copied.select("digest")), "digest", "left_anti")
+    sets = singles.select("digest", *SUMMARY).union(copied.select("digest", *SUMMARY))
+
+    first_hot = rarity.hot_level << LEVEL_SHIFT
+    hot = summaries.where(F.array_max("prefix") >= first_hot).select("digest")
+    suspects = collapsed(_with_candidates(sets, share, first_hot).union(hot).distinct())
     contents = scratch.store(
         records.join(broadcast_if_small(suspects.select("digest", "place.*")), list(order))
-        .select("digest", F.array_distinct(tokens).alias("tokens"))
+        .drop(*order)
         .dropDuplicates(["digest"])
     )
-    near = _near_matches(suspects, contents, share, scratch)
+    near = _near_matches(suspects, partial(_verified, contents, tokens, share), share, scratch)
 
-    verdicts = scratch.store(
-        sets.where("has_copies").select("digest", "place").join(near, "digest", "full")
-    )
+    verdicts = scratch.store(copied.select("digest", "place").join(near, "digest", "full"))
     is_copy = F.coalesce(place > F.col("place"), F.lit(False))
     return (
         summaries.select(*order, "digest")
@@ -197,8 +197,7 @@ def _with_candidates(sets: DataFrame, share: Fraction, first_hot: int) -> DataFr
     cold = _entries(sets, share, below=first_hot)
     another = _passes_filters(share) & (F.col("a.digest") != F.col("b.digest"))
     paired = cold.alias("a").join(cold.hint("merge").alias("b"), another, "left_semi")
-    hot = sets.where(F.array_max("prefix") >= first_hot)
-    return paired.select("digest").union(hot.select("digest")).distinct()
+    return paired.select("digest")
 
 
 def _earlier_candidates(probes: DataFrame, index: DataFrame, share: Fraction) -> DataFrame:
@@ -216,25 +215,31 @@ def _earlier_candidates(probes: DataFrame, index: DataFrame, share: Fraction) ->
 
 
 def _near_matches(
-    suspects: DataFrame, contents: DataFrame, share: Fraction, scratch: Scratch
+    suspects: DataFrame, verify: Callable[[DataFrame], DataFrame], share: Fraction, scratch: Scratch
 ) -> DataFrame:
     """Return a verified earlier ``match`` for each of the suspects that has any."""
-    entries = _entries(suspects, share, "place")
-    most_holders = entries.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-    probes, n_holders, matched = entries, FIRST_HOLDERS, []
-    while n_holders * HOLDER_GROWTH < most_holders:
+    entries, n_holders = _entries(suspects, share, "place"), FIRST_HOLDERS
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > n_holders * HOLDER_GROWTH)
+    sizes = scratch.store(sizes)
+    n_crowded, most_holders = sizes.agg(F.count("*"), F.max("count")).first()
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        buckets = sizes.where(F.col("count") > n_holders * HOLDER_GROWTH)
+        return rows.join(broadcast_if_small(buckets, n_crowded), "bucket", "left_semi")
+
+    probes, matched = entries, []
+    while n_crowded and most_holders > n_holders * HOLDER_GROWTH:
         closest = (
-            _earlier_candidates(probes, _early_holders(entries, n_holders), share)
+            _earlier_candidates(crowded(probes), _early_holders(crowded(entries), n_holders), share)
             .groupBy("digest")
             .agg(F.min(F.struct("distance", "match", "other")).alias("closest"))
             .select("digest", "closest.other", "closest.match")
         )
-        matched.append(scratch.store(_verified(closest, contents, share)))
+        matched.append(scratch.store(verify(closest)))
         suspects = suspects.join(matched[-1], "digest", "left_anti")
-        probes = _entries(suspects, share, "place")
-        n_holders *= HOLDER_GROWTH
+        probes, n_holders = _entries(suspects, share, "place"), n_holders * HOLDER_GROWTH
     pairs = _earlier_candidates(probes, entries, share).drop("distance").distinct()
-    return reduce(DataFrame.union, matched, _verified(pairs, contents, share))
+    return reduce(DataFrame.union, matched, verify(pairs))
 
 
 def _early_holders(entries: DataFrame, n_holders: int) -> DataFrame:
@@ -245,14 +250,16 @@ def _early_holders(entries: DataFrame, n_holders: int) -> DataFrame:
     return earliest.select("bucket", "first.*")
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
+def _verified(contents: DataFrame, tokens: Column, share: Fraction, pairs: DataFrame) -> DataFrame:
     """Return for each digest the earliest of its ``pairs`` that reaches the threshold."""
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     union = F.size("tokens") + F.size("other_tokens") - F.col("overlap")
     similarity = (F.col("overlap") / union).alias("similarity")
     return (
         pairs.join(contents, "digest")
-        .join(contents.toDF("other", "other_tokens"), "other")
+        .select(*pairs.columns, F.array_distinct(tokens).alias("tokens"))
+        .join(contents.withColumnRenamed("digest", "other"), "other")
+        .select("digest", "match", "tokens", F.array_distinct(tokens).alias("other_tokens"))
         .withColumn("overlap", once(overlap))
         .where(share.denominator * F.col("overlap") >= share.numerator * union)
         .groupBy("digest")

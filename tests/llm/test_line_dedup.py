@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -46,3 +47,17 @@ def test_it_removes_what_comparing_all_lines_removes(spark, monkeypatch, thresho
 def test_a_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(documents(spark, WORKED), 0)
+
+
+def test_both_sides_of_the_screen_share_one_shuffle(spark, monkeypatch):
+    plans, screen = [], set_join._with_candidates
+
+    def watched(*arguments):
+        paired = screen(*arguments)
+        paired.toArrow()
+        plans.append(physical_plan(paired))
+        return paired
+
+    monkeypatch.setattr(set_join, "_with_candidates", watched)
+    dedup_lines(documents(spark, WORKED))
+    assert re.search(r"ReusedExchange .*hashpartitioning\(bucket", plans[0])
