@@ -65,7 +65,7 @@ def fit_toxicity(
         )
         restored = restore_texts(texts, characters).withColumn("cues", _cues(F.col("restored")))
         examples = scratch.store(restored.select("is_toxic", "cues"))
-        candidates, evidence = _candidate_cues(examples, max_cues)
+        candidates = _candidate_cues(examples, max_cues)
         listed = F.split(F.lit("\n".join(candidates)), "\n")
         columns = {"draw": F.xxhash64("cues"), "cues": F.array_intersect("cues", listed)}
         # The limit holds even if one id has many texts.
@@ -74,9 +74,9 @@ def fit_toxicity(
     cues = table["cues"].combine_chunks()
     strengths, leak = fit_noisy_or(
         pc.list_parent_indices(cues).to_numpy(),
-        pc.index_in(cues.flatten(), pa.array(candidates, pa.string())).to_numpy(),
+        pc.index_in(cues.flatten(), pa.array(list(candidates), pa.string())).to_numpy(),
         table["is_toxic"].to_numpy(),
-        np.array(evidence) > SIGNIFICANT,
+        np.array(list(candidates.values())) > SIGNIFICANT,
     )
     learned = {cue: strength for cue, strength in zip(candidates, strengths.tolist()) if strength}
     return ToxicityModel(characters, learned, leak)
@@ -143,29 +143,31 @@ def _cues(restored: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, of_word)))
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> tuple[list[str], list[float]]:
-    """Return the mostly toxic cues with the most evidence against the base rate, and that evidence.
+def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+    """Return the cues that are most in excess in toxic examples, with their log-likelihood ratios.
 
-    Of a stem and a longer form that occur in the very same examples, only the longer is a cue.
+    A stem is judged without the examples of its best longer form, so that the start of an insult
+    doesn't pass for one itself.
     """
     toxic = F.col("is_toxic").cast("int")
     base_rate = examples.agg((F.sum(toxic) + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_uses") - F.col("n_toxic")
-
-    def surprise(n_seen: Column, rate: float) -> Column:
-        return F.coalesce(n_seen * F.ln(n_seen / F.col("n_uses") / rate), F.lit(0.0))
-
+    min_rate = (1 + base_rate) / 2
     best = (
         examples.select("is_toxic", F.explode("cues").alias("cue"))
         .groupBy("cue")
-        .agg(F.count("*").alias("n_uses"), F.sum(toxic).alias("n_toxic"))
-        .where((n_toxic > 1) & (n_toxic - n_clean > base_rate * F.col("n_uses")))
-        .withColumn("evidence", surprise(n_toxic, base_rate) + surprise(n_clean, 1 - base_rate))
-        .orderBy(F.desc("evidence"), "cue")
+        .agg(F.sum(toxic).alias("n_toxic"), F.count("*").alias("n_uses"))
+        .where((F.col("n_toxic") > 1) & (F.col("n_toxic") > min_rate * F.col("n_uses")))
+        .orderBy(F.desc((F.col("n_toxic") - base_rate * F.col("n_uses")) / F.sqrt("n_uses")), "cue")
         .limit(max_cues)
-        .toArrow()
-        .to_pylist()
     )
-    shadowed = {(row["cue"][:end], row["n_uses"]) for row in best for end in range(len(row["cue"]))}
-    kept = [row for row in best if (row["cue"], row["n_uses"]) not in shadowed]
-    return [row["cue"] for row in kept], [row["evidence"] for row in kept]
+    counts = {cue: pair for cue, *pair in zip(*best.toArrow().to_pydict().values())}
+    of_longer_form = {
+        cue[:end]: counts[cue] for cue in sorted(counts, key=counts.get) for end in range(len(cue))
+    }
+    evidence = {}
+    for cue, pair in counts.items():
+        n_toxic, n_uses = np.subtract(pair, of_longer_form.get(cue, 0))
+        if n_toxic > max(1, min_rate * n_uses):
+            outcomes = (n_toxic, base_rate), (n_uses - n_toxic, 1 - base_rate)
+            evidence[cue] = sum(n * math.log(n / n_uses / rate) for n, rate in outcomes if n)
+    return evidence

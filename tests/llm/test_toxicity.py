@@ -64,7 +64,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(restorer, written):
 
 def test_insults_score_high_however_they_are_written(spark, model):
     toxic = ["IDIOT", "1d10t.", "you m o r o n", "loooser", prose(1, 50_000, HARMLESS) + " $tupid"]
-    clean = ["a good idea", "closer and closer", prose(2, 50_000, HARMLESS)]
+    clean = ["a good idea", "closer to an idiom we lose", prose(2, 50_000, HARMLESS)]
     rows = list(enumerate(toxic + clean)) + odd_rows()
     scores = [row["score"] for row in in_order(score_toxicity(documents(spark, rows), model))]
     assert len(scores) == len(rows)
@@ -79,9 +79,11 @@ def test_a_model_of_empty_tables_finds_nothing(spark):
     assert in_order(score_toxicity(documents(spark, [(1, "1d10t")]), model))[0]["score"] < 0.05
 
 
-def test_held_out_labels_are_predicted(spark, small_dir):
-    labels = read_table(spark, small_dir, "labels")
-    rows = records(toxicity_scores(spark, small_dir).where("held_out").join(labels, "doc_id"))
+def test_held_out_labels_are_predicted(spark, data_dir):
+    # The smaller tables hold out too few toxic texts to measure a rate on.
+    folder = str(data_dir / "sf0.1")
+    labels = read_table(spark, folder, "labels")
+    rows = records(toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id"))
     n_hits = sum(row["predicted"] * row["toxic"] for row in rows)
     assert n_hits >= 0.9 * sum(row["predicted"] for row in rows)
-    assert n_hits >= 0.7 * sum(row["toxic"] for row in rows)
+    assert n_hits >= 0.9 * sum(row["toxic"] for row in rows)
