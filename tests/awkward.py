@@ -46,6 +46,7 @@ def _feed(start):
     flood = message("shop love shop", id=1, lang="en", coordinates=edge)
     rows += [(2**62 + n, start + timedelta(seconds=n), BUSY_AUTHOR, flood) for n in range(1_000)]
     rows += [(2**63 - 2, start + timedelta(days=2), 1, message("love"))]
+    rows += [(2**63 - 3, start + timedelta(days=3, minutes=-9), -1, message("loving the food"))]
     rows += [(2**63 - 1, start + timedelta(days=3), 1, "")]
     documents = [(-1, None), (-2, ""), (-3, "''s\vDying\fskies\r\n"), (2**63 - 1, "the " * 9_000)]
     return {"feed_records": rows, "documents": documents}
