@@ -37,7 +37,8 @@ class Scratch:
         before = self.spark.conf.get(RELEASE_SHUFFLES)
         self.spark.conf.set(RELEASE_SHUFFLES, "true")
         try:
-            rows.write.parquet(table)
+            # These tables are mostly hashes, for which building a dictionary is wasted work.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(table)
         finally:
             self.spark.conf.set(RELEASE_SHUFFLES, before)
         return self.spark.read.schema(rows.schema).parquet(table)
