@@ -55,8 +55,11 @@ def earlier_matches(
     ``similarity`` to it. Empty sets match nothing. The result reads tables of ``scratch``.
     """
     share, place = exact_share(threshold), F.struct(*order)
-    rarity = _Rarity.count(records.select(F.explode_outer(tokens).alias("token")))
-    summaries = scratch.store(_summaries(records, order, tokens, rarity, share))
+    with Scratch(records.sparkSession) as short_lived:
+        hashes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
+        hashed = short_lived.store(records.select(*order, hashes.alias("hashes")))
+        rarity = _Rarity.count(hashed.select(F.explode("hashes").alias("hash")))
+        summaries = scratch.store(_summaries(hashed, order, rarity, share))
     summaries = summaries.where(F.col("size") > 0)
 
     def collapsed(digests: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ class _Rarity:
     def count(uses: DataFrame) -> "_Rarity":
         n_tasks = shuffle_partitions(uses.sparkSession)
         n_slots = min(SLOTS_PER_TASK << n_tasks.bit_length(), MAX_SLOTS)
-        counts = uses.groupBy(F.xxhash64("token").bitwiseAND(n_slots - 1).alias("slot")).count()
+        counts = uses.groupBy(F.col("hash").bitwiseAND(n_slots - 1).alias("slot")).count()
         packed = F.shiftleft("slot", 8) + F.floor(2 * F.log2("count"))
         slots, n_uses = counts.agg(F.collect_list(packed.cast("int")), F.sum("count")).first()
         levels = bytearray(n_slots)
@@ -125,11 +128,10 @@ class _Rarity:
 
 
 def _summaries(
-    records: DataFrame, order: Sequence[str], tokens: Column, rarity: _Rarity, share: Fraction
+    records: DataFrame, order: Sequence[str], rarity: _Rarity, share: Fraction
 ) -> DataFrame:
     """Reduce each record to what the filters need, which is about a fifth of its tokens."""
-    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-    keys = F.sort_array(F.array_distinct(F.transform(hashes, lambda value: rarity.sort_key(value))))
+    keys = F.sort_array(F.transform("hashes", lambda token_hash: rarity.sort_key(token_hash)))
     size = F.size("keys")
     prefix = F.slice("keys", 1, (size - _least_overlap(size, share) + 1).cast("int"))
 
