@@ -1,8 +1,8 @@
 """Connected components by union-find within tasks and contraction between them.
 
 Each task joins the nodes of a bounded share of the links and names every group after its node of
-lowest priority. The graph is contracted to those names, and what remains of it goes round again.
-Priorities are drawn anew each time, so even a long chain takes few rounds. Links are dealt by both
+lowest priority. The graph is contracted to those names, and the next turn takes what remains.
+Priorities are drawn anew each time, so even a long chain takes few turns. Links are dealt by both
 ends, so neither a large component nor a node with many links has to fit one task.
 """
 

@@ -26,7 +26,7 @@ WORD_END = " "
 STEM_LENGTHS = range(3, 9)
 # A log-likelihood ratio that hardly any of the many harmless cues reaches by chance.
 SIGNIFICANT = 10.0
-EM_ROUNDS = 100
+EM_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -124,11 +124,11 @@ def fit_noisy_or(
     in_toxic = is_toxic[examples]
     examples, cues = examples[in_toxic], cues[in_toxic]
     strengths, leak = np.bincount(cues, minlength=n_cues) / (n_uses + 2), 0.01
-    for turn in range(EM_ROUNDS):
+    for step in range(EM_STEPS):
         unexplained = np.bincount(examples, np.log1p(-strengths)[cues], len(is_toxic))
         chances = 1 - (1 - leak) * np.exp(unexplained)
         credit = strengths * np.bincount(cues, 1 / chances[examples], n_cues)
-        prior = np.where(is_significant, 1, -min(2 * turn / EM_ROUNDS, 1))
+        prior = np.where(is_significant, 1, -min(2 * step / EM_STEPS, 1))
         strengths = np.maximum(credit + prior, 0) / (n_uses + 2)
         leak = (leak * np.sum(1 / chances[is_toxic]) + 0.01) / (len(is_toxic) + 1)
     return strengths.round(6), max(round(float(leak), 6), 1e-6)
