@@ -34,8 +34,8 @@ SCORE_LEVELS = 1_024
 SUMMARY_POINTS = 1_024
 TILES_PER_SUMMARY = 16
 
-# Rounds in which a text's shares of the topics are estimated, and what each topic starts with.
-MIXTURE_ROUNDS = 15
+# Steps in which a text's shares of the topics are estimated, and what each topic starts with.
+MIXTURE_STEPS = 15
 TOPIC_PRIOR = 0.06
 
 
@@ -384,7 +384,7 @@ class Mixtures:
         # A refrain repeats its words without making them more topical, so counts are damped.
         damped, in_topics = np.sqrt(tfs.flatten().to_numpy()), model[self.term_ids]
         self.shares = np.full((len(lengths), model.shape[1]), 1 / model.shape[1])
-        for _ in range(MIXTURE_ROUNDS):
+        for _ in range(MIXTURE_STEPS):
             self.parts = np.repeat(self.shares, lengths, axis=0) * in_topics
             chances = self.parts.sum(axis=1)
             self.parts *= (damped / chances)[:, None]
