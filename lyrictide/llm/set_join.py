@@ -32,7 +32,7 @@ from lyrictide.sources.scratch import Scratch
 
 # Tokens are counted in hashed slots, more of them for a larger job, up to a table of 4 MiB.
 SLOTS_PER_TASK = 1 << 12
-MAX_SLOTS = 1 << 22
+MIN_SLOTS, MAX_SLOTS = 1 << 18, 1 << 22
 LEVEL_SHIFT = 56
 # A set first meets this many holders of a token, and in each further turn so many times more.
 FIRST_HOLDERS = 4
@@ -109,7 +109,7 @@ class _Rarity:
     @staticmethod
     def count(uses: DataFrame) -> "_Rarity":
         n_tasks = shuffle_partitions(uses.sparkSession)
-        n_slots = min(SLOTS_PER_TASK << n_tasks.bit_length(), MAX_SLOTS)
+        n_slots = min(max(SLOTS_PER_TASK << n_tasks.bit_length(), MIN_SLOTS), MAX_SLOTS)
         counts = uses.groupBy(F.col("hash").bitwiseAND(n_slots - 1).alias("slot")).count()
         packed = F.shiftleft("slot", 8) + F.floor(2 * F.log2("count"))
         slots, n_uses = counts.agg(F.collect_list(packed.cast("int")), F.sum("count")).first()
