@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyrictide.operators import scoring
-from lyrictide.operators.listeners import blended_tracks
+from lyrictide.operators.listeners import Audience
 from lyrictide.operators.ranking import top_exactly, top_with_ties
 from lyrictide.plans.recommend import diverse_suggestions
 from tests.brute_force import best_first, cosine, ranked, vector_frame, vectors_of
@@ -107,12 +107,12 @@ class TestBothPlacements:
     def test_blending_lets_every_track_compete(self, spark, tracks):
         chosen = {0: 0.5, 1: 0.0, 2: 1.0, 3: None, 4: float("nan"), 5: 1.5, 50: 0.4, 51: 1.0}
         profiles, feed = {q: QUERIES[q] for q in range(8)}, QUERIES[8]
-        found = blended_tracks(
+        audience = Audience(
             frame(spark, [(user, None, weight) for user, weight in chosen.items()], "listeners"),
             vector_frame(spark, profiles, "user_id bigint"),
-            vector_frame(spark, {1: feed}, "batch_id bigint"),
-            tracks,
         )
+        feed_vectors = vector_frame(spark, {1: feed}, "batch_id bigint")
+        found = audience.blend(feed_vectors, tracks)
         expected = []
         for user, weight in (chosen | dict.fromkeys((3, 4, 5), 0.3)).items():
             own, common = scores_of(profiles.get(user, {})), scores_of(feed)
@@ -120,6 +120,8 @@ class TestBothPlacements:
             expected += [(user, *row, float(own[row[0]])) for row in ranked(blend, 10)]
         columns = ["user_id", "track_id", "rank", "score", "profile_score"]
         assert_same_rows(found.select(*columns), expected)
+        in_silence = audience.blend(feed_vectors.limit(0), tracks).where("user_id IN (1, 2, 50)")
+        assert_same_rows(in_silence.select(*columns), [row for row in expected if row[0] == 2])
 
     def test_both_sides_may_come_from_one_table(self, tracks):
         queries = tracks.where("track_id = 'T0001'").withColumnRenamed("track_id", "query")
