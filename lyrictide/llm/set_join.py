@@ -4,7 +4,8 @@ The tokens of each set are ordered from rare to common. Two similar sets must th
 their first few tokens (prefix filter), have similar sizes (length filter), and have enough tokens
 left after the first shared one (positional filter); see Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection", 2008. Their parity bitmaps can't differ in more bits than the sets do
-in tokens. No filter loses a match, and what passes them is verified on the tokens themselves.
+in tokens. Sets are partitioned by size, so very unequal ones never meet. No filter loses
+a match, and what passes them is verified on the tokens themselves.
 
 One earlier match settles a record, so a group of similar records never turns into all its pairs:
 
