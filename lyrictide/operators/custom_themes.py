@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyrictide.defaults import TOP_K
@@ -23,8 +23,8 @@ from lyrictide.runtime import broadcast_if_small, checkpointed
 # Memory that a word of usual length takes up in a search automaton.
 AUTOMATON_BYTES_PER_WORD = 256
 
-# Stands on both sides of a word that has to match a whole token.
-TOKEN_EDGE = "\x1f"
+# A listed word matches anywhere in a text if a listener typed it, and else as a whole token.
+PATTERN = ["word", "is_typed"]
 
 
 def chosen_words(listeners: DataFrame) -> DataFrame:
@@ -35,35 +35,31 @@ def chosen_words(listeners: DataFrame) -> DataFrame:
     )
 
 
-def match_words(
-    messages: DataFrame, words: DataFrame, columns: Sequence[str], searched: Column | None = None
-) -> DataFrame:
+def match_words(messages: DataFrame, words: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return ``columns`` of each message once with every ``word`` that its raw text contains.
 
     ``words`` must be stored, distinct and not empty. A text is scanned once for a whole block of
-    words (Aho and Corasick 1975), so the cost hardly grows with their number. ``searched`` may
-    take the place of the text.
+    words (Aho and Corasick 1975), so the cost hardly grows with their number.
     """
-    searched = (F.col("text") if searched is None else searched).alias("searched")
-    texts = messages.select(*dict.fromkeys(["seq", *columns]), searched)
+    texts = messages.select(*dict.fromkeys(["seq", "text", *columns]))
     schema = texts.select(*columns, F.lit("").alias("word")).schema
     kernel = partial(kernels.find_words, columns=columns)
     return map_block_pairs(words.select("word"), texts, kernel, schema, AUTOMATON_BYTES_PER_WORD)
 
 
 def with_patterns(word_lists: DataFrame) -> DataFrame:
-    """Add the ``pattern`` of each listed ``word``: a substring as typed, else a whole token."""
-    token = F.concat(F.lit(TOKEN_EDGE), "word", F.lit(TOKEN_EDGE))
-    is_typed = F.col("word") == F.col("theme_word")
-    return word_lists.withColumn("pattern", F.when(is_typed, F.col("word")).otherwise(token))
+    """Complete the ``PATTERN`` of each ``word`` that is listed for a ``theme_word``."""
+    return word_lists.withColumn("is_typed", F.col("word") == F.col("theme_word"))
 
 
 def match_listed(messages: DataFrame, word_lists: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``columns`` of each message once with every ``pattern`` of the lists that it has."""
-    patterns = checkpointed(word_lists.select(F.col("pattern").alias("word")).distinct())
-    text_and_tokens = F.concat_ws(TOKEN_EDGE, "text", message_tokens("text"), F.lit(""))
-    matches = match_words(messages, patterns, columns, text_and_tokens)
-    return matches.withColumnRenamed("word", "pattern")
+    """Return ``columns`` of each message once with every ``PATTERN`` of the lists that it has."""
+    patterns = checkpointed(word_lists.select(*PATTERN).distinct())
+    typed = match_words(messages, patterns.where("is_typed"), columns)
+    tokens = F.explode(F.array_distinct(message_tokens("text"))).alias("word")
+    added = broadcast_if_small(patterns.where(~F.col("is_typed")))
+    whole = messages.select(*columns, tokens).join(added, "word")
+    return typed.withColumn("is_typed", F.lit(True)).unionByName(whole)
 
 
 def word_coverage(messages: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -125,9 +121,13 @@ def widened_theme_tracks(
 
     def match_any(messages: DataFrame, themes: DataFrame, columns: Sequence[str]) -> DataFrame:
         lists = with_patterns(word_lists).join(themes.toDF("theme_word"), "theme_word")
-        lists = checkpointed(lists.select(F.col("theme_word").alias("word"), "pattern"))
-        matches = match_listed(messages, lists, ["seq", *columns])
-        return matches.join(broadcast_if_small(lists), "pattern").dropDuplicates(["word", "seq"])
+        lists = checkpointed(lists.select("theme_word", *PATTERN))
+        return (
+            match_listed(messages, lists, ["seq", *columns])
+            .join(broadcast_if_small(lists), PATTERN)
+            .select(F.col("theme_word").alias("word"), "seq", *columns)
+            .dropDuplicates(["word", "seq"])
+        )
 
     themes = word_lists.select(F.col("theme_word").alias("word")).distinct()
     vectors = newest_word_vectors(records, themes, index.vocabulary, match_any)

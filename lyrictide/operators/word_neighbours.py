@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lyrictide.functions.evaluation import once
 from lyrictide.functions.text import message_tokens
 from lyrictide.functions.weights import comparable, l2_norm
-from lyrictide.operators.custom_themes import match_listed, with_patterns, word_coverage
+from lyrictide.operators.custom_themes import PATTERN, match_listed, with_patterns, word_coverage
 from lyrictide.operators.joins import salted_join
 from lyrictide.operators.search import best_until
 from lyrictide.operators.vectors import VECTOR, mean_vectors
@@ -120,12 +120,12 @@ def widen_themes(
     lists = checkpointed(with_patterns(rare.unionByName(related)))
 
     matches = match_listed(messages, lists, ["seq"])
-    sketches = matches.groupBy("pattern").agg(F.theta_sketch_agg("seq").alias("sketch"))
-    sketches = lists.select("pattern").distinct().join(sketches, "pattern", "left")
+    sketches = matches.groupBy(*PATTERN).agg(F.theta_sketch_agg("seq").alias("sketch"))
+    sketches = lists.select(*PATTERN).distinct().join(sketches, PATTERN, "left")
     in_turn = Window.partitionBy("theme_word").orderBy("position")
     n_so_far = F.theta_sketch_estimate(F.theta_union_agg("sketch").over(in_turn))
     widened = (
-        salted_join(lists, sketches, "pattern", spread_by="theme_word")
+        salted_join(lists, sketches, PATTERN, spread_by="theme_word")
         .withColumn("n_messages", F.coalesce(n_so_far, F.lit(0)))
         .withColumn("enough", F.col("n_messages") >= goal)
         .withColumn("times_met", F.count_if("enough").over(in_turn))

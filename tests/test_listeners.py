@@ -14,9 +14,21 @@ from lyrictide.operators.listeners import (
     profile_tracks,
 )
 from lyrictide.operators.word_neighbours import related_words, widen_themes
+from lyrictide.plans.personal import learned_theme_expansion
+from lyrictide.plans.sql import statement
 from lyrictide.sources.stores import load_profiles
 from tests.brute_force import cosine, ranked, vector_frame, vectors_of
-from tests.support import FIRST_BATCH, assert_same_rows, at, frame, grouped, message, tuples
+from tests.support import (
+    FIRST_BATCH,
+    assert_same_rows,
+    at,
+    frame,
+    grouped,
+    message,
+    records,
+    run_sql,
+    tuples,
+)
 
 MESSAGES = "seq bigint, batch_id bigint, text string"
 
@@ -199,3 +211,17 @@ def test_equal_listeners_are_scored_once_and_those_of_the_feed_meet_only_its_lea
         for row in ranked({track: blend(user, vector) for track, vector in tracks.items()}, 10)
     ]
     assert_same_rows(found.select("user_id", "track_id", "rank", "score"), expected)
+
+
+def test_widened_themes_of_the_feed_report_their_true_matches(spark, small_dir):
+    sql = f"FROM ({statement('message_tokens')}) JOIN ({statement('decode_messages')}) USING (seq)"
+    messages = records(run_sql(sql, small_dir))
+    goal = 10 * len({row["batch_id"] for row in messages})
+    lists = grouped(learned_theme_expansion(spark, small_dir).orderBy("position"), "theme_word")
+    widened = {typed: rows for (typed,), rows in lists.items() if len(rows) > 1}
+    assert widened
+    for typed, rows in widened.items():
+        added = {row["word"] for row in rows[1:]}
+        n_matches = sum(typed in m["text"] or not added.isdisjoint(m["tokens"]) for m in messages)
+        assert rows[-1]["n_messages"] == pytest.approx(n_matches, rel=0.05)
+        assert rows[-2]["n_messages"] < goal <= rows[-1]["n_messages"]

@@ -329,3 +329,28 @@ def test_a_shortlist_holds_the_best_tracks_and_hardly_more(spark):
     listed = shortlists(tastes, vector_frame(spark, vectors, "track_id string"), 500)
     ids = [track for track, in tuples(listed.select("track_id"))]
     assert 500 <= len(ids) <= 510 and ids == sorted(vectors)[-len(ids) :]
+
+
+def test_topic_suggestions_match_the_feed_better_than_the_average_track(spark, small_dir):
+    group = ["batch_id", "theme"]
+    cosines = grouped(run_sql(statement("cosine_scores"), small_dir), *group)
+    lists = grouped(models.latent_topic_recommend(spark, small_dir), *group)
+    assert lists.keys() == cosines.keys()
+    suggested, average = [], []
+    for key, rows in lists.items():
+        assert sorted(row["position"] for row in rows) == list(range(1, 11))
+        scores = {row["track_id"]: row["score"] for row in cosines[key]}
+        suggested += [scores[row["track_id"]] for row in rows]
+        average.append(mean(scores.values()))
+    # Topics are not chosen for shared words, so single lists may fall below the average.
+    assert mean(suggested) > 1.3 * mean(average)
+
+
+def test_completed_subgroups_keep_every_editors_label(spark, tiny_dir):
+    tagged = grouped(run_sql(statement("track_subgroups"), tiny_dir), "track_id")
+    completed = grouped(models.completed_subgroups(spark, tiny_dir), "track_id")
+    assert completed.keys() == tagged.keys()
+    for track, (row,) in completed.items():
+        for label in ("lang", "genre"):
+            given = tagged[track][0][label]
+            assert row[f"{label}_learned"] == (given == "unknown") == (row[label] != given)
