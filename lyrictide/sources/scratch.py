@@ -7,6 +7,12 @@ from lyrictide.sources.folders import resolve
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# These tables are mostly hashes, on which dictionaries and compression are wasted work.
+WRITE_OPTIONS = {
+    "parquet": {"parquet.enable.dictionary": "false"},
+    "orc": {"compression": "none"},
+}
+
 
 class Scratch:
     """A new folder for the steps of one job, removed again when the ``with`` block ends.
@@ -26,8 +32,8 @@ class Scratch:
         file_system, path = resolve(self.spark, self._folder)
         file_system.delete(path, True)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as Parquet and return the written table.
+    def store(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Write ``rows`` and return the written table. Arrays of hashes are cheaper as ``orc``.
 
         Nothing reads the step's shuffle files after that, so Spark is told to release them. A job
         thus needs the disk of its largest step and not that of all steps together.
@@ -37,8 +43,7 @@ class Scratch:
         before = self.spark.conf.get(RELEASE_SHUFFLES)
         self.spark.conf.set(RELEASE_SHUFFLES, "true")
         try:
-            # These tables are mostly hashes, for which building a dictionary is wasted work.
-            rows.write.option("parquet.enable.dictionary", "false").parquet(table)
+            rows.write.save(table, file_format, **WRITE_OPTIONS[file_format])
         finally:
             self.spark.conf.set(RELEASE_SHUFFLES, before)
-        return self.spark.read.schema(rows.schema).parquet(table)
+        return self.spark.read.load(table, file_format, rows.schema)
