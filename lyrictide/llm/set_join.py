@@ -58,9 +58,9 @@ def earlier_matches(
     share, place = exact_share(threshold), F.struct(*order)
     with Scratch(records.sparkSession) as short_lived:
         hashes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
-        hashed = short_lived.store(records.select(*order, hashes.alias("hashes")))
+        hashed = short_lived.store(records.select(*order, hashes.alias("hashes")), "orc")
         rarity = _Rarity.count(hashed.select(F.explode("hashes").alias("hash")))
-        summaries = scratch.store(_summaries(hashed, order, rarity, share))
+        summaries = scratch.store(_summaries(hashed, order, rarity, share), "orc")
     summaries = summaries.where(F.col("size") > 0)
 
     def collapsed(digests: DataFrame) -> DataFrame:
