@@ -125,7 +125,9 @@ class _Rarity:
         """Return a number that stands for a token and is the smaller the rarer that is."""
         slot = token_hash.bitwiseAND(len(self.levels) - 1).cast("int")
         level = F.ascii(F.substring(F.lit(self.levels), slot + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, LEVEL_SHIFT) + F.shiftrightunsigned(token_hash, 64 - LEVEL_SHIFT)
+        tie_break = F.shiftrightunsigned(token_hash, 64 - LEVEL_SHIFT)
+        # Spark sorts an array unboxed only if its type says that no element is null.
+        return F.coalesce(F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(tie_break), F.lit(0))
 
 
 def _summaries(
