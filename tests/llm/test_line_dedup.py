@@ -4,7 +4,7 @@ import re
 import pytest
 
 from lyrictide.llm import set_join
-from lyrictide.llm.line_dedup import dedup_lines
+from lyrictide.llm.line_dedup import dedup_lines, line_words
 from tests.llm import brute_force
 from tests.llm.corpus import VOCABULARY, documents, edited, in_order, odd_rows, prose
 from tests.support import physical_plan
@@ -44,6 +44,13 @@ def test_it_removes_what_comparing_all_lines_removes(spark, monkeypatch, thresho
         assert [result["removed_lines"] for result in results[:3]] == [[0, 2], [], [1, 2]]
 
 
+def test_words_are_split_at_any_run_of_ascii_white_space(spark):
+    lines = ["", " ", "A b", " a  B ", "a\tb\r", "\va \f b", "a\xa0b", None]
+    docs = documents(spark, list(enumerate(lines)))
+    found = [row["words"] for row in in_order(docs.withColumn("words", line_words(docs["text"])))]
+    assert found == [[], [], *[["a", "b"]] * 4, ["a\xa0b"], None]
+
+
 def test_a_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(documents(spark, WORKED), 0)
