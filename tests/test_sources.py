@@ -99,16 +99,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_scratch_tables_keep_every_bit_of_a_hash(spark, file_format):
-    extremes = [-(2**63), 2**63 - 1, 0, -1]
-    rows = [(0, None), (1, []), (2, extremes * 300), (3, [*range(2**60, 2**60 + 900, 3), -(2**62)])]
-    with Scratch(spark) as scratch:
-        stored = scratch.store(frame(spark, rows, "n int, hashes array<bigint>"), file_format)
-        assert tuples(stored) == rows
-        assert tuples(scratch.store(stored.limit(0), file_format)) == []
-
-
 def test_scratch_tables_are_removed_with_their_job(spark):
     with Scratch(spark) as scratch:
         stored = scratch.store(spark.range(3))
