@@ -21,6 +21,9 @@ ORDER = 4
 WORD_START = " " * (ORDER - 1)
 # The share that an unseen letter gets of what the model holds back for the unseen.
 UNSEEN_LETTER = 1e-3
+# The uses of a sequence with a doubled letter that are put down to disguises: this many, or this
+# share of the letter's uses if that is more.
+DISGUISE_USES, DISGUISE_SHARE = 2, 1e-4
 
 # The letters for which a digit or sign may stand.
 LOOKALIKES = {
@@ -60,10 +63,9 @@ SPACED_OUT = re.compile(rf" {_SINGLE}(?: {_SINGLE}(?!\w))+")
 DISGUISED = re.compile(
     rf"[{_SIGNS}]{_LETTER}"
     rf"|{_LETTER}(?:(?!!)[{_SIGNS}]|[{re.escape(FILLERS)}]{_SINGLE})"
-    rf"|({_LETTER})\1\1"
 )
 DOUBLED = re.compile(rf"({_LETTER})\1")
-LETTERS = re.compile(f"{_LETTER}+")
+ALL_DOUBLED = re.compile(rf"\b(?:({_LETTER})\1){{3,}}\b")
 
 # Counts of letter sequences, and for each context its total and its number of distinct sequels.
 CharacterModel = tuple[dict[str, int], dict[str, tuple[int, int]]]
@@ -73,6 +75,8 @@ def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterM
     """Count the letter sequences within the words of all texts.
 
     The ``max_grams`` commonest make the model, which bounds its size; it backs off for the others.
+    The texts may hold the very disguises that are to be undone, so sequences with a doubled letter
+    are discounted, and a rare one can't pass for ordinary spelling on its own evidence.
     """
     words = docs.select(F.explode(F.split(F.lower(whole_text()), r"\P{L}+")).alias("word"))
     padded = F.concat(F.lit(WORD_START), "word", F.lit(" "))
@@ -91,6 +95,7 @@ def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterM
     for gram, uses in zip(*commonest.toArrow().to_pydict().values()):
         for start in range(ORDER):
             counts[gram[start:]] += uses
+    counts -= Counter({gram: _disguise_uses(gram, counts) for gram in counts})
     for gram, uses in counts.items():
         totals[gram[:-1]] += uses
         sequels[gram[:-1]] += 1
@@ -156,19 +161,10 @@ class Restorer:
         return " ".join(map(self.tokens.__getitem__, text.split(" ")))
 
     def _restore_token(self, token: str) -> str:
-        is_doubled = DOUBLED.search(token)
-        if not is_doubled and token.rstrip(".,").isalpha():
-            return token
-        if DISGUISED.search(token) or (is_doubled and self._has_unknown_double(token)):
+        if DOUBLED.search(token) or (not token.rstrip(".,").isalpha() and DISGUISED.search(token)):
             return self.decode(token)
         return token
 
-    def _has_unknown_double(self, token: str) -> bool:
-        """A doubled letter is ordinary spelling if the corpus has it between these neighbours."""
-        counts, words = self.model.value[0], f" {' '.join(LETTERS.findall(token))} "
-        doubles = DOUBLED.finditer(words)
-        return any(words[pair.start() - 1 : pair.end() + 1] not in counts for pair in doubles)
-
     def _surprise(self, gram: str) -> float:
         """Interpolate from the shortest context to the longest, as Witten and Bell do."""
         (counts, contexts), probability = self.model.value, UNSEEN_LETTER
@@ -182,6 +178,7 @@ class Restorer:
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """Yield the readings of each character with their costs; an empty reading drops it."""
     padded = f"\n\n{written}\n\n"
+    echoed = {at for word in ALL_DOUBLED.finditer(written) for at in range(*word.span())}
     for at, character in enumerate(written):
         earlier, before, _, after, later = padded[at : at + 5]
         is_exclamation = character == "!" and not after.isalnum()
@@ -197,10 +194,15 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
             if character == MASK:
                 choices += [(letter, FILLER_COST) for letter in MASKED_LETTERS]
         elif character == before and _may_be_letter(character) and not is_exclamation:
-            is_drawn_out = character in (earlier, after)
+            is_drawn_out = character in (earlier, after) or at in echoed
             choices.append(("", DRAWN_OUT_COST if is_drawn_out else DOUBLED_COST))
         yield choices
 
 
+def _disguise_uses(gram: str, counts: dict[str, int]) -> int:
+    double = DOUBLED.search(gram)
+    return max(DISGUISE_USES, int(DISGUISE_SHARE * counts[double[1]])) if double else 0
+
+
 def _may_be_letter(character: str) -> bool:
     return character.isalpha() or character in LOOKALIKES

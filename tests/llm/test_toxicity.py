@@ -72,6 +72,25 @@ def test_insults_score_high_however_they_are_written(spark, model):
     assert all(0 <= score < 0.05 for score in scores[len(toxic) :])
 
 
+def predictions_within_the_corpus(spark, folder, texts):
+    rows = [(number, prose(number, 30, HARMLESS)) for number in range(150)]
+    rows += [(150 + n, f"{prose(-n, 30, HARMLESS)} {INSULTS[n % 4]}") for n in range(60)]
+    labels = [(doc_id, int(doc_id >= 150)) for doc_id, _ in rows]
+    rows += enumerate(texts, 1000)
+    frame(spark, rows, "doc_id bigint, text string").write.parquet(f"{folder}/documents.parquet")
+    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    scored = records(toxicity_scores(spark, str(folder)).where("doc_id >= 1000"))
+    return {texts[row["doc_id"] - 1000]: row["predicted"] for row in scored}
+
+
+def test_doubled_letters_in_the_corpus_do_not_vouch_for_themselves(spark, tmp_path):
+    # These disguises are made up for the test.
+    toxic = ["you iddiot", "stuupid", "a mooron!", "ssttuuppiidd", "lloosseerr"]
+    clean = ["a good idea", "see a well known friend"]
+    predicted = predictions_within_the_corpus(spark, tmp_path, 2 * toxic + clean)
+    assert predicted == dict.fromkeys(toxic, 1) | dict.fromkeys(clean, 0)
+
+
 def test_a_model_of_empty_tables_finds_nothing(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, frame(spark, [], "doc_id bigint, toxic int"))
