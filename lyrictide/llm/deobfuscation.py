@@ -71,31 +71,31 @@ ALL_DOUBLED = re.compile(rf"\b(?:({_LETTER})\1){{3,}}\b")
 CharacterModel = tuple[dict[str, int], dict[str, tuple[int, int]]]
 
 
-def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
+def fit_character_model(docs: DataFrame) -> CharacterModel:
     """Count the letter sequences within the words of all texts.
 
-    The ``max_grams`` commonest make the model, which bounds its size; it backs off for the others.
+    The model grows with the number of distinct sequences, so rare languages keep their counts.
     The texts may hold the very disguises that are to be undone, so sequences with a doubled letter
     are discounted, and a rare one can't pass for ordinary spelling on its own evidence.
     """
     words = docs.select(F.explode(F.split(F.lower(whole_text()), r"\P{L}+")).alias("word"))
     padded = F.concat(F.lit(WORD_START), "word", F.lit(" "))
     grams = F.regexp_extract_all(padded, F.lit(rf"(?=([\p{{L}} ]{{{ORDER}}}))"))
-    commonest = (
+    endings = F.array(*[F.substring("gram", start + 1, ORDER) for start in range(ORDER)])
+    counted = (
         words.where(F.col("word") != "")
         .groupBy("word")
         .count()
         .select(F.explode(grams).alias("gram"), "count")
         .groupBy("gram")
         .agg(F.sum("count").alias("uses"))
-        .orderBy(F.desc("uses"), "gram")
-        .limit(max_grams)
+        .select(F.explode(endings).alias("gram"), "uses")
+        .groupBy("gram")
+        .agg(F.sum("uses").alias("uses"))
     )
-    counts, totals, sequels = Counter(), Counter(), Counter()
-    for gram, uses in zip(*commonest.toArrow().to_pydict().values()):
-        for start in range(ORDER):
-            counts[gram[start:]] += uses
+    counts = Counter(dict(zip(*counted.toArrow().to_pydict().values())))
     counts -= Counter({gram: _disguise_uses(gram, counts) for gram in counts})
+    totals, sequels = Counter(), Counter()
     for gram, uses in counts.items():
         totals[gram[:-1]] += uses
         sequels[gram[:-1]] += 1

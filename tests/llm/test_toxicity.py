@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lyrictide.llm.deobfuscation import WORD_START, Restorer, lattice
+from lyrictide.llm.deobfuscation import WORD_START, Restorer, fit_character_model, lattice
 from lyrictide.llm.queries import read_table, toxicity_scores
 from lyrictide.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, in_order, odd_rows, prose
@@ -91,6 +91,17 @@ def test_doubled_letters_in_the_corpus_do_not_vouch_for_themselves(spark, tmp_pa
     assert predicted == dict.fromkeys(toxic, 1) | dict.fromkeys(clean, 0)
 
 
+def test_a_rare_script_keeps_its_counts_among_many_commoner_sequences(spark):
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "бвгджзклмнпрстфхцч"]
+    words = ["".join(word) for word in product(*alphabets, repeat=2)]
+    rows = [(0, " ".join(words)), (1, " ".join(words)), (2, "γάτα")]
+    counts, contexts = fit_character_model(documents(spark, rows))
+    assert len(words) > 200_000 and all(counts.get(word) == 2 for word in words)
+    assert [counts.get("γάτα"[start:]) for start in range(4)] == [1, 1, 1, 1]
+    assert contexts["γάτ"] == contexts["τ"] == (1, 1)
+    assert contexts[""][0] == 5 * (2 * len(words) + 1)
+
+
 def test_a_model_of_empty_tables_finds_nothing(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, frame(spark, [], "doc_id bigint, toxic int"))
