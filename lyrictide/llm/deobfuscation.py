@@ -1,4 +1,4 @@
-"""Restoring disguised words: leetspeak, spaced-out letters and drawn-out letters.
+"""Restoring disguised words: leetspeak, words in pieces, and doubled or drawn-out letters.
 
 A disguise is a noisy channel over an intended text. Each written character has a few readings with
 a cost each, which makes a lattice. The Viterbi path through it has the lowest sum of those costs
@@ -8,8 +8,11 @@ and of the surprise of a character language model, so ``1d10t`` is restored whil
 
 import math
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress, count
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +48,15 @@ LOOKALIKES = {
     "€": "e",
 }
 MASK, MASKED_LETTERS = "*", "aeiou"
-# What may be put between the letters of a word, the invisible characters included.
-FILLERS = " .-_*" + "".join(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060)))
+# What may be put between the letters of a word besides white space, invisible characters included.
+FILLERS = ".-_*" + "".join(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060)))
 
 LOOKALIKE_COST = 2.0
 LITERAL_COST = 4.5
 FILLER_COST = 3.0
 SPACING_COST = 0.5
+# White space between longer fragments is mostly meant, as a doubled letter is.
+CUT_COST = 6.0
 DRAWN_OUT_COST = 0.5
 DOUBLED_COST = 6.0
 BEAM = 20.0
@@ -59,10 +64,13 @@ BEAM = 20.0
 _LETTER = r"[^\W\d_]"
 _SIGNS = re.escape("".join(LOOKALIKES))
 _SINGLE = rf"(?:{_LETTER}|[{_SIGNS}])"
-SPACED_OUT = re.compile(rf" {_SINGLE}(?: {_SINGLE}(?!\w))+")
+_PARTING = rf"[\s{re.escape(FILLERS)}]"
+GAP = re.compile(rf"(\s{_PARTING}*)")
+# A step of the lattice: letters that repeat none before them, a gap, or any other character.
+STEP = re.compile(rf"((?:({_LETTER})(?<!\2\2))+)|({_PARTING}+)|(.)")
+FRAGMENT_EDGE = re.compile(rf"{_SINGLE}{{0,{ORDER - 1}}}")
 DISGUISED = re.compile(
-    rf"[{_SIGNS}]{_LETTER}"
-    rf"|{_LETTER}(?:(?!!)[{_SIGNS}]|[{re.escape(FILLERS)}]{_SINGLE})"
+    rf"[{_SIGNS}]{_PARTING}*{_LETTER}|{_LETTER}(?:(?!!)[{_SIGNS}]|{_PARTING}+{_SINGLE})"
 )
 DOUBLED = re.compile(rf"({_LETTER})\1")
 ALL_DOUBLED = re.compile(rf"\b(?:({_LETTER})\1){{3,}}\b")
@@ -109,31 +117,33 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
 
 
 class Restorer:
-    """Decodes the words of a text that show a sign of disguise, under a broadcast model."""
+    """Decodes the words of a text that show a sign of disguise, under a broadcast model.
+
+    A run of tokens that may be the fragments of a word gets one lattice, its gaps included.
+    """
 
     def __init__(self, model):
         self.model = model
         self.surprises = Memo(self._surprise)
-        self.tokens = Memo(self._restore_token)
+        self.tokens = Memo(self._read_token)
+        self.cuts = Memo(self._may_be_cut)
+        self.runs = Memo(self.decode)
 
     def restore(self, text: str) -> str:
         """Return the likeliest intended text, in lower case."""
-        text, parts, done = f" {text.lower()}", [], 0
-        for run in SPACED_OUT.finditer(text):
-            start = run.start() + 1
-            # The first letter may follow a line break or a bracket instead of a space.
-            if start - 2 >= max(done, 1) and text[start - 2].isalnum():
-                start -= 0 if text[start - 3].isalnum() or text[start - 3] == "'" else 2
-            spaced = text[start : run.end()]
-            parts += self._restore_words(text[done:start]), self.tokens[spaced]
-            done = run.end()
-        return "".join([*parts, self._restore_words(text[done:])])[1:]
+        written = GAP.split(text.lower())
+        parts, tokens = written.copy(), list(map(self.tokens.__getitem__, written[::2]))
+        parts[::2], heads, tails = (list(map(itemgetter(field), tokens)) for field in range(3))
+        for first, last in self._fragment_runs(heads, tails):
+            run = slice(2 * first, 2 * last + 1)
+            parts[run] = [self.runs["".join(written[run])]] + [""] * (2 * (last - first))
+        return "".join(parts)
 
     def decode(self, written: str) -> str:
         """Return the cheapest path through the lattice of ``written``."""
-        paths = {WORD_START: (0.0, None)}
+        paths, lowest = {WORD_START: (0.0, None)}, 0.0
         for choices in [*lattice(written), [(" ", 0.0)]]:
-            limit, longer = min(cost for cost, _ in paths.values()) + BEAM, {}
+            limit, lowest, longer = lowest + BEAM, math.inf, {}
             for context, (cost, trail) in paths.items():
                 if cost > limit:
                     continue
@@ -142,6 +152,8 @@ class Restorer:
                     total = cost + channel_cost + surprise
                     if after not in longer or total < longer[after][0]:
                         longer[after] = total, (trail, reading)
+                        if total < lowest:
+                            lowest = total
             paths = longer
         readings, trail = [], paths[WORD_START][1][0]
         while trail:
@@ -152,18 +164,62 @@ class Restorer:
     def advance(self, context: str, reading: str) -> tuple[str, float]:
         """Return the model's context after a reading, and its surprise at it."""
         if reading.isalpha():
-            return context[1:] + reading, self.surprises[context + reading]
+            surprises, surprise = self.surprises, 0.0
+            for letter in reading:
+                gram = context + letter
+                context, surprise = gram[1:], surprise + surprises[gram]
+            return context, surprise
         if not reading or context == WORD_START:
             return context, 0.0
         return WORD_START, self.surprises[context + " "]
 
-    def _restore_words(self, text: str) -> str:
-        return " ".join(map(self.tokens.__getitem__, text.split(" ")))
-
-    def _restore_token(self, token: str) -> str:
+    def _read_token(self, token: str) -> tuple[str, str, str]:
+        """Return a token restored on its own, and the letters with which it starts and ends."""
         if DOUBLED.search(token) or (not token.rstrip(".,").isalpha() and DISGUISED.search(token)):
-            return self.decode(token)
-        return token
+            token = self.decode(token)
+        bare = token.rstrip(FILLERS + "!")
+        if token.isalpha():
+            head, tail = token[: ORDER - 1], token[1 - ORDER :]
+        else:
+            head = FRAGMENT_EDGE.match(bare)[0]
+            tail = "" if "!" in token[len(bare) :] else FRAGMENT_EDGE.match(bare[::-1])[0][::-1]
+        return token, sys.intern(head), sys.intern(tail)
+
+    def _fragment_runs(self, heads: Sequence[str], tails: Sequence[str]) -> list[list[int]]:
+        """Return the first and last token of each run. Gap n lies between tokens n and n + 1."""
+        gaps = set()
+        for gap in compress(count(), map(self.cuts.__getitem__, zip(tails, heads[1:]))):
+            gaps.update([gap + offset for offset in self.cuts[tails[gap], heads[gap + 1]]])
+        runs = []
+        for gap in sorted(gaps - {-1, len(heads) - 1}):
+            if runs and runs[-1][1] == gap:
+                runs[-1][1] += 1
+            else:
+                runs.append([gap, gap + 1])
+        return runs
+
+    def _may_be_cut(self, edges: tuple[str, str]) -> tuple[int, ...]:
+        """Return which of a gap (0) and the gaps before (-1) and after it (1) may lie in a word.
+
+        A gap may if both its sides are short, or if the model knows them better joined than apart.
+        In that case a short side can be the middle of the word, so its other gap may too.
+        """
+        tail, head = edges
+        if not tail or not head or max(len(tail) * tail.isdigit(), len(head) * head.isdigit()) > 1:
+            return ()
+        short_tail, short_head = len(tail) < ORDER - 1, len(head) < ORDER - 1
+        if self._joining_gain(tail, head) > CUT_COST:
+            return tuple(range(-short_tail, short_head + 1))
+        return (0,) if (short_tail and short_head) or not (tail + head).isalpha() else ()
+
+    def _joining_gain(self, tail: str, head: str) -> float:
+        """Return how much surprise it saves to close a gap, whether the word ends there or not."""
+        joined, apart, surprises = (WORD_START + tail)[1 - ORDER :], WORD_START, self.surprises
+        gain = surprises[joined + " "]
+        for letter in head:
+            gain += surprises[apart + letter] - surprises[joined + letter]
+            joined, apart = joined[1:] + letter, apart[1:] + letter
+        return gain + max(surprises[apart + " "] - surprises[joined + " "], 0.0)
 
     def _surprise(self, gram: str) -> float:
         """Interpolate from the shortest context to the longest, as Witten and Bell do."""
@@ -176,22 +232,27 @@ class Restorer:
 
 
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
-    """Yield the readings of each character with their costs; an empty reading drops it."""
-    padded = f"\n\n{written}\n\n"
+    """Yield the readings of each step with their costs; an empty reading drops it."""
+    padded, end = f"\n\n{written}\n\n", 0
     echoed = {at for word in ALL_DOUBLED.finditer(written) for at in range(*word.span())}
-    for at, character in enumerate(written):
-        earlier, before, _, after, later = padded[at : at + 5]
+    for letters, _, gap, character in STEP.findall(written):
+        at, end = end, end + len(letters or gap or character)
+        if letters:
+            yield [(letters, 0.0)]
+            continue
+        earlier, before, after, later = padded[at : at + 2] + padded[end + 2 : end + 4]
         is_exclamation = character == "!" and not after.isalnum()
         if character in LOOKALIKES and not is_exclamation:
             letters = [(letter, LOOKALIKE_COST) for letter in LOOKALIKES[character]]
             choices = [(character, LITERAL_COST), *letters]
         else:
-            choices = [(character, 0.0)]
+            choices = [(gap or character, 0.0)]
 
-        if character in FILLERS and _may_be_letter(before) and _may_be_letter(after):
-            between_singles = not (earlier.isalnum() or later.isalnum())
-            choices.append(("", SPACING_COST if between_singles else FILLER_COST))
-            if character == MASK:
+        if gap and _may_be_letter(before) and _may_be_letter(after):
+            between_singles = not (_continues_word(earlier) or _continues_word(later))
+            cost = CUT_COST if gap.strip(FILLERS) else FILLER_COST
+            choices.append(("", SPACING_COST if between_singles else cost))
+            if MASK in gap:
                 choices += [(letter, FILLER_COST) for letter in MASKED_LETTERS]
         elif character == before and _may_be_letter(character) and not is_exclamation:
             is_drawn_out = character in (earlier, after) or at in echoed
@@ -204,5 +265,9 @@ def _disguise_uses(gram: str, counts: dict[str, int]) -> int:
     return max(DISGUISE_USES, int(DISGUISE_SHARE * counts[double[1]])) if double else 0
 
 
+def _continues_word(character: str) -> bool:
+    return character.isalnum() or character in "'’"
+
+
 def _may_be_letter(character: str) -> bool:
     return character.isalpha() or character in LOOKALIKES

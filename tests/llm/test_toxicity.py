@@ -91,6 +91,20 @@ def test_doubled_letters_in_the_corpus_do_not_vouch_for_themselves(spark, tmp_pa
     assert predicted == dict.fromkeys(toxic, 1) | dict.fromkeys(clean, 0)
 
 
+def test_words_in_pieces_are_joined_across_any_gap(spark, tmp_path):
+    # These disguises are made up for the test.
+    toxic = ["you are stu pid", "st up id friend", "i  d  i  o  t", "i. d. i. o. t", "l0 ser"]
+    toxic += ["a m\to\tr\to\tn", "l\no\ns\ne\nr!", "(m - o - r - o - n)", "id-\r\niot"]
+    clean = ["i see a good idea", "more of a friend", "closer\tof the students"]
+    predicted = predictions_within_the_corpus(spark, tmp_path, toxic + clean)
+    assert predicted == dict.fromkeys(toxic, 1) | dict.fromkeys(clean, 0)
+
+
+def test_the_gaps_between_whole_words_stay(restorer):
+    text = f" {prose(5, 500, HARMLESS)}.\r\n\tyou  see - a friend of 70 students "
+    assert restorer.restore(text) == text
+
+
 def test_a_rare_script_keeps_its_counts_among_many_commoner_sequences(spark):
     alphabets = ["abcdefghijklmnopqrstuvwxyz", "бвгджзклмнпрстфхцч"]
     words = ["".join(word) for word in product(*alphabets, repeat=2)]
