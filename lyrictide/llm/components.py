@@ -42,6 +42,26 @@ def connected_components(
     return labels
 
 
+def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Return each ``node`` of the links ``(a, b)`` that has a lower one in its ``component``.
+
+    A component is named after its lowest node. This takes built-in functions only: each node points
+    to its lowest neighbour, chains of pointers are halved until none is left, and the graph is
+    contracted to their ends.
+    """
+    links = scratch.store(links)
+    labels = links.toDF("node", "component").limit(0)
+    while not links.isEmpty():
+        higher, lower = F.greatest("a", "b").alias("node"), F.least("a", "b")
+        roots = scratch.store(links.groupBy(higher).agg(F.min(lower).alias("component")))
+        while not roots.join(roots.toDF("component", "next"), "component").isEmpty():
+            roots = scratch.store(_renamed(roots, "component", roots))
+        labels = scratch.store(_renamed(labels, "component", roots).union(roots))
+        links = _renamed(_renamed(links, "a", roots), "b", roots).where(F.col("a") != F.col("b"))
+        links = scratch.store(links.distinct())
+    return labels
+
+
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF(column, "new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

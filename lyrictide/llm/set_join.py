@@ -15,6 +15,7 @@ One earlier match settles a record, so a group of similar records never turns in
 3. Where many of those sets share a token, each is verified against the closest of a few early
    holders. Those that fail try again with many more holders, as long as that is fewer than all.
 4. Only the sets that are still unmatched meet all their earlier candidates.
+5. For classes, those matches are joined into trees, and only sets of different trees meet again.
 """
 
 import math
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyrictide.functions.evaluation import once
+from lyrictide.llm.components import lowest_connected
 from lyrictide.llm.documents import exact_share
 from lyrictide.runtime import broadcast_if_small, shuffle_partitions
 from lyrictide.sources.scratch import Scratch
@@ -47,13 +49,21 @@ SUMMARY = ["size", "prefix", "parity", "odd_parity"]
 
 
 def earlier_matches(
-    records: DataFrame, order: Sequence[str], tokens: Column, threshold: float, scratch: Scratch
+    records: DataFrame,
+    order: Sequence[str],
+    tokens: Column,
+    threshold: float,
+    scratch: Scratch,
+    with_classes: bool = False,
 ) -> DataFrame:
     """Return the records whose set of ``tokens`` is at least ``threshold`` like an earlier one's.
 
     The non-null ``order`` columns identify and order the records; rows equal in them are one
     record. The result has them, the same as the struct ``match`` for one earlier match, and the
     ``similarity`` to it. Empty sets match nothing. The result reads tables of ``scratch``.
+
+    ``with_classes`` adds ``first``, the earliest record that any chain of matches leads to. Records
+    that reach an earlier one only through later ones are then returned too, with a null ``match``.
     """
     share, place = exact_share(threshold), F.struct(*order)
     with Scratch(records.sparkSession) as short_lived:
@@ -84,14 +94,22 @@ def earlier_matches(
 
     verdicts = scratch.store(copied.select("digest", "place").join(near, "digest", "full"))
     is_copy = F.coalesce(place > F.col("place"), F.lit(False))
+    is_found, added = is_copy | F.col("match").isNotNull(), []
+    if with_classes:
+        similar = partial(_similar_pairs, contents, tokens, share)
+        classes = _classes(suspects, verdicts, similar, share, scratch)
+        verdicts = scratch.store(verdicts.join(classes, "digest", "full"))
+        is_found |= F.col("first").isNotNull()
+        added = [F.coalesce("first", "place").alias("first")]
     return (
         summaries.select(*order, "digest")
         .join(broadcast_if_small(verdicts), "digest")
-        .where(is_copy | F.col("match").isNotNull())
+        .where(is_found)
         .select(
             *order,
             F.when(is_copy, F.col("place")).otherwise(F.col("match")).alias("match"),
             F.when(is_copy, 1.0).otherwise(F.col("similarity")).alias("similarity"),
+            *added,
         )
         .distinct()
     )
@@ -253,8 +271,60 @@ def _early_holders(entries: DataFrame, n_holders: int) -> DataFrame:
     return earliest.select("bucket", "first.*")
 
 
+def _classes(
+    suspects: DataFrame,
+    verdicts: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    share: Fraction,
+    scratch: Scratch,
+) -> DataFrame:
+    """Return the ``first`` place of its class for each of the suspects that isn't that first."""
+
+    def joined(sets: DataFrame, links: DataFrame) -> DataFrame:
+        lowest = broadcast_if_small(lowest_connected(links, scratch).toDF("first", "lower"))
+        renamed = sets.join(lowest, "first", "left")
+        return renamed.withColumn("first", F.coalesce("lower", "first")).drop("lower")
+
+    matched = suspects.join(verdicts.select("digest", "match").dropna(), "digest")
+    known = matched.select(F.col("place").alias("a"), F.col("match").alias("b"))
+    trees = scratch.store(joined(suspects.withColumn("first", F.col("place")), known))
+    entries = _entries(trees, share, "first")
+    mixed = scratch.store(
+        entries.groupBy("bucket", "first")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("first", "count").alias("largest"), F.count("*").alias("n_trees"))
+        .where(F.col("n_trees") > 1)
+    )
+    entries = entries.join(broadcast_if_small(mixed), "bucket")
+    # A link between two trees has at least one end outside the largest tree of its bucket.
+    strays = entries.where(F.col("first") != F.col("largest"))
+    is_across = (F.col("b.first") == F.col("b.largest")) | (F.col("b.first") < F.col("a.first"))
+    link = F.struct(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
+    pairs = (
+        strays.alias("a")
+        .join(entries.hint("merge").alias("b"), _passes_filters(share) & is_across)
+        .select("a.digest", F.col("b.digest").alias("other"), link.alias("match"))
+        .distinct()
+    )
+    classes = joined(trees, similar(pairs).select("match.*").distinct())
+    return classes.where(F.col("first") < F.col("place")).select("digest", "first")
+
+
 def _verified(contents: DataFrame, tokens: Column, share: Fraction, pairs: DataFrame) -> DataFrame:
     """Return for each digest the earliest of its ``pairs`` that reaches the threshold."""
+    return (
+        _similar_pairs(contents, tokens, share, pairs)
+        .groupBy("digest")
+        .agg(F.min(F.struct("match", "similarity")).alias("best"))
+        .select("digest", "best.*")
+    )
+
+
+def _similar_pairs(
+    contents: DataFrame, tokens: Column, share: Fraction, pairs: DataFrame
+) -> DataFrame:
+    """Return all the ``pairs`` that reach the threshold, with their similarity."""
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     union = F.size("tokens") + F.size("other_tokens") - F.col("overlap")
     similarity = (F.col("overlap") / union).alias("similarity")
@@ -265,7 +335,5 @@ def _verified(contents: DataFrame, tokens: Column, share: Fraction, pairs: DataF
         .select("digest", "match", "tokens", F.array_distinct(tokens).alias("other_tokens"))
         .withColumn("overlap", once(overlap))
         .where(share.denominator * F.col("overlap") >= share.numerator * union)
-        .groupBy("digest")
-        .agg(F.min(F.struct("match", similarity)).alias("best"))
-        .select("digest", "best.*")
+        .select("digest", "match", similarity)
     )

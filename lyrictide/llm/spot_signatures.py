@@ -47,7 +47,9 @@ def fingerprint_documents(
     ``duplicate_of`` is the id of an earlier document whose likeness is ``threshold`` or more, and
     ``duplicate_likeness`` that likeness; both are null if there is none. Signature sets are
     partitioned by their length and pruned by bounds on their Jaccard similarity, which lose no
-    match (see ``set_join``).
+    match (see ``set_join``). That document is only one witness, and need not be the earliest.
+    ``duplicate_class`` covers all matches: it is the id of the earliest document that any chain of
+    them leads to, or the document's own. It is as unique as the ids are.
 
     Null, empty and wordless texts have the empty fingerprint and are nobody's duplicate. Long texts
     are read whole. Rows equal in id and text are one document and all get its result. See
@@ -56,7 +58,7 @@ def fingerprint_documents(
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.store(rows.select(*KEY, signatures(F.col("text"), rules).alias("spots")))
-        matches = earlier_matches(sets, KEY, F.col("spots"), threshold, scratch)
+        matches = earlier_matches(sets, KEY, F.col("spots"), threshold, scratch, with_classes=True)
         rows = with_findings(rows, matches)
     return unkeyed(
         rows,
@@ -64,6 +66,7 @@ def fingerprint_documents(
         fingerprint=fingerprint(F.col("text"), rules),
         duplicate_of=doc_id_of(F.col("match.doc_no")),
         duplicate_likeness=F.col("similarity"),
+        duplicate_class=doc_id_of(F.coalesce("first.doc_no", "doc_no")),
     )
 
 

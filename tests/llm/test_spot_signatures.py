@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,23 @@ def test_every_document_with_an_earlier_match_names_one(spark):
     assert [len(result["fingerprint"].split()) for result in results] == list(map(len, sets))
     assert results[0]["fingerprint"] == results[len(texts)]["fingerprint"]
     assert "Python" not in physical_plan(fingerprinted)
+
+
+def test_classes_follow_every_link(spark):
+    def window(name, start):
+        return " ".join(f"{name}{number}" for number in range(start, start + 100))
+
+    # The third text is like the first two, which are not like each other.
+    texts = [window("x", start) for start in (0, 20, 10, 20)]
+    texts += [window("y", 10 * step) for step in (4, 0, 8, 2, 6, 1, 3, 5, 7, 9, 10, 11, 30)]
+    texts += [edited(window("z", 0), seed, 1 + seed % 9) for seed in range(90, 0, -1)]
+    texts += ["all alone", "same words", "same words"]
+    sets, expected = list(map(spots, texts)), list(range(len(texts) + 2))
+    for a, b in combinations(range(len(texts)), 2):
+        if brute_force.jaccard(sets[a], sets[b]) >= 0.8:
+            lower, higher = sorted((expected[a], expected[b]))
+            expected = [lower if first == higher else first for first in expected]
+
+    results = in_order(fingerprint_documents(documents(spark, enumerate([*texts, "", None]))))
+    assert [result["duplicate_class"] for result in results] == expected
+    assert expected[:4] == [0] * 4 and results[1]["duplicate_of"] is None
