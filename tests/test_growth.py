@@ -6,7 +6,9 @@ All vectors and messages here are made up for the tests.
 import math
 import random
 
-from lyrictide.operators import scoring
+from pyspark.sql import functions as F
+
+from lyrictide.operators import listeners, scoring
 from tests.support import assert_same_rows, frame, physical_plan, session_settings
 
 VECTOR_SCHEMA = "term_ids array<int>, weights array<double>, norm double"
@@ -30,6 +32,18 @@ def some_profiles(spark, n_terms=30):
     return vectors(spark, "user_id bigint", range(20), n_terms)
 
 
+def first_arguments(monkeypatch, module, name):
+    """Return a list that gets the first argument of each call of a module's function."""
+    function, seen = getattr(module, name), []
+
+    def noting(first, *others, **options):
+        seen.append(first)
+        return function(first, *others, **options)
+
+    monkeypatch.setattr(module, name, noting)
+    return seen
+
+
 def test_large_sides_meet_without_copies_and_return_only_final_leaders(spark):
     inputs = some_profiles(spark), ["user_id"], some_tracks(spark)
     expected = scoring.top_tracks(*inputs, k=3)
@@ -38,3 +52,12 @@ def test_large_sides_meet_without_copies_and_return_only_final_leaders(spark):
         assert "Exchange" not in physical_plan(leaders)
         assert leaders.count() == 20 * 3
         assert_same_rows(scoring.top_tracks(*inputs, k=3), expected)
+
+
+def test_a_blend_stores_only_the_final_leaders_of_each_batch(spark, monkeypatch):
+    stored = first_arguments(monkeypatch, listeners, "top_with_any_ties")
+    profiles, feed = some_profiles(spark), vectors(spark, "batch_id bigint", [1, 2], 30)
+    chosen = profiles.select("user_id", F.lit(0.3).alias("profile_weight"))
+    with session_settings(spark, SHORT_BATCHES):
+        found = listeners.Audience(chosen, profiles).blend(feed, some_tracks(spark), k=3)
+        assert found.count() == stored[0].count() == 20 * 2 * 3
