@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lyrictide.operators import listeners, scoring
+from lyrictide.operators import kernels, listeners, scoring
 from tests.support import assert_same_rows, frame, physical_plan, session_settings
 
 VECTOR_SCHEMA = "term_ids array<int>, weights array<double>, norm double"
@@ -61,3 +61,16 @@ def test_a_blend_stores_only_the_final_leaders_of_each_batch(spark, monkeypatch)
     with session_settings(spark, SHORT_BATCHES):
         found = listeners.Audience(chosen, profiles).blend(feed, some_tracks(spark), k=3)
         assert found.count() == stored[0].count() == 20 * 2 * 3
+
+
+def test_tracks_that_lead_in_no_batch_are_not_blended_for_each(spark):
+    few = some_profiles(spark).limit(2).withColumn("profile_weight", F.lit(0.5)).toArrow()
+    feed = vectors(spark, "batch_id bigint", range(4), 30).toArrow()
+    tracks = some_tracks(spark, 2_000).toArrow()
+    selections = list(kernels.select_blended_leaders(few, kernels.pieces(tracks, 100), 3, feed))
+    assert sum(keep.size for _, keep, _ in selections) < 2 * 4 * 2_000 / 4
+    kept = {score for _, keep, values in selections for score in values["score"][keep].round(9)}
+    chunk = kernels.Chunk(tracks)
+    blends = 0.5 * chunk.cosines(few)[:, None] + 0.5 * chunk.cosines(feed)
+    blends.sort()
+    assert set(blends[..., -3:].round(9).flat) <= kept
