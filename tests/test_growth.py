@@ -74,3 +74,11 @@ def test_tracks_that_lead_in_no_batch_are_not_blended_for_each(spark):
     blends = 0.5 * chunk.cosines(few)[:, None] + 0.5 * chunk.cosines(feed)
     blends.sort()
     assert set(blends[..., -3:].round(9).flat) <= kept
+
+
+def test_named_pairs_are_scored_without_a_row_per_term(spark):
+    profiles, tracks = some_profiles(spark, 5), some_tracks(spark, 30)
+    expected = scoring.all_scores(profiles, ["user_id"], tracks)
+    scored = scoring.pair_cosines(expected.drop("score"), profiles, ["user_id"], tracks)
+    assert "Generate" not in physical_plan(scored)
+    assert_same_rows(scored, expected)
