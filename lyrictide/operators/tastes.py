@@ -15,7 +15,6 @@ from lyrictide.defaults import TOP_K
 from lyrictide.functions.weights import comparable
 from lyrictide.operators import kernels
 from lyrictide.operators.clustering import draw_seeds
-from lyrictide.operators.joins import salted_join
 from lyrictide.operators.kernels import SCORE_LEVELS
 from lyrictide.operators.ranking import top_exactly
 from lyrictide.operators.scoring import (
@@ -27,7 +26,7 @@ from lyrictide.operators.scoring import (
     select_pairs,
 )
 from lyrictide.operators.vectors import VECTOR, fingerprint, mean_vectors, unit_entries
-from lyrictide.runtime import broadcast_if_small, checkpointed
+from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitions
 
 # The best tracks of a shorter profile are chance overlaps, which no group's mean foretells.
 MIN_PROFILE_TERMS = 24
@@ -57,8 +56,12 @@ def shortlisted_playlists(
 
     members = group_by_taste(profiles.where(F.size("term_ids") >= MIN_PROFILE_TERMS), n_tastes)
     listed = shortlists(checkpointed(mean_vectors(members, ["cluster_id"])), tracks, length)
-    found = playlists(members, ["user_id"], listed, k, groups=Groups.equal_in("cluster_id"))
-    found = checkpointed(found)
+    # A track is on many shortlists. It names them all, so that its vector is stored only once.
+    labels = listed.groupBy("track_id").agg(F.collect_list("cluster_id").alias("cluster_ids"))
+    own_list = Groups(F.array("cluster_id"), F.col("cluster_ids"))
+    n_tasks = shuffle_partitions(tracks.sparkSession)
+    labelled = tracks.repartition(n_tasks, "track_id").join(labels, "track_id")
+    found = checkpointed(playlists(members, ["user_id"], labelled, k, groups=own_list))
 
     served = found.where(F.col("position") == k).select("user_id")
     others = checkpointed(profiles.join(served, "user_id", "left_anti"))
@@ -74,12 +77,11 @@ def group_by_taste(profiles: DataFrame, n_tastes: int | None = None) -> DataFram
 
 
 def shortlists(tastes: DataFrame, tracks: DataFrame, length: float) -> DataFrame:
-    """Return at least the ``length`` best tracks, with their vectors, for each stored mean."""
+    """Return at least the ``length`` best tracks for each stored mean."""
     cuts = _cuts(score_histograms(tastes, ["cluster_id"], tracks), "cluster_id", length)
     with_cuts = checkpointed(tastes.join(cuts, "cluster_id"))
-    return select_pairs(
-        with_cuts, ["cluster_id", "cut"], tracks, ["track_id", *VECTOR], kernels.select_above
-    )
+    keys = ["cluster_id", "cut"]
+    return select_pairs(with_cuts, keys, tracks, ["track_id"], kernels.select_above)
 
 
 def playlists_by_term(profiles: DataFrame, tracks: DataFrame, length: float, k: int) -> DataFrame:
@@ -91,12 +93,15 @@ def playlists_by_term(profiles: DataFrame, tracks: DataFrame, length: float, k:
     level = F.floor(F.col("weight") * SCORE_LEVELS).alias("level")
     cuts = checkpointed(_cuts(postings.groupBy("term_id", level).count(), "term_id", length))
     listed = postings.join(broadcast_if_small(cuts), "term_id").where("weight >= cut")
-    sums = (
-        salted_join(wanted, listed, "term_id", spread_by="user_id")
-        .groupBy("user_id", "track_id")
-        .agg(F.sum(F.col("query_weight") * F.col("weight")).alias("sum"))
+    entries = F.sort_array(F.collect_list(F.struct("term_id", "weight")))
+    parts = listed.groupBy("track_id").agg(
+        entries["term_id"].alias("term_ids"),
+        entries["weight"].alias("weights"),
+        F.lit(1.0).alias("norm"),
     )
-    best = top_exactly(sums, ["user_id"], comparable("sum"), "track_id", CANDIDATES_PER_PLACE * k)
+    # With a track's listed terms in one row, its sums are complete within a task.
+    n_candidates = CANDIDATES_PER_PLACE * k
+    best = playlists(profiles, ["user_id"], parts, n_candidates, layout=kernels.Postings)
     scored = pair_cosines(best.select("user_id", "track_id"), profiles, ["user_id"], tracks)
     return top_exactly(scored, ["user_id"], comparable("score"), "track_id", k)
 

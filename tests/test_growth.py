@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lyrictide.operators import kernels, listeners, scoring
+from lyrictide.operators import kernels, listeners, scoring, tastes
 from tests.support import assert_same_rows, frame, physical_plan, session_settings
 
 VECTOR_SCHEMA = "term_ids array<int>, weights array<double>, norm double"
@@ -82,3 +82,21 @@ def test_named_pairs_are_scored_without_a_row_per_term(spark):
     scored = scoring.pair_cosines(expected.drop("score"), profiles, ["user_id"], tracks)
     assert "Generate" not in physical_plan(scored)
     assert_same_rows(scored, expected)
+
+
+def test_a_track_is_passed_on_once_however_many_shortlists_hold_it(spark, monkeypatch):
+    sizes = []
+
+    def counting(queries, keys, tracks, *others, **options):
+        sizes.append(tracks.count())
+        return scoring.playlists(queries, keys, tracks, *others, **options)
+
+    monkeypatch.setattr(tastes, "playlists", counting)
+    assert tastes.shortlisted_playlists(some_profiles(spark), some_tracks(spark)).count() == 200
+    assert max(sizes) <= 400
+
+
+def test_sums_over_postings_are_the_cosines(spark):
+    profiles, tracks = some_profiles(spark, 3).toArrow(), some_tracks(spark).toArrow()
+    by_term = kernels.Postings(tracks).cosines(profiles)
+    assert abs(by_term - kernels.Chunk(tracks).cosines(profiles)).max() < 1e-12
