@@ -6,14 +6,19 @@ All vectors and messages here are made up for the tests.
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lyrictide.operators import kernels, listeners, scoring, tastes
-from tests.support import assert_same_rows, frame, physical_plan, session_settings
+from lyrictide.operators.vocabulary import Vocabulary
+from tests.support import assert_same_rows, at, frame, message, physical_plan, session_settings
 
 VECTOR_SCHEMA = "term_ids array<int>, weights array<double>, norm double"
+HEADER_SCHEMA = "term_id int, term string, display string"
 NO_BROADCAST = {"spark.lyrictide.broadcastBytes": "0", "spark.lyrictide.blockBytes": "8000"}
 SHORT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+SMALL_TASKS = {"spark.lyrictide.taskRows": "100"}
+WORDS = ["cat", "dog", "fox", "hen", "owl"]
 
 
 def vectors(spark, key, names, n_terms=8):
@@ -32,6 +37,23 @@ def some_profiles(spark, n_terms=30):
     return vectors(spark, "user_id bigint", range(20), n_terms)
 
 
+@pytest.fixture
+def circle_inputs(spark):
+    """200 listeners who each wrote all words once, and of whom the first follows everybody."""
+    users = range(200)
+    header = frame(spark, [(n, w, w) for n, w in enumerate(WORDS)], HEADER_SCHEMA)
+    return (
+        frame(spark, [(n, at(0), n, message(" ".join(WORDS))) for n in users], "feed_records"),
+        frame(spark, [(user, None, None) for user in users], "listeners"),
+        frame(spark, [(0, user) for user in users], "user_contacts"),
+        Vocabulary.of(header),
+    )
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def first_arguments(monkeypatch, module, name):
     """Return a list that gets the first argument of each call of a module's function."""
     function, seen = getattr(module, name), []
@@ -100,3 +122,11 @@ def test_sums_over_postings_are_the_cosines(spark):
     profiles, tracks = some_profiles(spark, 3).toArrow(), some_tracks(spark).toArrow()
     by_term = kernels.Postings(tracks).cosines(profiles)
     assert abs(by_term - kernels.Chunk(tracks).cosines(profiles)).max() < 1e-12
+
+
+def test_profiles_are_pooled_in_tasks_of_bounded_size(spark, circle_inputs):
+    with session_settings(spark, SMALL_TASKS):
+        profiles = listeners.listener_profiles(*circle_inputs)
+        assert largest_task(profiles) <= 100
+    expected = [(user, word, 1 if user else 200, 1, 1.0) for user in range(200) for word in WORDS]
+    assert_same_rows(profiles, expected)
