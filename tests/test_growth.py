@@ -130,3 +130,14 @@ def test_profiles_are_pooled_in_tasks_of_bounded_size(spark, circle_inputs):
         assert largest_task(profiles) <= 100
     expected = [(user, word, 1 if user else 200, 1, 1.0) for user in range(200) for word in WORDS]
     assert_same_rows(profiles, expected)
+
+
+def test_fading_profiles_are_pooled_in_tasks_of_bounded_size(spark, circle_inputs, monkeypatch):
+    dealt = first_arguments(monkeypatch, listeners, "deal_by_author")
+    records, *others = circle_inputs
+    records = records.union(frame(spark, [(999, at(5 * 240), None, "")], "feed_records"))
+    with session_settings(spark, SMALL_TASKS):
+        profiles = listeners.recent_profiles(records, *others)
+        assert len(dealt) == 1 and largest_task(profiles) <= 100
+    expected = [(user, word, 0.5 if user else 100.0, 1.0) for user in range(200) for word in WORDS]
+    assert_same_rows(profiles, expected)
