@@ -111,6 +111,14 @@ def map_passing(
     return pairs.mapInArrow(kernels.on_packed(kernel, to_arrow_schema(schema)), schema)
 
 
+def sum_by_key(vectors: DataFrame, key: str, totals: dict[str, str], n_tasks: int) -> DataFrame:
+    """Complete the partial sums of ``kernels.sum_vectors``, which are shuffled as packed rows."""
+    rows = vectors.select(key, *totals, "term_ids", "weights")
+    schema = rows.schema.toNullable()
+    run = partial(kernels.sum_sorted, key=key, totals=totals, schema=to_arrow_schema(schema))
+    return rows.repartition(n_tasks, key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def _packed(rows: DataFrame, max_bytes: float) -> DataFrame:
     pack = partial(kernels.pack_blocks, max_bytes=max_bytes)
     return checkpointed(rows.mapInArrow(pack, "block binary"))

@@ -1,19 +1,23 @@
 """Spherical k-means over track vectors, for all subgroups at once (Dhillon and Modha 2001).
 
-A pass scores the tracks against the centres of their subgroup where the tracks lie, and sums the
-new centres by cluster and term. No subgroup and no cluster is ever gathered in one task.
+The tracks are packed into blocks once. A pass reads the centres past each block, and only the sums
+by cluster leave a task. No subgroup and no cluster is ever gathered in one task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyrictide.functions.weights import l2_norm
+from lyrictide.operators import kernels
+from lyrictide.operators.blocks import held_blocks, map_passing, passing_blocks, sum_by_key
 from lyrictide.operators.joins import with_group_size
 from lyrictide.operators.ranking import latest_per_key
-from lyrictide.operators.scoring import all_scores, nearest_centres
-from lyrictide.operators.vectors import VECTOR, as_means, combine_means, mean_vectors
+from lyrictide.operators.scoring import Groups, all_scores, nearest_centres
+from lyrictide.operators.vectors import DUST, VECTOR, as_means, combine_means
 from lyrictide.runtime import broadcast_if_small, checkpointed, shuffle_partitions
 
 # With only one lot per seed, empty lots would leave small subgroups short of clusters.
@@ -65,26 +69,52 @@ def cluster_vectors(
     Passes go on until at most the share ``tolerance`` of the tracks would move to another centre.
     """
     tracks = tracks.select("track_id", *within, *VECTOR)
-    keys = [*within, "cluster_id"]
     sized = with_group_size(tracks, within, "n_tracks")
-    seeds = checkpointed(draw_seeds(sized, within, cluster_allowance(F.col("n_tracks"))))
-    members = checkpointed(nearest_centres(seeds, "cluster_id", tracks, within).drop("score"))
-    centres = checkpointed(mean_vectors(members, keys))
-
-    for _ in range(max_passes):
-        before = members.select(*tracks.columns, F.col("cluster_id").alias("previous"))
-        after = checkpointed(nearest_centres(centres, "cluster_id", before, within).drop("score"))
-        moved = F.avg((F.col("cluster_id") != F.col("previous")).cast("int"))
-        if (after.agg(moved).first()[0] or 0) <= tolerance:
+    seeds = draw_seeds(sized, within, cluster_allowance(F.col("n_tracks")))
+    label = [Groups.equal_in(*within).of_many.alias(kernels.GROUP)] if within else []
+    blocks = held_blocks(tracks.select("*", *label))
+
+    def packed(centres: DataFrame, turn: int) -> DataFrame:
+        rows = centres.select("cluster_id", *VECTOR, *label)
+        return passing_blocks(rows.withColumn("turn", F.lit(turn)))
+
+    # The members are always those nearest to ``attracting``, so no pass has to store them.
+    attracting = packed(seeds, 0)
+    centres = _next_centres(tracks, within, blocks, attracting)
+    for turn in range(1, max_passes + 1):
+        newer = packed(centres, turn)
+        after = _next_centres(tracks, within, blocks, attracting.union(newer))
+        if (after.agg(F.sum("n_moved") / F.sum("size")).first()[0] or 0) <= tolerance:
             break
-        members = after.drop("previous")
-        centres = checkpointed(mean_vectors(members, keys))
+        attracting, centres = newer, after
+    shape = tracks.select(F.col("track_id").alias("cluster_id"), "*")
+    members = map_passing(blocks, attracting, kernels.assign_tracks, shape.schema)
     return _named_and_ordered(members, centres)
 
 
+def _next_centres(
+    tracks: DataFrame, within: Sequence[str], blocks: DataFrame, centres: DataFrame
+) -> DataFrame:
+    """Compute the mean, lowest ``track_id`` and ``n_moved`` of the tracks nearest each centre."""
+    totals = dict.fromkeys([*within, "track_id"], "min") | dict.fromkeys(["size", "n_moved"], "sum")
+    count = F.lit(0).cast("bigint")
+    shape = tracks.withColumns({"cluster_id": F.col("track_id"), "size": count, "n_moved": count})
+    tally = partial(kernels.tally_clusters, totals=totals)
+    parts = map_passing(blocks, centres, tally, shape.drop("norm").schema)
+    kept = F.filter(F.arrays_zip("term_ids", "weights"), lambda entry: entry["weights"] > DUST)
+    means = F.transform("kept", lambda entry: entry["weights"] / F.col("size"))
+    return checkpointed(
+        sum_by_key(parts, "cluster_id", totals, blocks.rdd.getNumPartitions())
+        .withColumn("kept", kept)
+        .withColumns({"term_ids": F.col("kept.term_ids"), "weights": means})
+        .withColumn("norm", l2_norm("weights"))
+        .select(*within, "cluster_id", "size", *VECTOR, "track_id", "n_moved")
+    )
+
+
 def _named_and_ordered(members: DataFrame, centres: DataFrame) -> Clustering:
-    names = checkpointed(members.groupBy("cluster_id").agg(F.min("track_id").alias("name")))
-    names = broadcast_if_small(names)
+    names = checkpointed(centres.select("cluster_id", F.col("track_id").alias("name")))
+    names, centres = broadcast_if_small(names), centres.drop("track_id", "n_moved")
 
     def renamed(rows: DataFrame) -> DataFrame:
         named = rows.join(names, "cluster_id").withColumn("cluster_id", F.col("name"))

@@ -91,25 +91,27 @@ def on_packed(kernel, schema: pa.Schema):
     return run
 
 
-def pack_blocks(batches, max_bytes: float) -> Iterator[pa.RecordBatch]:
-    """Turn every ``max_bytes`` of a partition into one binary ``block``."""
-
-    def block(held):
-        table, sink = pa.Table.from_batches(held).combine_chunks(), pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-            writer.write_table(table)
-        return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
+def gathered(batches, max_bytes: float) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``max_bytes``."""
     held, n_bytes = [], 0
     for batch in batches:
         held.append(batch)
         n_bytes += batch.nbytes
         if n_bytes >= max_bytes:
-            yield block(held)
+            yield pa.Table.from_batches(held)
             held, n_bytes = [], 0
     if held:
-        yield block(held)
+        yield pa.Table.from_batches(held)
+
+
+def pack_blocks(batches, max_bytes: float) -> Iterator[pa.RecordBatch]:
+    """Turn every ``max_bytes`` of a partition into one binary ``block``."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for table in gathered(batches, max_bytes):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+            writer.write_table(table.combine_chunks())
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
 def on_itself(kernel, key: str, schema: pa.Schema):
@@ -436,6 +438,83 @@ def select_until(few, many, label: str, min_count: int, min_size: int) -> Iterat
         yield tile, keep & (scores > 0), {"score": scores}
 
 
+def nearest_by_turn(vectors: pa.Table, centres: Iterable[pa.Table]) -> list[np.ndarray]:
+    """Return each vector's nearest ``cluster_id``, the lowest on a tie, for each ``turn``."""
+    chunks = {
+        label: [(places, Chunk(vectors.take(places))) for places in pieces(rows, CHUNK_ROWS)]
+        for label, rows in labelled_rows(vectors).items()
+    }
+    found = defaultdict(lambda: (np.full(len(vectors), -np.inf), np.full(len(vectors), "", object)))
+    for block in centres:
+        block, (best, nearest) = block.sort_by("cluster_id"), found[block["turn"][0].as_py()]
+        for label, rows in labelled_rows(block).items():
+            for panel in map(block.take, pieces(rows, PANEL_ROWS)) if label in chunks else ():
+                names = panel["cluster_id"].to_numpy()
+                for places, chunk in chunks[label]:
+                    scores = chunk.cosines(panel).round(SCORE_DECIMALS)
+                    top, name = scores.max(axis=0), names[scores.argmax(axis=0)]
+                    wins = (top > best[places]) | ((top == best[places]) & (name < nearest[places]))
+                    best[places[wins]], nearest[places[wins]] = top[wins], name[wins]
+    return [found[turn][1] for turn in sorted(found)]
+
+
+def assign_tracks(tracks: pa.Table, centres: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Add the ``cluster_id`` of each track's nearest centre."""
+    yield tracks.append_column("cluster_id", pa.array(nearest_by_turn(tracks, centres)[-1]))
+
+
+def tally_clusters(tracks, centres, totals: dict[str, str]) -> Iterator[pa.Table]:
+    """Sum the unit vectors by their nearest centre of the last turn, and count those that moved."""
+    nearest, units = nearest_by_turn(tracks, centres), UnitVectors.of(tracks)
+    columns = dict(zip(tracks.column_names, tracks.columns)) | {
+        "cluster_id": nearest[-1],
+        "size": np.ones(len(tracks), np.int64),
+        "n_moved": (nearest[0] != nearest[-1]).astype(np.int64),
+        "weights": pa.ListArray.from_arrays(np.append(0, np.cumsum(units.lengths)), units.values),
+    }
+    yield sum_vectors(pa.table(columns), "cluster_id", totals)
+
+
+def sum_vectors(rows: pa.Table, key: str, totals: dict[str, str]) -> pa.Table:
+    """Add up the vectors of each ``key``, in the order in which the keys first come.
+
+    ``totals`` names Arrow's aggregate for each further column.
+    """
+    keys = rows[key].combine_chunks().dictionary_encode()
+    term_ids = rows["term_ids"].combine_chunks()
+    owners = np.repeat(keys.indices.to_numpy(), term_ids.value_lengths().to_numpy())
+    cells, places = np.unique(_cells(owners, term_ids.flatten().to_numpy()), return_inverse=True)
+    sums = np.bincount(places, rows["weights"].combine_chunks().flatten().to_numpy())
+    others = rows.select(list(totals)).append_column(key, keys.indices)
+    others = others.group_by(key, use_threads=False).aggregate(list(totals.items())).sort_by(key)
+    columns = {name: others[f"{name}_{how}"] for name, how in totals.items()}
+    return pa.table({key: keys.dictionary} | columns | _vector_columns(cells, sums, len(others)))
+
+
+def sum_sorted(batches, key: str, totals: dict[str, str], schema: pa.Schema):
+    """Do ``sum_vectors`` for a partition that is sorted by ``key``, a piece at a time."""
+    last = schema.empty_table()
+    for batch in batches:
+        rows = pa.concat_tables([last, pa.Table.from_batches([batch]).cast(schema)])
+        sums = sum_vectors(rows, key, totals).cast(schema)
+        yield from sums[:-1].to_batches()
+        last = sums[-1:]
+    yield from last.to_batches()
+
+
+def _cells(owners: np.ndarray, term_ids: np.ndarray) -> np.ndarray:
+    return (owners.astype(np.int64) << 32) + term_ids
+
+
+def _vector_columns(cells: np.ndarray, weights: np.ndarray, n_rows: int) -> dict[str, pa.Array]:
+    """Turn sorted ``_cells`` and their weights into one sparse vector for each owner."""
+    offsets = np.searchsorted(cells, np.arange(n_rows + 1) << 32)
+    return {
+        "term_ids": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
+        "weights": pa.ListArray.from_arrays(offsets, weights.astype(float)),
+    }
+
+
 def count_levels(few, many, keys: Sequence[str]) -> Iterator[pa.Table]:
     """Return each query's ``count`` of scores at each ``level``."""
     counts = np.zeros((len(few), SCORE_LEVELS + 1), np.int64)

@@ -14,6 +14,8 @@ from lyrictide.functions.evaluation import once
 from lyrictide.functions.weights import augmented_tf, inverse_frequency, l2_norm
 
 VECTOR = ["term_ids", "weights", "norm"]
+# Sums up to this count as zero.
+DUST = 1e-9
 
 
 def with_weights(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +93,7 @@ def combine_means(means: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("term_id") == F.col("first_term"), F.col("size"))).alias("size"),
     )
     # Taking a vector out again leaves rounding dust in place of an exact zero.
-    entry = F.when(F.col("total") > 1e-9, F.struct("term_id", "total"))
+    entry = F.when(F.col("total") > DUST, F.struct("term_id", "total"))
     return (
         totals.groupBy(*keys)
         .agg(F.sum("size").alias("size"), F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -9,7 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lyrictide.operators import kernels, listeners, scoring, tastes
+from lyrictide.operators import clustering, kernels, listeners, scoring, tastes
+from lyrictide.operators.vectors import mean_vectors
 from lyrictide.operators.vocabulary import Vocabulary
 from tests.support import assert_same_rows, at, frame, message, physical_plan, session_settings
 
@@ -141,3 +142,12 @@ def test_fading_profiles_are_pooled_in_tasks_of_bounded_size(spark, circle_input
         assert len(dealt) == 1 and largest_task(profiles) <= 100
     expected = [(user, word, 0.5 if user else 100.0, 1.0) for user in range(200) for word in WORDS]
     assert_same_rows(profiles, expected)
+
+
+def test_clustering_passes_store_centres_but_no_tracks(spark, monkeypatch):
+    stored = first_arguments(monkeypatch, clustering, "checkpointed")
+    found = clustering.cluster_vectors(some_tracks(spark, 100), tolerance=0)
+    assert max(table.count() for table in stored) <= 10
+    nearest = scoring.nearest_centres(found.centres, "cluster_id", some_tracks(spark, 100))
+    assert_same_rows(nearest.select(*found.members.columns), found.members)
+    assert_same_rows(found.centres, mean_vectors(found.members, ["cluster_id"]))
