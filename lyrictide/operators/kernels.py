@@ -425,17 +425,22 @@ def select_nearest(few, many, label: str) -> Iterator[Selection]:
         yield tile, np.arange(len(scores))[:, None] == nearest, {"score": scores}
 
 
-def select_until(few, many, label: str, min_count: int, min_size: int) -> Iterator[Selection]:
-    """Keep, for each query in ``many``, the best of ``few`` until both minimums are met."""
-    for tile in tiles(few.sort_by(label), many, len(few)):
-        scores = tile.cosines()
-        order = np.argsort(-scores.round(SCORE_DECIMALS), axis=0, kind="stable")
-        sizes = tile.queries["size"].to_numpy()[order]
-        wanted = np.cumsum(sizes, axis=0) - sizes < min_size
-        wanted[:min_count] = True
-        keep = np.empty(scores.shape, dtype=bool)
-        np.put_along_axis(keep, order, wanted, axis=0)
-        yield tile, keep & (scores > 0), {"score": scores}
+def select_until(
+    few, many, min_count: int, min_size: int, layout: type = Chunk
+) -> Iterator[Selection]:
+    """Keep what may be among a query's best, of which it takes enough to meet both minimums."""
+    cuts, best = np.zeros((len(few), 1)), [np.empty((2, 0))] * len(few)
+    for tile in tiles(few, many, layout=layout):
+        scores, sizes = tile.cosines(), tile.chunk.rows["size"].to_numpy()
+        for place, row in zip(tile.places, scores):
+            rising = np.flatnonzero(row > cuts[place])
+            if len(rising):
+                seen = np.hstack([best[place], [row[rising], sizes[rising]]])
+                seen = seen[:, np.argsort(-seen[0])]
+                last = max(np.searchsorted(np.cumsum(seen[1]), min_size), min_count - 1)
+                best[place] = seen[:, : last + 1].copy()
+                cuts[place] = seen[0, last] if last < seen.shape[1] else 0
+        yield tile, scores > np.maximum(cuts[tile.places] - TIE_MARGIN, 0), {"score": scores}
 
 
 def nearest_by_turn(vectors: pa.Table, centres: Iterable[pa.Table]) -> list[np.ndarray]:

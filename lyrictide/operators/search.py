@@ -52,14 +52,15 @@ def best_until(
     label: str,
     min_count: int,
     min_size: int,
+    layout: type = kernels.Chunk,
 ) -> DataFrame:
-    """Return each query's best items, as many as it takes for both their number and their sizes."""
+    """Return each query's best items, as many as it takes for both their number and their sizes.
 
-    def merge(ranked: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy(comparable("score").desc(), label)
-        size_before = F.sum("size").over(order) - F.col("size")
-        wanted = (F.row_number().over(order) <= min_count) | (size_before < min_size)
-        return ranked.withColumn("wanted", wanted).where("wanted").drop("wanted")
-
-    selector = partial(kernels.select_until, label=label, min_count=min_count, min_size=min_size)
-    return select_pairs(items, [label, "size"], queries, keys, selector, merge=merge)
+    The items are read where they lie, and only those that may be wanted leave a task.
+    """
+    selector = partial(kernels.select_until, min_count=min_count, min_size=min_size, layout=layout)
+    found = select_pairs(queries, keys, items, [label, "size"], selector)
+    order = Window.partitionBy(*keys).orderBy(comparable("score").desc(), label)
+    size_before = F.sum("size").over(order) - F.col("size")
+    wanted = (F.row_number().over(order) <= min_count) | (size_before < min_size)
+    return found.withColumn("wanted", wanted).where("wanted").select(label, "size", *keys, "score")

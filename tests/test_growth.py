@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lyrictide.operators import clustering, kernels, listeners, scoring, tastes
+from lyrictide.operators import clustering, kernels, listeners, scoring, search, tastes
 from lyrictide.operators.vectors import mean_vectors
 from lyrictide.operators.vocabulary import Vocabulary
 from tests.support import assert_same_rows, at, frame, message, physical_plan, session_settings
@@ -151,3 +151,13 @@ def test_clustering_passes_store_centres_but_no_tracks(spark, monkeypatch):
     nearest = scoring.nearest_centres(found.centres, "cluster_id", some_tracks(spark, 100))
     assert_same_rows(nearest.select(*found.members.columns), found.members)
     assert_same_rows(found.centres, mean_vectors(found.members, ["cluster_id"]))
+
+
+def test_many_centres_are_searched_where_they_lie(spark, monkeypatch):
+    held = first_arguments(monkeypatch, scoring, "map_block_pairs")
+    queries, items = some_profiles(spark), some_tracks(spark).withColumn("size", F.lit(2))
+    with session_settings(spark, SHORT_BATCHES):
+        best = search.best_until(queries, ["user_id"], items, "track_id", 3, 9)
+        expected = scoring.playlists(queries, ["user_id"], items, 5).drop("position")
+        assert_same_rows(best.select(*expected.columns), expected)
+    assert held[0].count() == 20
