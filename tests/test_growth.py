@@ -161,3 +161,13 @@ def test_many_centres_are_searched_where_they_lie(spark, monkeypatch):
         expected = scoring.playlists(queries, ["user_id"], items, 5).drop("position")
         assert_same_rows(best.select(*expected.columns), expected)
     assert held[0].count() == 20
+
+
+def test_a_pruned_search_needs_no_stored_copy_of_the_members(spark, monkeypatch):
+    stored = first_arguments(monkeypatch, clustering, "checkpointed")
+    queries, tracks = some_profiles(spark), some_tracks(spark, 100)
+    with session_settings(spark, NO_BROADCAST):
+        clusters = clustering.cluster_vectors(tracks, max_passes=1)
+        found = search.search_clusters(queries, ["user_id"], clusters, effort=1)
+    assert max(table.count() for table in stored) <= 10
+    assert_same_rows(found.drop("n_scored"), scoring.playlists(queries, ["user_id"], tracks))
