@@ -34,6 +34,9 @@ HELD_BYTES = 96 << 20
 # What a table takes in memory besides its rows.
 TABLE_BYTES = 8 << 10
 
+# The words of so many bytes of texts are paired with their neighbours at a time.
+CONTEXT_BYTES = 16 << 20
+
 # The steps of a histogram of scores from 0 to 1.
 SCORE_LEVELS = 1_024
 
@@ -480,6 +483,37 @@ def tally_clusters(tracks, centres, totals: dict[str, str]) -> Iterator[pa.Table
     yield sum_vectors(pa.table(columns), "cluster_id", totals)
 
 
+def count_contexts(batches, reach: int) -> Iterator[pa.RecordBatch]:
+    """Count the ``uses`` of each ``token``, and as ``weights`` the dimensions within ``reach``."""
+    for texts in gathered(batches, CONTEXT_BYTES):
+        listed = texts["tokens"].combine_chunks()
+        text_of, tokens = listed.value_parent_indices().to_numpy(), listed.flatten()
+        tokens = tokens.dictionary_encode()
+        owners = tokens.indices.to_numpy()
+        dimensions, cells = texts["dimensions"].combine_chunks().flatten().to_numpy(), []
+        for step in range(1, reach + 1):
+            first = np.flatnonzero(text_of[:-step] == text_of[step:])
+            cells.append(_cells(owners[first], dimensions[first + step]))
+            cells.append(_cells(owners[first + step], dimensions[first]))
+        cells = np.concatenate(cells)
+        cells, counts = np.unique(cells, return_counts=True)
+        columns = {"token": tokens.dictionary, "uses": np.bincount(owners)}
+        yield pa.record_batch(columns | _vector_columns(cells, counts, len(tokens.dictionary)))
+
+
+def weigh_contexts(batches, expected: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace counts by the logarithms of their shares over the ``expected`` ones, if positive."""
+    for batch in batches:
+        term_ids, counts = (batch[name].flatten().to_numpy() for name in ("term_ids", "weights"))
+        owners = np.repeat(np.arange(len(batch)), batch["term_ids"].value_lengths().to_numpy())
+        weights = np.log(counts / np.bincount(owners, counts)[owners] / expected[term_ids])
+        kept = weights > 0
+        vectors = _vector_columns(_cells(owners, term_ids)[kept], weights[kept], len(batch))
+        norms = np.sqrt(np.bincount(owners[kept], weights[kept] ** 2, len(batch)))
+        columns = {"token": batch["token"], "uses": batch["uses"]}
+        yield pa.record_batch(columns | vectors | {"norm": norms})
+
+
 def sum_vectors(rows: pa.Table, key: str, totals: dict[str, str]) -> pa.Table:
     """Add up the vectors of each ``key``, in the order in which the keys first come.
 

@@ -4,22 +4,28 @@ A word is described by all the words that stand near it, weighted by positive po
 information (Levy, Goldberg and Dagan 2015). Words are alike if these descriptions are.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyrictide.functions.evaluation import once
 from lyrictide.functions.text import message_tokens
-from lyrictide.functions.weights import comparable, l2_norm
+from lyrictide.functions.weights import comparable
+from lyrictide.operators import kernels
+from lyrictide.operators.blocks import sum_by_key
 from lyrictide.operators.custom_themes import PATTERN, match_listed, with_patterns, word_coverage
 from lyrictide.operators.joins import salted_join
 from lyrictide.operators.search import best_until
-from lyrictide.operators.vectors import VECTOR, mean_vectors
-from lyrictide.runtime import checkpointed
+from lyrictide.operators.vectors import VECTOR, entries, mean_vectors
+from lyrictide.runtime import checkpointed, tasks_for
 
 # Contexts are hashed to this many dimensions, which bounds a description however large the feed is.
 DIMENSIONS = 1 << 15
-# A token is counted under this dimension for each of its own uses.
-ITSELF = -1
+COUNTS = "token string, uses bigint, term_ids array<int>, weights array<double>"
+# The packed counts of a usual message take the memory of so many short rows.
+ROWS_PER_MESSAGE = 4
 
 # Flattens the context frequencies, so that rare contexts don't dominate a description.
 CONTEXT_SMOOTHING = 0.75
@@ -33,38 +39,21 @@ USES_PER_MESSAGE = 3
 
 def context_vectors(messages: DataFrame, reach: int = 3) -> DataFrame:
     """Return each ``token`` with its ``uses``, and a vector of the tokens within ``reach``."""
-    place = F.col("place")
-    n_before = F.least(place, F.lit(reach))
-    before = F.slice("dimensions", place - n_before + 1, n_before)
-    nearby = F.concat(before, F.slice("dimensions", place + 2, reach), F.lit([ITSELF]))
     dimensions = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(DIMENSIONS)))
-    together = checkpointed(
+    parts = (
         messages.select(once(message_tokens("text")).alias("tokens"))
+        .where(F.size("tokens") > 0)
         .withColumn("dimensions", dimensions)
-        .select("dimensions", F.posexplode("tokens").alias("place", "token"))
-        .select("token", F.explode(nearby).alias("term_id"))
-        .groupBy("token", "term_id")
-        .count()
-    )
-    is_context = F.col("term_id") != ITSELF
-    smoothed = F.when(is_context, F.pow(F.sum("count"), CONTEXT_SMOOTHING)).alias("mass")
-    contexts = checkpointed(together.groupBy("term_id").agg(smoothed))
-    expected = F.col("mass") / contexts.agg(F.sum("mass")).scalar()
-    n_nearby = F.sum(F.when(is_context, F.col("count"))).over(Window.partitionBy("token"))
-    entry = F.when(F.col("weight") > 0, F.struct("term_id", "weight"))
-    entries = F.sort_array(F.collect_list(entry))
-    return (
-        together.join(F.broadcast(contexts.withColumn("expected", expected)), "term_id")
-        .withColumn("weight", F.ln(F.col("count") / n_nearby / F.col("expected")))
-        .groupBy("token")
-        .agg(
-            F.sum(F.when(~is_context, F.col("count"))).alias("uses"),
-            entries["term_id"].alias("term_ids"),
-            entries["weight"].alias("weights"),
-        )
-        .where(F.size("term_ids") > 0)
-        .withColumn("norm", l2_norm("weights"))
+        .mapInArrow(partial(kernels.count_contexts, reach=reach), COUNTS)
     )
+    n_tasks = tasks_for(messages.sparkSession, ROWS_PER_MESSAGE * messages.count())
+    together = checkpointed(sum_by_key(parts, "token", {"uses": "sum"}, n_tasks))
+
+    totals = together.select(entries()).groupBy("term_id").agg(F.sum("weight")).toArrow()
+    masses = np.zeros(DIMENSIONS)
+    masses[totals[0].to_numpy()] = totals[1].to_numpy() ** CONTEXT_SMOOTHING
+    weigh = partial(kernels.weigh_contexts, expected=masses / (masses.sum() or 1))
+    return together.mapInArrow(weigh, f"{COUNTS}, norm double").where(F.size("term_ids") > 0)
 
 
 def related_words(messages: DataFrame, words: DataFrame, n_uses: int) -> DataFrame:
@@ -104,6 +93,7 @@ def widen_themes(
     tells whether that meets the goal. For a widened theme the counts come from one theta sketch per
     word, and are exact up to 4,096 messages.
     """
+    messages = checkpointed(messages.select("seq", "batch_id", "text"))
     goal = messages_per_batch * max(messages.select("batch_id").distinct().count(), 1)
     typed = checkpointed(
         word_coverage(messages, listeners).select(

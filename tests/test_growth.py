@@ -9,7 +9,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lyrictide.operators import clustering, kernels, listeners, scoring, search, tastes
+from lyrictide.operators import (
+    clustering,
+    kernels,
+    listeners,
+    scoring,
+    search,
+    tastes,
+    word_neighbours,
+)
 from lyrictide.operators.vectors import mean_vectors
 from lyrictide.operators.vocabulary import Vocabulary
 from tests.support import assert_same_rows, at, frame, message, physical_plan, session_settings
@@ -171,3 +179,15 @@ def test_a_pruned_search_needs_no_stored_copy_of_the_members(spark, monkeypatch)
         found = search.search_clusters(queries, ["user_id"], clusters, effort=1)
     assert max(table.count() for table in stored) <= 10
     assert_same_rows(found.drop("n_scored"), scoring.playlists(queries, ["user_id"], tracks))
+
+
+def test_contexts_are_stored_as_one_row_per_token(spark, monkeypatch):
+    stored = first_arguments(monkeypatch, word_neighbours, "checkpointed")
+    texts = [("cat dog",), ("cat dog fox",), ("owl",), ("",), (None,)] * 30
+    found = word_neighbours.context_vectors(frame(spark, texts, "text string").repartition(3), 1)
+    assert stored[0].count() == 4
+    total = 60**0.75 + 90**0.75 + 30**0.75
+    beside_dog = [math.log(total / 90**0.75)]
+    of_dog = sorted(math.log(n / 90 * total / n**0.75) for n in (60, 30))
+    expected = [("cat", 60, beside_dog), ("dog", 60, of_dog), ("fox", 30, beside_dog)]
+    assert_same_rows(found.select("token", "uses", F.sort_array("weights")), expected)
