@@ -215,11 +215,13 @@ class Postings:
         lengths, term_ids, values = UnitVectors.of(queries)
         starts = np.searchsorted(self.term_ids, term_ids)
         sizes = np.searchsorted(self.term_ids, term_ids, side="right") - starts
-        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        owners = np.repeat(np.repeat(np.arange(len(queries)), lengths), sizes)
-        cells = owners * len(self.rows) + self.holders[places]
-        products = np.repeat(values, sizes) * self.values[places]
-        return np.bincount(cells, products, len(queries) * len(self.rows)).reshape(len(queries), -1)
+        scores, ends = np.empty((len(queries), len(self.rows))), np.cumsum(lengths)
+        for row, own in enumerate(map(slice, ends - lengths, ends)):
+            places = np.repeat(starts[own] - np.cumsum(sizes[own]) + sizes[own], sizes[own])
+            places += np.arange(len(places))
+            products = np.repeat(values[own], sizes[own]) * self.values[places]
+            scores[row] = np.bincount(self.holders[places], products, len(self.rows))
+        return np.minimum(scores, 1.0)
 
 
 class Rows(NamedTuple):

@@ -69,7 +69,7 @@ def related_words(messages: DataFrame, words: DataFrame, n_uses: int) -> DataFra
     queries = checkpointed(mean_vectors(parts, ["theme_word"]).select("theme_word", *VECTOR))
     trust = F.col("uses") / (F.col("uses") + HALF_TRUSTED_USES)
     candidates = vectors.withColumns({"norm": F.col("norm") / trust, "size": F.col("uses")})
-    alike = best_until(queries, ["theme_word"], candidates, "token", 1, n_uses)
+    alike = best_until(queries, ["theme_word"], candidates, "token", 1, n_uses, kernels.Postings)
 
     own = parts.where(F.size("tokens") == 1).select("theme_word", "token")
     own = own.withColumn("score", F.lit(1.0))

@@ -191,3 +191,12 @@ def test_contexts_are_stored_as_one_row_per_token(spark, monkeypatch):
     of_dog = sorted(math.log(n / 90 * total / n**0.75) for n in (60, 30))
     expected = [("cat", 60, beside_dog), ("dog", 60, of_dog), ("fox", 30, beside_dog)]
     assert_same_rows(found.select("token", "uses", F.sort_array("weights")), expected)
+
+
+def test_the_tokens_of_the_feed_are_read_past_the_theme_words(spark, monkeypatch):
+    held = first_arguments(monkeypatch, scoring, "map_block_pairs")
+    texts = [("cat sleeps",), ("dog sleeps",), ("owl hoots",)] * 10
+    words = frame(spark, [("cat",)], "theme_word string")
+    related = word_neighbours.related_words(frame(spark, texts, "text string"), words, 100)
+    assert_same_rows(related, [("cat", "dog", 1 / 3, 1)])
+    assert held[0].count() == 1
