@@ -9,7 +9,7 @@ from lyrictide.defaults import THEME_WORDS
 from lyrictide.operators.messages import route_themes
 from lyrictide.operators.scoring import score_spreads
 from lyrictide.operators.suggestions import GROUP
-from lyrictide.operators.terms import looked_up, token_stems
+from lyrictide.operators.terms import with_stems
 from lyrictide.runtime import broadcast_if_small
 
 # Counters of a frequent-items sketch. Its counts are off by at most 3.5 / 16,384 of all items.
@@ -26,9 +26,8 @@ def frequent_stems(
     theme_words: Sequence[str] = THEME_WORDS,
 ) -> DataFrame:
     """Return the stems estimated to make up ``min_share`` of a theme, without ``ignored`` terms."""
-    stems = token_stems(messages).where(F.col("term") != "")
-    stems = stems.join(broadcast_if_small(ignored), "term", "left_anti")
-    kept = looked_up(route_themes(messages, theme_words), stems)
+    stems = with_stems(route_themes(messages, theme_words), messages).where(F.col("term") != "")
+    kept = stems.join(broadcast_if_small(ignored), "term", "left_anti")
     n_leaders = min(int(2 / min_share), TRACKED_STEMS)
     leaders = F.call_function("approx_top_k", "term", F.lit(n_leaders), F.lit(TRACKED_STEMS))
     return (

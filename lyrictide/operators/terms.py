@@ -15,7 +15,7 @@ from lyrictide.functions.stemming import stem
 from lyrictide.functions.text import message_tokens
 from lyrictide.operators.joins import deal_in_slices
 from lyrictide.operators.vocabulary import Vocabulary
-from lyrictide.runtime import broadcast_if_small, checkpointed
+from lyrictide.runtime import broadcast_if_small, checkpointed, is_small
 
 # The length of a usual token with its space, from which the work on a text is estimated.
 BYTES_PER_TOKEN = 6
@@ -42,6 +42,26 @@ def looked_up(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
     return uses.join(broadcast_if_small(checkpointed(dictionary)), "token")
 
 
+def with_stems(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Repeat each of ``rows`` for every ``token`` of its text, with the stem as ``term``.
+
+    The commonest tokens of ``messages``, no more than may be broadcast, are stemmed once. The
+    others are stemmed where they stand, so no use of a token is shuffled or sorted.
+    """
+    token = F.explode(message_tokens("text")).alias("token")
+    counts = checkpointed(messages.select(token).groupBy("token").count().where("count > 1"))
+    level = F.floor(F.log2("count")).alias("level")
+    n_tokens, too_rare = 0, 0
+    for next_level, n_more in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        n_tokens += n_more
+        if not is_small(counts, n_tokens):
+            too_rare = next_level
+            break
+    known = counts.where(level > too_rare).select("token", once(stem("token")).alias("known"))
+    uses = rows.select("*", token).join(F.broadcast(checkpointed(known)), "token", "left")
+    return uses.withColumn("term", once(F.coalesce("known", stem("token")))).drop("known")
+
+
 def deal_by_author(messages: DataFrame) -> tuple[DataFrame, int]:
     """Store the texts, and ``deal_in_slices`` by ``user_id`` so that a task has a bounded share.
 

@@ -15,6 +15,7 @@ from lyrictide.operators import (
     listeners,
     scoring,
     search,
+    sketches,
     tastes,
     word_neighbours,
 )
@@ -200,3 +201,13 @@ def test_the_tokens_of_the_feed_are_read_past_the_theme_words(spark, monkeypatch
     related = word_neighbours.related_words(frame(spark, texts, "text string"), words, 100)
     assert_same_rows(related, [("cat", "dog", 1 / 3, 1)])
     assert held[0].count() == 1
+
+
+def test_uses_are_not_shuffled_when_the_tokens_are_too_many_to_broadcast(spark):
+    texts = frame(spark, [("cats cats cats cats dogs dogs cat owls hens the",)], "text string")
+    limits = {"spark.lyrictide.broadcastRows": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        found = sketches.frequent_stems(texts, frame(spark, [("the",)], "term string"))
+        assert "hashpartitioning(token" not in physical_plan(found)
+    counts = {"cat": 5, "dog": 2, "owl": 1, "hen": 1}
+    assert_same_rows(found, [("all", stem, 9, count) for stem, count in counts.items()])
