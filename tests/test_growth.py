@@ -17,6 +17,7 @@ from lyrictide.operators import (
     search,
     sketches,
     tastes,
+    terms,
     word_neighbours,
 )
 from lyrictide.operators.vectors import mean_vectors
@@ -211,3 +212,11 @@ def test_uses_are_not_shuffled_when_the_tokens_are_too_many_to_broadcast(spark):
         assert "hashpartitioning(token" not in physical_plan(found)
     counts = {"cat": 5, "dog": 2, "owl": 1, "hen": 1}
     assert_same_rows(found, [("all", stem, 9, count) for stem, count in counts.items()])
+
+
+def test_the_terms_of_a_message_are_counted_where_it_lies(spark, circle_inputs, either_placement):
+    rows = [(1, 7, "Cats cat dogs yak"), (2, None, "cat"), (3, 7, ""), (4, 7, None)]
+    messages = frame(spark, rows, "seq bigint, user_id bigint, text string")
+    counts = terms.message_terms(messages, ["user_id"], circle_inputs[-1])
+    assert "Exchange" not in physical_plan(counts)
+    assert_same_rows(counts, [(1, 7, "cat", 0, 2), (1, 7, "dog", 1, 1), (2, None, "cat", 0, 1)])
