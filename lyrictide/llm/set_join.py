@@ -14,7 +14,8 @@ One earlier match settles a record, so a group of similar records never turns in
    for one task stay out of it, and their sets go on unscreened.
 3. Where many of those sets share a token, each is verified against the closest of a few early
    holders. Those that fail try again with many more holders, as long as that is fewer than all.
-4. Only the sets that are still unmatched meet all their earlier candidates.
+4. Only the sets that are still unmatched meet all their earlier candidates. Large sets fill their
+   bitmaps, so a pair must also share as many prefix tokens as its sizes call for (count filter).
 5. For classes, those matches are joined into trees, and only sets of different trees meet again.
 """
 
@@ -45,6 +46,8 @@ MIN_HOT_COUNT = 1_000
 ONE_WORD_SIZE = 56
 # Sets are partitioned by the logarithm of their size to this base.
 PARTITION_BASE = 3.0
+# The count filter asks for at most so many shared tokens.
+MAX_SHARED = 8
 SUMMARY = ["size", "prefix", "parity", "odd_parity"]
 
 
@@ -85,18 +88,15 @@ def earlier_matches(
     first_hot = rarity.hot_level << LEVEL_SHIFT
     hot = summaries.where(F.array_max("prefix") >= first_hot).select("digest")
     suspects = collapsed(_with_candidates(sets, share, first_hot).union(hot).distinct())
-    contents = scratch.store(
-        records.join(broadcast_if_small(suspects.select("digest", "place.*")), list(order))
-        .drop(*order)
-        .dropDuplicates(["digest"])
-    )
-    near = _near_matches(suspects, partial(_verified, contents, tokens, share), share, scratch)
+    places = broadcast_if_small(suspects.select("digest", "place.*"))
+    contents = scratch.store(records.join(places, list(order)).drop(*order))
+    similar = partial(_similar_pairs, contents, tokens, share, scratch)
+    near = _near_matches(suspects, partial(_verified, similar), share, scratch)
 
     verdicts = scratch.store(copied.select("digest", "place").join(near, "digest", "full"))
     is_copy = F.coalesce(place > F.col("place"), F.lit(False))
     is_found, added = is_copy | F.col("match").isNotNull(), []
     if with_classes:
-        similar = partial(_similar_pairs, contents, tokens, share)
         classes = _classes(suspects, verdicts, similar, share, scratch)
         verdicts = scratch.store(verdicts.join(classes, "digest", "full"))
         is_found |= F.col("first").isNotNull()
@@ -201,12 +201,35 @@ def _bitmap_distance() -> Column:
     return F.bit_count(odd) + F.bit_count(both.bitwiseXOR(odd))
 
 
-def _passes_filters(share: Fraction) -> Column:
-    """Return the join condition for entries a and b, with the most selective filter first."""
+def _least_shared(share: Fraction) -> Column:
+    """Return how many tokens the prefixes of the sets a and b share at least, if they match.
+
+    The m-th shared token has the rest of the overlap behind it. It lies in a prefix as long as that
+    is no less than what follows the prefix.
+    """
+    a, b = F.col("a.size").cast("bigint"), F.col("b.size")
+    overlap = _least_overlap(a + b, share / (1 + share))
+    in_prefixes = overlap - _least_overlap(F.greatest(a, b), share) + 1
+    return F.greatest(F.least(in_prefixes, F.lit(MAX_SHARED)), F.lit(1))
+
+
+def _sharing_enough(meetings: DataFrame) -> DataFrame:
+    """Return each pair once that met in at least its ``least_shared`` buckets."""
+    pairs = meetings.groupBy("digest", "other", "match", "least_shared").count()
+    return pairs.where(F.col("count") >= F.col("least_shared")).select("digest", "other", "match")
+
+
+def _passes_filters(share: Fraction, counting: bool = False) -> Column:
+    """Return the join condition for entries a and b, with the most selective filter first.
+
+    A matching pair passes at its first shared token, and if ``counting`` at ``_least_shared``.
+    """
     # Fractions are cheaper than checked integers. Erring low only lets more pairs be verified.
     threshold = float(share) - 1e-9
     a, b = F.col("a.size").cast("double"), F.col("b.size").cast("double")
     overlap = threshold / (1 + threshold) * (a + b)
+    if counting:
+        overlap -= _least_shared(share) - 1
     prefix = F.col("a.bucket") == F.col("b.bucket")
     bitmap = _bitmap_distance() <= (1 - threshold) / (1 + threshold) * (a + b)
     length = (a >= threshold * b) & (b >= threshold * a)
@@ -221,8 +244,10 @@ def _with_candidates(sets: DataFrame, share: Fraction, first_hot: int) -> DataFr
     return paired.select("digest")
 
 
-def _earlier_candidates(probes: DataFrame, index: DataFrame, share: Fraction) -> DataFrame:
-    earlier = _passes_filters(share) & (F.col("b.place") < F.col("a.place"))
+def _earlier_candidates(
+    probes: DataFrame, index: DataFrame, share: Fraction, counting: bool = False
+) -> DataFrame:
+    earlier = _passes_filters(share, counting) & (F.col("b.place") < F.col("a.place"))
     return (
         probes.alias("a")
         .join(index.hint("merge").alias("b"), earlier)
@@ -231,6 +256,7 @@ def _earlier_candidates(probes: DataFrame, index: DataFrame, share: Fraction) ->
             F.col("b.digest").alias("other"),
             F.col("b.place").alias("match"),
             _bitmap_distance().alias("distance"),
+            _least_shared(share).alias("least_shared"),
         )
     )
 
@@ -259,7 +285,7 @@ def _near_matches(
         matched.append(scratch.store(verify(closest)))
         suspects = suspects.join(matched[-1], "digest", "left_anti")
         probes, n_holders = _entries(suspects, share, "place"), n_holders * HOLDER_GROWTH
-    pairs = _earlier_candidates(probes, entries, share).drop("distance").distinct()
+    pairs = _sharing_enough(_earlier_candidates(probes, entries, share, counting=True))
     return reduce(DataFrame.union, matched, verify(pairs))
 
 
@@ -300,21 +326,28 @@ def _classes(
     # A link between two trees has at least one end outside the largest tree of its bucket.
     strays = entries.where(F.col("first") != F.col("largest"))
     is_across = (F.col("b.first") == F.col("b.largest")) | (F.col("b.first") < F.col("a.first"))
-    link = F.struct(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
-    pairs = (
+    # Which end that is varies from bucket to bucket, so the ends are put in order to be counted.
+    link = F.struct(
+        F.least("a.first", "b.first").alias("a"), F.greatest("a.first", "b.first").alias("b")
+    )
+    pairs = _sharing_enough(
         strays.alias("a")
-        .join(entries.hint("merge").alias("b"), _passes_filters(share) & is_across)
-        .select("a.digest", F.col("b.digest").alias("other"), link.alias("match"))
-        .distinct()
+        .join(entries.hint("merge").alias("b"), _passes_filters(share, counting=True) & is_across)
+        .select(
+            F.least("a.digest", "b.digest").alias("digest"),
+            F.greatest("a.digest", "b.digest").alias("other"),
+            link.alias("match"),
+            _least_shared(share).alias("least_shared"),
+        )
     )
     classes = joined(trees, similar(pairs).select("match.*").distinct())
     return classes.where(F.col("first") < F.col("place")).select("digest", "first")
 
 
-def _verified(contents: DataFrame, tokens: Column, share: Fraction, pairs: DataFrame) -> DataFrame:
+def _verified(similar: Callable[[DataFrame], DataFrame], pairs: DataFrame) -> DataFrame:
     """Return for each digest the earliest of its ``pairs`` that reaches the threshold."""
     return (
-        _similar_pairs(contents, tokens, share, pairs)
+        similar(pairs)
         .groupBy("digest")
         .agg(F.min(F.struct("match", "similarity")).alias("best"))
         .select("digest", "best.*")
@@ -322,9 +355,16 @@ def _verified(contents: DataFrame, tokens: Column, share: Fraction, pairs: DataF
 
 
 def _similar_pairs(
-    contents: DataFrame, tokens: Column, share: Fraction, pairs: DataFrame
+    contents: DataFrame, tokens: Column, share: Fraction, scratch: Scratch, pairs: DataFrame
 ) -> DataFrame:
-    """Return all the ``pairs`` that reach the threshold, with their similarity."""
+    """Return all the ``pairs`` that reach the threshold, with their similarity.
+
+    Only the contents that some pair names are shuffled.
+    """
+    pairs = scratch.store(pairs)
+    ends = pairs.select(F.explode(F.array("digest", "other")).alias("digest"))
+    contents = contents.join(broadcast_if_small(ends), "digest", "left_semi")
+    contents = contents.dropDuplicates(["digest"])
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     union = F.size("tokens") + F.size("other_tokens") - F.col("overlap")
     similarity = (F.col("overlap") / union).alias("similarity")
