@@ -11,8 +11,9 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import compress, count
-from operator import itemgetter
+from operator import iadd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,13 +128,14 @@ class Restorer:
         self.surprises = Memo(self._surprise)
         self.tokens = Memo(self._read_token)
         self.cuts = Memo(self._may_be_cut)
+        self.starts = Memo(self._as_start)
         self.runs = Memo(self.decode)
 
     def restore(self, text: str) -> str:
         """Return the likeliest intended text, in lower case."""
         written = GAP.split(text.lower())
-        parts, tokens = written.copy(), list(map(self.tokens.__getitem__, written[::2]))
-        parts[::2], heads, tails = (list(map(itemgetter(field), tokens)) for field in range(3))
+        parts, fields = written.copy(), reduce(iadd, map(self.tokens.__getitem__, written[::2]), [])
+        parts[::2], heads, tails = fields[::3], fields[1::3], fields[2::3]
         for first, last in self._fragment_runs(heads, tails):
             run = slice(2 * first, 2 * last + 1)
             parts[run] = [self.runs["".join(written[run])]] + [""] * (2 * (last - first))
@@ -175,8 +177,11 @@ class Restorer:
 
     def _read_token(self, token: str) -> tuple[str, str, str]:
         """Return a token restored on its own, and the letters with which it starts and ends."""
-        if DOUBLED.search(token) or (not token.rstrip(".,").isalpha() and DISGUISED.search(token)):
-            token = self.decode(token)
+        word = token.rstrip(".,")
+        if DOUBLED.search(word) or (not word.isalpha() and DISGUISED.search(word)):
+            # Closing punctuation changes no reading, so the word is decoded once for all its forms.
+            ending = token[len(word) :]
+            token = self.tokens[word][0] + ending if ending else self._decode_word(word)
         bare = token.rstrip(FILLERS + "!")
         if token.isalpha():
             head, tail = token[: ORDER - 1], token[1 - ORDER :]
@@ -185,6 +190,16 @@ class Restorer:
             tail = "" if "!" in token[len(bare) :] else FRAGMENT_EDGE.match(bare[::-1])[0][::-1]
         return token, sys.intern(head), sys.intern(tail)
 
+    def _decode_word(self, word: str) -> str:
+        """Decode a word. If a double is all its doubt, words with its surroundings share a path."""
+        if not word.isalpha():
+            return self.decode(word)
+        at = DOUBLED.search(word).end() - 1
+        if DOUBLED.search(word, at):
+            return self.decode(word)
+        start, end = max(at + 1 - ORDER, 0), at + ORDER
+        return word[:start] + self.runs[word[start:end]] + word[end:]
+
     def _fragment_runs(self, heads: Sequence[str], tails: Sequence[str]) -> list[list[int]]:
         """Return the first and last token of each run. Gap n lies between tokens n and n + 1."""
         gaps = set()
@@ -214,12 +229,18 @@ class Restorer:
 
     def _joining_gain(self, tail: str, head: str) -> float:
         """Return how much surprise it saves to close a gap, whether the word ends there or not."""
-        joined, apart, surprises = (WORD_START + tail)[1 - ORDER :], WORD_START, self.surprises
-        gain = surprises[joined + " "]
-        for letter in head:
-            gain += surprises[apart + letter] - surprises[joined + letter]
-            joined, apart = joined[1:] + letter, apart[1:] + letter
-        return gain + max(surprises[apart + " "] - surprises[joined + " "], 0.0)
+        joined, surprises = (WORD_START + tail)[1 - ORDER :], self.surprises
+        gain, (at_letters, at_end) = surprises[joined + " "], self.starts[head]
+        for letter, apart in at_letters:
+            gram = joined + letter
+            gain, joined = gain + (apart - surprises[gram]), gram[1:]
+        return gain + max(at_end - surprises[joined + " "], 0.0)
+
+    def _as_start(self, head: str) -> tuple[tuple[tuple[str, float], ...], float]:
+        """Return the surprise at each letter of a word's start, and at the word's ending there."""
+        padded = f"{WORD_START}{head} "
+        *at_letters, at_end = (self.surprises[padded[n : n + ORDER]] for n in range(len(head) + 1))
+        return tuple(zip(head, at_letters)), at_end
 
     def _surprise(self, gram: str) -> float:
         """Interpolate from the shortest context to the longest, as Witten and Bell do."""

@@ -131,3 +131,18 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     n_hits = sum(row["predicted"] * row["toxic"] for row in rows)
     assert n_hits >= 0.9 * sum(row["predicted"] for row in rows)
     assert n_hits >= 0.9 * sum(row["toxic"] for row in rows)
+
+
+def test_a_double_is_decoded_once_for_all_words_with_its_surroundings(model):
+    decoded = []
+
+    class Counting(Restorer):
+        def decode(self, written):
+            decoded.append(written)
+            return super().decode(written)
+
+    restorer = Counting(SimpleNamespace(value=model.characters))
+    words = ["stuupid", "stuupid,", "stuupid.", "stuupidly", "stuupidest..."]
+    restored = [restorer.restore(word) for word in words]
+    assert decoded == ["stuupid"]
+    assert restored == [restorer.decode(word) for word in words]
