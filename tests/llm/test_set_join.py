@@ -14,17 +14,18 @@ def test_large_sets_that_share_one_rare_token_are_not_verified(spark, monkeypatc
         n_verified.append(arguments[-1].count())
         return similar_pairs(*arguments)
 
-    def stretch(number):
-        return range(1_000 * (number % 12), 1_000 * (number % 12) + 150)
+    def shared(a, b):
+        start = 1_000 * min(a, b) + 4 * max(a, b)
+        return range(-start - 4, -start)
 
-    # Each stretch is in four sets, and each negative token in two that have nothing else in common.
-    rows = [(n, [-1 - n % 6, *[t for m in range(4) for t in stretch(n + m)]]) for n in range(12)]
+    # Any two of these sets have four tokens in common, which no other set has.
+    rows = [(a, [t for b in range(101) if b != a for t in shared(a, b)]) for a in range(101)]
     # Both later sets are exactly at the threshold.
-    rows += [(20, list(range(50_000, 50_900))), (21, list(range(50_100, 51_000)))]
-    rows += [(22, list(range(50_000, 50_720)))]
+    rows += [(200, list(range(900))), (201, list(range(100, 1_000))), (202, list(range(720)))]
     monkeypatch.setattr(set_join, "_similar_pairs", counting)
-    sets = frame(spark, rows, "id int, tokens array<int>")
+    sets = frame(spark, rows, "id int, items array<int>")
     with Scratch(spark) as scratch:
-        found = set_join.earlier_matches(sets, ["id"], F.col("tokens"), 0.8, scratch, True)
-        assert tuples(found.select("id", F.col("first.id").alias("first"))) == [(21, 20), (22, 20)]
+        found = set_join.earlier_matches(sets, ["id"], F.col("items"), 0.8, scratch, True)
+        classes = tuples(found.select("id", F.col("first.id").alias("first")))
+    assert classes == [(201, 200), (202, 200)]
     assert sum(n_verified) <= 4
