@@ -1,5 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or nearly."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +40,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def line_words(line: Column) -> Column:
     """Return the lower-case words of a line, split at ASCII white space."""
-    # Most lines have only single spaces between their words, and need no regular expression.
-    is_irregular = (line == "") | line.startswith(" ") | line.endswith(" ")
-    for spacing in ("  ", *"\t\v\f\r"):
-        is_irregular |= line.contains(spacing)
-    by_any_space = F.array_remove(F.split(F.lower(line), r"\s"), "")
-    return F.when(is_irregular, by_any_space).otherwise(F.split(F.lower(line), " "))
+    # Most lines have only spaces between their words, and need no regular expression.
+    is_irregular = reduce(or_, map(line.contains, "\t\v\f\r"))
+    by_any_space = F.split(F.lower(line), r"\s")
+    pieces = F.when(is_irregular, by_any_space).otherwise(F.split(F.lower(line), " "))
+    return F.array_remove(pieces, "")

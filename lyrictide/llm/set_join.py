@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +124,8 @@ class _Rarity:
     Any fixed order of the tokens keeps the join exact. Tokens that share a slot only cost time.
     """
 
-    levels: bytes
+    levels: DataFrame
+    n_slots: int
     hot_level: int
 
     @staticmethod
@@ -137,38 +140,49 @@ class _Rarity:
             levels[slot >> 8] = slot & 0xFF
         # Prefixes hold about a fifth of the uses, so a hot token could double the work of a task.
         per_task = (n_uses or 0) / 5 / n_tasks
-        return _Rarity(bytes(levels), math.floor(2 * math.log2(max(per_task, MIN_HOT_COUNT))))
+        hot_level = math.floor(2 * math.log2(max(per_task, MIN_HOT_COUNT)))
+        table = pa.table({"levels": [np.frombuffer(levels, np.int8)]})
+        return _Rarity(uses.sparkSession.createDataFrame(table), n_slots, hot_level)
 
-    def sort_key(self, token_hash: Column) -> Column:
-        """Return a number that stands for a token and is the smaller the rarer that is."""
-        slot = token_hash.bitwiseAND(len(self.levels) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(self.levels), slot + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, LEVEL_SHIFT) + F.shiftrightunsigned(token_hash, 64 - LEVEL_SHIFT)
+    def with_keys(self, records: DataFrame) -> DataFrame:
+        """Add the sorted ``keys``: a number for each of ``hashes``, the smaller the rarer it is."""
+        bases = F.lit([level << LEVEL_SHIFT for level in range(128)])
+
+        def sort_key(token_hash: Column) -> Column:
+            level = F.col("levels")[token_hash.bitwiseAND(self.n_slots - 1)]
+            key = bases[level].bitwiseOR(F.shiftrightunsigned(token_hash, 64 - LEVEL_SHIFT))
+            # No key is null. Saying so lets Spark sort them as plain numbers.
+            return F.coalesce(key, F.lit(0))
+
+        # A subquery's array reaches the tasks packed, whereas a literal has an object per slot.
+        rows = records.withColumn("levels", self.levels.scalar())
+        return rows.withColumn("keys", F.sort_array(F.transform("hashes", sort_key))).drop("levels")
 
 
 def _summaries(
     records: DataFrame, order: Sequence[str], rarity: _Rarity, share: Fraction
 ) -> DataFrame:
-    """Reduce each record to what the filters need, which is about a fifth of its tokens."""
-    keys = F.sort_array(F.transform("hashes", lambda token_hash: rarity.sort_key(token_hash)))
+    """Reduce each record to what the filters need, which is about a fifth of its tokens.
+
+    Spark interprets a lambda step by step for every token, so values are looked up, not computed.
+    """
     size = F.size("keys")
     prefix = F.slice("keys", 1, (size - _least_overlap(size, share) + 1).cast("int"))
+    single_bits = [1 << position for position in range(63)] + [-1 << 63]
 
-    def parity(bit_of) -> Column:
+    def parity(flips: list[int]) -> Column:
         def flip(bits: Column, key: Column) -> Column:
-            position = key.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(key), position))
+            return bits.bitwiseXOR(F.lit(flips)[key.bitwiseAND(len(flips) - 1)])
 
         return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
-    odd_parity = parity(lambda key: F.shiftright(key, 6).bitwiseAND(1))
-    return records.select(*order, keys.alias("keys")).select(
+    return rarity.with_keys(records).select(
         *order,
         F.xxhash64("keys").alias("digest"),
         size.alias("size"),
         prefix.alias("prefix"),
-        parity(lambda key: F.lit(1).cast("bigint")).alias("parity"),
-        F.when(size > ONE_WORD_SIZE, odd_parity).alias("odd_parity"),
+        parity(single_bits).alias("parity"),
+        F.when(size > ONE_WORD_SIZE, parity([0] * 64 + single_bits)).alias("odd_parity"),
     )
 
 

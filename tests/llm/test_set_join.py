@@ -1,10 +1,14 @@
 """The sets here are made up for the tests."""
 
+from fractions import Fraction
+from functools import reduce
+from operator import xor
+
 from pyspark.sql import functions as F
 
 from lyrictide.llm import set_join
 from lyrictide.sources.scratch import Scratch
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 def test_large_sets_that_share_one_rare_token_are_not_verified(spark, monkeypatch):
@@ -29,3 +33,22 @@ def test_large_sets_that_share_one_rare_token_are_not_verified(spark, monkeypatc
         classes = tuples(found.select("id", F.col("first.id").alias("first")))
     assert classes == [(201, 200), (202, 200)]
     assert sum(n_verified) <= 4
+
+
+def test_sets_are_summarised_by_lookups_without_a_string_per_token(spark):
+    common = [number * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for number in range(1, 201)]
+    rare = [-1, 63, 2**63 - 2]
+    hashed = frame(spark, [(0, common + rare), (1, common)], "id int, hashes array<bigint>")
+    rarity = set_join._Rarity.count(hashed.select(F.explode("hashes").alias("hash")))
+    summaries = set_join._summaries(hashed.repartition(2), ["id"], rarity, Fraction(4, 5))
+    plan = physical_plan(summaries)
+    assert "substring" not in plan and "shiftleft" not in plan
+    # The levels are neither spelt out in the plan nor copied into every row.
+    assert len(plan) < set_join.MIN_SLOTS and " AS levels" not in plan
+
+    levels = dict.fromkeys(common, 2) | dict.fromkeys(rare, 0)
+    keys = sorted((level << 56) + (token % 2**64 >> 8) for token, level in levels.items())
+    first = min(summaries.collect())
+    assert first["prefix"] == keys[:41]
+    assert first["parity"] % 2**64 == reduce(xor, [1 << key % 64 for key in keys])
+    assert first["odd_parity"] % 2**64 == reduce(xor, [(key >> 6 & 1) << key % 64 for key in keys])
