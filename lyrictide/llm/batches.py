@@ -93,6 +93,15 @@ def struct_array(**fields) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct rows of a matrix and each row's place among them, without sorting."""
+    (n_rows, width), data = matrix.shape, pa.py_buffer(np.ascontiguousarray(matrix))
+    rows = pa.Array.from_buffers(pa.binary(width * matrix.itemsize), n_rows, [None, data])
+    rows = rows.dictionary_encode()
+    values = np.frombuffer(rows.dictionary.buffers()[1], matrix.dtype, width * len(rows.dictionary))
+    return values.reshape(-1, width), rows.indices.to_numpy()
+
+
 class Memo(dict):
     """The results of a function of words, kept for a bounded number of short ones."""
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lyrictide.llm.batches import over_rows
+from lyrictide.llm.batches import over_batches
 from lyrictide.llm.deobfuscation import CharacterModel, Restorer, fit_character_model, restore_texts
 from lyrictide.llm.documents import whole_text
 from lyrictide.runtime import broadcast_if_small
@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     finder.make_automaton()
 
     def score(text: str) -> tuple[float, list[str]]:
-        restored, found = f" {restorer.restore(text)} ", set()
+        restored, found = f" {text} ", set()
         for last, letters in finder.iter(restored) if strengths else ():
             if not restored[last - len(letters)].isalpha():
                 found.add(letters)
@@ -106,7 +106,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         cues = sorted(found & strengths.keys())
         return 1 - (1 - leak) * math.prod(1 - strengths[cue] for cue in cues), cues
 
-    scored = over_rows(score, "score double, cues array<string>", whole_text())
+    def score_all(texts: pa.Array) -> pa.Array:
+        result = pa.struct({"score": pa.float64(), "cues": pa.list_(pa.string())})
+        return pa.array(map(score, restorer.restore_all(texts.to_pylist())), result)
+
+    scored = over_batches(score_all, "score double, cues array<string>", whole_text())
     return docs.withColumns({"score": scored["score"], "cues": scored["cues"]})
 
 

@@ -146,3 +146,18 @@ def test_a_double_is_decoded_once_for_all_words_with_its_surroundings(model):
     restored = [restorer.restore(word) for word in words]
     assert decoded == ["stuupid"]
     assert restored == [restorer.decode(word) for word in words]
+
+
+def test_plain_words_are_not_read_one_by_one(model):
+    restorer = Restorer(SimpleNamespace(value=model.characters))
+    assert restorer.restore("The students, you 1d10t friend.") == "the students, you idiot friend."
+    assert list(restorer.tokens) == ["1d10t"]
+
+
+def test_the_texts_of_a_batch_are_restored_apart(restorer):
+    # These disguises are made up for the test.
+    plain = ["you stu", "pid", "", " ", "."]
+    texts = [*plain, "i d i o t", "- m o r o n\n", "γά l0ser 𐐨", "stu pid"]
+    meant = [*plain, "idiot", "- moron\n", "γά loser 𐐨", "stupid"]
+    assert restorer.restore_all(texts) == meant
+    assert restorer.restore_all([]) == []
